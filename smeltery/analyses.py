@@ -1,0 +1,70 @@
+"""The checks, histories, reports and models that can be run by name on a warehouse's bronze layer."""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import date, datetime, time, timedelta
+
+from pyspark.sql import DataFrame
+
+from smeltery.history import as_of, changes, loads
+from smeltery.lake.warehouse import Warehouse
+from smeltery.learning import categories, forecast, outlook, recommendations, segments
+from smeltery.quality import constraints, identity, profile, reconcile
+from smeltery.reports import baskets, customers, products, sales
+from smeltery.sources.bronze import Bronze
+
+
+@dataclass(frozen=True)
+class Inputs:
+    """What an analysis may draw on; ``day`` is the date that it reports or predicts from."""
+
+    warehouse: Warehouse
+    day: date
+
+    @property
+    def bronze(self) -> Bronze:
+        return Bronze.in_warehouse(self.warehouse)
+
+    @property
+    def listings(self) -> DataFrame:
+        return self.warehouse.read("bronze.product_listings")
+
+
+ANALYSES: dict[str, Callable[[Inputs], DataFrame]] = {
+    "null_counts": lambda on: on.bronze.per_table(lambda rows, key: constraints.null_counts(rows)),
+    "key_duplicates": lambda on: on.bronze.per_table(constraints.key_duplicates),
+    "email_duplicates": lambda on: constraints.email_duplicates(on.bronze),
+    "foreign_key_orphans": lambda on: constraints.orphans(on.bronze),
+    "column_cardinality": lambda on: on.bronze.per_table(lambda rows, key: profile.column_cardinality(rows)),
+    "heavy_join_keys": lambda on: profile.heavy_join_keys(on.bronze),
+    "version_fanout": lambda on: reconcile.version_fanout(on.bronze),
+    "order_amounts": lambda on: reconcile.order_amounts(on.bronze),
+    "layer_totals": lambda on: reconcile.layer_totals(on.bronze),
+    "identity_groups": lambda on: identity.identity_groups(on.bronze),
+    "load_audit": lambda on: loads.load_audit(on.bronze),
+    "arrival_delays": lambda on: on.bronze.per_table(loads.arrival_delays),
+    "order_changes": lambda on: changes.order_changes(on.bronze),
+    "customer_history": lambda on: changes.customer_history(on.bronze),
+    "price_history": lambda on: changes.price_history(on.bronze),
+    "sales_by_snapshot": lambda on: as_of.sales_by_snapshot(on.bronze, on.day - timedelta(days=365), on.day),
+    "item_costs_when_ordered": lambda on: as_of.item_costs_when_ordered(on.bronze),
+    "sales_by_period": lambda on: sales.by_period(on.bronze),
+    "daily_trend": lambda on: sales.daily_trend(on.bronze),
+    "order_value_quantiles": lambda on: sales.order_value_quantiles(on.bronze),
+    "daily_buyer_sketches": lambda on: sales.daily_buyer_sketches(on.bronze),
+    "top_products": lambda on: products.top_per_month(on.bronze),
+    "category_sales": lambda on: products.category_sales(on.bronze, on.listings),
+    "revenue_classes": lambda on: products.revenue_classes(on.bronze),
+    "cohort_value": lambda on: customers.cohort_value(on.bronze),
+    "rfm_scores": lambda on: customers.rfm_scores(on.bronze, on.day),
+    "bought_together": lambda on: baskets.bought_together(on.bronze),
+    "frequent_product_sets": lambda on: baskets.frequent_product_sets(on.bronze),
+    "value_segments": lambda on: segments.value_segments(on.bronze, on.day),
+    "repeat_purchases": lambda on: outlook.repeat_purchases(on.bronze, on.day),
+    "future_value": lambda on: outlook.future_value(on.bronze, on.day),
+    "orders_forecast": lambda on: forecast.daily_orders(on.bronze, on.day),
+    "predicted_categories": lambda on: categories.predicted_categories(
+        on.bronze, on.listings, datetime.combine(on.day, time())
+    ),
+    "recommendations": lambda on: recommendations.recommendations(on.bronze),
+}

@@ -1,0 +1,190 @@
+"""Load, build, inspect and repair the warehouse that a settings file describes."""
+
+import logging
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from datetime import date, datetime, timedelta
+
+from smeltery.analyses import ANALYSES, Inputs
+from smeltery.functions.times import utc_now
+from smeltery.lake import catalog
+from smeltery.lake.branches import create_branch, merge_branch
+from smeltery.lake.compaction import compact
+from smeltery.lake.releases import PublishConflict
+from smeltery.lake.warehouse import LAYERS, MAIN, Warehouse
+from smeltery.model import SOURCE_COLUMNS, TABLES
+from smeltery.plans.build import build_warehouse, run_source_to_gold
+from smeltery.plans.load import FAILED, LoadResult, load_schema
+from smeltery.plans.maintenance import remove_repeats, roll_back
+from smeltery.plans.marts import MARTS
+from smeltery.plans.refresh import refresh_mart
+from smeltery.quality.quarantine import write_quarantine
+from smeltery.session import build_session
+from smeltery.settings import Settings, SettingsError
+from smeltery.sources.bronze import Bronze
+from smeltery.streaming.layers import ingest
+from smeltery.streaming.sink import Sink, read_landing
+
+Command = Callable[[Warehouse, Namespace], int | None]
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    parser = _parser()
+    args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("smeltery").setLevel(logging.INFO)
+    try:
+        args.settings = Settings.load(args.settings)
+        warehouse = args.settings.open_warehouse(build_session(args.settings.spark), args.branch)
+        if args.branch != MAIN and not warehouse.releases.latest():
+            raise LookupError(f"there is no branch {args.branch}")
+        return args.command(warehouse, args) or 0
+    except (FileExistsError, FileNotFoundError, LookupError, PublishConflict, SettingsError) as error:
+        parser.exit(1, f"{parser.prog}: {error}\n")
+
+
+def _load(warehouse: Warehouse, args: Namespace) -> int:
+    """Append the source's changes to bronze."""
+    source = args.settings.open_source(warehouse.spark)
+    print(f"run stamp: {args.stamp.isoformat()}")
+    return _report(
+        load_schema(source, warehouse, args.stamp, tables=args.table, look_back=args.look_back, keep_going=True)
+    )
+
+
+def _build(warehouse: Warehouse, args: Namespace) -> None:
+    """Build silver and gold from bronze."""
+    bronze = Bronze.in_warehouse(warehouse)
+    build_warehouse(warehouse, bronze.current() if args.newest_versions else bronze, run_id=args.run_id)
+
+
+def _run(warehouse: Warehouse, args: Namespace) -> int:
+    """Load, then build."""
+    source = args.settings.open_source(warehouse.spark)
+    print(f"run stamp: {args.stamp.isoformat()}")
+    options = {"look_back": args.look_back, "newest_versions": args.newest_versions}
+    return _report(run_source_to_gold(source, warehouse, args.stamp, **options))
+
+
+def _refresh(warehouse: Warehouse, args: Namespace) -> None:
+    """Bring the gold.live_* tables up to date with the loads they haven't seen."""
+    bronze = Bronze.in_warehouse(warehouse)
+    for mart in MARTS:
+        print(f"{mart.table}: {refresh_mart(warehouse, mart, bronze)}")
+
+
+def _ingest(warehouse: Warehouse, args: Namespace) -> None:
+    """Stream the files in a landing folder into a bronze table."""
+    rows = read_landing(warehouse.spark, args.folder, SOURCE_COLUMNS[args.table])
+    checkpoint = f"{warehouse.root}/_checkpoints/{warehouse.branch}/{args.table}"
+    ingest(rows, args.table, Sink(warehouse, checkpoint, args.every)).awaitTermination()
+
+
+def _analyse(warehouse: Warehouse, args: Namespace) -> None:
+    """Run a check, report or model, and store it as gold.NAME."""
+    warehouse.replace(f"gold.{args.name}", ANALYSES[args.name](Inputs(warehouse, args.day))).show(args.show, False)
+
+
+def _quarantine(warehouse: Warehouse, args: Namespace) -> None:
+    """Store the bronze rows that silver drops, with the rules they break."""
+    for name, rows in write_quarantine(warehouse, Bronze.in_warehouse(warehouse)).items():
+        print(f"{name}: {rows.count()} rows rejected")
+
+
+def _sql(warehouse: Warehouse, args: Namespace) -> None:
+    """Run a SQL query over the layers."""
+    warehouse.attach()
+    catalog.run_sql(warehouse.spark, args.statement, warehouse.schema_name(args.layer)).show(args.show, False)
+
+
+def _tables(warehouse: Warehouse, args: Namespace) -> None:
+    """List the catalog's tables with their columns and row counts."""
+    warehouse.attach()
+    schemas = "|".join(map(warehouse.schema_name, LAYERS))
+    for *names, columns, rows in catalog.inventory(warehouse.spark, schemas).collect():
+        print(f"{'.'.join(names)} ({columns}): {rows} rows")
+
+
+def _branch(warehouse: Warehouse, args: Namespace) -> None:
+    """Start a branch."""
+    create_branch(warehouse, args.name)
+
+
+def _merge(warehouse: Warehouse, args: Namespace) -> None:
+    """Publish a branch's changes, all at once."""
+    for name in merge_branch(warehouse.on_branch(args.name), into=warehouse):
+        print(f"{name}: merged")
+
+
+def _roll_back(warehouse: Warehouse, args: Namespace) -> None:
+    """Undo all bronze loads from a moment on."""
+    for name, rows in roll_back(warehouse, args.moment).items():
+        print(f"{name}: {rows} rows removed")
+
+
+def _remove_repeats(warehouse: Warehouse, args: Namespace) -> None:
+    """Rewrite a bronze table without the rows that repeated loads added."""
+    remove_repeats(warehouse, args.table)
+
+
+def _compact(warehouse: Warehouse, args: Namespace) -> None:
+    """Fold each table's small folders into one."""
+    for name in warehouse.tables():
+        print(f"{name}: {compact(warehouse, name)} folders merged")
+
+
+def _report(results: Sequence[LoadResult]) -> int:
+    for result in results:
+        print(f"{result.table_name}: {result.status}, {result.error or f'{result.rows_appended} rows'}")
+    return int(any(result.status == FAILED for result in results))
+
+
+def _days(text: str) -> timedelta:
+    return timedelta(days=float(text))
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="smeltery", description=__doc__)
+    parser.add_argument("--settings", default="smeltery.toml", help="the settings file (default: %(default)s)")
+    parser.add_argument("--branch", default=MAIN, help="the branch to work on (default: %(default)s)")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def command(name: str, run: Command, *shared: ArgumentParser) -> ArgumentParser:
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=shared)
+        added.set_defaults(command=run)
+        return added
+
+    loading, building, showing = (ArgumentParser(add_help=False) for _ in range(3))
+    loading.add_argument(
+        "--stamp", type=datetime.fromisoformat, default=utc_now(), help="repeat a stopped run's stamp to finish it"
+    )
+    loading.add_argument("--look-back", type=_days, metavar="DAYS", help="reread this far back to catch late rows")
+    building.add_argument("--newest-versions", action="store_true", help="count each id once, in its newest version")
+    showing.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print (default: %(default)s)")
+
+    command("load", _load, loading).add_argument("--table", action="append", help="only this table; may be repeated")
+    command("build", _build, building).add_argument("--run-id", help="repeat a stopped build's id to finish it")
+    command("run", _run, loading, building)
+    command("refresh", _refresh)
+
+    stream = command("ingest", _ingest)
+    stream.add_argument("table", choices=TABLES)
+    stream.add_argument("folder")
+    stream.add_argument("--every", help='keep running at this interval, such as "1 minute"')
+
+    analyse = command("analyse", _analyse, showing)
+    analyse.add_argument("name", choices=ANALYSES, metavar="NAME", help="one of %(choices)s")
+    analyse.add_argument("--day", type=date.fromisoformat, default=utc_now().date(), help="default: today")
+    command("quarantine", _quarantine)
+
+    sql = command("sql", _sql, showing)
+    sql.add_argument("statement")
+    sql.add_argument("--layer", choices=LAYERS, default="gold", help="where unqualified names are looked up")
+    command("tables", _tables)
+
+    command("branch", _branch).add_argument("name")
+    command("merge", _merge).add_argument("name")
+    command("roll-back", _roll_back).add_argument("moment", type=datetime.fromisoformat)
+    command("remove-repeats", _remove_repeats).add_argument("table")
+    command("compact", _compact)
+    return parser

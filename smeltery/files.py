@@ -25,6 +25,11 @@ class Files:
         system, path = self._resolve(location)
         return system.exists(path)
 
+    def size(self, location: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        system, path = self._resolve(location)
+        return system.getContentSummary(path).getLength()
+
     def names(self, folder: str) -> list[str]:
         """Sorted entries of ``folder``, without those that Spark treats as hidden."""
         system, path = self._resolve(folder)

@@ -73,3 +73,8 @@ def customer_history(bronze: Bronze) -> DataFrame:
     """The periods of each customer's cleaned name and email."""
     tracked = {"cleaned_name": cleaned("name"), "cleaned_email": cleaned("email")}
     return validity_periods(bronze.customers.withColumns(tracked), "customer_id", list(tracked))
+
+
+def price_history(bronze: Bronze) -> DataFrame:
+    """The periods of each product's price."""
+    return validity_periods(bronze.products, "product_id", ["price"])

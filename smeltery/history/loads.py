@@ -1,34 +1,21 @@
 """An audit of the loads that filled the bronze tables."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from smeltery.model import INGESTED_AT, PRIMARY_KEYS, TABLES, UPDATED_AT
-from smeltery.operators.frames import stacked
+from smeltery.model import INGESTED_AT, UPDATED_AT
 from smeltery.operators.lookup import lookup_join
 from smeltery.sources.bronze import Bronze
 
 
-def _arrivals(bronze: Bronze, tables: Iterable[str]) -> DataFrame:
-    return stacked(
-        "table_name",
-        {
-            name: bronze.table(name).select(F.col(PRIMARY_KEYS[name]).alias("row_id"), UPDATED_AT, INGESTED_AT)
-            for name in tables
-        },
-    )
-
-
-def load_audit(bronze: Bronze, tables: Iterable[str] = TABLES) -> DataFrame:
+def load_audit(bronze: Bronze) -> DataFrame:
     """Per load of each table: its rows and ids, the ids never seen before, and the late rows.
 
     A late row is one that a strict watermark would not have taken: it is not stamped after the
     load before.
     """
     load = ["table_name", INGESTED_AT]
-    rows = _arrivals(bronze, tables)
+    rows = bronze.per_table(lambda table, key: table.select(F.col(key).alias("row_id"), UPDATED_AT, INGESTED_AT))
     # This window holds one row per run of the loader, however large the tables are.
     previous = F.lag(INGESTED_AT).over(Window.partitionBy("table_name").orderBy(INGESTED_AT))
     loads = rows.select(load).distinct().withColumn("previous_load", previous)
@@ -47,3 +34,13 @@ def load_audit(bronze: Bronze, tables: Iterable[str] = TABLES) -> DataFrame:
     return sizes.join(first_loads.groupBy(load).count(), load, "left").select(
         *load, "previous_load", "row_count", "id_count", F.zeroifnull("count").alias("new_ids"), "late_rows"
     )
+
+
+def arrival_delays(versions: DataFrame, key: str) -> DataFrame:
+    """How many versions first reached the lake how many calendar days after their ``updated_at``.
+
+    The delay is negative for rows stamped ahead, and null for rows without a stamp.
+    """
+    arrivals = versions.groupBy(key, UPDATED_AT).agg(F.min(INGESTED_AT).cast("date").alias("arrived"))
+    delay = F.datediff("arrived", F.col(UPDATED_AT).cast("date"))
+    return arrivals.groupBy(delay.alias("delay_days")).agg(F.count("*").alias("version_count"))

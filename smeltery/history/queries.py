@@ -15,6 +15,11 @@ def load_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.load_audit(Bronze.in_folder(spark, data_dir))
 
 
+def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per table, how long changes took to reach the lake."""
+    return Bronze.in_folder(spark, data_dir).per_table(loads.arrival_delays)
+
+
 def table_version_diff(spark: SparkSession, data_dir: str, since: datetime = datetime(2025, 1, 1)) -> DataFrame:
     """The current orders that were removed or added by the loads from ``since`` on."""
     bronze = Bronze.in_folder(spark, data_dir)
@@ -33,6 +38,12 @@ def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse.scratch(spark).replace("silver.customer_history", periods)
 
 
+def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each product's prices with their validity periods."""
+    periods = changes.price_history(Bronze.in_folder(spark, data_dir))
+    return Warehouse.scratch(spark).replace("silver.product_price_history", periods)
+
+
 def sales_as_of_loads(
     spark: SparkSession, data_dir: str, first: date = date(2024, 4, 1), last: date = date(2025, 6, 1)
 ) -> DataFrame:

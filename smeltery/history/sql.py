@@ -2,6 +2,30 @@
 
 from smeltery.sql import cleaned, current, month, per_table, total
 
+
+def _periods(table: str, key: str, tracked: str) -> str:
+    return f"""
+        WITH versions AS (
+            SELECT *, struct_pack({tracked}) AS state FROM {table} WHERE updated_at IS NOT NULL
+            QUALIFY row_number() OVER (PARTITION BY {key}, updated_at ORDER BY ingestion_timestamp DESC) = 1
+        ), starts AS (
+            FROM versions QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY {key} ORDER BY updated_at)
+        )
+        SELECT {key}, CAST(row_number() OVER periods AS INT) AS version_number, {tracked},
+            updated_at AS valid_from, lead(updated_at) OVER periods AS valid_to, valid_to IS NULL AS is_current
+        FROM starts WINDOW periods AS (PARTITION BY {key} ORDER BY updated_at)
+    """
+
+
+ARRIVAL_DELAYS = per_table(
+    lambda table, key: f"""
+        SELECT CAST(date_diff('day', CAST(updated_at AS DATE), CAST(arrived AS DATE)) AS INT) AS delay_days,
+            count(*) AS version_count
+        FROM (SELECT updated_at, min(ingestion_timestamp) AS arrived FROM bronze_{table} GROUP BY {key}, updated_at)
+        GROUP BY delay_days
+    """
+)
+
 LOADS = per_table(
     lambda table, key: f"""
         SELECT ingestion_timestamp, previous_load, count(*) AS row_count, count(DISTINCT {key}) AS id_count,
@@ -37,19 +61,13 @@ ORDER_CHANGES = """
     FROM compared WHERE place = 1 OR differing <> ''
 """
 
-CUSTOMER_PERIODS = f"""
-    WITH versions AS (
-        SELECT customer_id, updated_at, {cleaned("name")} AS cleaned_name, {cleaned("email")} AS cleaned_email,
-            [cleaned_name, cleaned_email] AS state
-        FROM bronze_customers WHERE updated_at IS NOT NULL
-        QUALIFY row_number() OVER (PARTITION BY customer_id, updated_at ORDER BY ingestion_timestamp DESC) = 1
-    ), starts AS (
-        FROM versions QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY customer_id ORDER BY updated_at)
-    )
-    SELECT customer_id, CAST(row_number() OVER periods AS INT) AS version_number, cleaned_name, cleaned_email,
-        updated_at AS valid_from, lead(updated_at) OVER periods AS valid_to, valid_to IS NULL AS is_current
-    FROM starts WINDOW periods AS (PARTITION BY customer_id ORDER BY updated_at)
-"""
+CUSTOMER_PERIODS = _periods(
+    f"(SELECT *, {cleaned('name')} AS cleaned_name, {cleaned('email')} AS cleaned_email FROM bronze_customers)",
+    "customer_id",
+    "cleaned_name, cleaned_email",
+)
+
+PRICE_PERIODS = _periods("bronze_products", "product_id", "price")
 
 SALES_BY_SNAPSHOT = f"""
     SELECT CAST(snapshot AS DATE) AS snapshot_date, {month("order_date")} AS order_month, count(*) AS total_orders,

@@ -9,7 +9,7 @@ def create_branch(warehouse: Warehouse, name: str) -> Warehouse:
     """Start a branch from the live tables. It shares their files, so nothing is copied."""
     branch = warehouse.on_branch(name)
     if branch.releases.latest():
-        raise ValueError(f"branch {name} exists already")
+        raise FileExistsError(f"branch {name} exists already")
     branch.publish(*warehouse.tables().values())
     return branch
 

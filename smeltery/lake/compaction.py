@@ -1,0 +1,28 @@
+"""Folding the many small folders that frequent appends leave into one."""
+
+from dataclasses import replace
+
+from smeltery.lake.keyed import BUCKET
+from smeltery.lake.warehouse import Warehouse
+
+SMALL_FOLDER_BYTES = 1 << 30
+
+
+def compact(warehouse: Warehouse, name: str, smaller_than: int = SMALL_FOLDER_BYTES) -> int:
+    """Rewrite an appended table's small folders as one, leaving its rows as they are; returns how many.
+
+    The last load keeps its own folder, which is how a restarted run knows that it is done.
+    """
+    table = warehouse.require(name)
+    last_load = max(table.folders.values()) or None
+    small = {
+        folder: label
+        for folder, label in table.folders.items()
+        if label != last_load and f"/{BUCKET}=" not in folder and warehouse.files.size(folder) < smaller_than
+    }
+    if len(small) < 2:
+        return 0
+    merged = warehouse.stage(table, warehouse.read(replace(table, folders=small)).hint("rebalance"), notes=table.notes)
+    others = {folder: label for folder, label in table.folders.items() if folder not in small}
+    warehouse.publish(replace(merged, folders={**others, **merged.folders}))
+    return len(small)

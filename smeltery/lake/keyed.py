@@ -12,7 +12,7 @@ from smeltery.operators.frames import stacked
 from smeltery.operators.versions import latest_version
 
 BUCKETS = 1024
-IDS_PER_RUN = 1 << 20
+IDS_PER_RUN = 1 << 23
 BUCKET = "key_bucket"
 
 
@@ -45,7 +45,7 @@ class KeyedTable:
 
     def stage_replacement(self, keys: DataFrame, rows: DataFrame) -> Table:
         """Remove the stored rows of ``keys`` and add ``rows``, whose keys must be among them."""
-        removed = keys.select(F.col(self.key).alias("_removed")).distinct()
+        removed = keys.select(F.col(self.key).alias("_removed"))
 
         def exchange(stored: DataFrame) -> DataFrame:
             others = stored.join(removed, F.col(self.key).eqNullSafe(F.col("_removed")), "left_anti")
@@ -55,9 +55,10 @@ class KeyedTable:
 
     def _stage_buckets(self, table: Table, keys: DataFrame, rewrite: Callable[[DataFrame], DataFrame]) -> Table:
         """Replace the buckets of ``keys`` by ``rewrite`` of their rows."""
-        buckets = keys.select(self._bucket(keys)).distinct().take(BUCKETS)
-        # Rows stored without a label were written by other means, and may belong to any bucket.
-        touched = {"", *(str(row[0]) for row in buckets)}
+        touched = set(table.folders.values())
+        if len(touched) > 1:
+            # Rows stored without a label were written by other means, and may belong to any bucket.
+            touched = {"", *(str(row[0]) for row in keys.select(self._bucket(keys)).distinct().collect())}
         rows = rewrite(self.warehouse.read(table, lambda label: label in touched))
         return self.warehouse.stage(
             table, self._bucketed(rows), keep=lambda label: label not in touched, label_column=BUCKET

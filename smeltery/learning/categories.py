@@ -1,87 +1,61 @@
-"""Assigning the listings' categories to products by the words of their names and descriptions.
-
-The model is multinomial naive Bayes, kept as tables of counts. The vocabulary grows with the
-catalogue, so it is neither cut off nor gathered in one place.
-"""
+"""Assigning the listings' categories to products by the words of their names and descriptions."""
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.text import cleaned_or_null
 from smeltery.functions.times import stamp
 from smeltery.model import CREATED_AT
-from smeltery.operators.skew import skew_join
 from smeltery.session import materialized
 from smeltery.sources.bronze import Bronze
 
 WORD = r"[\p{L}\p{N}]+"
-SMOOTHING = 0.5
+# Words are hashed, so the model keeps its size however large the vocabulary grows.
+WORD_SLOTS = 1 << 16
+# Small, because in a modest catalogue most slots stay empty and would outweigh the real counts.
+SMOOTHING = 0.02
 
 
 def predicted_categories(bronze: Bronze, listings: DataFrame, train_before: datetime) -> DataFrame:
-    """A category for each product that was not trained on, beside its listed one.
+    """A naive Bayes category for each product that was not trained on, beside its listed one.
 
-    The model learns from the listed products created before ``train_before``. A product gets the
-    likeliest of the categories that share a word with it, and the commonest one if none does.
+    The model learns from the listed products created before ``train_before``; without any, nothing
+    is predicted.
     """
     products = materialized(_labelled_products(bronze, listings, train_before))
-    examples, others = products.where("is_example"), products.where(~F.col("is_example"))
+    hashed = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_SLOTS).transform(products)
+    examples, others = hashed.where("is_example"), hashed.where(~F.col("is_example"))
 
-    words = others.select("product_id", F.explode("words").alias("word"))
-    evidence = skew_join(words, _word_evidence(examples), "word")
-    # Exactly one of a word's rows is marked, so the marks count the product's known words.
-    scores = evidence.groupBy("product_id", "category", "log_prior", "log_unseen").agg(
-        F.sum("log_gain").alias("log_gain"), F.count_if("marks_word").alias("words")
-    )
-    likelihood = F.col("log_prior") + F.col("known_words") * F.col("log_unseen") + F.col("log_gain")
-    best = (
-        scores.withColumn("known_words", F.sum("words").over(Window.partitionBy("product_id")))
-        .groupBy("product_id")
-        .agg(F.max_by("category", F.struct(F.round(likelihood, 9), "category")).alias("category"))
-    )
-    commonest = examples.agg(F.mode("listed_category", True)).scalar()
-    return others.join(best, "product_id", "left").select(
-        "product_id", "listed_category", F.coalesce("category", commonest).alias("predicted_category")
-    )
+    labels = StringIndexer(inputCol="listed_category", outputCol="label").fit(examples)
+    if len(labels.labels) < 2:
+        only = next(iter(labels.labels), None)
+        predicted = others.withColumn("predicted_category", F.lit(only).cast("string"))
+    else:
+        model = NaiveBayes(smoothing=SMOOTHING).fit(labels.transform(examples))
+        names = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels.labels)
+        predicted = names.transform(model.transform(others))
+    return predicted.select("product_id", "listed_category", "predicted_category")
 
 
 def _labelled_products(bronze: Bronze, listings: DataFrame, train_before: datetime) -> DataFrame:
+    """Only a listing that spells the id exactly is trusted as a label."""
     listed_id = F.col("product_id").try_cast("bigint")
     labels = (
         listings.where(listed_id.cast("string") == F.col("product_id"))
         .groupBy(listed_id.alias("product_id"))
         .agg(F.min(cleaned_or_null("category")).alias("listed_category"))
     )
-    # Each word counts once, so that a very long description doesn't drown out its category's others.
     words = F.regexp_extract_all(F.lower(F.concat_ws(" ", "name", "description")), F.lit(WORD), 0)
     is_example = F.col("listed_category").isNotNull() & (F.col(CREATED_AT) < stamp(train_before))
-    return bronze.current().products.join(labels, "product_id", "left").select(
+    labelled = bronze.current().products.join(labels, "product_id", "left")
+    return labelled.select(
         "product_id",
         "listed_category",
+        # Each word counts once, so that one very long description doesn't drown out the others.
         F.array_distinct(words).alias("words"),
         F.coalesce(is_example, F.lit(False)).alias("is_example"),
     )
-
-
-def _word_evidence(examples: DataFrame) -> DataFrame:
-    """One row per word and category that it occurs in.
-
-    ``log_unseen`` is the category's log probability of a word that it never had, and ``log_gain``
-    is what this word has above that, so the pairs that never occur need no rows.
-    """
-    labelled = examples.withColumnRenamed("listed_category", "category")
-    counts = labelled.select("category", F.explode("words").alias("word")).groupBy("word", "category").count()
-    vocabulary = counts.agg(F.count_distinct("word")).scalar()
-    categories = labelled.groupBy("category").agg(
-        F.log(F.count("*")).alias("log_prior"), F.sum(F.size("words")).alias("words")
-    )
-    return skew_join(counts, categories, "category", profile=labelled).select(
-        "word",
-        "category",
-        "log_prior",
-        (-F.log(F.col("words") / SMOOTHING + vocabulary)).alias("log_unseen"),
-        F.log1p(F.col("count") / SMOOTHING).alias("log_gain"),
-        (F.row_number().over(Window.partitionBy("word").orderBy("category")) == 1).alias("marks_word"),
-    )

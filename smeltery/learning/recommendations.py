@@ -1,8 +1,13 @@
-"""Product recommendations from association rules: who orders this also orders that."""
+"""Product recommendations from association rules: orders with this product often hold that one too.
 
-from pyspark.sql import DataFrame, Window
+A product's score for a customer is its best confidence among the rules of the products they have
+bought. Every customer also gets the rules without a condition, which name the best sellers.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from smeltery.operators.frames import union_all
 from smeltery.operators.itemsets import frequent_itemsets
 from smeltery.operators.skew import skew_join
 from smeltery.reports.baskets import basket_lines
@@ -10,25 +15,71 @@ from smeltery.reports.facts import priced_products
 from smeltery.session import materialized
 from smeltery.sources.bronze import Bronze
 
+# What makes a rule. The confidences of a product's rules add up to the mean size of its orders at
+# most, so their number is bounded by that size over the minimum confidence.
 MIN_ORDERS = 3
-MIN_CONFIDENCE = 0.005
-# Confidence is estimated as if a product had this many further orders, which discounts rare products.
-PRIOR_ORDERS = 50
+MIN_CONFIDENCE = 0.001
+# Confidence is estimated as if the condition had this many further orders, which discounts rare ones.
+PRIOR_ORDERS = 100
 
 
 def recommendations(bronze: Bronze, per_customer: int = 10) -> DataFrame:
-    """For each buying customer, the best products on sale that they have not bought."""
+    """For each customer with an order, the best-scoring products on sale that they have not bought.
+
+    ``because_of`` is the bought product whose rule gave the score, and null for a best seller.
+    """
     lines = basket_lines(bronze)
     buyers = bronze.current().orders.select(F.col("order_id").alias("basket"), "customer_id").dropna()
-    owned = materialized(skew_join(lines, buyers, "basket").select("customer_id", F.col("item").alias("product_id")).distinct())
+    purchases = skew_join(lines, buyers, "basket")
+    bought = materialized(purchases.select("customer_id", F.col("item").alias("because_of")).distinct())
+    customers = union_all([bought, buyers]).groupBy("customer_id").agg(F.count("because_of").alias("bought"))
+
+    on_sale = priced_products(bronze).select("product_id")
+    conditions = skew_join(bought, customers, "customer_id")
+    personal = skew_join(conditions, _rules_by_product(lines, on_sale), "because_of", profile=bought)
+    general = customers.withColumn("rules", _best_sellers(lines, on_sale).scalar())
+    # Past this many of a condition's rules, enough products that the customer lacks score higher.
+    contenders = F.slice("rules", 1, F.least(F.col("bought") + per_customer, F.size("rules")).cast("int"))
+    offers = (rows.select("*", F.inline(contenders)).drop("rules") for rows in (personal, general))
+
+    owned = bought.select("customer_id", F.col("because_of").alias("product_id"), F.lit(True).alias("is_owned"))
+    best = (
+        union_all([*offers, owned])
+        .groupBy("customer_id", "product_id")
+        .agg(F.min(F.struct("doubt", "because_of")).alias("rule"), F.count("is_owned").alias("owned"))
+        .where(F.col("owned") == 0)
+    )
+    place = F.row_number().over(Window.partitionBy("customer_id").orderBy("rule.doubt", "product_id"))
+    ranked = best.select(
+        "customer_id", place.alias("rank"), "product_id", (1 - F.col("rule.doubt")).alias("score"), "rule.because_of"
+    )
+    return ranked.where(F.col("rank") <= per_customer)
+
+
+def _rules_by_product(lines: DataFrame, on_sale: DataFrame) -> DataFrame:
     pairs = frequent_itemsets(lines, MIN_ORDERS, max_size=2)
-    directed = pairs.select("baskets", F.explode(F.array("members", F.reverse("members"))).alias("rule"))
+    directed = pairs.select("baskets", F.explode(F.array("members", F.reverse("members"))).alias("pair"))
+    condition, outcome = F.col("pair")[0], F.col("pair")[1]
     rules = directed.select(
-        F.col("rule")[0]["item"].alias("because_of"),
-        F.col("rule")[1]["item"].alias("product_id"),
-        (F.col("baskets") / (F.col("rule")[0]["baskets"] + PRIOR_ORDERS)).alias("score"),
-    ).where(F.col("score") >= MIN_CONFIDENCE).join(priced_products(bronze), "product_id", "left_semi")
-    scored = skew_join(owned.withColumnRenamed("product_id", "because_of"), rules, "because_of")
-    best = scored.groupBy("customer_id", "product_id").agg(F.max("score").alias("score")).join(owned, ["customer_id", "product_id"], "left_anti")
-    rank = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id"))
-    return best.withColumn("rank", rank).where(F.col("rank") <= per_customer)
+        condition["item"].alias("because_of"),
+        outcome["item"].alias("product_id"),
+        (F.col("baskets") / (condition["baskets"] + PRIOR_ORDERS)).alias("confidence"),
+    )
+    return _usable(rules, on_sale, lines).groupBy("because_of").agg(_surest_first())
+
+
+def _best_sellers(lines: DataFrame, on_sale: DataFrame) -> DataFrame:
+    all_orders = lines.agg(F.count_distinct("basket")).first()[0]
+    counts = lines.groupBy(F.col("item").alias("product_id")).count().where(F.col("count") >= MIN_ORDERS)
+    rules = counts.withColumn("confidence", F.col("count") / (all_orders + PRIOR_ORDERS))
+    return _usable(rules, on_sale, lines).agg(_surest_first())
+
+
+def _usable(rules: DataFrame, on_sale: DataFrame, lines: DataFrame) -> DataFrame:
+    confident = rules.where(F.col("confidence") >= MIN_CONFIDENCE)
+    return skew_join(confident, on_sale, "product_id", "left_semi", profile=lines.toDF("basket", "product_id"))
+
+
+def _surest_first() -> Column:
+    rule = F.struct((1 - F.col("confidence")).alias("doubt"), "product_id")
+    return F.sort_array(F.collect_list(rule)).alias("rules")

@@ -35,7 +35,7 @@ def _large_star(links: DataFrame) -> DataFrame:
 
 def _small_star(links: DataFrame, profile: DataFrame) -> DataFrame:
     """Leave each node with its lowest neighbour only, and hand its other lower neighbours to that one."""
-    joined = skew_join(links.select("root", "node"), _lowest_neighbours(links), "node", profile=profile)
+    joined = skew_join(links, _lowest_neighbours(links), "node", profile=profile)
     node = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
     return joined.select(node.alias("node"), F.col("lowest").alias("root")).distinct()
 

@@ -1,6 +1,6 @@
 """Putting DataFrames together."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -20,6 +20,10 @@ def stacked(label: str, frames: Mapping[object, DataFrame]) -> DataFrame:
     return union_all(rows.select(F.lit(key).alias(label), "*") for key, rows in frames.items())
 
 
+def with_columns_first(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return rows.select(*columns, *(name for name in rows.columns if name not in columns))
+
+
 def status_frame(spark: SparkSession, records: Iterable[Mapping[str, object]], columns: str) -> DataFrame:
     """A job's status records as a DataFrame. Through Arrow they become a literal of known size."""
     schema = StructType.fromDDL(columns)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.operators.frames import with_columns_first
 from smeltery.operators.skew import is_small, skew_join
 from smeltery.session import materialized
 
@@ -17,17 +18,23 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     Left to itself, Spark starts shuffling ``rows`` before it learns that size. Here the lookup is
     computed and counted first, then broadcast up to ``MAX_BROADCAST_ROWS`` and shuffled beyond.
     """
-    if is_small(rows) or is_small(lookup):
-        return rows.join(lookup, on, how)
-    lookup = materialized(lookup)
-    if lookup.count() <= MAX_BROADCAST_ROWS:
-        return rows.join(F.broadcast(lookup), on, how)
+    if not (is_small(rows) or is_small(lookup)):
+        lookup = materialized(lookup)
+        if not is_small(lookup) and lookup.count() <= MAX_BROADCAST_ROWS:
+            return with_columns_first(rows.join(F.broadcast(lookup), on, how), rows.columns)
     return skew_join(rows, lookup, on, how)
 
 
+def key_set(wanted: DataFrame, key: str) -> DataFrame:
+    """The values of ``key``, in a form that is cheap to hand to ``matching`` several times."""
+    keys = wanted.select(key)
+    return keys if is_small(keys) else materialized(keys.distinct())
+
+
 def matching(rows: DataFrame, wanted: DataFrame, key: str, *, nulls_match: bool = False) -> DataFrame:
     """The ``rows`` whose ``key`` occurs in ``wanted``."""
-    if not nulls_match:
-        return lookup_join(rows, wanted.select(key).distinct(), key, "left_semi")
-    boxed = F.struct(key).alias("_boxed")
-    return matching(rows.select("*", boxed), wanted.select(boxed), "_boxed").drop("_boxed")
+    if nulls_match:
+        boxed = F.struct(key).alias("_boxed")
+        return matching(rows.select("*", boxed), wanted.select(boxed), "_boxed").drop("_boxed")
+    keys = wanted.select(key)
+    return lookup_join(rows, keys if is_small(keys) else keys.distinct(), key, "left_semi")

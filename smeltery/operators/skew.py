@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smeltery.operators.frames import with_columns_first
+
 SALT = "_salt"
 
 MIN_HOT_SHARE = 0.001
@@ -62,12 +64,13 @@ def is_among(key: str, values: Sequence) -> Column:
 def salted(children: DataFrame, parents: DataFrame, key: str, hot: Sequence) -> tuple[DataFrame, DataFrame]:
     """Add ``SALT`` to both sides: each child of a hot key gets one salt, and its parents get them all.
 
-    The salt hashes the child's id, its first column, together with its input partition, which
+    The salt hashes the child's first other column, normally its id, with its input partition, which
     separates exact copies too. A retried task sees the same two values and picks the same salts.
     """
     pieces = pieces_per_hot_key(children.sparkSession)
     is_hot = is_among(key, hot)
-    one = F.pmod(F.hash(children.columns[0], F.spark_partition_id()), F.lit(pieces))
+    child_id = next((name for name in children.columns if name != key), key)
+    one = F.pmod(F.hash(child_id, F.spark_partition_id()), F.lit(pieces))
     every = F.explode(F.sequence(F.lit(0), F.when(is_hot, pieces - 1).otherwise(0)))
     return children.withColumn(SALT, F.when(is_hot, one).otherwise(0)), parents.withColumn(SALT, every)
 
@@ -94,7 +97,7 @@ def skew_join(
         joined = left.join(right, [*keys, SALT], how).drop(SALT)
     else:
         joined = children.join(parents, keys, how)
-    return joined.select(*children.columns, *(name for name in joined.columns if name not in children.columns))
+    return with_columns_first(joined, children.columns)
 
 
 def clustered(rows: DataFrame, key: str) -> DataFrame:

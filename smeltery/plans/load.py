@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from smeltery.functions.times import stamp, stamp_text
+from smeltery.lake.releases import Table
 from smeltery.lake.warehouse import Warehouse, every_folder
 from smeltery.model import CREATED_AT, INGESTED_AT, UPDATED_AT
 from smeltery.session import concurrently
@@ -83,7 +84,7 @@ def load_table(
     elif label in target.folders.values():
         return LoadResult(table, ALREADY_LOADED)
     else:
-        watermark = greatest(warehouse.read(target), INGESTED_AT)
+        watermark = _last_load(warehouse, target)
         batch = source.read(table, changed_after=watermark)
     if batch.isEmpty():
         return LoadResult(table, NO_NEW_DATA, watermark=watermark)
@@ -98,6 +99,15 @@ def greatest(rows: DataFrame, column: str) -> datetime | None:
     return rows.agg(F.max(column)).first()[0]
 
 
+def _last_load(warehouse: Warehouse, table: Table) -> datetime | None:
+    """The greatest stored stamp. Earlier loads' folders are read only if the last one holds no row."""
+    last = max(table.folders.values())
+    found = greatest(warehouse.read(table, lambda label: label in ("", last)), INGESTED_AT)
+    if last and (found is None or stamp_text(found) < last):
+        return greatest(warehouse.read(table), INGESTED_AT)
+    return found
+
+
 def _unseen_versions(
     source: Source, table: str, stored: DataFrame, look_back: timedelta
 ) -> tuple[datetime | None, DataFrame]:

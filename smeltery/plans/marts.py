@@ -16,11 +16,13 @@ from smeltery.lake.keyed import KeyedTable
 from smeltery.lake.releases import Table
 from smeltery.lake.warehouse import Warehouse, every_folder
 from smeltery.model import ITEM_ORDER, ORDER_CUSTOMER, PRIMARY_KEYS, ForeignKey
-from smeltery.operators.lookup import matching
-from smeltery.operators.skew import skew_join
+from smeltery.operators.frames import stacked, union_all
+from smeltery.operators.lookup import key_set, matching
+from smeltery.operators.skew import is_small, skew_join
 from smeltery.operators.versions import before_and_after, signed_rows
 from smeltery.plans import silver
 from smeltery.plans.gold import with_average_order
+from smeltery.session import materialized
 from smeltery.sources.bronze import Bronze
 
 
@@ -144,7 +146,7 @@ PRODUCT_SALES = Mart(
     parent=ITEM_ORDER,
     dimension="products",
 )
-MARTS = {mart.name: mart for mart in (DAILY_SALES, CUSTOMER_LTV, PRODUCT_SALES)}
+MARTS = (DAILY_SALES, CUSTOMER_LTV, PRODUCT_SALES)
 
 
 def stage_build(
@@ -171,22 +173,18 @@ def stage_update(
     """Book the ``arrived`` rows, by bronze table, in a ledger that covers ``known``. Publish the results together."""
     booked = mart.book(_signed_changes(mart, known, arrived))
     ledger = warehouse.stage(ledger, booked, keep=every_folder, notes=notes)
-    affected = warehouse.read(ledger.added()).select(mart.key)
-
-    described = known
-    if mart.dimension:
-        if mart.dimension in arrived:
-            affected = affected.union(arrived[mart.dimension].select(mart.key))
-        versions = matching(_all_rows(mart.dimension, known, arrived), affected, mart.key)
-        described = known.with_tables(**{mart.dimension: versions})
+    changed = [warehouse.read(ledger.added()), *(arrived[name] for name in arrived if name == mart.dimension)]
+    affected = key_set(union_all(changed), mart.key)
 
     entries = matching(warehouse.read(ledger), affected, mart.key, nulls_match=mart.dimension is None)
+    described = Bronze(lambda name: matching(_all_rows(name, known, arrived), affected, mart.key))
     rows = mart.summarise(entries, described.current())
     return [ledger, KeyedTable(warehouse, mart.table, mart.key).stage_replacement(affected, rows)]
 
 
 def _all_rows(name: str, known: Bronze, arrived: Mapping[str, DataFrame]) -> DataFrame:
-    return known.table(name).unionByName(arrived[name]) if name in arrived else known.table(name)
+    """A table's known and arrived rows, told apart by ``was_known``."""
+    return stacked("was_known", {True: known.table(name)} | ({False: arrived[name]} if name in arrived else {}))
 
 
 def _signed_changes(mart: Mart, known: Bronze, arrived: Mapping[str, DataFrame]) -> DataFrame:
@@ -194,26 +192,21 @@ def _signed_changes(mart: Mart, known: Bronze, arrived: Mapping[str, DataFrame])
     key, link, history = PRIMARY_KEYS[mart.facts], mart.parent, known.table(mart.facts)
     new_facts = arrived.get(mart.facts, history.limit(0))
     touched = new_facts.select(key)
-
-    first_seen = None
     if link and link.parent in arrived:
         # Stored facts start to count when their parent turns up late.
-        parents = arrived[link.parent].select(link.column).distinct()
-        first_seen = parents.join(_known_ids(known, link, parents), link.column, "left_anti")
+        parents = arrived[link.parent].select(link.column)
+        first_seen = parents.join(matching(known.table(link.parent), parents, link.column), link.column, "left_anti")
         touched = touched.union(matching(history, first_seen, link.column).select(key))
 
-    earlier = matching(history, touched, key)
-    changes = signed_rows(before_and_after(earlier, new_facts, key, mart.columns), key)
-    if link is None:
-        return changes
-
-    named = earlier.select(link.column).union(new_facts.select(link.column))
-    parents = _known_ids(known, link, named).withColumn("was_known", F.lit(True))
-    if first_seen is not None:
-        parents = parents.union(first_seen.withColumn("was_known", F.lit(False)))
-    with_parent = skew_join(changes, parents, link.column, profile=new_facts)
-    return with_parent.where(F.col("was_known") | (F.col("sign") > 0))
+    changes = signed_rows(before_and_after(matching(history, touched, key), new_facts, key, mart.columns), key)
+    return _with_parent_at_the_time(changes, link, _all_rows(link.parent, known, arrived)) if link else changes
 
 
-def _known_ids(known: Bronze, link: ForeignKey, wanted: DataFrame) -> DataFrame:
-    return matching(known.table(link.parent).select(link.column), wanted, link.column).distinct()
+def _with_parent_at_the_time(changes: DataFrame, link: ForeignKey, parents: DataFrame) -> DataFrame:
+    """Keep an old state if its parent was known before, and a new one if its parent is known now."""
+    parents = parents.select(link.column, "was_known")
+    if not is_small(parents):
+        changes = materialized(changes)
+        parents = matching(parents, changes, link.column)
+    distinct = parents.groupBy(link.column).agg(F.max("was_known").alias("was_known"))
+    return skew_join(changes, distinct, link.column).where(F.col("was_known") | (F.col("sign") > 0))

@@ -1,6 +1,8 @@
 """Refreshing a gold table from the bronze loads that it hasn't seen yet."""
 
+from collections.abc import Mapping
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +19,14 @@ REFRESHED = "refreshed"
 UP_TO_DATE = "up_to_date"
 
 
+class Extent(NamedTuple):
+    """How far a bronze table reaches, and how many of its rows a ledger covers."""
+
+    rows: int = 0
+    covered_rows: int = 0
+    last_load: datetime | None = None
+
+
 def refresh_mart(warehouse: Warehouse, mart: Mart, bronze: Bronze) -> str:
     """Bring ``mart.table`` up to date with ``bronze``, and say what that took.
 
@@ -25,28 +35,32 @@ def refresh_mart(warehouse: Warehouse, mart: Mart, bronze: Bronze) -> str:
     same in number, bronze was rolled back or repaired, and the table is built again.
     """
     ledger = warehouse.table(mart.ledger)
-    covered = ledger.notes if ledger else {}
-
-    def is_covered(name: str) -> Column:
-        last_load = covered.get(f"{name}.last_load")
-        return F.col(INGESTED_AT) <= stamp(datetime.fromisoformat(last_load)) if last_load else F.lit(False)
-
-    loads = stacked("name", {name: bronze.table(name).select(INGESTED_AT, is_covered(name).alias("covered")) for name in mart.inputs})
-    figures = loads.groupBy("name").agg(F.count("*"), F.count_if("covered"), F.max(INGESTED_AT)).collect()
-    extents = dict.fromkeys(mart.inputs, (0, 0, None)) | {name: rest for name, *rest in figures}
+    noted = ledger.notes if ledger else {}
+    covered = {name: _loaded_by(noted.get(f"{name}.last_load")) for name in mart.inputs}
+    extents = _extents(bronze, covered)
 
-    notes, intact, grown = {}, True, []
-    for name, (rows, covered_rows, last_load) in extents.items():
-        notes |= {f"{name}.rows": str(rows), f"{name}.last_load": stamp_text(last_load) if last_load else ""}
-        intact &= covered.get(f"{name}.rows") == str(covered_rows)
-        grown += [name] if rows > covered_rows else []
+    notes = {}
+    for name, extent in extents.items():
+        notes[f"{name}.rows"] = str(extent.rows)
+        notes[f"{name}.last_load"] = stamp_text(extent.last_load) if extent.last_load else ""
 
-    if not intact:
+    if any(noted.get(f"{name}.rows") != str(extent.covered_rows) for name, extent in extents.items()):
         warehouse.publish(*stage_build(warehouse, mart, bronze, notes))
         return BUILT
+    grown = [name for name, extent in extents.items() if extent.rows > extent.covered_rows]
     if not grown:
         return UP_TO_DATE
-    known = Bronze(lambda name: bronze.table(name).where(is_covered(name)))
-    arrived = {name: bronze.table(name).where(~is_covered(name)) for name in grown}
+    known = Bronze(lambda name: bronze.table(name).where(covered[name]))
+    arrived = {name: bronze.table(name).where(~covered[name]) for name in grown}
     warehouse.publish(*stage_update(warehouse, mart, ledger, known, arrived, notes))
     return REFRESHED
+
+
+def _loaded_by(last_load: str | None) -> Column:
+    return F.col(INGESTED_AT) <= stamp(datetime.fromisoformat(last_load)) if last_load else F.lit(False)
+
+
+def _extents(bronze: Bronze, covered: Mapping[str, Column]) -> dict[str, Extent]:
+    stamps = {name: bronze.table(name).select(INGESTED_AT, test.alias("covered")) for name, test in covered.items()}
+    found = stacked("name", stamps).groupBy("name").agg(F.count("*"), F.count_if("covered"), F.max(INGESTED_AT))
+    return dict.fromkeys(covered, Extent()) | {name: Extent(*figures) for name, *figures in found.collect()}

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.text import cleaned
-from smeltery.model import INGESTED_AT, MAX_TEXT_LENGTH, PRIMARY_KEYS, ForeignKey
+from smeltery.model import FOREIGN_KEYS, INGESTED_AT, MAX_TEXT_LENGTH, PRIMARY_KEYS, ForeignKey
+from smeltery.operators.frames import stacked
 from smeltery.operators.skew import clustered
 from smeltery.sources.bronze import Bronze
 
@@ -68,8 +69,12 @@ def email_duplicates(bronze: Bronze) -> DataFrame:
     )
 
 
-def orphans(bronze: Bronze, link: ForeignKey) -> DataFrame:
-    """The parent ids that child rows name but that were never loaded."""
+def orphans(bronze: Bronze) -> DataFrame:
+    """Per foreign key, the parent ids that child rows name but that were never loaded."""
+    return stacked("foreign_key", {link.name: _missing_parents(bronze, link) for link in FOREIGN_KEYS})
+
+
+def _missing_parents(bronze: Bronze, link: ForeignKey) -> DataFrame:
     child_id = PRIMARY_KEYS[link.child]
     children = bronze.table(link.child).where(F.col(link.column).isNotNull())
     return (

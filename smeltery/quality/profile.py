@@ -3,7 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.model import FOREIGN_KEYS
+from smeltery.operators.frames import stacked
 from smeltery.quality.constraints import per_column
+from smeltery.sources.bronze import Bronze
 
 # A HyperLogLog sketch with 2 ** 14 registers has a standard error of about 0.8%.
 SKETCH_BITS = 14
@@ -20,6 +23,12 @@ def column_cardinality(rows: DataFrame) -> DataFrame:
     return per_column(rows, rows.columns, measures)
 
 
+def heavy_join_keys(bronze: Bronze) -> DataFrame:
+    """The ``heavy_keys`` of each foreign key."""
+    heavy = {link.name: heavy_keys(bronze.table(link.child), link.column) for link in FOREIGN_KEYS}
+    return stacked("foreign_key", heavy)
+
+
 def heavy_keys(rows: DataFrame, key: str, min_share: float = 0.01) -> DataFrame:
     """The values on at least ``min_share`` of the rows that have a ``key``; they skew joins on it.
 

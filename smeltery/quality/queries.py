@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.lake.warehouse import Warehouse
-from smeltery.model import FOREIGN_KEYS, INGESTED_AT, ORDER_CUSTOMER, PRIMARY_KEYS, TABLES
+from smeltery.model import INGESTED_AT, ORDER_CUSTOMER, PRIMARY_KEYS
 from smeltery.operators.frames import stacked, status_frame
 from smeltery.quality import constraints, gate, profile, reconcile
 from smeltery.quality.identity import identity_groups
@@ -16,15 +16,12 @@ from smeltery.sources.folder import read_listings, read_source_table
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values in every column of every bronze table."""
-    bronze = Bronze.in_folder(spark, data_dir)
-    return stacked("table_name", {name: constraints.null_counts(bronze.table(name)) for name in TABLES})
+    return Bronze.in_folder(spark, data_dir).per_table(lambda rows, key: constraints.null_counts(rows))
 
 
 def key_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Primary keys stored more than once, telling real versions from repeats."""
-    bronze = Bronze.in_folder(spark, data_dir)
-    repeated = {name: constraints.key_duplicates(bronze.table(name), key) for name, key in PRIMARY_KEYS.items()}
-    return stacked("table_name", repeated)
+    return Bronze.in_folder(spark, data_dir).per_table(constraints.key_duplicates)
 
 
 def email_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,8 +31,7 @@ def email_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parents that never arrived, for each of the three foreign keys."""
-    bronze = Bronze.in_folder(spark, data_dir)
-    return stacked("foreign_key", {link.name: constraints.orphans(bronze, link) for link in FOREIGN_KEYS})
+    return constraints.orphans(Bronze.in_folder(spark, data_dir))
 
 
 def length_limit_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,6 +73,16 @@ def write_audit_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return status_frame(spark, decisions, f"candidate int, {counts}, published boolean, live_rows bigint")
 
 
+def lookback_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per table and length of look-back, the rows that a load would reread and the missing versions it would find."""
+    bronze = Bronze.in_folder(spark, data_dir)
+    coverage = {
+        name: reconcile.look_back_coverage(read_source_table(spark, data_dir, name), bronze.table(name), key)
+        for name, key in PRIMARY_KEYS.items()
+    }
+    return stacked("table_name", coverage)
+
+
 def source_bronze_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids on which source and bronze differ, and whether the next load repairs them."""
     bronze = Bronze.in_folder(spark, data_dir)
@@ -104,15 +110,12 @@ def layer_totals_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct values in every bronze column."""
-    bronze = Bronze.in_folder(spark, data_dir)
-    return stacked("table_name", {name: profile.column_cardinality(bronze.table(name)) for name in TABLES})
+    return Bronze.in_folder(spark, data_dir).per_table(lambda rows, key: profile.column_cardinality(rows))
 
 
 def approx_heavy_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers, orders and products that dominate a foreign key."""
-    bronze = Bronze.in_folder(spark, data_dir)
-    heavy = {link.name: profile.heavy_keys(bronze.table(link.child), link.column) for link in FOREIGN_KEYS}
-    return stacked("foreign_key", heavy)
+    return profile.heavy_join_keys(Bronze.in_folder(spark, data_dir))
 
 
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:

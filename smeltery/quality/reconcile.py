@@ -1,14 +1,18 @@
 """Reconciliations: where the source, the layers and the reports disagree, and by how much."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.money import TOTAL, line_cost, or_zero, total
-from smeltery.functions.times import month_of
+from smeltery.functions.times import month_of, stamp
 from smeltery.model import INGESTED_AT, ITEM_PRODUCT, ORDER_CUSTOMER, UPDATED_AT
 from smeltery.operators.frames import stacked
 from smeltery.operators.versions import latest_version
 from smeltery.plans import silver
+from smeltery.plans.load import greatest
 from smeltery.reports.facts import valid_orders
 from smeltery.sources.bronze import Bronze
 
@@ -34,6 +38,37 @@ def source_differences(source: DataFrame, versions: DataFrame, key: str) -> Data
     )
 
 
+def look_back_coverage(
+    source: DataFrame, versions: DataFrame, key: str, choices: Sequence[int] = (0, 1, 3, 7, 14, 30, 90)
+) -> DataFrame:
+    """What each look-back, in days, would cost and gain on the next load, as an aid to choosing one.
+
+    ``rows_read`` leave the source, ``versions_found`` of them are not stored yet, and
+    ``versions_missed`` are the source's unstored versions that stay out of reach.
+    """
+    newest = greatest(versions, UPDATED_AT)
+    sides = {True: source.select(key, UPDATED_AT), False: versions.select(key, UPDATED_AT)}
+    offered = (
+        stacked("in_source", sides)
+        .groupBy(key, UPDATED_AT)
+        .agg(F.max("in_source").alias("in_source"), F.min("in_source").alias("is_new"))
+        .where("in_source")
+    )
+
+    def outcome(days: int) -> Column:
+        is_read = F.lit(True)
+        if newest is not None:
+            is_read = F.coalesce(F.col(UPDATED_AT) >= stamp(newest - timedelta(days)), F.lit(False))
+        return F.struct(
+            F.lit(days).alias("look_back_days"),
+            F.count_if(is_read).alias("rows_read"),
+            F.count_if(F.col("is_new") & is_read).alias("versions_found"),
+            F.count_if(F.col("is_new") & ~is_read).alias("versions_missed"),
+        )
+
+    return offered.agg(F.array(*map(outcome, choices)).alias("outcomes")).select(F.inline("outcomes"))
+
+
 def version_fanout(bronze: Bronze) -> DataFrame:
     """Per month, orders and sales when every stored version counts, beside those when each order counts once."""
     sides = {True: silver.counted_orders(bronze), False: valid_orders(bronze)}

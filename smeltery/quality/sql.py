@@ -128,6 +128,22 @@ SOURCE_DIFFERENCES = per_table(
     """
 )
 
+LOOK_BACK_COVERAGE = per_table(
+    lambda table, key: f"""
+        WITH offered AS (
+            SELECT updated_at, (SELECT max(updated_at) FROM bronze_{table}) AS newest, NOT EXISTS (
+                SELECT 1 FROM bronze_{table} b WHERE b.{key} = s.{key} AND b.updated_at IS NOT DISTINCT FROM s.updated_at
+            ) AS is_new
+            FROM src_{table} s
+        )
+        SELECT look_back_days, count(is_new) AS rows_read, count(*) FILTER (is_new) AS versions_found,
+            (SELECT count(*) FROM offered WHERE is_new) - count(*) FILTER (is_new) AS versions_missed
+        FROM unnest([0, 1, 3, 7, 14, 30, 90]) choices(look_back_days)
+        LEFT JOIN offered ON newest IS NULL OR updated_at >= newest - to_days(look_back_days)
+        GROUP BY look_back_days
+    """
+)
+
 VERSION_FANOUT = f"""
     SELECT {month("order_date")} AS order_month, count(raw) AS raw_orders, count(newest) AS current_orders,
         {total_or_zero("raw")} AS raw_sales, {total_or_zero("newest")} AS current_sales,

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from smeltery.functions.times import stamp
+from smeltery.lake.releases import Table
 from smeltery.lake.warehouse import Warehouse
 from smeltery.model import BRONZE_COLUMNS, INGESTED_AT, PRIMARY_KEYS, TABLES, ForeignKey
+from smeltery.operators.frames import stacked
 from smeltery.operators.skew import skew_join
 from smeltery.operators.versions import latest_version
 from smeltery.sources.folder import table_path
@@ -67,6 +69,10 @@ class Bronze:
     def with_tables(self, **tables: DataFrame) -> Bronze:
         return Bronze(lambda name: tables[name] if name in tables else self.table(name))
 
+    def per_table(self, job: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+        """The results of ``job(rows, primary key)`` for the four tables, each under its ``table_name``."""
+        return stacked("table_name", {name: job(self.table(name), key) for name, key in PRIMARY_KEYS.items()})
+
     def ids(self, name: str) -> DataFrame:
         """The distinct ids of a table, which is cheaper than finding their newest versions."""
         return self.stored.table(name).select(PRIMARY_KEYS[name]).distinct()
@@ -99,6 +105,6 @@ def _export_path(folder: str, name: str) -> str:
     return table_path(folder, f"bronze_{name}")
 
 
-def _stored_or_empty(warehouse: Warehouse, table, name: str) -> DataFrame:
+def _stored_or_empty(warehouse: Warehouse, table: Table | None, name: str) -> DataFrame:
     """The loader creates no table for a source that has never had a row."""
     return warehouse.read(table) if table else warehouse.spark.read.schema(BRONZE_COLUMNS[name]).parquet()

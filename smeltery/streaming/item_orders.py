@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,6 +20,7 @@ ITEMS_WITH_ORDERS = "silver.items_with_orders"
 TOLERANCE = timedelta(hours=48)
 # Lets the files of one load arrive in different micro-batches.
 LATENESS = timedelta(hours=1)
+CLOCK_CHANGE = timedelta(hours=2)
 HEARTBEAT_ORDER_ID = -(2**63)
 
 
@@ -46,9 +47,8 @@ def join_items_to_orders(
         [None, *hot_orders],
     )
     item, order = item_side.alias("item"), order_side.alias("order")
-    in_time = F.col("order.loaded").between(F.col("item.loaded") - tolerance, F.col("item.loaded") + tolerance)
     same_order = [F.col(f"item.{name}") == F.col(f"order.{name}") for name in ("order_id", SALT)]
-    joined = item.join(order, [*same_order, in_time], "left").select(
+    joined = item.join(order, [*same_order, _in_time(tolerance)], "left").select(
         "item.order_item_id",
         "item.order_id",
         "item.product_id",
@@ -72,12 +72,24 @@ def heartbeat(spark: SparkSession, table: str, last_load: datetime, tolerance: t
     Watermarks only move with data. Landing this row on both streams releases every item that is
     still waiting; it has no item id and never reaches the table.
     """
-    moment = last_load + tolerance + 2 * LATENESS
+    moment = last_load + tolerance + CLOCK_CHANGE + 2 * LATENESS
     return status_frame(
         spark, [{"order_id": HEARTBEAT_ORDER_ID, "quantity": 1, INGESTED_AT: moment}], BRONZE_COLUMNS[table]
     )
 
 
+def _in_time(tolerance: timedelta) -> Column:
+    """The join's time condition, in two parts.
+
+    Spark bounds the state by the range on the watermarked instants. It adds days to those by the
+    session's calendar, so that range is widened, and the zone-free stamps decide the match.
+    """
+    reach = tolerance + CLOCK_CHANGE
+    near = F.col("order.loaded").between(F.col("item.loaded") - reach, F.col("item.loaded") + reach)
+    gap = F.abs(F.col(f"order.{INGESTED_AT}") - F.col(f"item.{INGESTED_AT}"))
+    return near & (gap <= tolerance).eqNullSafe(True)
+
+
 def _watermarked(rows: DataFrame) -> DataFrame:
     """Watermarks need instants; reading the stamps as UTC keeps their distances under any session zone."""
     timed = rows.withColumn("loaded", F.timestamp_seconds(epoch_seconds(INGESTED_AT)))

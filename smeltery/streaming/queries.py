@@ -21,7 +21,8 @@ from smeltery.streaming.sink import Sink
 def stream_bronze_ingest(spark: SparkSession, data_dir: str, table: str = "order_items") -> DataFrame:
     """Ingest a source table from a landing folder; a last start finds nothing new."""
     feed, sink = Feed(read_source_table(spark, data_dir, table)), _scratch_sink(spark)
-    replay([feed], lambda: layers.ingest(feed.stream, table, sink), starts=DELIVERIES + 1)
+    replay([feed], lambda: layers.ingest(feed.stream, table, sink))
+    layers.ingest(feed.stream, table, sink).awaitTermination()
     return sink.warehouse.read(f"bronze.{table}")
 
 

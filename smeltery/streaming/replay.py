@@ -26,18 +26,20 @@ class Feed:
         if delivery is None:
             delivery = F.pmod(F.xxhash64(*rows.columns), F.lit(DELIVERIES))
         rows.withColumn("delivery", delivery).write.parquet(self._waiting, partitionBy="delivery")
+        self._no_rows = rows.limit(0)
         self._files.make_folder(self._landing)
         self.stream = read_landing(spark, self._landing, rows.schema)
 
     def deliver(self, number: int) -> None:
         waiting = f"{self._waiting}/delivery={number}"
-        if self._files.exists(waiting):
-            self._files.move(waiting, f"{self._landing}/{number}")
+        if not self._files.exists(waiting):
+            self._no_rows.write.parquet(waiting)
+        self._files.move(waiting, f"{self._landing}/{number}")
 
 
-def replay(feeds: Sequence[Feed], start: Callable[[], StreamingQuery], starts: int = DELIVERIES) -> None:
+def replay(feeds: Sequence[Feed], start: Callable[[], StreamingQuery]) -> None:
     """Start the job after each delivery and let it stop again, so it resumes from its checkpoint each time."""
-    for number in range(starts):
+    for number in range(DELIVERIES):
         for feed in feeds:
             feed.deliver(number)
         start().awaitTermination()
