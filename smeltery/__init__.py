@@ -7,11 +7,13 @@ from smeltery.session import build_session
 from smeltery.sources.bronze import Bronze
 from smeltery.sources.folder import FolderSource
 from smeltery.sources.jdbc import JdbcSource
+from smeltery.sources.sample import SampleSource
 
 __all__ = [
     "Bronze",
     "FolderSource",
     "JdbcSource",
+    "SampleSource",
     "Warehouse",
     "build_session",
     "build_warehouse",

@@ -1,6 +1,6 @@
 import sys
 
-from smeltery.cli import main
+from smeltery.cli.main import main
 
 if __name__ == "__main__":
     sys.exit(main())

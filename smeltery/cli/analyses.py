@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame
 from smeltery.history import as_of, changes, loads
 from smeltery.lake.warehouse import Warehouse
 from smeltery.learning import categories, forecast, outlook, recommendations, segments
-from smeltery.quality import constraints, identity, profile, reconcile
+from smeltery.quality import constraints, identity, listings, profile, reconcile
 from smeltery.reports import baskets, customers, products, sales
+from smeltery.settings import Settings
+from smeltery.sources.base import Source
 from smeltery.sources.bronze import Bronze
 
 
@@ -19,11 +21,16 @@ class Inputs:
     """What an analysis may draw on; ``day`` is the date that it reports or predicts from."""
 
     warehouse: Warehouse
+    settings: Settings
     day: date
 
     @property
     def bronze(self) -> Bronze:
-        return Bronze.in_warehouse(self.warehouse)
+        return self.settings.open_bronze(self.warehouse)
+
+    @property
+    def source(self) -> Source:
+        return self.settings.open_source(self.warehouse.spark)
 
     @property
     def listings(self) -> DataFrame:
@@ -35,6 +42,10 @@ ANALYSES: dict[str, Callable[[Inputs], DataFrame]] = {
     "key_duplicates": lambda on: on.bronze.per_table(constraints.key_duplicates),
     "email_duplicates": lambda on: constraints.email_duplicates(on.bronze),
     "foreign_key_orphans": lambda on: constraints.orphans(on.bronze),
+    "text_lengths": lambda on: constraints.text_lengths(on.bronze, on.listings),
+    "listing_mismatches": lambda on: listings.listing_mismatches(on.bronze, on.listings),
+    "source_differences": lambda on: reconcile.against_source(on.source.read, on.bronze, reconcile.source_differences),
+    "look_back_coverage": lambda on: reconcile.against_source(on.source.read, on.bronze, reconcile.look_back_coverage),
     "column_cardinality": lambda on: on.bronze.per_table(lambda rows, key: profile.column_cardinality(rows)),
     "heavy_join_keys": lambda on: profile.heavy_join_keys(on.bronze),
     "version_fanout": lambda on: reconcile.version_fanout(on.bronze),
@@ -43,6 +54,7 @@ ANALYSES: dict[str, Callable[[Inputs], DataFrame]] = {
     "identity_groups": lambda on: identity.identity_groups(on.bronze),
     "load_audit": lambda on: loads.load_audit(on.bronze),
     "arrival_delays": lambda on: on.bronze.per_table(loads.arrival_delays),
+    "stamp_anomalies": lambda on: on.bronze.per_table(loads.stamp_anomalies),
     "order_changes": lambda on: changes.order_changes(on.bronze),
     "customer_history": lambda on: changes.customer_history(on.bronze),
     "price_history": lambda on: changes.price_history(on.bronze),

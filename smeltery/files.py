@@ -1,5 +1,6 @@
 """Small-file operations on whatever storage Spark reads: local disk, HDFS or an object store."""
 
+from datetime import datetime, timedelta
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -36,6 +37,18 @@ class Files:
         names = (status.getPath().getName() for status in system.listStatus(path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def subfolders(self, folder: str) -> list[str]:
+        """Sorted names of all folders in ``folder``; none if it doesn't exist."""
+        system, path = self._resolve(folder)
+        entries = system.listStatus(path) if system.exists(path) else []
+        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+
+    def last_write(self, folder: str) -> datetime:
+        """When, in UTC, the newest entry of ``folder`` was written. Object stores keep no time for the folder."""
+        system, path = self._resolve(folder)
+        entries = list(system.listStatus(path)) or [system.getFileStatus(path)]
+        return datetime(1970, 1, 1) + timedelta(milliseconds=max(entry.getModificationTime() for entry in entries))
+
     def read_text(self, location: str) -> str:
         system, path = self._resolve(location)
         stream = system.open(path)

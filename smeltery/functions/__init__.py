@@ -1 +1 @@
-"""Column expressions shared by the jobs: text cleaning, exact money arithmetic and zone-free time."""
+"""Column expressions shared by the jobs: text cleaning, exact money arithmetic, zone-free time and sketches."""

@@ -22,6 +22,20 @@ def table_diff(old: DataFrame, new: DataFrame) -> DataFrame:
     return net.select(F.explode(F.array_repeat(side, F.abs("_net").cast("int"))).alias("side"), *new.columns)
 
 
+def restatements(old: DataFrame, new: DataFrame, key: str, figures: Sequence[str]) -> DataFrame:
+    """The keys of a one-row-per-key report whose published ``figures`` no longer hold, before and after.
+
+    The figures after are null if the key has gone. Keys that only ``new`` has restate nothing.
+    """
+    same_key = F.col(f"before.{key}").eqNullSafe(F.col(f"after.{key}"))
+    both = old.alias("before").join(new.alias("after"), same_key, "left")
+    before, after = (F.struct(*(f"{side}.{name}" for name in figures)) for side in ("before", "after"))
+    return both.where(before != after).select(
+        f"before.{key}",
+        *(F.col(f"{side}.{name}").alias(f"{name}_{side}") for name in figures for side in ("before", "after")),
+    )
+
+
 def change_feed(versions: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
     """Inserts and updates in load order; a row that changes no ``tracked`` column gives nothing.
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from smeltery.history import as_of, changes, loads
 from smeltery.lake.warehouse import Warehouse
 from smeltery.model import INGESTED_AT
+from smeltery.plans import gold, silver
 from smeltery.sources.bronze import Bronze
 
 
@@ -20,6 +21,20 @@ def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return Bronze.in_folder(spark, data_dir).per_table(loads.arrival_delays)
 
 
+def stamp_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per table, the versions whose change stamp is missing, impossible or not moved by a change."""
+    return Bronze.in_folder(spark, data_dir).per_table(loads.stamp_anomalies)
+
+
+def daily_sales_restatements(spark: SparkSession, data_dir: str, since: datetime = datetime(2025, 1, 1)) -> DataFrame:
+    """Publish daily sales as of ``since`` and again now, and list the already published days that changed."""
+    warehouse, bronze, name = Warehouse.scratch(spark), Bronze.in_folder(spark, data_dir), "gold.daily_sales"
+    for state in (bronze.loaded_before(since), bronze):
+        warehouse.replace(name, gold.daily_sales_summary(silver.orders(state.current())))
+    earlier, live = warehouse.read(warehouse.require(name, release=1)), warehouse.read(name)
+    return changes.restatements(earlier, live, "order_date", ["total_orders", "total_sales"])
+
+
 def table_version_diff(spark: SparkSession, data_dir: str, since: datetime = datetime(2025, 1, 1)) -> DataFrame:
     """The current orders that were removed or added by the loads from ``since`` on."""
     bronze = Bronze.in_folder(spark, data_dir)

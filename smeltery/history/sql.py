@@ -1,6 +1,7 @@
 """What the history queries return, in DuckDB's SQL."""
 
-from smeltery.sql import cleaned, current, month, per_table, total
+from smeltery.plans.sql import CURRENT_DAILY_SALES, DAILY_SALES_AT_YEAR_START
+from smeltery.sql import cleaned, current, month, per_table, state, total
 
 
 def _periods(table: str, key: str, tracked: str) -> str:
@@ -26,6 +27,27 @@ ARRIVAL_DELAYS = per_table(
     """
 )
 
+STAMP_ANOMALIES = per_table(
+    lambda table, key: f"""
+        SELECT count(*) AS version_count, count(*) - count(updated_at) AS unstamped,
+            count(*) FILTER (before_creation) AS stamped_before_creation, count(*) FILTER (ahead) AS stamped_ahead,
+            count(*) FILTER (states > 1) AS changed_silently
+        FROM (
+            SELECT updated_at, bool_or(updated_at < created_at) AS before_creation,
+                bool_or(updated_at > ingestion_timestamp) AS ahead, count(DISTINCT {state(table)}) AS states
+            FROM bronze_{table} GROUP BY {key}, updated_at
+        )
+    """
+)
+
+RESTATED_DAYS = f"""
+    SELECT b.order_date, b.total_orders AS total_orders_before, a.total_orders AS total_orders_after,
+        b.total_sales AS total_sales_before, a.total_sales AS total_sales_after
+    FROM ({DAILY_SALES_AT_YEAR_START}) b
+    LEFT JOIN ({CURRENT_DAILY_SALES}) a ON a.order_date IS NOT DISTINCT FROM b.order_date
+    WHERE a.total_orders IS DISTINCT FROM b.total_orders OR a.total_sales IS DISTINCT FROM b.total_sales
+"""
+
 LOADS = per_table(
     lambda table, key: f"""
         SELECT ingestion_timestamp, previous_load, count(*) AS row_count, count(DISTINCT {key}) AS id_count,

@@ -1,6 +1,7 @@
 """Schemas and tables in the Spark catalog, which is how SQL users and BI tools reach the warehouse."""
 
 import os
+import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +10,9 @@ from pyspark.sql.types import StructType
 
 from smeltery.operators.frames import status_frame, union_all
 
-INVENTORY_COLUMNS = (
-    "catalog_name string, schema_name string, table_name string, column_names string, row_count bigint"
-)
+INVENTORY_COLUMNS = "catalog_name string, schema_name string, table_name string, column_names string, row_count bigint"
+# This table property marks the entries made by ``point_table``, and holds a checksum of their columns.
+POINTER_PROPERTY = "smeltery.columns"
 
 
 def quoted(*parts: str) -> str:
@@ -46,15 +47,18 @@ def insert_rows(name: str, rows: DataFrame) -> None:
 
 def point_table(spark: SparkSession, name: str, schema: StructType, folders: Sequence[str]) -> None:
     """Make the external table ``name`` read ``folders``; with unchanged columns that is one step."""
-    location = _pattern(folders)
+    location, checksum = _literal(_pattern(folders)), str(zlib.crc32(schema.simpleString().encode()))
     if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+        properties = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
+        if POINTER_PROPERTY not in properties:
             raise ValueError(f"{name} is taken by a table or view that the warehouse doesn't own")
-        if spark.table(name).schema.simpleString() == schema.simpleString():
-            spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(location)}")
+        if properties[POINTER_PROPERTY] == checksum:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
             return
+        # The table is external, so this removes its entry and none of its files.
         spark.sql(f"DROP TABLE {name}")
-    declare_table(spark, name, schema.toDDL(), location)
+    mark = f"TBLPROPERTIES ('{POINTER_PROPERTY}' = '{checksum}')"
+    spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet LOCATION {location} {mark}")
 
 
 def _pattern(folders: Sequence[str]) -> str:

@@ -2,17 +2,19 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from smeltery.lake.releases import Table
+from smeltery.lake.releases import UNLABELLED, Table
 from smeltery.lake.warehouse import Warehouse
 from smeltery.operators.frames import stacked
+from smeltery.operators.lookup import without_keys
 from smeltery.operators.versions import latest_version
 
 BUCKETS = 1024
 IDS_PER_RUN = 1 << 23
+WRITERS_PER_BUCKET = 16
 BUCKET = "key_bucket"
 
 
@@ -21,7 +23,7 @@ class KeyedTable:
 
     Runs of consecutive ids are dealt to the buckets in turn. Recent ids, which change most, thus
     share a few buckets, and no gap in the ids can make more than ``BUCKETS`` of them. Tables with
-    other kinds of key, such as a date, have one bucket.
+    other kinds of key, such as a date, are rewritten whole.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, key: str):
@@ -29,7 +31,9 @@ class KeyedTable:
 
     def stage_whole(self, rows: DataFrame) -> Table:
         """Replace everything by ``rows``."""
-        return self.warehouse.stage(self.name, self._bucketed(rows), label_column=BUCKET)
+        if not self._has_ids(rows):
+            return self.warehouse.stage(self.name, rows)
+        return self.warehouse.stage(self.name, self._gathered(self._with_bucket(rows)), label_column=BUCKET)
 
     def stage_upsert(self, changes: DataFrame, order: Sequence[str]) -> Table:
         """Insert new keys, and replace a stored row unless the change is lower by ``order``."""
@@ -45,32 +49,35 @@ class KeyedTable:
 
     def stage_replacement(self, keys: DataFrame, rows: DataFrame) -> Table:
         """Remove the stored rows of ``keys`` and add ``rows``, whose keys must be among them."""
-        removed = keys.select(F.col(self.key).alias("_removed"))
 
         def exchange(stored: DataFrame) -> DataFrame:
-            others = stored.join(removed, F.col(self.key).eqNullSafe(F.col("_removed")), "left_anti")
-            return others.unionByName(rows)
+            return without_keys(stored, keys, self.key).unionByName(rows)
 
         return self._stage_buckets(self.warehouse.require(self.name), keys, exchange)
 
     def _stage_buckets(self, table: Table, keys: DataFrame, rewrite: Callable[[DataFrame], DataFrame]) -> Table:
         """Replace the buckets of ``keys`` by ``rewrite`` of their rows."""
-        touched = set(table.folders.values())
-        if len(touched) > 1:
-            # Rows stored without a label were written by other means, and may belong to any bucket.
-            touched = {"", *(str(row[0]) for row in keys.select(self._bucket(keys)).distinct().collect())}
-        rows = rewrite(self.warehouse.read(table, lambda label: label in touched))
-        return self.warehouse.stage(
-            table, self._bucketed(rows), keep=lambda label: label not in touched, label_column=BUCKET
-        )
-
-    def _bucket(self, rows: DataFrame) -> Column:
-        if not isinstance(rows.schema[self.key].dataType, IntegralType):
-            return F.lit(0)
-        return F.zeroifnull(F.pmod(F.floor(F.col(self.key) / IDS_PER_RUN), F.lit(BUCKETS)))
-
-    def _bucketed(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(BUCKET, self._bucket(rows)).hint("rebalance", BUCKET)
+        if not self._has_ids(keys):
+            return self.warehouse.stage(table, rewrite(self.warehouse.read(table)))
+        touched = set(map(str, self._with_bucket(keys).agg(F.collect_set(BUCKET)).first()[0]))
+        # Rows stored without a label were written by other means, and may belong to any bucket.
+        rewritten = table.part(lambda label: label in touched or label == UNLABELLED)
+        untouched = table.part(lambda label: label not in touched and label != UNLABELLED)
+        rows = self._with_bucket(rewrite(self.warehouse.read(rewritten)))
+        if len(touched) > 1 or UNLABELLED in table.folders.values():
+            rows = self._gathered(rows)
+        return self.warehouse.stage(table, rows, keep=untouched, label_column=BUCKET)
+
+    def _has_ids(self, rows: DataFrame) -> bool:
+        return isinstance(rows.schema[self.key].dataType, IntegralType)
+
+    def _with_bucket(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(BUCKET, F.zeroifnull(F.pmod(F.floor(F.col(self.key) / IDS_PER_RUN), F.lit(BUCKETS))))
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Give each bucket a few tasks, so that not every task writes a small file into every bucket."""
+        writer = F.pmod(F.hash(self.key), F.lit(WRITERS_PER_BUCKET))
+        return rows.withColumn("_writer", writer).hint("rebalance", BUCKET, "_writer").drop("_writer")
 
 
 def upsert(warehouse: Warehouse, name: str, changes: DataFrame, key: str, order: Sequence[str]) -> None:

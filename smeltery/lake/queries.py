@@ -59,8 +59,7 @@ def adhoc_sql_across_layers(spark: SparkSession, data_dir: str, statement: str =
     warehouse = scratch_copy(spark, data_dir, ["customers", "orders"])
     bronze = Bronze.in_warehouse(warehouse)
     customers = warehouse.replace("silver.silver_customers", silver.customers(bronze))
-    value = gold.customer_ltv(customers, silver.counted_orders(bronze), F.col(silver.COPIES))
-    warehouse.replace("gold.gold_customer_ltv", value)
+    warehouse.replace("gold.gold_customer_ltv", gold.customer_ltv(customers, silver.orders(bronze, counted=True)))
     return catalog.run_sql(spark, statement.replace("{prefix}", warehouse.prefix))
 
 

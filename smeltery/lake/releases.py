@@ -8,13 +8,15 @@ stopped job leaves behind is in no release and is never read.
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql.types import StructType
 
 from smeltery.files import Files
 
+UNLABELLED = ""
+
 
 class PublishConflict(RuntimeError):
     """Another writer changed a table after this writer had read it."""
@@ -35,10 +37,17 @@ class Table:
     notes: Mapping[str, str] = field(default_factory=dict)
     base: Table | None = field(default=None, compare=False, repr=False)
 
+    def part(self, label_test: Callable[[str], bool]) -> Table:
+        """The folders whose label passes the test."""
+        return replace(self, folders={folder: label for folder, label in self.folders.items() if label_test(label)})
+
+    def with_notes(self, notes: Mapping[str, str]) -> Table:
+        return replace(self, notes={**self.notes, **notes})
+
     def added(self) -> Table:
-        """The part of a staged table that its base doesn't have."""
+        """The folders of a staged table that its base doesn't have."""
         earlier = self.base.folders if self.base else {}
-        return Table(self.name, self.schema, {k: v for k, v in self.folders.items() if k not in earlier})
+        return replace(self, folders={folder: label for folder, label in self.folders.items() if folder not in earlier})
 
 
 class Releases:
@@ -47,9 +56,6 @@ class Releases:
     def __init__(self, files: Files, folder: str):
         self._files, self._folder, self._seen = files, folder, 0
 
-    def _location(self, number: int) -> str:
-        return f"{self._folder}/{number:010d}.json"
-
     def latest(self) -> int:
         """The highest number, 0 if there is none; probing in doubling steps spares a long listing."""
         number, step = self._seen, 1
@@ -61,6 +67,11 @@ class Releases:
         self._seen = number
         return number
 
+    def recent(self, count: int) -> range:
+        """The numbers of the last ``count`` releases."""
+        latest = self.latest()
+        return range(max(1, latest - count + 1), latest + 1)
+
     def tables(self, number: int) -> dict[str, Table]:
         stored = json.loads(self._files.read_text(self._location(number))) if number else {}
         return {
@@ -68,6 +79,11 @@ class Releases:
             for name, entry in stored.items()
         }
 
+    def changed_in(self, number: int) -> list[str]:
+        """The names of the tables that a release changed."""
+        before = self.tables(number - 1)
+        return sorted(name for name, table in self.tables(number).items() if table != before.get(name))
+
     def add(self, staged: list[Table]) -> None:
         """Release the staged tables together. Other writers' changes to other tables are kept."""
         while True:
@@ -85,3 +101,6 @@ class Releases:
                 return self._files.create_text(self._location(number + 1), json.dumps(entries))
             except FileExistsError:
                 continue
+
+    def _location(self, number: int) -> str:
+        return f"{self._folder}/{number:010d}.json"

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import replace
 from threading import Lock
 from urllib.parse import urlsplit
@@ -14,22 +14,14 @@ from pyspark.sql.types import StructType
 
 from smeltery.files import Files
 from smeltery.lake import catalog
-from smeltery.lake.releases import Releases, Table
+from smeltery.lake.releases import UNLABELLED, Releases, Table
 from smeltery.session import scratch_folder
 
 LAYERS = ("bronze", "silver", "gold")
+# Tables named ``state.*`` hold the jobs' own bookkeeping, and are not entered in the catalog.
+STATE = "state"
 MAIN = "main"
 
-LabelTest = Callable[[str], bool]
-
-
-def every_folder(label: str) -> bool:
-    return True
-
-
-def no_folder(label: str) -> bool:
-    return False
-
 
 class Warehouse:
     """Tables named ``layer.table`` under ``root``, as one branch sees them.
@@ -37,6 +29,9 @@ class Warehouse:
     Each layer is a catalog schema, called ``prefix`` + layer, and lies in ``root/layer`` unless
     ``locations`` puts it elsewhere. Stored files are never changed or removed, so a DataFrame keeps
     showing the state in which it was read.
+
+    ``replace`` and ``append`` change one table. To change several together, or to check a table
+    first, ``stage`` or ``stage_append`` each of them and ``publish`` the results.
     """
 
     def __init__(
@@ -53,7 +48,7 @@ class Warehouse:
         self.spark, self.prefix, self.branch = spark, prefix, branch
         self.files = Files(spark)
         self.root = self.files.qualified(root)
-        self.locations = {layer: f"{self.root}/{layer}" for layer in LAYERS}
+        self.locations = {layer: f"{self.root}/{layer}" for layer in (*LAYERS, STATE)}
         self.locations.update({layer: self.files.qualified(path) for layer, path in (locations or {}).items()})
         self.releases = Releases(self.files, f"{self.root}/_releases/{branch}")
         self._publishing = Lock()
@@ -63,20 +58,21 @@ class Warehouse:
         """An empty warehouse in the shared folder, with schema names that nothing else uses."""
         return cls(spark, scratch_folder(spark), prefix=f"run_{uuid4().hex[:12]}_")
 
-    def schema_name(self, layer: str) -> str:
-        return self.prefix + (layer if self.branch == MAIN else f"{self.branch}_{layer}")
+    def on_branch(self, branch: str) -> Warehouse:
+        """The same storage, opened afresh on ``branch``."""
+        return Warehouse(self.spark, self.root, prefix=self.prefix, locations=self.locations, branch=branch)
 
-    def sql_name(self, name: str) -> str:
-        """The name by which SQL addresses the table ``layer.table``."""
-        layer, table = name.split(".", 1)
-        return catalog.quoted(self.schema_name(layer), table)
+    def branches(self) -> list[str]:
+        return self.files.subfolders(f"{self.root}/_releases")
 
-    def create_schemas(self, *layers: str) -> None:
-        for layer in layers:
-            catalog.create_schema(self.spark, self.schema_name(layer), self.locations[layer])
+    # Reading
 
-    def tables(self) -> dict[str, Table]:
-        return self.releases.tables(self.releases.latest())
+    def tables(self, release: int | None = None) -> dict[str, Table]:
+        """The live tables by name, or those of an earlier release."""
+        latest = self.releases.latest()
+        if release is not None and not 1 <= release <= latest:
+            raise LookupError(f"there is no release {release} on branch {self.branch}")
+        return self.releases.tables(release or latest)
 
     def layer(self, layer: str) -> dict[str, Table]:
         """The live tables of one layer, by their names within it."""
@@ -86,64 +82,70 @@ class Warehouse:
     def table(self, name: str) -> Table | None:
         return self.tables().get(name)
 
-    def require(self, name: str) -> Table:
-        table = self.table(name)
+    def require(self, name: str, release: int | None = None) -> Table:
+        table = self.tables(release).get(name)
         if table is None:
             raise LookupError(f"there is no table {name} on branch {self.branch} of {self.root}")
         return table
 
-    def read(self, table: str | Table, where_label: LabelTest = every_folder) -> DataFrame:
+    def read(self, table: str | Table) -> DataFrame:
         """The rows of a live table by name, or of any state of a table, also a staged or an earlier one."""
         state = self.require(table) if isinstance(table, str) else table
-        folders = [folder for folder, label in state.folders.items() if where_label(label)]
-        return self.spark.read.schema(state.schema).parquet(*folders)
+        return self.spark.read.schema(state.schema).parquet(*state.folders)
+
+    # Writing
+
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+        """Create or replace a table, and return it as stored."""
+        staged = self.stage(name, rows)
+        self.publish(staged)
+        return self.read(staged)
+
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows, matching columns by name; new columns are added without rewriting stored rows."""
+        self.publish(self.stage_append(name, rows))
 
     def stage(
         self,
         table: str | Table,
         rows: DataFrame,
         *,
-        keep: LabelTest = no_folder,
-        label: str = "",
+        keep: Table | None = None,
+        label: str = UNLABELLED,
         label_column: str | None = None,
-        notes: Mapping[str, str] | None = None,
     ) -> Table:
         """Write ``rows`` aside and return the table's next state, which nobody sees until it is published.
 
-        That state holds the new rows and the stored folders whose label passes ``keep``. The new
-        folder gets ``label``; with ``label_column``, each of its values gets a folder instead. Pass
+        That state holds the new rows and ``keep``, a part of the stored table. The new folder gets
+        ``label``; with ``label_column``, each of its values gets a folder instead. As ``table``, pass
         the state that ``rows`` were derived from, so that publishing notices any change since.
         """
         name, base = (table, self.table(table)) if isinstance(table, str) else (table.name, table)
-        kept = {folder: tag for folder, tag in base.folders.items() if keep(tag)} if base else {}
         schema = (rows.drop(label_column) if label_column else rows).schema.toNullable()
-        if kept:
-            schema = _widened(name, base.schema, schema)
+        if keep and keep.folders:
+            schema = _widened(name, keep.schema, schema)
 
         layer, short_name = name.split(".", 1)
-        folder = f"{self.locations[layer]}/{short_name}/{uuid4().hex[:12]}"
+        folder = f"{self.locations[layer]}/{short_name}/v{uuid4().hex[:12]}"
         rows.write.parquet(folder, partitionBy=label_column)
         parts = self.files.names(folder) if label_column else []
         written = {f"{folder}/{part}": part.partition("=")[2] for part in parts} or {folder: label}
-        earlier_notes = base.notes if base and keep is not no_folder else {}
-        return Table(name, schema, kept | written, {**earlier_notes, **(notes or {})}, base)
-
-    def publish(self, *staged: Table) -> None:
-        """Make the staged tables live, all in one step."""
+        if keep:
+            return Table(name, schema, {**keep.folders, **written}, keep.notes, base)
+        return Table(name, schema, written, base=base)
+
+    def stage_append(self, table: str | Table, rows: DataFrame, label: str = UNLABELLED) -> Table:
+        """Like ``stage``, keeping all stored rows."""
+        stored = self.table(table) if isinstance(table, str) else table
+        # With the base pinned, publishing notices a table that another writer has created meanwhile.
+        return replace(self.stage(stored or table, rows, keep=stored, label=label), base=stored)
+
+    def publish(self, *staged: Table, notes: Mapping[str, str] | None = None) -> None:
+        """Make the staged tables live, all in one step, adding ``notes`` to each."""
         with self._publishing:
-            self.releases.add(list(staged))
+            self.releases.add([table.with_notes(notes or {}) for table in staged])
             self._register(staged)
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Create or replace a table, and return it as stored."""
-        staged = self.stage(name, rows)
-        self.publish(staged)
-        return self.read(staged)
-
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows, matching columns by name; new columns are added without rewriting stored rows."""
-        self.publish(self.stage(name, rows, keep=every_folder))
-
     def adopt(self, tables: Mapping[str, tuple[str, StructType]]) -> None:
         """Start new tables from existing Parquet data, given as name: (location, schema).
 
@@ -152,26 +154,48 @@ class Warehouse:
         """
         staged = []
         for name, (location, schema) in tables.items():
-            table = Table(name, schema.toNullable(), {self.files.qualified(location): ""})
-            systems = {urlsplit(path)[:2] for path in (*table.folders, self.locations[name.split(".")[0]])}
+            table = Table(name, schema.toNullable(), {self.files.qualified(location): UNLABELLED})
+            systems = {urlsplit(path)[:2] for path in (*table.folders, self.locations[_layer_of(name)])}
             staged.append(table if len(systems) == 1 else replace(self.stage(name, self.read(table)), base=None))
         self.publish(*staged)
 
+    def restore(self, release: int) -> list[str]:
+        """Return the tables of an earlier release to their state then, and name those that this changes."""
+        live = self.tables()
+        changed = {name: table for name, table in self.tables(release).items() if table != live[name]}
+        self.publish(*(replace(table, base=live[name]) for name, table in changed.items()))
+        return sorted(changed)
+
+    # The catalog
+
+    def schema_name(self, layer: str) -> str:
+        return self.prefix + (layer if self.branch == MAIN else f"{self.branch}_{layer}")
+
+    def sql_name(self, name: str) -> str:
+        """The name by which SQL addresses the table ``layer.table``."""
+        layer, table = name.split(".", 1)
+        return catalog.quoted(self.schema_name(layer), table)
+
+    def create_schemas(self, *layers: str) -> None:
+        for layer in layers:
+            catalog.create_schema(self.spark, self.schema_name(layer), self.locations[layer])
+
     def attach(self) -> None:
         """Enter every layer and live table in this session's catalog."""
         self.create_schemas(*LAYERS)
         self._register(self.tables().values())
 
-    def on_branch(self, branch: str) -> Warehouse:
-        """The same storage, opened afresh on ``branch``."""
-        return Warehouse(self.spark, self.root, prefix=self.prefix, locations=self.locations, branch=branch)
-
-    def _register(self, tables) -> None:
-        self.create_schemas(*{table.name.split(".")[0] for table in tables})
-        for table in tables:
+    def _register(self, tables: Iterable[Table]) -> None:
+        visible = [table for table in tables if _layer_of(table.name) in LAYERS]
+        self.create_schemas(*{_layer_of(table.name) for table in visible})
+        for table in visible:
             catalog.point_table(self.spark, self.sql_name(table.name), table.schema, list(table.folders))
 
 
+def _layer_of(name: str) -> str:
+    return name.partition(".")[0]
+
+
 def _widened(name: str, stored: StructType, incoming: StructType) -> StructType:
     """The stored columns followed by the new ones. Like Spark, it ignores the case of names."""
     types = {column.name.lower(): column.dataType for column in stored}

@@ -15,9 +15,7 @@ SOURCE_COLUMNS = {
     "order_items": f"order_item_id bigint, order_id bigint, product_id bigint, quantity int, {_STAMPS}",
 }
 BRONZE_COLUMNS = {name: f"{ddl}, {INGESTED_AT} timestamp_ntz" for name, ddl in SOURCE_COLUMNS.items()}
-LISTING_COLUMNS = (
-    "product_id string, product_name string, category string, price decimal(10,2), available boolean"
-)
+LISTING_COLUMNS = "product_id string, product_name string, category string, price decimal(10,2), available boolean"
 
 PRIMARY_KEYS = {
     "customers": "customer_id",

@@ -1,4 +1,4 @@
-"""Putting DataFrames together."""
+"""Small helpers for putting DataFrames together."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
@@ -24,6 +24,11 @@ def with_columns_first(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.select(*columns, *(name for name in rows.columns if name not in columns))
 
 
+def greatest(rows: DataFrame, column: str):
+    """The greatest value in a column; None if it has no value."""
+    return rows.agg(F.max(column)).first()[0]
+
+
 def status_frame(spark: SparkSession, records: Iterable[Mapping[str, object]], columns: str) -> DataFrame:
     """A job's status records as a DataFrame. Through Arrow they become a literal of known size."""
     schema = StructType.fromDDL(columns)

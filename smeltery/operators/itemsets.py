@@ -9,13 +9,15 @@ basket from being expanded into all of its pairs:
   therefore form no sets; a bit mask on each item says which of them hold it, and they are counted
   from the masks.
 * Any other large basket is cut into tiles, which different tasks combine.
+
+While it grows, a set is a row with the columns ``item_1``, ``baskets_1``, ``item_2``, ``baskets_2``
+and so on: its members, rarest first, each with the number of baskets that hold it.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.operators.frames import union_all
-from smeltery.operators.lookup import lookup_join
 from smeltery.operators.skew import skew_join
 from smeltery.session import materialized
 
@@ -32,71 +34,84 @@ def frequent_itemsets(
     should be stored. The result has ``baskets``, the exact count, and ``members``, an array of
     structs with each ``item`` and its own ``baskets``.
     """
-    occurrences, tiled = _single_items(lines, min_baskets, tile_items)
+    lines = lines.withColumnRenamed("item", "item_1")
+    occurrences = _single_items(lines, min_baskets, tile_items)
     levels, size = [], 2
     while True:
-        candidates = _extended(occurrences, tiled)
-        counted = candidates.groupBy("members", "mask").agg(
-            (F.count("*") + F.bit_count("mask")).alias("baskets")
-        )
-        frequent = counted.where(F.col("baskets") >= min_baskets).drop("mask")
-        if size == max_size:
-            return union_all([*levels, frequent])
-        frequent = materialized(frequent)
-        levels.append(frequent)
-        if frequent.count() <= size:
-            # A set of one more item would need that many frequent subsets.
+        candidates = _extended(occurrences, size)
+        frequent = _frequent(candidates, size, min_baskets)
+        if size != max_size:
+            frequent = materialized(frequent)
+        levels.append(_with_members(frequent, size))
+        # A set of one more item would need that many frequent subsets.
+        if size == max_size or frequent.count() <= size:
             return union_all(levels)
-        kept = skew_join(candidates, frequent.select("members"), "members", "left_semi")
-        occurrences, size = materialized(kept), size + 1
+        items = _numbered("item", size)
+        occurrences = materialized(skew_join(candidates, frequent.select(items), items, "left_semi", profile=lines))
+        size += 1
+
 
+def _numbered(column: str, size: int) -> list[str]:
+    return [f"{column}_{position}" for position in range(1, size + 1)]
 
-def _single_items(lines: DataFrame, min_baskets: int, tile_items: int) -> tuple[DataFrame, bool]:
-    """Occurrences of frequent one-item sets outside the largest baskets, and whether any basket has tiles."""
+
+def _single_items(lines: DataFrame, min_baskets: int, tile_items: int) -> DataFrame:
+    """The lines of frequent items outside the largest baskets; with ``tiles`` if any other basket is large."""
     large = lines.groupBy("basket").count().where(F.col("count") > tile_items)
     room = min(min_baskets - 1, MASK_BITS)
     largest = [row.basket for row in large.orderBy(F.desc("count"), "basket").take(room + 1)]
-    set_aside, tiled = largest[:room], len(largest) > room
+    set_aside = largest[:room]
 
-    bits = [F.when(F.col("basket") == basket, 1 << position) for position, basket in enumerate(set_aside)]
-    items = lines.groupBy("item").agg(
-        F.count("*").alias("baskets"), F.bit_or(F.coalesce(*bits, F.lit(0)).cast("bigint")).alias("mask")
-    )
     remaining = lines.where(~F.col("basket").isin(set_aside))
-    if tiled:
-        tiles = large.select("basket", F.ceil(F.col("count") / tile_items).cast("int").alias("tiles"))
-        remaining = lookup_join(remaining, tiles, "basket", "left").fillna({"tiles": 1})
-    else:
-        remaining = remaining.withColumn("tiles", F.lit(1))
-    frequent = skew_join(remaining, items.where(F.col("baskets") >= min_baskets), "item", profile=lines)
-    members = F.array(F.struct("baskets", "item")).alias("members")
-    return frequent.select("basket", "tiles", members, "mask"), tiled
-
-
-def _extended(occurrences: DataFrame, tiled: bool) -> DataFrame:
-    """Within each basket, unite every two sets that differ in their last item only."""
-    split = occurrences.select(
-        "basket",
-        "tiles",
-        F.slice("members", 1, F.size("members") - 1).alias("stem"),
-        F.element_at("members", -1).alias("last"),
-        "mask",
+    if len(largest) > room:
+        tiles = materialized(large.select("basket", F.ceil(F.col("count") / tile_items).cast("int").alias("tiles")))
+        remaining = skew_join(remaining, tiles, "basket", "left").fillna({"tiles": 1})
+
+    bits = [F.when(F.col("basket") == basket, 1 << position) for position, basket in enumerate(set_aside)]
+    items = lines.groupBy("item_1").agg(
+        F.count("*").alias("baskets_1"), F.bit_or(F.coalesce(*bits, F.lit(0)).cast("bigint")).alias("mask")
     )
-    left, right, keys = split, split, ["basket", "stem"]
-    if tiled:
-        own = F.pmod(F.hash("last"), F.col("tiles"))
-        spread = split.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-        left = spread.withColumn("cell", F.array(own, F.col("other")))
-        right = spread.withColumn("cell", F.array(F.col("other"), own))
-        keys = [*keys, "cell"]
-    right = right.select(*keys, F.col("last").alias("added"), F.col("mask").alias("added_mask"))
+    return skew_join(remaining, items.where(F.col("baskets_1") >= min_baskets), "item_1", profile=lines)
+
+
+def _extended(occurrences: DataFrame, size: int) -> DataFrame:
+    """Sets of ``size`` items, each made of two smaller ones in a basket that differ in their last item only."""
+    last_item, last_count = f"item_{size - 1}", f"baskets_{size - 1}"
+    one, other, keys = occurrences, occurrences, ["basket", *_numbered("item", size - 2)]
+    if "tiles" in occurrences.columns:
+        own_tile = F.pmod(F.hash(last_item), F.col("tiles"))
+        every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+        one = occurrences.select("*", own_tile.alias("tile"), every_tile.alias("other_tile"))
+        other = occurrences.select("*", every_tile.alias("tile"), own_tile.alias("other_tile"))
+        keys += ["tile", "other_tile"]
+
+    counts, items = ([F.col(f"{side}.{name}") for side in ("one", "other")] for name in (last_count, last_item))
+    is_rarer = (counts[0] < counts[1]) | ((counts[0] == counts[1]) & (items[0] < items[1]))
     return (
-        left.join(right, keys)
-        .where(F.col("last") < F.col("added"))
+        one.alias("one")
+        .join(other.alias("other"), keys)
+        .where(is_rarer)
         .select(
-            "basket",
-            "tiles",
-            F.concat("stem", F.array("last", "added")).alias("members"),
-            F.col("mask").bitwiseAND(F.col("added_mask")).alias("mask"),
+            *(f"one.{name}" for name in occurrences.columns if name != "mask"),
+            items[1].alias(f"item_{size}"),
+            counts[1].alias(f"baskets_{size}"),
+            F.col("one.mask").bitwiseAND(F.col("other.mask")).alias("mask"),
         )
     )
+
+
+def _frequent(candidates: DataFrame, size: int, min_baskets: int) -> DataFrame:
+    """The candidate sets that reach ``min_baskets``, counting in the baskets that were set aside."""
+    return (
+        candidates.groupBy(*_numbered("item", size), *_numbered("baskets", size), "mask")
+        .agg((F.count("*") + F.bit_count("mask")).alias("baskets"))
+        .where(F.col("baskets") >= min_baskets)
+    )
+
+
+def _with_members(sets: DataFrame, size: int) -> DataFrame:
+    members = (
+        F.struct(F.col(item).alias("item"), F.col(count).alias("baskets"))
+        for item, count in zip(_numbered("item", size), _numbered("baskets", size))
+    )
+    return sets.select(F.array(*members).alias("members"), "baskets")

@@ -1,40 +1,39 @@
-"""Joining a large stored table to something that is usually small, without shuffling the table."""
-
-from collections.abc import Sequence
+"""Picking the rows of some keys out of a large stored table."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.operators.frames import with_columns_first
-from smeltery.operators.skew import is_small, skew_join
-from smeltery.session import materialized
+from smeltery.operators.skew import is_small
 
-MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_IDS = 2_000_000
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join to a ``lookup`` of a few fixed-width columns whose size only shows once it is computed.
+def narrowed(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop the ``rows`` whose id ``key`` is not in ``wanted``, as far as that can be done without a shuffle.
 
-    Left to itself, Spark starts shuffling ``rows`` before it learns that size. Here the lookup is
-    computed and counted first, then broadcast up to ``MAX_BROADCAST_ROWS`` and shuffled beyond.
+    This saves work for the join or grouping that follows, which must cope with rows left over. The
+    range of the wanted ids goes down to the scan, where it skips the files of older ids. The ids
+    themselves are counted, and broadcast only up to ``MAX_BROADCAST_IDS``.
     """
-    if not (is_small(rows) or is_small(lookup)):
-        lookup = materialized(lookup)
-        if not is_small(lookup) and lookup.count() <= MAX_BROADCAST_ROWS:
-            return with_columns_first(rows.join(F.broadcast(lookup), on, how), rows.columns)
-    return skew_join(rows, lookup, on, how)
-
-
-def key_set(wanted: DataFrame, key: str) -> DataFrame:
-    """The values of ``key``, in a form that is cheap to hand to ``matching`` several times."""
-    keys = wanted.select(key)
-    return keys if is_small(keys) else materialized(keys.distinct())
-
-
-def matching(rows: DataFrame, wanted: DataFrame, key: str, *, nulls_match: bool = False) -> DataFrame:
-    """The ``rows`` whose ``key`` occurs in ``wanted``."""
-    if nulls_match:
-        boxed = F.struct(key).alias("_boxed")
-        return matching(rows.select("*", boxed), wanted.select(boxed), "_boxed").drop("_boxed")
-    keys = wanted.select(key)
-    return lookup_join(rows, keys if is_small(keys) else keys.distinct(), key, "left_semi")
+    ids = wanted.select(F.col(key).alias("_wanted"))
+    if not (is_small(rows) and is_small(ids)):
+        count, lowest, highest = ids.agg(F.count("_wanted"), F.min("_wanted"), F.max("_wanted")).first()
+        rows = rows.where(F.col(key).between(lowest, highest))
+        if count > MAX_BROADCAST_IDS:
+            return rows
+    return rows.join(F.broadcast(ids.dropna()), F.col(key) == F.col("_wanted"), "left_semi")
+
+
+def with_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose ``key`` occurs in ``keys``; null is a key like any other."""
+    return _compared(rows, keys, key, "left_semi")
+
+
+def without_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows that ``with_keys`` leaves out."""
+    return _compared(rows, keys, key, "left_anti")
+
+
+def _compared(rows: DataFrame, keys: DataFrame, key: str, how: str) -> DataFrame:
+    wanted = keys.select(F.col(key).alias("_wanted")).distinct()
+    return rows.join(wanted, F.col(key).eqNullSafe(F.col("_wanted")), how)

@@ -10,13 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.operators.frames import with_columns_first
+from smeltery.operators.frames import stacked, with_columns_first
 
 SALT = "_salt"
 
 MIN_HOT_SHARE = 0.001
 MAX_HOT_KEYS = 1000
-SAMPLE_BYTES = 1 << 20
+SAMPLE_BYTES = 1 << 18
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -42,8 +42,9 @@ def pieces_per_hot_key(spark: SparkSession) -> int:
 def hot_keys(rows: DataFrame, key: str) -> list:
     """The values of ``key``, null included, that would each fill a good part of a shuffle partition.
 
-    They are counted in a fixed-size sample of that one column. A hot key holds at least
-    ``MIN_HOT_SHARE`` of the sample, so there cannot be more than ``MAX_HOT_KEYS``.
+    They are counted in a fixed-size sample of that one column and come commonest first. A hot key
+    holds at least ``MIN_HOT_SHARE`` of the sample, so there cannot be more than ``MAX_HOT_KEYS``.
+    ``rows`` should be stored data: after a join, the size that sets the sampling rate is unknown.
     """
     if is_small(rows):
         return []
@@ -61,18 +62,24 @@ def is_among(key: str, values: Sequence) -> Column:
     return F.when(F.col(key).isNull(), None in values).otherwise(listed)
 
 
-def salted(children: DataFrame, parents: DataFrame, key: str, hot: Sequence) -> tuple[DataFrame, DataFrame]:
-    """Add ``SALT`` to both sides: each child of a hot key gets one salt, and its parents get them all.
+def with_salt(rows: DataFrame, key: str, *, split: Sequence = (), repeat: Sequence = ()) -> DataFrame:
+    """Add ``SALT`` to one side of a join. The other side must ``repeat`` the keys that this one is to ``split``.
 
-    The salt hashes the child's first other column, normally its id, with its input partition, which
+    A row of a split key gets one of many salts, and a row of a repeated key gets them all. The one
+    salt hashes the row's first other column, normally its id, with its input partition, which
     separates exact copies too. A retried task sees the same two values and picks the same salts.
     """
-    pieces = pieces_per_hot_key(children.sparkSession)
-    is_hot = is_among(key, hot)
-    child_id = next((name for name in children.columns if name != key), key)
-    one = F.pmod(F.hash(child_id, F.spark_partition_id()), F.lit(pieces))
-    every = F.explode(F.sequence(F.lit(0), F.when(is_hot, pieces - 1).otherwise(0)))
-    return children.withColumn(SALT, F.when(is_hot, one).otherwise(0)), parents.withColumn(SALT, every)
+    pieces = pieces_per_hot_key(rows.sparkSession)
+    salt = F.lit(0)
+    if split:
+        row_id = next((name for name in rows.columns if name != key), key)
+        drawn = F.pmod(F.hash(row_id, F.spark_partition_id()), F.lit(pieces))
+        salt = F.when(is_among(key, split), drawn).otherwise(0)
+    rows = rows.withColumn(SALT, salt)
+    if repeat:
+        last = F.when(is_among(key, repeat), pieces - 1).otherwise(F.col(SALT))
+        rows = rows.withColumn(SALT, F.explode(F.sequence(SALT, last)))
+    return rows
 
 
 def skew_join(
@@ -85,19 +92,46 @@ def skew_join(
 ) -> DataFrame:
     """An inner or left-sided equi-join in which no parent's children pile up in one task.
 
-    The children's columns come first. Hot keys are sought in the first column of ``on``. When ``children`` is costly to compute, pass
-    the stored table that it derives from as ``profile``, and they are sought there instead.
+    The children's columns come first. Hot keys are sought in the first column of ``on``. Unless
+    ``children`` is a stored table, pass the one that it derives from as ``profile``, and they are
+    sought there instead.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat unmatched parents")
     keys = [on] if isinstance(on, str) else list(on)
     hot = [] if is_small(parents) else hot_keys(children if profile is None else profile, keys[0])
-    if hot:
-        left, right = salted(children, parents, keys[0], hot)
-        joined = left.join(right, [*keys, SALT], how).drop(SALT)
+    return _salted_join(children, parents, keys, how, hot_left=hot)
+
+
+def many_to_many_join(left: DataFrame, right: DataFrame, key: str, *, profile: DataFrame | None = None) -> DataFrame:
+    """An inner join that multiplies rows, where a key may be hot on either side.
+
+    Each hot key is split on the side that has more of it. ``profile`` stands in for ``left``, as in
+    ``skew_join``.
+    """
+    fuller_side = {}
+    if is_small(left):
+        # A small table is read by one task, which would otherwise produce the whole, much larger result.
+        left = left.repartition(left.columns[0])
+    elif not is_small(right):
+        sides = {"left": (left if profile is None else profile).select(key), "right": right.select(key)}
+        sided = stacked("side", sides).dropna().select(F.struct(key, "side").alias("sided"))
+        fuller_side = dict(reversed(hot_keys(sided, "sided")))
+    hot_left = [value for value, side in fuller_side.items() if side == "left"]
+    hot_right = [value for value, side in fuller_side.items() if side == "right"]
+    return _salted_join(left, right, [key], "inner", hot_left, hot_right)
+
+
+def _salted_join(
+    left: DataFrame, right: DataFrame, keys: list[str], how: str, hot_left: Sequence, hot_right: Sequence = ()
+) -> DataFrame:
+    if hot_left or hot_right:
+        salted_left = with_salt(left, keys[0], split=hot_left, repeat=hot_right)
+        salted_right = with_salt(right, keys[0], split=hot_right, repeat=hot_left)
+        joined = salted_left.join(salted_right, [*keys, SALT], how).drop(SALT)
     else:
-        joined = children.join(parents, keys, how)
-    return with_columns_first(joined, children.columns)
+        joined = left.join(right, keys, how)
+    return with_columns_first(joined, left.columns)
 
 
 def clustered(rows: DataFrame, key: str) -> DataFrame:

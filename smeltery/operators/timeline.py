@@ -5,6 +5,7 @@ and what it would have seen of the other blocks comes from a summary with one ro
 """
 
 from collections.abc import Callable, Sequence
+from math import inf
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.times import epoch_seconds
 from smeltery.model import INGESTED_AT, UPDATED_AT
-from smeltery.operators.frames import stacked
+from smeltery.operators.frames import union_all
 from smeltery.operators.skew import hot_keys, is_among, pieces_per_hot_key
 from smeltery.operators.versions import latest_version
 
@@ -32,7 +33,7 @@ class Timeline:
     """
 
     def __init__(self, profile: DataFrame, key: str, time: str, ties: Sequence[str] = ()):
-        self.key, self.time, self.order = key, time, [time, *ties]
+        self.key, self.time, self.ties, self.order = key, time, ties, [time, *ties]
         self.hot = hot_keys(profile, key)
         self.cuts = self._quantiles(profile) if self.hot else []
 
@@ -64,13 +65,20 @@ class Timeline:
         blocks = min(MAX_BLOCKS, pieces_per_hot_key(profile.sparkSession))
         hot_rows = profile.where(is_among(self.key, self.hot))
         seconds = hot_rows.select(epoch_seconds(self.time).cast("double").alias("seconds"))
-        return sorted(set(seconds.approxQuantile("seconds", [n / blocks for n in range(blocks)], 0.2 / blocks)))
+        quantiles = seconds.fillna(0).approxQuantile("seconds", [n / blocks for n in range(blocks)], 0.2 / blocks)
+        return sorted(set(quantiles))
 
     def _in_blocks(self, rows: DataFrame) -> DataFrame:
-        infinity = float("inf")
-        seconds = F.when(is_among(self.key, self.hot), epoch_seconds(self.time).cast("double"))
-        cutter = Bucketizer(splits=[-infinity, *self.cuts, infinity], inputCol="_seconds", outputCol="_block")
-        return cutter.transform(rows.withColumn("_seconds", F.coalesce(seconds, F.lit(-infinity)))).drop("_seconds")
+        """Add ``_block``, which rises with a hot key's order and is the same for all rows of any other key."""
+        is_hot, splits = is_among(self.key, self.hot), [-inf, *self.cuts, inf]
+        seconds = F.coalesce(F.when(is_hot, epoch_seconds(self.time).cast("double")), F.lit(-inf))
+        cutter = Bucketizer(splits=splits, inputCol="_seconds", outputCol="_block")
+        blocked = cutter.transform(rows.withColumn("_seconds", seconds))
+        if self.ties:
+            # A moment with many rows is sure to be a quantile. There, each value of the ties is a block.
+            on_cut = is_hot & F.col("_seconds").isin(splits)
+            blocked = blocked.withColumn("_block", F.struct("_block", ~on_cut, F.when(on_cut, F.struct(*self.order))))
+        return blocked.drop("_seconds")
 
     def _accumulate(
         self,
@@ -113,11 +121,14 @@ def as_of_join(
     """
     dated = versions.where(F.col(key).isNotNull() & F.col(UPDATED_AT).isNotNull())
     event_times = (events if profile is None else profile).select(key, F.col(at).alias("_time"))
-    timeline = Timeline(event_times.union(dated.select(key, UPDATED_AT)), key, "_time", ties=["_is_event"])
+    timeline = Timeline(event_times.union(dated.select(key, UPDATED_AT)), key, "_time", ties=["_turn"])
 
+    # Within one moment the version has turn 0. The events follow in any order, so they may be split.
+    turn = 1 + F.pmod(F.hash(events.columns[0]), F.lit(pieces_per_hot_key(events.sparkSession)))
+    change = F.struct(*versions.drop(key, INGESTED_AT).columns)
     changes = latest_version(dated, [key, UPDATED_AT], [INGESTED_AT]).select(
-        key, F.col(UPDATED_AT).alias("_time"), F.struct(*versions.drop(key, INGESTED_AT).columns).alias("_change")
+        key, F.col(UPDATED_AT).alias("_time"), F.lit(0).alias("_turn"), change.alias("_change")
     )
-    merged = stacked("_is_event", {True: events.withColumn("_time", F.col(at)), False: changes})
+    merged = union_all([events.withColumns({"_time": F.col(at), "_turn": turn}), changes])
     matched = timeline.with_previous(merged, "version", F.col("_change"))
-    return matched.where("_is_event").select(*events.columns, "version")
+    return matched.where(F.col("_turn") > 0).select(*events.columns, "version")

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from smeltery.model import INGESTED_AT, UPDATED_AT
 from smeltery.operators.frames import stacked
+from smeltery.operators.lookup import narrowed
 
 VERSION_ORDER = (UPDATED_AT, INGESTED_AT)
+SIGN = "sign"
 
 
-def latest_version(
-    rows: DataFrame, key: str | Sequence[str], order: Sequence[str] = VERSION_ORDER
-) -> DataFrame:
+def latest_version(rows: DataFrame, key: str | Sequence[str], order: Sequence[str] = VERSION_ORDER) -> DataFrame:
     """One row per key: the greatest by ``order``, nulls lowest. Rows that still tie should be copies.
 
     Spark applies a filter on the first rank in each input partition before the shuffle (a partial
@@ -25,27 +25,26 @@ def latest_version(
     return ranked.where(F.col("_rank") == 1).drop("_rank")
 
 
-def before_and_after(known: DataFrame, arrived: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """Per key, ``columns`` of its latest version without and with the ``arrived`` rows, in one shuffle.
+def version_changes(known: DataFrame, arrived: DataFrame, key: str) -> DataFrame:
+    """How the ``arrived`` rows change the latest versions of the ``known`` ones.
 
-    Returns ``key`` and the structs ``before`` (null for a new key) and ``after``.
+    A version that becomes its key's latest comes with ``SIGN`` 1, and the one that it replaces, if
+    any, with -1. Stale versions and copies give nothing. The result has the columns of ``arrived``.
     """
-    state, version = F.struct(*columns), F.struct(*VERSION_ORDER)
-    return (
-        stacked("_is_known", {True: known, False: arrived})
+    version = F.struct(*VERSION_ORDER, *arrived.drop(key, *VERSION_ORDER).columns)
+    latest = (
+        stacked("_is_known", {True: narrowed(known, arrived, key), False: arrived})
         .groupBy(key)
-        .agg(
-            F.max_by(state, F.when(F.col("_is_known"), version)).alias("before"),
-            F.max_by(state, version).alias("after"),
-        )
+        .agg(F.max(F.when(F.col("_is_known"), version)).alias("_before"), F.max(version).alias("_after"))
     )
-
-
-def signed_rows(transitions: DataFrame, key: str) -> DataFrame:
-    """Unfold ``before_and_after`` into plain rows: the state before with ``sign`` -1, the one after with 1."""
     sides = F.array(
-        F.struct(F.col("before").alias("state"), F.lit(-1).alias("sign")),
-        F.struct(F.col("after").alias("state"), F.lit(1).alias("sign")),
+        F.struct(F.col("_before").alias("_version"), F.lit(-1).alias(SIGN)),
+        F.struct(F.col("_after").alias("_version"), F.lit(1).alias(SIGN)),
+    )
+    return (
+        latest.where(~F.col("_after").eqNullSafe(F.col("_before")))
+        .select(key, F.inline(sides))
+        .where(F.col("_version").isNotNull())
+        .select(key, "_version.*", SIGN)
+        .select(*arrived.columns, SIGN)
     )
-    unfolded = transitions.select(key, F.inline(sides))
-    return unfolded.where(F.col("state").isNotNull()).select(key, "state.*", "sign")

@@ -4,14 +4,16 @@ import logging
 from collections.abc import Callable, Collection
 from datetime import datetime, timedelta
 from typing import NamedTuple
-from uuid import uuid4
+from uuid import NAMESPACE_URL, uuid4, uuid5
 
 from pyspark.sql import DataFrame
 
 from smeltery.functions.times import stamp_text
+from smeltery.lake.releases import Table
 from smeltery.lake.warehouse import Warehouse
 from smeltery.plans import gold, silver
 from smeltery.plans.load import LoadResult, load_schema
+from smeltery.quality import gate
 from smeltery.session import concurrently
 from smeltery.sources.base import Source
 from smeltery.sources.bronze import Bronze
@@ -39,13 +41,19 @@ ALL_TABLES = (*SILVER_TABLES, *GOLD_TABLES)
 
 
 def build_warehouse(
-    warehouse: Warehouse, bronze: Bronze, *, tables: Collection[str] = ALL_TABLES, run_id: str | None = None
+    warehouse: Warehouse,
+    bronze: Bronze,
+    *,
+    tables: Collection[str] = ALL_TABLES,
+    run_id: str | None = None,
+    audit: bool = False,
 ) -> list[str]:
     """Write the silver tables from ``bronze``, then the gold tables from the stored silver ones.
 
     Each table replaces its earlier build in one step, so readers see a whole old or a whole new
     table. Started again with the same ``run_id``, a stopped build skips the tables that it had
-    finished. Returns the names of the tables written.
+    finished. With ``audit``, a table that holds a key twice ends the build instead of being
+    published. Returns the names of the tables written.
     """
     if unknown := set(tables) - set(ALL_TABLES):
         raise ValueError(f"cannot build {sorted(unknown)}; the tables are {list(ALL_TABLES)}")
@@ -56,7 +64,10 @@ def build_warehouse(
             rows = SILVER_TABLES[name](bronze)
         else:
             rows = GOLD_TABLES[name].build(*map(warehouse.read, GOLD_TABLES[name].inputs))
-        warehouse.publish(warehouse.stage(name, rows, notes={"run_id": run_id}))
+        staged = warehouse.stage(name, rows)
+        if audit:
+            _require_unique_key(warehouse, staged)
+        warehouse.publish(staged, notes={"run_id": run_id})
         log.info("%s: built", name)
         return name
 
@@ -75,12 +86,23 @@ def run_source_to_gold(
     *,
     look_back: timedelta | None = None,
     newest_versions: bool = False,
+    audit: bool = False,
 ) -> list[LoadResult]:
     """Load all source tables and, only once every load has succeeded, build silver and gold.
 
-    With ``newest_versions``, each id counts once. A stopped run resumes under the same ``run_stamp``.
+    With ``newest_versions``, each id counts once. A stopped run resumes under the same ``run_stamp``,
+    and keeps the tables that it had built unless bronze has changed since.
     """
     results = load_schema(source, warehouse, run_stamp, look_back=look_back)
+    folders = sorted(folder for table in warehouse.layer("bronze").values() for folder in table.folders)
+    run_id = uuid5(NAMESPACE_URL, f"{stamp_text(run_stamp)} {newest_versions} {folders}").hex
     bronze = Bronze.in_warehouse(warehouse)
-    build_warehouse(warehouse, bronze.current() if newest_versions else bronze, run_id=stamp_text(run_stamp))
+    build_warehouse(warehouse, bronze.current() if newest_versions else bronze, run_id=run_id, audit=audit)
     return results
+
+
+def _require_unique_key(warehouse: Warehouse, staged: Table) -> None:
+    key = staged.schema.names[0]
+    found = gate.audit(warehouse.read(staged), {"repeated": gate.unique(key)})
+    if not found.passed:
+        raise gate.AuditFailed(f"{staged.name} holds {found.violations['repeated']} values of {key} more than once")

@@ -3,21 +3,20 @@
 Orders and items are summed per customer or product before they meet that table, so a guest
 account or a best seller is one row by the time of the join. Where silver holds several rows for an
 id under one name, each of them counts all the id's sales, exactly as joining row by row would.
-
-``copies`` is the number of silver rows that each given order or item row stands for.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.money import TOTAL, average, total
+from smeltery.plans.silver import copies
 
 
-def customer_ltv(customers: DataFrame, orders: DataFrame, copies: Column | int = 1) -> DataFrame:
+def customer_ltv(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Per customer and cleaned name: money spent, orders, and the first and latest order date."""
     spending = orders.groupBy("customer_id").agg(
-        total(F.col("amount") * copies).alias("spent"),
-        F.sum(F.lit(copies)).alias("orders"),
+        total(F.col("amount") * copies(orders)).alias("spent"),
+        F.sum(copies(orders)).alias("orders"),
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("most_recent_order_date"),
     )
@@ -31,11 +30,11 @@ def customer_ltv(customers: DataFrame, orders: DataFrame, copies: Column | int =
     )
 
 
-def product_sales(products: DataFrame, items: DataFrame, copies: Column | int = 1) -> DataFrame:
+def product_sales(products: DataFrame, items: DataFrame) -> DataFrame:
     """Per product and cleaned name: quantity sold and revenue."""
     sales = items.groupBy("product_id").agg(
-        F.sum(F.col("quantity") * copies).alias("quantity"),
-        total(F.col("total_item_cost") * copies).alias("revenue"),
+        F.sum(F.col("quantity") * copies(items)).alias("quantity"),
+        total(F.col("total_item_cost") * copies(items)).alias("revenue"),
     )
     return _under_each_name(products, sales, "product_id").select(
         "product_id",
@@ -45,10 +44,10 @@ def product_sales(products: DataFrame, items: DataFrame, copies: Column | int =
     )
 
 
-def daily_sales_summary(orders: DataFrame, copies: Column | int = 1) -> DataFrame:
+def daily_sales_summary(orders: DataFrame) -> DataFrame:
     """Per order date, null included: orders, sales and the average order value."""
     days = orders.groupBy("order_date").agg(
-        F.sum(F.lit(copies)).alias("total_orders"), total(F.col("amount") * copies).alias("total_sales")
+        F.sum(copies(orders)).alias("total_orders"), total(F.col("amount") * copies(orders)).alias("total_sales")
     )
     return with_average_order(days)
 

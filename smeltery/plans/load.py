@@ -1,6 +1,7 @@
 """The bronze loader: append each source table's changed rows, stamped with the time of the run."""
 
 import logging
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
@@ -9,10 +10,11 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from smeltery.functions.times import stamp, stamp_text
-from smeltery.lake.releases import Table
-from smeltery.lake.warehouse import Warehouse, every_folder
+from smeltery.lake.releases import UNLABELLED, Table
+from smeltery.lake.warehouse import Warehouse
 from smeltery.model import CREATED_AT, INGESTED_AT, UPDATED_AT
-from smeltery.session import concurrently
+from smeltery.operators.frames import greatest, union_all
+from smeltery.session import concurrently, materialized
 from smeltery.sources.base import Source
 
 log = logging.getLogger(__name__)
@@ -22,6 +24,9 @@ NO_NEW_DATA = "no_new_data"
 ALREADY_LOADED = "already_loaded"
 FAILED = "failed"
 
+# A look-back without a limit: every source row is compared with what is stored.
+WHOLE_TABLE = timedelta.max
+
 
 @dataclass(frozen=True)
 class LoadResult:
@@ -32,6 +37,20 @@ class LoadResult:
     error: str | None = None
 
 
+@dataclass(frozen=True)
+class Backlog:
+    """What the next load of a table would take."""
+
+    table_name: str
+    watermark: datetime | None
+    rows_waiting: int
+
+
+def bronze_name(table: str) -> str:
+    """The bronze table of a source table. Catalog names hold only letters, digits and underscores."""
+    return "bronze." + re.sub(r"\W", lambda other: f"_{ord(other[0]):x}_", table, flags=re.ASCII)
+
+
 def load_schema(
     source: Source,
     warehouse: Warehouse,
@@ -54,8 +73,7 @@ def load_schema(
         except Exception as error:
             if not keep_going:
                 raise
-            headline = str(error).partition("\n")[0]
-            result = LoadResult(table, FAILED, error=f"{type(error).__name__}: {headline}")
+            result = LoadResult(table, FAILED, error=_headline(error))
         log.info("%s: %s, %d rows", table, result.status, result.rows_appended)
         return result
 
@@ -66,19 +84,26 @@ def load_schema(
 def load_table(
     source: Source, table: str, warehouse: Warehouse, run_stamp: datetime, *, look_back: timedelta | None = None
 ) -> LoadResult:
-    """Append one table's changes to ``bronze.<table>``, creating it with its first batch.
+    """Append one table's changes to its bronze table, creating that with its first batch.
+
+    What counts as a change depends on ``look_back``:
 
-    By default a change is a row updated after the last load's stamp, which misses rows that reach
-    the source later than their own ``updated_at``. With ``look_back``, the load instead rereads that
-    long before the newest stored ``updated_at`` and appends the versions that are not stored yet.
+    * None: a row updated after the last load's stamp. This is the cheapest, but misses rows that
+      reach the source later than their own ``updated_at``.
+    * A duration: the load rereads that long before the newest stored ``updated_at``, and appends
+      the versions that are not stored yet.
+    * ``WHOLE_TABLE``: the load rereads everything, and also catches rows without an ``updated_at``
+      and changes that left it as it was.
 
     A batch is published whole and labelled with its stamp, so it can neither move the watermark
     while half written nor be stored twice. An empty batch writes nothing.
     """
-    name, label = f"bronze.{table}", stamp_text(run_stamp)
-    target = warehouse.table(name)
+    name, label = bronze_name(table), stamp_text(run_stamp)
+    target, watermark = warehouse.table(name), None
     if target is None:
-        watermark, batch = None, source.read(table)
+        batch = source.read(table)
+    elif look_back == WHOLE_TABLE:
+        batch = _differing_rows(source.read(table), warehouse.read(target))
     elif look_back is not None:
         watermark, batch = _unseen_versions(source, table, warehouse.read(target), look_back)
     elif label in target.folders.values():
@@ -91,19 +116,36 @@ def load_table(
 
     written = Observation()
     stamped = batch.withColumn(INGESTED_AT, stamp(run_stamp)).observe(written, F.count("*").alias("rows"))
-    warehouse.publish(warehouse.stage(target or name, stamped, keep=every_folder, label=label))
+    warehouse.publish(warehouse.stage_append(target or name, stamped, label))
     return LoadResult(table, LOADED, written.get["rows"], watermark)
 
 
-def greatest(rows: DataFrame, column: str) -> datetime | None:
-    return rows.agg(F.max(column)).first()[0]
+def preview_load(source: Source, warehouse: Warehouse) -> list[Backlog]:
+    """For each source table, its watermark and the rows that a load would append now. Nothing is written."""
+
+    def backlog(table: str) -> Backlog:
+        target = warehouse.table(bronze_name(table))
+        watermark = _last_load(warehouse, target) if target else None
+        return Backlog(table, watermark, source.read(table, changed_after=watermark).count())
+
+    return concurrently(warehouse.spark, backlog, source.tables())
+
+
+def batch_of(table: Table, run_stamp: datetime) -> Table:
+    """The part of a bronze table that one run appended."""
+    return table.part(lambda label: label == stamp_text(run_stamp))
+
+
+def with_default_stamps(rows: DataFrame, run_stamp: datetime) -> DataFrame:
+    """Apply the source's column defaults: a missing creation or change stamp becomes the run's time."""
+    return rows.withColumns({name: F.coalesce(name, stamp(run_stamp)) for name in (CREATED_AT, UPDATED_AT)})
 
 
 def _last_load(warehouse: Warehouse, table: Table) -> datetime | None:
     """The greatest stored stamp. Earlier loads' folders are read only if the last one holds no row."""
     last = max(table.folders.values())
-    found = greatest(warehouse.read(table, lambda label: label in ("", last)), INGESTED_AT)
-    if last and (found is None or stamp_text(found) < last):
+    found = greatest(warehouse.read(table.part(lambda label: label in (UNLABELLED, last))), INGESTED_AT)
+    if last != UNLABELLED and (found is None or stamp_text(found) < last):
         return greatest(warehouse.read(table), INGESTED_AT)
     return found
 
@@ -122,9 +164,22 @@ def _unseen_versions(
     key = candidates.columns[0]
     seen = stored.select(F.col(key).alias("_id"), F.col(UPDATED_AT).alias("_updated")).distinct()
     same_version = F.col(key).eqNullSafe(F.col("_id")) & F.col(UPDATED_AT).eqNullSafe(F.col("_updated"))
-    return bound, candidates.join(seen, same_version, "left_anti")
+    return bound, materialized(candidates.join(seen, same_version, "left_anti"))
 
 
-def with_default_stamps(rows: DataFrame, run_stamp: datetime) -> DataFrame:
-    """Apply the source's column defaults: a missing creation or change stamp becomes the run's time."""
-    return rows.withColumns({name: F.coalesce(name, stamp(run_stamp)) for name in (CREATED_AT, UPDATED_AT)})
+def _differing_rows(offered: DataFrame, stored: DataFrame) -> DataFrame:
+    """The source rows that differ from the row last stored with their id and ``updated_at``, or have none."""
+    row, version = F.struct(*offered.columns), [offered.columns[0], UPDATED_AT]
+    compared = (
+        union_all([offered, stored])
+        .groupBy(version)
+        .agg(F.max(F.when(F.isnull(INGESTED_AT), row)).alias("_offered"), F.max_by(row, INGESTED_AT).alias("_stored"))
+    )
+    is_new = F.col("_offered").isNotNull() & ~F.col("_offered").eqNullSafe(F.col("_stored"))
+    return materialized(compared.where(is_new).select("_offered.*"))
+
+
+def _headline(error: Exception) -> str:
+    """The first line of the message, which for an error from the JVM is that of the Java exception."""
+    message = error.java_exception.toString() if hasattr(error, "java_exception") else str(error)
+    return f"{type(error).__name__}: {message.strip().partition('\n')[0]}"

@@ -1,12 +1,13 @@
 """Repairs to the bronze layer. Each writes aside and publishes once, so a stop leaves the old tables whole."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.times import stamp, stamp_text
-from smeltery.lake.releases import Table
+from smeltery.lake.releases import UNLABELLED, Table
 from smeltery.lake.warehouse import Warehouse
 from smeltery.model import INGESTED_AT
 from smeltery.operators.timeline import Timeline
@@ -38,15 +39,15 @@ def roll_back(warehouse: Warehouse, moment: datetime) -> dict[str, int]:
     limit, is_undone = stamp_text(moment), F.col(INGESTED_AT) >= stamp(moment)
 
     def undo(table: Table) -> tuple[Table, int]:
-        mixed = warehouse.read(table, lambda label: not label)
+        mixed = warehouse.read(table.part(lambda label: label == UNLABELLED))
+        later_loads, rest = table.part(lambda label: label >= limit), table.part(lambda label: label < limit)
         in_mixed = mixed.where(is_undone).count()
-        kept = {folder: label for folder, label in table.folders.items() if label < limit}
-        dropped = warehouse.read(table, lambda label: label >= limit).count() if kept != table.folders else 0
-        if in_mixed or not kept:
-            staged = warehouse.stage(table, mixed.where(~is_undone), keep=lambda label: "" < label < limit)
+        in_later_loads = warehouse.read(later_loads).count() if later_loads.folders else 0
+        if in_mixed or not rest.folders:
+            staged = warehouse.stage(table, mixed.where(~is_undone), keep=rest.part(lambda label: label != UNLABELLED))
         else:
-            staged = Table(table.name, table.schema, kept, table.notes, base=table)
-        return staged, in_mixed + dropped
+            staged = replace(rest, base=table)
+        return staged, in_mixed + in_later_loads
 
     tables = warehouse.layer("bronze")
     undone = concurrently(warehouse.spark, undo, tables.values())

@@ -1,8 +1,11 @@
 """Keeping the newest-version gold tables up to date with work that follows the changes, not the history.
 
-Arrived bronze rows become signed entries in a silver ledger: the version that an order or item had
-is taken back, and its new one is booked. Only the gold rows of the keys in those entries are then
-recomputed, from the ledger. Stored bronze is scanned for the touched ids but not shuffled.
+Each such table, a mart, has a ledger of signed entries. When an order or item changes, its old
+version is taken back and its new one is booked. Only the gold rows of the keys in those entries
+are then recomputed, from the ledger.
+
+A fact whose parent has not been loaded yet is booked as waiting for it, and doesn't count. When the
+parent arrives the entry is moved over, without another look at the fact.
 """
 
 from collections.abc import Callable, Mapping
@@ -14,88 +17,84 @@ from pyspark.sql import functions as F
 from smeltery.functions.money import TOTAL, total
 from smeltery.lake.keyed import KeyedTable
 from smeltery.lake.releases import Table
-from smeltery.lake.warehouse import Warehouse, every_folder
+from smeltery.lake.warehouse import STATE, Warehouse
 from smeltery.model import ITEM_ORDER, ORDER_CUSTOMER, PRIMARY_KEYS, ForeignKey
-from smeltery.operators.frames import stacked, union_all
-from smeltery.operators.lookup import key_set, matching
-from smeltery.operators.skew import is_small, skew_join
-from smeltery.operators.versions import before_and_after, signed_rows
+from smeltery.operators.frames import union_all
+from smeltery.operators.lookup import narrowed, with_keys
+from smeltery.operators.versions import SIGN, VERSION_ORDER
 from smeltery.plans import silver
 from smeltery.plans.gold import with_average_order
-from smeltery.session import materialized
 from smeltery.sources.bronze import Bronze
 
+# After its mart's grain, a ledger entry has: the id of the missing parent, or null; a number of
+# facts; and the sum of their measure. The last two are negative where facts are taken back.
+WAITING_FOR = "waiting_for"
+FACT_COUNT = "fact_count"
+FACT_SUM = "fact_sum"
+
 
 @dataclass(frozen=True)
 class Mart:
-    """How one gold table follows from a ledger.
+    """How the table ``gold.<name>`` follows from bronze.
 
-    ``book`` turns signed rows of the bronze table ``facts``, with its ``columns``, into ledger
-    entries; with ``parent``, a fact counts only once that parent has been loaded. ``summarise``
-    makes gold rows from a ledger and the current rows of ``dimension``, the table that ``key`` names.
+    The rows of the table ``facts`` with a positive ``measure`` are counted and summed per ``grain``,
+    whose first column is the gold table's key. With ``parent``, a fact counts only once that parent
+    has been loaded. ``summarise`` makes gold rows from ledger entries and the current rows of
+    ``dimension``, the table that the key names.
     """
 
     name: str
-    key: str
     facts: str
-    columns: tuple[str, ...]
-    book: Callable[[DataFrame], DataFrame]
+    measure: str
+    sum_type: str
+    grain: tuple[str, ...]
     summarise: Callable[[DataFrame, Bronze], DataFrame]
     parent: ForeignKey | None = None
     dimension: str | None = None
 
     @property
     def table(self) -> str:
-        return f"gold.live_{self.name}"
+        return f"gold.{self.name}"
 
     @property
     def ledger(self) -> str:
-        return f"silver.{self.name}_ledger"
+        return f"{STATE}.{self.name}_ledger"
 
     @property
-    def inputs(self) -> list[str]:
-        return [name for name in (self.facts, self.parent and self.parent.parent, self.dimension) if name]
+    def key(self) -> str:
+        return self.grain[0]
 
+    @property
+    def fact_columns(self) -> list[str]:
+        """The columns of ``facts`` that the mart depends on."""
+        reference = [self.parent.column] if self.parent else []
+        return [PRIMARY_KEYS[self.facts], *reference, *self.grain, self.measure, *VERSION_ORDER]
 
-def _booked_orders(*grain: str) -> Callable[[DataFrame], DataFrame]:
-    def book(orders: DataFrame) -> DataFrame:
-        signed = orders.where(silver.positive("amount")).select(
-            *grain, F.col("sign").alias("total_orders"), (F.col("sign") * F.col("amount")).alias("total_sales")
-        )
-        return _order_balance(signed, *grain)
-
-    return book
+    @property
+    def lookups(self) -> list[str]:
+        """The bronze tables that the mart reads besides ``facts``."""
+        return [name for name in (self.parent and self.parent.parent, self.dimension) if name]
 
 
-def _order_balance(entries: DataFrame, *grain: str) -> DataFrame:
+def _balance(entries: DataFrame, *grain: str) -> DataFrame:
     """Entries summed per ``grain``, without those that cancel out."""
-    balance = entries.groupBy(*grain).agg(
-        F.sum("total_orders").alias("total_orders"), total("total_sales").alias("total_sales")
-    )
-    return balance.where((F.col("total_orders") != 0) | (F.col("total_sales") != 0))
+    sums = entries.groupBy(*grain).agg(*(F.sum(name).alias(name) for name in (FACT_COUNT, FACT_SUM)))
+    return sums.where((F.col(FACT_COUNT) != 0) | (F.col(FACT_SUM) != 0))
 
 
-def _booked_items(items: DataFrame) -> DataFrame:
-    sold = items.where(silver.positive("quantity") & F.col("product_id").isNotNull())
-    return _unit_balance(sold.select("product_id", (F.col("sign") * F.col("quantity")).alias("units")))
+def _daily_sales(entries: DataFrame, current: Bronze) -> DataFrame:
+    days = _balance(entries, "order_date")
+    return with_average_order(days.withColumnsRenamed({FACT_COUNT: "total_orders", FACT_SUM: "total_sales"}))
 
 
-def _unit_balance(entries: DataFrame) -> DataFrame:
-    return entries.groupBy("product_id").agg(F.sum("units").alias("units")).where(F.col("units") != 0)
-
-
-def _daily_sales(ledger: DataFrame, current: Bronze) -> DataFrame:
-    return with_average_order(_order_balance(ledger, "order_date"))
-
-
-def _customer_ltv(ledger: DataFrame, current: Bronze) -> DataFrame:
+def _customer_ltv(entries: DataFrame, current: Bronze) -> DataFrame:
     """The ledger keeps each customer's days apart, because a first or latest date cannot be subtracted."""
     spending = (
-        _order_balance(ledger, "customer_id", "order_date")
+        _balance(entries, "customer_id", "order_date")
         .groupBy("customer_id")
         .agg(
-            total("total_sales").alias("total_spent"),
-            F.sum("total_orders").alias("total_orders"),
+            total(FACT_SUM).alias("total_spent"),
+            F.sum(FACT_COUNT).alias("total_orders"),
             F.min("order_date").alias("first_order_date"),
             F.max("order_date").alias("most_recent_order_date"),
         )
@@ -104,44 +103,44 @@ def _customer_ltv(ledger: DataFrame, current: Bronze) -> DataFrame:
     return names.join(spending, "customer_id")
 
 
-def _product_sales(ledger: DataFrame, current: Bronze) -> DataFrame:
+def _product_sales(entries: DataFrame, current: Bronze) -> DataFrame:
     """The ledger holds units, not money, so a new price reprices a product without reading its items."""
     return (
         silver.products(current)
-        .join(_unit_balance(ledger), "product_id")
+        .join(_balance(entries, "product_id"), "product_id")
         .select(
             "product_id",
             F.col("cleaned_name").alias("product_name"),
-            F.col("units").alias("total_quantity_sold"),
-            (F.col("units") * F.col("price")).cast(TOTAL).alias("total_revenue"),
+            F.col(FACT_SUM).alias("total_quantity_sold"),
+            (F.col(FACT_SUM) * F.col("price")).cast(TOTAL).alias("total_revenue"),
         )
     )
 
 
 DAILY_SALES = Mart(
     name="daily_sales",
-    key="order_date",
     facts="orders",
-    columns=("customer_id", "order_date", "amount"),
-    book=_booked_orders("order_date"),
+    measure="amount",
+    sum_type=TOTAL,
+    grain=("order_date",),
     summarise=_daily_sales,
     parent=ORDER_CUSTOMER,
 )
 CUSTOMER_LTV = Mart(
     name="customer_ltv",
-    key="customer_id",
     facts="orders",
-    columns=("customer_id", "order_date", "amount"),
-    book=_booked_orders("customer_id", "order_date"),
+    measure="amount",
+    sum_type=TOTAL,
+    grain=("customer_id", "order_date"),
     summarise=_customer_ltv,
     dimension="customers",
 )
 PRODUCT_SALES = Mart(
     name="product_sales",
-    key="product_id",
     facts="order_items",
-    columns=("order_id", "product_id", "quantity"),
-    book=_booked_items,
+    measure="quantity",
+    sum_type="bigint",
+    grain=("product_id",),
     summarise=_product_sales,
     parent=ITEM_ORDER,
     dimension="products",
@@ -149,16 +148,12 @@ PRODUCT_SALES = Mart(
 MARTS = (DAILY_SALES, CUSTOMER_LTV, PRODUCT_SALES)
 
 
-def stage_build(
-    warehouse: Warehouse, mart: Mart, bronze: Bronze, notes: Mapping[str, str] | None = None
-) -> list[Table]:
+def stage_build(warehouse: Warehouse, mart: Mart, bronze: Bronze) -> list[Table]:
     """Write the ledger and the gold table from scratch. Publish them together."""
     current = bronze.current()
-    facts = current.table(mart.facts)
-    if mart.parent:
-        facts = current.with_parent(facts, mart.parent)
-    ledger = warehouse.stage(mart.ledger, mart.book(facts.withColumn("sign", F.lit(1))), notes=notes)
-    rows = mart.summarise(warehouse.read(ledger), current)
+    entries = _entries(mart, current.table(mart.facts).withColumn(SIGN, F.lit(1)), bronze)
+    ledger = warehouse.stage(mart.ledger, _booked(mart, entries))
+    rows = mart.summarise(warehouse.read(ledger).where(F.isnull(WAITING_FOR)), current)
     return [ledger, KeyedTable(warehouse, mart.table, mart.key).stage_whole(rows)]
 
 
@@ -166,47 +161,63 @@ def stage_update(
     warehouse: Warehouse,
     mart: Mart,
     ledger: Table,
-    known: Bronze,
+    changes: DataFrame,
+    lookups: Bronze,
     arrived: Mapping[str, DataFrame],
-    notes: Mapping[str, str] | None = None,
 ) -> list[Table]:
-    """Book the ``arrived`` rows, by bronze table, in a ledger that covers ``known``. Publish the results together."""
-    booked = mart.book(_signed_changes(mart, known, arrived))
-    ledger = warehouse.stage(ledger, booked, keep=every_folder, notes=notes)
-    changed = [warehouse.read(ledger.added()), *(arrived[name] for name in arrived if name == mart.dimension)]
-    affected = key_set(union_all(changed), mart.key)
-
-    entries = matching(warehouse.read(ledger), affected, mart.key, nulls_match=mart.dimension is None)
-    described = Bronze(lambda name: matching(_all_rows(name, known, arrived), affected, mart.key))
+    """Extend ``ledger`` and correct the gold table. Publish them together.
+
+    ``changes`` are the stored ``version_changes`` of the facts. ``lookups`` has the mart's other
+    tables as they are now, and ``arrived`` those of their rows that the ledger has not seen.
+    """
+    ledger = warehouse.stage_append(ledger, _new_entries(mart, warehouse.read(ledger), changes, lookups, arrived))
+
+    touched = [warehouse.read(ledger.added()).where(F.isnull(WAITING_FOR))]
+    if mart.dimension in arrived:
+        touched.append(arrived[mart.dimension])
+    affected = union_all(rows.select(mart.key) for rows in touched)
+
+    entries = with_keys(warehouse.read(ledger).where(F.isnull(WAITING_FOR)), affected, mart.key)
+    described = Bronze(lambda name: narrowed(lookups.table(name), affected, mart.key))
     rows = mart.summarise(entries, described.current())
     return [ledger, KeyedTable(warehouse, mart.table, mart.key).stage_replacement(affected, rows)]
 
 
-def _all_rows(name: str, known: Bronze, arrived: Mapping[str, DataFrame]) -> DataFrame:
-    """A table's known and arrived rows, told apart by ``was_known``."""
-    return stacked("was_known", {True: known.table(name)} | ({False: arrived[name]} if name in arrived else {}))
+def _new_entries(
+    mart: Mart, ledger: DataFrame, changes: DataFrame, lookups: Bronze, arrived: Mapping[str, DataFrame]
+) -> DataFrame:
+    link, concerned = mart.parent, {mart.facts: changes}
+    if link:
+        concerned[link.parent] = narrowed(lookups.table(link.parent), changes, link.column)
+    entries = _entries(mart, changes, Bronze.of(**concerned))
+    if link and link.parent in arrived:
+        entries = entries.unionByName(_released(ledger, arrived[link.parent].select(link.column)))
+    return _booked(mart, entries)
 
 
-def _signed_changes(mart: Mart, known: Bronze, arrived: Mapping[str, DataFrame]) -> DataFrame:
-    """For every fact that the arrivals touch, what it counted as so far (sign -1) and counts as now (1)."""
-    key, link, history = PRIMARY_KEYS[mart.facts], mart.parent, known.table(mart.facts)
-    new_facts = arrived.get(mart.facts, history.limit(0))
-    touched = new_facts.select(key)
-    if link and link.parent in arrived:
-        # Stored facts start to count when their parent turns up late.
-        parents = arrived[link.parent].select(link.column)
-        first_seen = parents.join(matching(known.table(link.parent), parents, link.column), link.column, "left_anti")
-        touched = touched.union(matching(history, first_seen, link.column).select(key))
-
-    changes = signed_rows(before_and_after(matching(history, touched, key), new_facts, key, mart.columns), key)
-    return _with_parent_at_the_time(changes, link, _all_rows(link.parent, known, arrived)) if link else changes
-
-
-def _with_parent_at_the_time(changes: DataFrame, link: ForeignKey, parents: DataFrame) -> DataFrame:
-    """Keep an old state if its parent was known before, and a new one if its parent is known now."""
-    parents = parents.select(link.column, "was_known")
-    if not is_small(parents):
-        changes = materialized(changes)
-        parents = matching(parents, changes, link.column)
-    distinct = parents.groupBy(link.column).agg(F.max("was_known").alias("was_known"))
-    return skew_join(changes, distinct, link.column).where(F.col("was_known") | (F.col("sign") > 0))
+def _entries(mart: Mart, signed_facts: DataFrame, bronze: Bronze) -> DataFrame:
+    """One entry for each signed fact that counts, or will count once its parent is in ``bronze``."""
+    facts, waiting_for = signed_facts.where(silver.positive(mart.measure)), F.lit(None)
+    if mart.parent:
+        facts, is_missing = bronze.flag_parent(facts.dropna(subset=mart.parent.column), mart.parent)
+        waiting_for = F.when(is_missing, F.col(mart.parent.column))
+    return facts.select(
+        *mart.grain,
+        waiting_for.cast("bigint").alias(WAITING_FOR),
+        F.col(SIGN).alias(FACT_COUNT),
+        F.when(F.col(SIGN) > 0, F.col(mart.measure)).otherwise(-F.col(mart.measure)).alias(FACT_SUM),
+    )
+
+
+def _released(ledger: DataFrame, parent_ids: DataFrame) -> DataFrame:
+    """Entries that take back those waiting for ``parent_ids``, and book them again as counting.
+
+    For a parent that had arrived before, the waiting entries add up to nothing, and so do these.
+    """
+    due = ledger.join(parent_ids.toDF(WAITING_FOR).distinct(), WAITING_FOR, "left_semi")
+    taken_back = due.withColumns({name: -F.col(name) for name in (FACT_COUNT, FACT_SUM)})
+    return taken_back.unionByName(due.withColumn(WAITING_FOR, F.lit(None).cast("bigint")))
+
+
+def _booked(mart: Mart, entries: DataFrame) -> DataFrame:
+    return _balance(entries, *mart.grain, WAITING_FOR).withColumn(FACT_SUM, F.col(FACT_SUM).cast(mart.sum_type))

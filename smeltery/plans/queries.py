@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.functions.times import stamp_text
+from smeltery.lake.releases import Table
 from smeltery.lake.warehouse import Warehouse
 from smeltery.model import CREATED_AT, INGESTED_AT, UPDATED_AT
 from smeltery.operators.frames import stacked, status_frame, union_all
@@ -15,7 +15,7 @@ from smeltery.operators.versions import latest_version
 from smeltery.plans import gold, silver
 from smeltery.plans.build import ALL_TABLES, build_warehouse, run_source_to_gold
 from smeltery.plans.drills import stop_while_writing
-from smeltery.plans.load import load_schema, load_table, with_default_stamps
+from smeltery.plans.load import WHOLE_TABLE, batch_of, load_schema, load_table, preview_load, with_default_stamps
 from smeltery.plans.maintenance import remove_repeats, roll_back, with_deletes_marked
 from smeltery.plans.marts import CUSTOMER_LTV, DAILY_SALES, PRODUCT_SALES, Mart
 from smeltery.plans.refresh import refresh_mart
@@ -58,7 +58,11 @@ def bronze_table_load(
 def bronze_load_restart(spark: SparkSession, data_dir: str, run_stamp: datetime = RUN_STAMP) -> DataFrame:
     """Stop a load while it writes the order items, start it again, and list what the two attempts added."""
     source, warehouse = FolderSource(spark, data_dir), scratch_copy(spark, data_dir)
-    stop_while_writing(warehouse, "bronze.order_items", lambda first: load_schema(source, first, run_stamp, at_once=1))
+
+    def first_attempt(target: Warehouse) -> None:
+        load_schema(source, target, run_stamp, tables=["customers", "orders", "order_items", "products"], at_once=1)
+
+    stop_while_writing(warehouse, "bronze.order_items", first_attempt)
     load_schema(source, warehouse, run_stamp)
     return _rows_of_run(warehouse, run_stamp).drop(CREATED_AT)
 
@@ -83,7 +87,20 @@ def bronze_lookback_load(
     source, warehouse = FolderSource(spark, data_dir), scratch_copy(spark, data_dir, ["orders"])
     for _ in range(2):
         load_table(source, "orders", warehouse, run_stamp, look_back=look_back)
-    return warehouse.read("bronze.orders", lambda label: label == stamp_text(run_stamp))
+    return warehouse.read(batch_of(warehouse.require("bronze.orders"), run_stamp))
+
+
+def bronze_catch_up_load(spark: SparkSession, data_dir: str, run_stamp: datetime = RUN_STAMP) -> DataFrame:
+    """Compare all source rows with bronze, append those that the nightly loads missed, and list them."""
+    warehouse = scratch_copy(spark, data_dir)
+    load_schema(FolderSource(spark, data_dir), warehouse, run_stamp, look_back=WHOLE_TABLE)
+    return _rows_of_run(warehouse, run_stamp)
+
+
+def bronze_load_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Discover the source's tables, and report each one's watermark and the rows that wait for the next load."""
+    backlogs = map(asdict, preview_load(FolderSource(spark, data_dir), scratch_copy(spark, data_dir)))
+    return status_frame(spark, backlogs, "table_name string, watermark timestamp_ntz, rows_waiting bigint")
 
 
 def default_timestamps(spark: SparkSession, data_dir: str, run_stamp: datetime = RUN_STAMP) -> DataFrame:
@@ -119,21 +136,21 @@ def silver_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_customer_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write customer lifetime value over all stored versions."""
     bronze = Bronze.in_folder(spark, data_dir)
-    rows = gold.customer_ltv(silver.customers(bronze), silver.counted_orders(bronze), F.col(silver.COPIES))
+    rows = gold.customer_ltv(silver.customers(bronze), silver.orders(bronze, counted=True))
     return _store("gold.gold_customer_ltv", rows)
 
 
 def gold_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write product sales over all stored versions."""
     bronze = Bronze.in_folder(spark, data_dir)
-    rows = gold.product_sales(silver.products(bronze), silver.counted_order_items(bronze), F.col(silver.COPIES))
+    rows = gold.product_sales(silver.products(bronze), silver.order_items(bronze, counted=True))
     return _store("gold.gold_product_sales", rows)
 
 
 def gold_daily_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write daily sales over all stored versions."""
-    orders = silver.counted_orders(Bronze.in_folder(spark, data_dir))
-    return _store(DAILY_SUMMARY, gold.daily_sales_summary(orders, F.col(silver.COPIES)))
+    orders = silver.orders(Bronze.in_folder(spark, data_dir), counted=True)
+    return _store(DAILY_SUMMARY, gold.daily_sales_summary(orders))
 
 
 def current_silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,15 +271,15 @@ def _built_then_refreshed(spark: SparkSession, data_dir: str, mart: Mart, last_r
     return warehouse.read(mart.table)
 
 
-def _per_bronze_table(warehouse: Warehouse, columns: str, view: Callable[..., DataFrame]) -> DataFrame:
+def _per_bronze_table(warehouse: Warehouse, columns: str, view: Callable[[Table], DataFrame]) -> DataFrame:
     """``view`` of every bronze table under its ``table_name``; ``columns`` shape the result if there are none."""
     views = {name: view(table) for name, table in warehouse.layer("bronze").items()}
     return stacked("table_name", views or {"": status_frame(warehouse.spark, [], columns)})
 
 
 def _rows_of_run(warehouse: Warehouse, run_stamp: datetime) -> DataFrame:
-    def loaded(table) -> DataFrame:
-        rows = warehouse.read(table, lambda label: label == stamp_text(run_stamp))
+    def loaded(table: Table) -> DataFrame:
+        rows = warehouse.read(batch_of(table, run_stamp))
         return rows.select(F.col(rows.columns[0]).alias("row_id"), CREATED_AT, UPDATED_AT, INGESTED_AT)
 
     stamps = ", ".join(f"{name} timestamp_ntz" for name in (CREATED_AT, UPDATED_AT, INGESTED_AT))
@@ -270,7 +287,7 @@ def _rows_of_run(warehouse: Warehouse, run_stamp: datetime) -> DataFrame:
 
 
 def _bronze_sizes(warehouse: Warehouse) -> DataFrame:
-    def size(table) -> DataFrame:
+    def size(table: Table) -> DataFrame:
         return warehouse.read(table).agg(
             F.count("*").alias("rows_after"),
             F.count_distinct(table.schema.names[0]).alias("ids_after"),

@@ -1,17 +1,20 @@
 """Refreshing a gold table from the bronze loads that it hasn't seen yet."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import datetime
-from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.times import stamp, stamp_text
+from smeltery.lake.releases import Table
 from smeltery.lake.warehouse import Warehouse
-from smeltery.model import INGESTED_AT
+from smeltery.model import INGESTED_AT, PRIMARY_KEYS
 from smeltery.operators.frames import stacked
+from smeltery.operators.versions import version_changes
 from smeltery.plans.marts import Mart, stage_build, stage_update
+from smeltery.session import materialized
 from smeltery.sources.bronze import Bronze
 
 BUILT = "built"
@@ -19,48 +22,58 @@ REFRESHED = "refreshed"
 UP_TO_DATE = "up_to_date"
 
 
-class Extent(NamedTuple):
-    """How far a bronze table reaches, and how many of its rows a ledger covers."""
+@dataclass(frozen=True)
+class Progress:
+    """Some bronze tables, compared with what a ledger has seen of them.
 
-    rows: int = 0
-    covered_rows: int = 0
-    last_load: datetime | None = None
+    ``continues`` is false if there is no ledger, or if bronze was rolled back or repaired since.
+    ``arrived`` has the unseen rows of the tables that have any. ``notes`` record that all rows have
+    been seen, and are to be published with the updated ledger.
+    """
 
+    continues: bool
+    seen: Bronze
+    arrived: Mapping[str, DataFrame]
+    notes: Mapping[str, str]
 
-def refresh_mart(warehouse: Warehouse, mart: Mart, bronze: Bronze) -> str:
-    """Bring ``mart.table`` up to date with ``bronze``, and say what that took.
 
-    The ledger notes, per input, the last load that it covers and the number of rows up to there.
-    Later loads are booked; without any, nothing is written. If the covered rows are no longer the
-    same in number, bronze was rolled back or repaired, and the table is built again.
-    """
+def refresh_mart(warehouse: Warehouse, mart: Mart, bronze: Bronze) -> str:
+    """Bring ``mart.table`` up to date with ``bronze``, and say what that took. Without new loads nothing is written."""
     ledger = warehouse.table(mart.ledger)
-    noted = ledger.notes if ledger else {}
-    covered = {name: _loaded_by(noted.get(f"{name}.last_load")) for name in mart.inputs}
-    extents = _extents(bronze, covered)
-
-    notes = {}
-    for name, extent in extents.items():
-        notes[f"{name}.rows"] = str(extent.rows)
-        notes[f"{name}.last_load"] = stamp_text(extent.last_load) if extent.last_load else ""
-
-    if any(noted.get(f"{name}.rows") != str(extent.covered_rows) for name, extent in extents.items()):
-        warehouse.publish(*stage_build(warehouse, mart, bronze, notes))
+    progress = progress_since(ledger, bronze, [mart.facts, *mart.lookups])
+    if not progress.continues:
+        warehouse.publish(*stage_build(warehouse, mart, bronze), notes=progress.notes)
         return BUILT
-    grown = [name for name, extent in extents.items() if extent.rows > extent.covered_rows]
-    if not grown:
+    if not progress.arrived:
         return UP_TO_DATE
-    known = Bronze(lambda name: bronze.table(name).where(covered[name]))
-    arrived = {name: bronze.table(name).where(~covered[name]) for name in grown}
-    warehouse.publish(*stage_update(warehouse, mart, ledger, known, arrived, notes))
+
+    seen_facts = progress.seen.table(mart.facts)
+    new_facts = progress.arrived.get(mart.facts, seen_facts.limit(0)).select(mart.fact_columns)
+    changes = materialized(version_changes(seen_facts, new_facts, PRIMARY_KEYS[mart.facts]))
+    warehouse.publish(*stage_update(warehouse, mart, ledger, changes, bronze, progress.arrived), notes=progress.notes)
     return REFRESHED
 
 
-def _loaded_by(last_load: str | None) -> Column:
-    return F.col(INGESTED_AT) <= stamp(datetime.fromisoformat(last_load)) if last_load else F.lit(False)
+def progress_since(ledger: Table | None, bronze: Bronze, tables: Sequence[str]) -> Progress:
+    """Compare ``tables`` with the ledger's notes: per table, the last load seen and the rows up to there.
+
+    Only the load stamps are scanned, and one row per table is collected.
+    """
+    noted = ledger.notes if ledger else {}
+    was_seen = {name: _loaded_by(noted.get(f"{name}.last_load")) for name in tables}
+    stamps = {name: bronze.table(name).select(INGESTED_AT, was_seen[name].alias("seen")) for name in tables}
+    figures = stacked("name", stamps).groupBy("name").agg(F.count("*"), F.count_if("seen"), F.max(INGESTED_AT))
+    found = {name: values for name, *values in figures.collect()}
+
+    continues, arrived, notes = True, {}, {}
+    for name in tables:
+        rows, seen_rows, last_load = found.get(name, (0, 0, None))
+        continues &= noted.get(f"{name}.rows") == str(seen_rows)
+        notes |= {f"{name}.rows": str(rows), f"{name}.last_load": stamp_text(last_load) if last_load else ""}
+        if rows > seen_rows:
+            arrived[name] = bronze.table(name).where(~was_seen[name])
+    return Progress(continues, Bronze(lambda name: bronze.table(name).where(was_seen[name])), arrived, notes)
 
 
-def _extents(bronze: Bronze, covered: Mapping[str, Column]) -> dict[str, Extent]:
-    stamps = {name: bronze.table(name).select(INGESTED_AT, test.alias("covered")) for name, test in covered.items()}
-    found = stacked("name", stamps).groupBy("name").agg(F.count("*"), F.count_if("covered"), F.max(INGESTED_AT))
-    return dict.fromkeys(covered, Extent()) | {name: Extent(*figures) for name, *figures in found.collect()}
+def _loaded_by(last_load: str | None) -> Column:
+    return F.col(INGESTED_AT) <= stamp(datetime.fromisoformat(last_load)) if last_load else F.lit(False)

@@ -2,23 +2,23 @@
 
 Given bronze as stored, every version and repeat of a row takes part, so joins multiply them.
 Given ``bronze.current()``, the same functions yield one row per id.
-"""
 
-from collections.abc import Callable
+A gold table that is built without storing silver can ask for the joined tables ``counted``. Equal
+parent rows are then joined once, and each result row says for how many ``COPIES`` it stands.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.money import line_cost
 from smeltery.functions.text import cleaned
-from smeltery.model import CREATED_AT, ITEM_ORDER, ITEM_PRODUCT, ORDER_CUSTOMER, UPDATED_AT
+from smeltery.model import CREATED_AT, ITEM_ORDER, ITEM_PRODUCT, ORDER_CUSTOMER, UPDATED_AT, ForeignKey
+from smeltery.operators.skew import many_to_many_join
 from smeltery.sources.bronze import Bronze
 
 MIN_EMAIL_LENGTH = 6
 COPIES = "copies"
 
-Counter = Callable[[DataFrame, str], DataFrame]
-
 
 def usable_email(email: Column | str = "email") -> Column:
     """True for an address long enough to be real, null for a missing one."""
@@ -30,78 +30,74 @@ def positive(column: str) -> Column:
     return F.col(column) > 0
 
 
+def not_positive(column: str) -> Column:
+    """True where a value breaks that rule or is missing; never null."""
+    return F.col(column).isNull() | ~positive(column)
+
+
 def customers(bronze: Bronze) -> DataFrame:
     """Customers with a usable email, with name and email cleaned and repeats removed."""
-    return (
-        bronze.customers.where(usable_email())
-        .select(
-            "customer_id",
-            cleaned("name").alias("cleaned_name"),
-            cleaned("email").alias("cleaned_email"),
-            CREATED_AT,
-            UPDATED_AT,
-        )
-        .distinct()
+    rows = bronze.customers.where(usable_email()).select(
+        "customer_id",
+        cleaned("name").alias("cleaned_name"),
+        cleaned("email").alias("cleaned_email"),
+        CREATED_AT,
+        UPDATED_AT,
     )
+    return rows if bronze.is_current else rows.distinct()
 
 
 def products(bronze: Bronze) -> DataFrame:
     """Products with a positive price, with the name cleaned and repeats removed."""
-    return (
-        bronze.products.where(positive("price"))
-        .select("product_id", cleaned("name").alias("cleaned_name"), "description", "price", CREATED_AT, UPDATED_AT)
-        .distinct()
+    rows = bronze.products.where(positive("price")).select(
+        "product_id", cleaned("name").alias("cleaned_name"), "description", "price", CREATED_AT, UPDATED_AT
     )
+    return rows if bronze.is_current else rows.distinct()
 
 
-def orders(bronze: Bronze) -> DataFrame:
+def orders(bronze: Bronze, *, counted: bool = False) -> DataFrame:
     """Orders with a positive amount, each with the uncleaned name of every row of its customer."""
-    return _orders(bronze, _each_once).drop(COPIES)
-
-
-def order_items(bronze: Bronze) -> DataFrame:
-    """Items with a positive quantity, with their order's customer and their product's name and cost."""
-    return _order_items(bronze, _each_once).drop(COPIES)
-
-
-def counted_orders(bronze: Bronze) -> DataFrame:
-    """``orders`` in short form, for aggregation: a row stands for ``copies`` equal ones."""
-    return _orders(bronze, _equal_rows_counted)
-
-
-def counted_order_items(bronze: Bronze) -> DataFrame:
-    """``order_items`` in short form, for aggregation: a row stands for ``copies`` equal ones."""
-    return _order_items(bronze, _equal_rows_counted)
-
-
-def _each_once(parents: DataFrame, name: str) -> DataFrame:
-    return parents.withColumn(name, F.lit(1))
-
-
-def _equal_rows_counted(parents: DataFrame, name: str) -> DataFrame:
-    return parents.groupBy(*parents.columns).agg(F.count("*").alias(name))
-
-
-def _orders(bronze: Bronze, count: Counter) -> DataFrame:
-    names = count(bronze.customers.select("customer_id", F.col("name").alias("customer_name")), COPIES)
-    return bronze.join(bronze.orders.where(positive("amount")), ORDER_CUSTOMER, names).select(
+    paid = bronze.orders.where(positive("amount")).withColumn(COPIES, F.lit(1))
+    names = bronze.customers.select("customer_id", F.col("name").alias("customer_name"))
+    rows = _with_parent_rows(bronze, paid, ORDER_CUSTOMER, names, counted).select(
         "order_id", "customer_id", "customer_name", "order_date", "amount", CREATED_AT, UPDATED_AT, COPIES
     )
+    return rows if counted else rows.drop(COPIES)
 
 
-def _order_items(bronze: Bronze, count: Counter) -> DataFrame:
-    buyers = count(bronze.orders.select("order_id", "customer_id"), "order_copies")
-    prices = count(bronze.products.select("product_id", "name", "price"), "product_copies")
-    ordered = bronze.join(bronze.order_items.where(positive("quantity")), ITEM_ORDER, buyers)
-    return bronze.join(ordered, ITEM_PRODUCT, prices).select(
+def order_items(bronze: Bronze, *, counted: bool = False) -> DataFrame:
+    """Items with a positive quantity, with their order's customer and their product's name and cost."""
+    items = bronze.order_items.where(positive("quantity")).withColumn(COPIES, F.lit(1))
+    buyers = bronze.orders.select("order_id", "customer_id")
+    prices = bronze.products.select("product_id", F.col("name").alias("product_name"), "price")
+    ordered = _with_parent_rows(bronze, items, ITEM_ORDER, buyers, counted)
+    rows = _with_parent_rows(bronze, ordered, ITEM_PRODUCT, prices, counted).select(
         "order_item_id",
         "order_id",
         "customer_id",
         "product_id",
-        F.col("name").alias("product_name"),
+        "product_name",
         "quantity",
         line_cost("quantity", "price").alias("total_item_cost"),
         CREATED_AT,
         UPDATED_AT,
-        (F.col("order_copies") * F.col("product_copies")).alias(COPIES),
+        COPIES,
     )
+    return rows if counted else rows.drop(COPIES)
+
+
+def copies(rows: DataFrame) -> Column:
+    """The number of silver rows that each of ``rows`` stands for."""
+    return F.col(COPIES) if COPIES in rows.columns else F.lit(1)
+
+
+def _with_parent_rows(
+    bronze: Bronze, children: DataFrame, link: ForeignKey, parents: DataFrame, counted: bool
+) -> DataFrame:
+    if bronze.is_current:
+        return bronze.join(children, link, parents)
+    if not counted:
+        return many_to_many_join(children, parents, link.column, profile=bronze.table(link.child))
+    distinct_parents = parents.groupBy(parents.columns).agg(F.count("*").alias("_repeats"))
+    joined = bronze.join(children, link, distinct_parents)
+    return joined.withColumn(COPIES, F.col(COPIES) * F.col("_repeats")).drop("_repeats")

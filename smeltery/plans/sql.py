@@ -82,6 +82,8 @@ CURRENT_CUSTOMER_LTV = _customer_ltv(current)
 CURRENT_PRODUCT_SALES = _product_sales(current)
 CURRENT_DAILY_SALES = _daily_sales(current)
 
+DAILY_SALES_AT_YEAR_START = _daily_sales(lambda table: current(table, "ingestion_timestamp < '2025-01-01'"))
+
 DAILY_SALES_AFTER_LOAD = _daily_sales(after_load)
 
 DAILY_SALES_AROUND_REBUILD = f"""
@@ -123,6 +125,25 @@ NEXT_LOAD_REPORT = per_table(
     """
 )
 
+WAITING_ROWS = per_table(
+    lambda table, key: f"""
+        SELECT (SELECT max(ingestion_timestamp) FROM bronze_{table}) AS watermark, count(*) AS rows_waiting
+        FROM {next_batch(table)}
+    """
+)
+
+MISSED_ROWS = per_table(
+    lambda table, key: f"""
+        SELECT {key} AS row_id, created_at, updated_at, {RUN_STAMP} AS ingestion_timestamp
+        FROM (
+            FROM src_{table}
+            EXCEPT
+            SELECT * EXCLUDE (ingestion_timestamp) FROM bronze_{table}
+            QUALIFY ingestion_timestamp = max(ingestion_timestamp) OVER (PARTITION BY {key}, updated_at)
+        )
+    """
+)
+
 # Leaves out the error text, which is free.
 TWO_NIGHTS_STATUSES = f"""
     WITH sizes AS (

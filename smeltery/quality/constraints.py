@@ -40,6 +40,16 @@ def length_violations(rows: DataFrame, columns: Sequence[str], limit: int = MAX_
     )
 
 
+def text_lengths(bronze: Bronze, listings: DataFrame) -> DataFrame:
+    """The ``length_violations`` of all names and emails."""
+    checked = {
+        "bronze_customers": length_violations(bronze.customers, ["name", "email"]),
+        "bronze_products": length_violations(bronze.products, ["name"]),
+        "product_listings": length_violations(listings, ["product_name"]),
+    }
+    return stacked("table_name", checked)
+
+
 def key_duplicates(rows: DataFrame, key: str) -> DataFrame:
     """Keys on more than one bronze row, with their numbers of rows, loads and distinct versions.
 

@@ -8,24 +8,28 @@ from pyspark.sql import functions as F
 
 from smeltery.lake.warehouse import Warehouse
 from smeltery.operators.frames import stacked
-from smeltery.operators.skew import skew_join
 
-# A check returns one row per violation.
+# A check reduces a table to one value, the number of its violations.
 Check = Callable[[DataFrame], DataFrame]
 
 
+class AuditFailed(RuntimeError):
+    """A table was written but broke its checks, and has not been published."""
+
+
 def unique(key: str) -> Check:
     """Violated once by each value of ``key`` that is on several rows."""
-    return lambda rows: rows.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") > 1)
+    return lambda rows: _rows_per_value(rows, key).agg(F.count_if(F.col("count") > 1))
 
 
 def not_null(column: str) -> Check:
-    return lambda rows: rows.where(F.col(column).isNull())
+    """Violated by each row without a value in ``column``."""
+    return lambda rows: rows.agg(F.count_if(F.isnull(column)))
 
 
 def has_parent(column: str, parent_ids: DataFrame) -> Check:
-    """Violated by each row whose ``column`` is set but is not among the ``parent_ids``."""
-    return lambda rows: skew_join(rows.where(F.col(column).isNotNull()), parent_ids, column, "left_anti")
+    """Violated by each row whose ``column`` is set but is not among the distinct ``parent_ids``."""
+    return lambda rows: _rows_per_value(rows, column).join(parent_ids, column, "anti").agg(F.zeroifnull(F.sum("count")))
 
 
 @dataclass(frozen=True)
@@ -40,9 +44,9 @@ class Audit:
 
 def audit(rows: DataFrame, checks: Mapping[str, Check]) -> Audit:
     """Count the rows and each check's violations, in one query."""
-    counted = [rows, *(check(rows) for check in checks.values())]
-    counts = stacked("position", {n: frame.agg(F.count("*").alias("rows")) for n, frame in enumerate(counted)})
-    row_count, *violations = (count for _, count in sorted(counts.collect()))
+    figures = [rows.agg(F.count("*")), *(check(rows) for check in checks.values())]
+    numbered = stacked("position", {position: figure.toDF("value") for position, figure in enumerate(figures)})
+    row_count, *violations = (value for _, value in sorted(numbered.collect()))
     return Audit(row_count, dict(zip(checks, violations)))
 
 
@@ -53,3 +57,7 @@ def publish_if_valid(warehouse: Warehouse, name: str, candidate: DataFrame, chec
     if result.passed:
         warehouse.publish(staged)
     return result
+
+
+def _rows_per_value(rows: DataFrame, column: str) -> DataFrame:
+    return rows.dropna(subset=column).groupBy(column).count()

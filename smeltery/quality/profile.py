@@ -3,21 +3,19 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.functions.sketches import distinct_sketch
 from smeltery.model import FOREIGN_KEYS
 from smeltery.operators.frames import stacked
 from smeltery.quality.constraints import per_column
 from smeltery.sources.bronze import Bronze
 
-# A HyperLogLog sketch with 2 ** 14 registers has a standard error of about 0.8%.
-SKETCH_BITS = 14
-
 
 def column_cardinality(rows: DataFrame) -> DataFrame:
     """Per column, the number of values and an estimate of how many are distinct."""
 
     def measures(value: Column) -> list[Column]:
         # Hashing first lets one sketch take every type, and empty text, which it would skip.
-        sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_BITS)
+        sketch = distinct_sketch(F.when(value.isNotNull(), F.xxhash64(value)))
         return [F.count(value).alias("value_count"), F.hll_sketch_estimate(sketch).alias("approx_distinct")]
 
     return per_column(rows, rows.columns, measures)

@@ -6,17 +6,13 @@ from pyspark.sql import functions as F
 from smeltery.functions.text import names_that_hold
 from smeltery.lake.warehouse import Warehouse
 from smeltery.model import ITEM_ORDER, ITEM_PRODUCT, ORDER_CUSTOMER, TABLES
-from smeltery.plans.silver import positive, usable_email
+from smeltery.plans.silver import not_positive, usable_email
 from smeltery.session import concurrently
 from smeltery.sources.bronze import Bronze
 
 PARENT_RULES = {"customer_unknown": ORDER_CUSTOMER, "order_unknown": ITEM_ORDER, "product_unknown": ITEM_PRODUCT}
 
 
-def not_positive(column: str) -> Column:
-    return F.col(column).isNull() | ~positive(column)
-
-
 def _value_rules(table: str) -> dict[str, Column]:
     return {
         "customers": {"email_missing": F.col("email").isNull(), "email_too_short": ~usable_email()},

@@ -1,12 +1,14 @@
 """The quality checks, run on a folder of exported tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.lake.warehouse import Warehouse
 from smeltery.model import INGESTED_AT, ORDER_CUSTOMER, PRIMARY_KEYS
 from smeltery.operators.frames import stacked, status_frame
-from smeltery.quality import constraints, gate, profile, reconcile
+from smeltery.quality import constraints, gate, listings, profile, reconcile
 from smeltery.quality.identity import identity_groups
 from smeltery.quality.quarantine import write_quarantine
 from smeltery.quality.sampling import rows_per_customer, write_customer_sample
@@ -36,13 +38,12 @@ def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def length_limit_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names and emails that are longer than the source's columns allow."""
-    bronze = Bronze.in_folder(spark, data_dir)
-    checked = {
-        "bronze_customers": constraints.length_violations(bronze.customers, ["name", "email"]),
-        "bronze_products": constraints.length_violations(bronze.products, ["name"]),
-        "product_listings": constraints.length_violations(read_listings(spark, data_dir), ["product_name"]),
-    }
-    return stacked("table_name", checked)
+    return constraints.text_lengths(Bronze.in_folder(spark, data_dir), read_listings(spark, data_dir))
+
+
+def listing_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entries of the product list that disagree with the products, and how."""
+    return listings.listing_mismatches(Bronze.in_folder(spark, data_dir), read_listings(spark, data_dir))
 
 
 def quarantine_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,22 +76,14 @@ def write_audit_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookback_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per table and length of look-back, the rows that a load would reread and the missing versions it would find."""
-    bronze = Bronze.in_folder(spark, data_dir)
-    coverage = {
-        name: reconcile.look_back_coverage(read_source_table(spark, data_dir, name), bronze.table(name), key)
-        for name, key in PRIMARY_KEYS.items()
-    }
-    return stacked("table_name", coverage)
+    read_source = partial(read_source_table, spark, data_dir)
+    return reconcile.against_source(read_source, Bronze.in_folder(spark, data_dir), reconcile.look_back_coverage)
 
 
 def source_bronze_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids on which source and bronze differ, and whether the next load repairs them."""
-    bronze = Bronze.in_folder(spark, data_dir)
-    differences = {
-        name: reconcile.source_differences(read_source_table(spark, data_dir, name), bronze.table(name), key)
-        for name, key in PRIMARY_KEYS.items()
-    }
-    return stacked("table_name", differences)
+    read_source = partial(read_source_table, spark, data_dir)
+    return reconcile.against_source(read_source, Bronze.in_folder(spark, data_dir), reconcile.source_differences)
 
 
 def version_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:

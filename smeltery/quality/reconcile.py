@@ -1,6 +1,6 @@
 """Reconciliations: where the source, the layers and the reports disagree, and by how much."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -8,17 +8,24 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.money import TOTAL, line_cost, or_zero, total
 from smeltery.functions.times import month_of, stamp
-from smeltery.model import INGESTED_AT, ITEM_PRODUCT, ORDER_CUSTOMER, UPDATED_AT
-from smeltery.operators.frames import stacked
+from smeltery.model import INGESTED_AT, ITEM_PRODUCT, ORDER_CUSTOMER, PRIMARY_KEYS, UPDATED_AT
+from smeltery.operators.frames import greatest, stacked
 from smeltery.operators.versions import latest_version
 from smeltery.plans import silver
-from smeltery.plans.load import greatest
 from smeltery.reports.facts import valid_orders
 from smeltery.sources.bronze import Bronze
 
 CURRENT_BUCKETS = ("bad_amount", "unknown_customer", "bad_email", "in_lifetime_value")
 
 
+def against_source(
+    read_source: Callable[[str], DataFrame], bronze: Bronze, compare: Callable[[DataFrame, DataFrame, str], DataFrame]
+) -> DataFrame:
+    """``compare(source rows, bronze rows, primary key)`` for the four tables, each under its ``table_name``."""
+    results = {name: compare(read_source(name), bronze.table(name), key) for name, key in PRIMARY_KEYS.items()}
+    return stacked("table_name", results)
+
+
 def source_differences(source: DataFrame, versions: DataFrame, key: str) -> DataFrame:
     """The ids on which a source table and its newest bronze versions differ.
 
@@ -71,7 +78,7 @@ def look_back_coverage(
 
 def version_fanout(bronze: Bronze) -> DataFrame:
     """Per month, orders and sales when every stored version counts, beside those when each order counts once."""
-    sides = {True: silver.counted_orders(bronze), False: valid_orders(bronze)}
+    sides = {True: silver.orders(bronze, counted=True), False: valid_orders(bronze)}
     raw = F.col("is_raw")
     months = (
         stacked("is_raw", sides)
@@ -117,7 +124,7 @@ def layer_totals(bronze: Bronze) -> DataFrame:
     current = bronze.current()
     buyers = current.customers.select("customer_id", F.coalesce(silver.usable_email(), F.lit(False)).alias("reachable"))
     bucket = (
-        F.when(~F.coalesce(silver.positive("amount"), F.lit(False)), "bad_amount")
+        F.when(silver.not_positive("amount"), "bad_amount")
         .when(F.col("reachable").isNull(), "unknown_customer")
         .when(~F.col("reachable"), "bad_email")
         .otherwise("in_lifetime_value")

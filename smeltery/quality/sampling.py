@@ -13,7 +13,8 @@ from smeltery.sources.bronze import Bronze
 
 def _is_chosen(fraction: float, seed: int) -> Column:
     """A draw that depends on the id and the seed alone, so that every table and every retry agrees on it."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("customer_id").cast("bigint")), 11) < int(fraction * 2**53)
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("customer_id").cast("bigint")), 11)
+    return draw < int(fraction * 2**53)
 
 
 def write_customer_sample(warehouse: Warehouse, bronze: Bronze, fraction: float = 0.1, seed: int = 0) -> Bronze:

@@ -1,25 +1,25 @@
 """What the quality queries return, in DuckDB's SQL."""
 
-import re
-
-from smeltery.model import BRONZE_COLUMNS, FOREIGN_KEYS, PRIMARY_KEYS, ForeignKey
+from smeltery.model import FOREIGN_KEYS, PRIMARY_KEYS, ForeignKey
 from smeltery.plans.sql import SILVER_ORDERS
-from smeltery.sql import VALID_ORDERS, cleaned, current, month, next_load_takes, per_table, total_or_zero
-
-
-def _columns(table: str) -> list[str]:
-    return re.findall(r"(\w+) \w", BRONZE_COLUMNS[table])
-
-
-def _state(table: str) -> str:
-    return f"struct_pack({', '.join(_columns(table)[:-1])})"
+from smeltery.sql import (
+    VALID_ORDERS,
+    cleaned,
+    columns,
+    current,
+    month,
+    next_load_takes,
+    per_table,
+    state,
+    total_or_zero,
+)
 
 
 def _per_column(measures: str) -> str:
     return per_table(
         lambda table, key: " UNION ALL ".join(
             f"SELECT '{name}' AS column_name, {measures} FROM (SELECT {name} AS value FROM bronze_{table})"
-            for name in _columns(table)
+            for name in columns(table)
         )
     )
 
@@ -72,7 +72,7 @@ EXACT_FOREIGN_KEY_COUNTS = " UNION ALL ".join(
 REPEATED_KEYS = per_table(
     lambda table, key: f"""
         SELECT {key} AS row_id, count(*) AS row_count, count(DISTINCT ingestion_timestamp) AS load_count,
-            count(DISTINCT {_state(table)}) AS version_count
+            count(DISTINCT {state(table)}) AS version_count
         FROM bronze_{table} GROUP BY {key} HAVING count(*) > 1
     """
 )
@@ -100,6 +100,21 @@ TEXT_LENGTHS = " UNION ALL ".join(
     )
 )
 
+MISMATCHED_LISTINGS = f"""
+    SELECT l.* EXCLUDE (id), p.price AS current_price, concat_ws(',',
+        if({cleaned("category")} <> '', NULL, 'category_missing'),
+        if(id IS NULL, 'id_not_a_number', NULL),
+        if(p.product_id = id AND {cleaned("product_name")} IS DISTINCT FROM {cleaned("name")}, 'name_differs', NULL),
+        if(p.product_id = id AND l.price IS DISTINCT FROM p.price, 'price_differs', NULL),
+        if(id IS NOT NULL AND p.product_id IS NULL, 'product_unknown', NULL)) AS problems
+    FROM (
+        SELECT *, if(regexp_full_match(product_id, ' *[0-9]+ *'), TRY_CAST(product_id AS BIGINT), NULL) AS id
+        FROM product_listings
+    ) l
+    LEFT JOIN {current("products")} p ON p.product_id = id
+    WHERE problems <> ''
+"""
+
 PUBLISH_DECISIONS = f"""
     WITH clean AS (SELECT count(*) AS n FROM {current("orders")} WHERE NOT {_unknown("customers")}),
     raw AS (
@@ -122,8 +137,8 @@ SOURCE_DIFFERENCES = per_table(
         SELECT coalesce(s.id, b.id) AS row_id,
             CASE WHEN b.id IS NULL THEN 'not_loaded' WHEN s.id IS NULL THEN 'deleted' ELSE 'changed' END AS status,
             coalesce(s.id IS NOT NULL AND {next_load_takes(table)}, false) AS next_load_takes
-        FROM (SELECT {key} AS id, updated_at, {_state(table)} AS state FROM src_{table}) s
-        FULL JOIN (SELECT {key} AS id, {_state(table)} AS state FROM {current(table)}) b ON s.id = b.id
+        FROM (SELECT {key} AS id, updated_at, {state(table)} AS state FROM src_{table}) s
+        FULL JOIN (SELECT {key} AS id, {state(table)} AS state FROM {current(table)}) b ON s.id = b.id
         WHERE s.state IS DISTINCT FROM b.state
     """
 )

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.functions.money import TOTAL, average, or_zero, total
+from smeltery.functions.sketches import distinct_sketch
 from smeltery.functions.times import month_of
-from smeltery.quality.profile import SKETCH_BITS
 from smeltery.reports.facts import of_known_customers, order_totals, paid_orders, valid_orders
 from smeltery.session import materialized
 from smeltery.sources.bronze import Bronze
@@ -82,7 +82,7 @@ def daily_buyer_sketches(bronze: Bronze) -> DataFrame:
     """Per day, the order count and a fixed-size sketch of the buyers, which can be merged with other days'."""
     orders = paid_orders(bronze).dropna(subset=["customer_id", "order_date"])
     return orders.groupBy("order_date").agg(
-        F.count("*").alias("total_orders"), F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("buyer_sketch")
+        F.count("*").alias("total_orders"), distinct_sketch("customer_id").alias("buyer_sketch")
     )
 
 

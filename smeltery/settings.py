@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import os
 import tomllib
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field, fields
 from pathlib import Path
 from typing import Any
 
@@ -13,43 +13,77 @@ from pyspark.sql import SparkSession
 
 from smeltery.lake.warehouse import MAIN, Warehouse
 from smeltery.sources.base import Source
+from smeltery.sources.bronze import Bronze
 from smeltery.sources.folder import FolderSource
 from smeltery.sources.jdbc import JdbcSource
+from smeltery.sources.sample import SampleSource
 
 
 class SettingsError(ValueError):
-    """The settings lack something that the job needs."""
+    """The settings lack something that the job needs, or hold something that it doesn't know."""
 
 
 @dataclass(frozen=True)
 class Settings:
-    """The file's three sections. ``warehouse`` and ``source`` hold the arguments of the classes they open."""
+    """The file's sections. All but ``spark`` hold the arguments of what they open."""
 
     warehouse: Mapping[str, Any]
     source: Mapping[str, Any] = field(default_factory=dict, repr=False)
-    spark: Mapping[str, str] = field(default_factory=dict, repr=False)
+    bronze: Mapping[str, Any] = field(default_factory=dict)
+    spark: Mapping[str, Any] = field(default_factory=dict, repr=False)
 
     @classmethod
     def load(cls, path: str | Path) -> Settings:
-        sections = tomllib.loads(Path(path).read_text(encoding="utf-8"))
+        try:
+            sections = tomllib.loads(Path(path).read_text(encoding="utf-8"))
+        except tomllib.TOMLDecodeError as error:
+            raise SettingsError(f"{path}: {error}") from None
         if "root" not in sections.get("warehouse", {}):
             raise SettingsError(f"{path} needs a [warehouse] section with a root")
-        if unknown := set(sections) - {"warehouse", "source", "spark"}:
+        if unknown := set(sections) - {section.name for section in fields(cls)}:
             raise SettingsError(f"{path} has unknown sections: {', '.join(sorted(unknown))}")
-        return cls(**sections)
+        return cls(**sections | {"spark": _dotted(sections.get("spark", {}))})
 
     def open_warehouse(self, spark: SparkSession, branch: str = MAIN) -> Warehouse:
-        return Warehouse(spark, branch=branch, **self.warehouse)
+        return _opened("warehouse", Warehouse, spark, {**self.warehouse, "branch": branch})
+
+    def open_bronze(self, warehouse: Warehouse) -> Bronze:
+        """The warehouse's own bronze layer, unless the settings name a catalog schema that another loader fills."""
+        if self.bronze:
+            return _opened("bronze", Bronze.in_catalog, warehouse.spark, self.bronze)
+        return Bronze.in_warehouse(warehouse)
 
     def open_source(self, spark: SparkSession) -> Source:
-        """A folder or a database. ``environment`` names the variables that hold JDBC options such as the login."""
-        arguments = dict(self.source)
-        if "folder" in arguments:
-            return FolderSource(spark, **arguments)
-        if "url" not in arguments:
-            raise SettingsError("the [source] section needs a url or a folder")
-        variables = arguments.pop("environment", {})
-        if missing := [name for name in variables.values() if name not in os.environ]:
-            raise SettingsError(f"set the environment variables {', '.join(missing)}")
-        secrets = {option: os.environ[name] for option, name in variables.items()}
-        return JdbcSource(spark, options={**arguments.pop("options", {}), **secrets}, **arguments)
+        """A database, a folder or sample data, by whether the section has a ``url``, a ``folder`` or a ``scale``."""
+        if "url" in self.source:
+            return _opened("source", JdbcSource, spark, _with_secrets(self.source))
+        if "folder" in self.source:
+            return _opened("source", FolderSource, spark, self.source)
+        if "scale" in self.source:
+            return _opened("source", SampleSource, spark, self.source)
+        raise SettingsError("the [source] section needs a url, a folder or a scale")
+
+
+def _opened(section: str, opener: Callable, spark: SparkSession, arguments: Mapping[str, Any]) -> Any:
+    try:
+        return opener(spark, **arguments)
+    except (TypeError, ValueError) as error:
+        raise SettingsError(f"in [{section}]: {error}") from None
+
+
+def _with_secrets(source: Mapping[str, Any]) -> dict[str, Any]:
+    """``environment`` maps JDBC options, such as the login, to the variables that hold their values."""
+    arguments = dict(source)
+    variables = arguments.pop("environment", {})
+    if missing := [name for name in variables.values() if name not in os.environ]:
+        raise SettingsError(f"set the environment variables {', '.join(missing)}")
+    secrets = {option: os.environ[name] for option, name in variables.items()}
+    return arguments | {"options": {**arguments.get("options", {}), **secrets}}
+
+
+def _dotted(values: Mapping[str, Any], prefix: str = "") -> dict[str, Any]:
+    """TOML reads the key ``a.b`` as nested tables, where Spark wants one name."""
+    flat = {}
+    for key, value in values.items():
+        flat |= _dotted(value, f"{prefix}{key}.") if isinstance(value, dict) else {prefix + key: value}
+    return flat

@@ -1 +1 @@
-"""Where rows come from: a relational database, a folder of exported tables, or the bronze layer."""
+"""Where rows come from: a relational database, a folder of exported tables, sample data, or the bronze layer."""

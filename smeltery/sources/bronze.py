@@ -21,11 +21,16 @@ from smeltery.sources.folder import table_path
 
 
 class Bronze:
-    """A view of the bronze tables; ``read`` is called once for each table that a job asks for."""
+    """A view of the bronze tables; ``read`` is called once for each table that a job asks for.
 
-    def __init__(self, read: Callable[[str], DataFrame], stored: Bronze | None = None):
+    A view either shows every stored row or, if it came from ``current``, one row per id. The latter
+    remembers the former as ``stored``, which is cheaper to profile and to take ids from.
+    """
+
+    def __init__(self, read: Callable[[str], DataFrame], current_of: Bronze | None = None):
         self.table = cache(read)
-        self.stored = stored or self
+        self.is_current = current_of is not None
+        self.stored = current_of or self
 
     @classmethod
     def of(cls, **tables: DataFrame) -> Bronze:
@@ -40,7 +45,12 @@ class Bronze:
     def in_warehouse(cls, warehouse: Warehouse) -> Bronze:
         """The tables as they are now; loads published later don't show."""
         tables = warehouse.tables()
-        return cls(lambda name: _stored_or_empty(warehouse, tables.get(f"bronze.{name}"), name))
+        return cls(lambda name: _conformed(_stored_or_empty(warehouse, tables.get(f"bronze.{name}"), name), name))
+
+    @classmethod
+    def in_catalog(cls, spark: SparkSession, schema: str) -> Bronze:
+        """Tables that another loader keeps in any Spark catalog and format; ``schema`` is like ``lake.bronze``."""
+        return cls(lambda name: _conformed(spark.table(f"{schema}.{name}"), name))
 
     @property
     def customers(self) -> DataFrame:
@@ -60,13 +70,16 @@ class Bronze:
 
     def current(self) -> Bronze:
         """Each table reduced to the newest version of every id."""
-        return Bronze(lambda name: latest_version(self.table(name), PRIMARY_KEYS[name]), self.stored)
+        if self.is_current:
+            return self
+        return Bronze(lambda name: latest_version(self.table(name), PRIMARY_KEYS[name]), current_of=self)
 
     def loaded_before(self, moment: datetime) -> Bronze:
-        """The tables as they were at ``moment``."""
-        return Bronze(lambda name: self.table(name).where(F.col(INGESTED_AT) < stamp(moment)))
+        """The stored tables as they were at ``moment``."""
+        return Bronze(lambda name: self.stored.table(name).where(F.col(INGESTED_AT) < stamp(moment)))
 
     def with_tables(self, **tables: DataFrame) -> Bronze:
+        """The same view with some tables exchanged."""
         return Bronze(lambda name: tables[name] if name in tables else self.table(name))
 
     def per_table(self, job: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
@@ -108,3 +121,9 @@ def _export_path(folder: str, name: str) -> str:
 def _stored_or_empty(warehouse: Warehouse, table: Table | None, name: str) -> DataFrame:
     """The loader creates no table for a source that has never had a row."""
     return warehouse.read(table) if table else warehouse.spark.read.schema(BRONZE_COLUMNS[name]).parquet()
+
+
+def _conformed(rows: DataFrame, name: str) -> DataFrame:
+    """The model's columns in the model's types; a source may have further columns, or 32-bit ids."""
+    schema = StructType.fromDDL(BRONZE_COLUMNS[name])
+    return rows.select(*(F.col(column.name).cast(column.dataType).alias(column.name) for column in schema))

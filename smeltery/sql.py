@@ -4,9 +4,10 @@ Those statements say in the plainest way what a query returns, over views named
 tables. No job runs them; the tests compare the Spark results with theirs.
 """
 
+import re
 from collections.abc import Callable
 
-from smeltery.model import PRIMARY_KEYS
+from smeltery.model import BRONZE_COLUMNS, PRIMARY_KEYS
 
 RUN_STAMP = "TIMESTAMP '2025-07-01 02:00:00'"
 
@@ -27,6 +28,15 @@ def month(day: str) -> str:
     return f"CAST(date_trunc('month', {day}) AS DATE)"
 
 
+def columns(table: str) -> list[str]:
+    return re.findall(r"(\w+) \w", BRONZE_COLUMNS[table])
+
+
+def state(table: str) -> str:
+    """A row's source columns as one value, in which nulls compare equal."""
+    return f"struct_pack({', '.join(columns(table)[:-1])})"
+
+
 def stored(table: str) -> str:
     return f"(SELECT * FROM bronze_{table})"
 

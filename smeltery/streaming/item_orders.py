@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from smeltery.functions.times import epoch_seconds
-from smeltery.lake.warehouse import every_folder
+from smeltery.lake.releases import Table
 from smeltery.model import BRONZE_COLUMNS, INGESTED_AT
 from smeltery.operators.frames import status_frame
-from smeltery.operators.skew import SALT, salted
+from smeltery.operators.skew import SALT, with_salt
 from smeltery.plans.silver import positive
+from smeltery.session import session_conf
 from smeltery.streaming.sink import Sink
 
 ITEMS_WITH_ORDERS = "silver.items_with_orders"
@@ -23,6 +24,16 @@ LATENESS = timedelta(hours=1)
 CLOCK_CHANGE = timedelta(hours=2)
 HEARTBEAT_ORDER_ID = -(2**63)
 
+# A whole micro-batch passes through the join's state, so it is kept in RocksDB instead of on the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
+
 
 def join_items_to_orders(
     items: DataFrame,
@@ -40,13 +51,9 @@ def join_items_to_orders(
     The items of ``hot_orders``, and those without an order id, are spread over the state's
     partitions. That list must stay the same for the life of a checkpoint.
     """
-    item_side, order_side = salted(
-        _watermarked(items.where(positive("quantity"))),
-        _watermarked(orders),
-        "order_id",
-        [None, *hot_orders],
-    )
-    item, order = item_side.alias("item"), order_side.alias("order")
+    hot = [None, *hot_orders]
+    item = with_salt(_watermarked(items.where(positive("quantity"))), "order_id", split=hot).alias("item")
+    order = with_salt(_watermarked(orders), "order_id", repeat=hot).alias("order")
     same_order = [F.col(f"item.{name}") == F.col(f"order.{name}") for name in ("order_id", SALT)]
     joined = item.join(order, [*same_order, _in_time(tolerance)], "left").select(
         "item.order_item_id",
@@ -59,11 +66,11 @@ def join_items_to_orders(
         F.col(f"order.{INGESTED_AT}").alias("order_ingested_at"),
     )
 
-    def stage(batch: DataFrame):
-        real = batch.where(F.col("order_item_id").isNotNull())
-        return [sink.warehouse.stage(ITEMS_WITH_ORDERS, real, keep=every_folder)]
+    def stage(batch: DataFrame) -> list[Table]:
+        return [sink.warehouse.stage_append(ITEMS_WITH_ORDERS, batch.dropna(subset="order_item_id"))]
 
-    return sink.start(joined, stage)
+    with session_conf(items.sparkSession, STATE_ON_DISK):
+        return sink.start(joined, stage)
 
 
 def heartbeat(spark: SparkSession, table: str, last_load: datetime, tolerance: timedelta = TOLERANCE) -> DataFrame:

@@ -2,9 +2,13 @@
 
 Rows may come in any order and however late, so no watermark could bound a state store. What a job
 needs to remember is in its stored tables, which each micro-batch looks up by the ids it touches.
+
+``lookups`` gives the bronze tables that a job needs but doesn't stream. It is called for each
+batch, so those tables may go on being loaded.
 """
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,22 +17,26 @@ from pyspark.sql.streaming import StreamingQuery
 from smeltery.functions.times import stamp, stamp_text, utc_now
 from smeltery.lake.keyed import KeyedTable
 from smeltery.lake.releases import Table
-from smeltery.lake.warehouse import every_folder
+from smeltery.lake.warehouse import STATE
 from smeltery.model import INGESTED_AT, PRIMARY_KEYS
-from smeltery.operators.lookup import matching
+from smeltery.operators.lookup import narrowed
 from smeltery.operators.skew import skew_join
-from smeltery.operators.versions import VERSION_ORDER
+from smeltery.operators.versions import SIGN, VERSION_ORDER, latest_version, version_changes
 from smeltery.plans import silver
+from smeltery.plans.load import bronze_name
 from smeltery.plans.marts import Mart, stage_build, stage_update
-from smeltery.quality.quarantine import not_positive
+from smeltery.plans.refresh import progress_since
 from smeltery.session import concurrently
 from smeltery.sources.bronze import Bronze
 from smeltery.streaming.sink import Sink
 
 LIVE_CUSTOMERS = "silver.live_customers"
+LIVE_PRODUCTS = "silver.live_products"
 ACCEPTED_ORDERS = "silver.accepted_orders"
 REJECTED_ORDERS = "silver.rejected_orders"
 
+Lookups = Callable[[], Bronze]
+
 
 def ingest(rows: DataFrame, table: str, sink: Sink) -> StreamingQuery:
     """Append arriving source rows to ``bronze.<table>``, stamped with the time of their batch."""
@@ -36,7 +44,7 @@ def ingest(rows: DataFrame, table: str, sink: Sink) -> StreamingQuery:
     def stage(batch: DataFrame) -> list[Table]:
         now = utc_now()
         stamped = batch.withColumn(INGESTED_AT, stamp(now))
-        return [sink.warehouse.stage(f"bronze.{table}", stamped, keep=every_folder, label=stamp_text(now))]
+        return [sink.warehouse.stage_append(bronze_name(table), stamped, stamp_text(now))]
 
     return sink.start(rows, stage)
 
@@ -48,39 +56,22 @@ def clean_customers(customers: DataFrame, sink: Sink) -> StreamingQuery:
     def stage(batch: DataFrame) -> list[Table]:
         fresh = silver.customers(Bronze.of(customers=batch))
         if stored := warehouse.table(LIVE_CUSTOMERS):
-            fresh = fresh.subtract(matching(warehouse.read(stored), batch, "customer_id"))
-        return [warehouse.stage(stored or LIVE_CUSTOMERS, fresh, keep=every_folder)]
+            fresh = fresh.subtract(narrowed(warehouse.read(stored), batch, "customer_id"))
+        return [warehouse.stage_append(stored or LIVE_CUSTOMERS, fresh)]
 
     return sink.start(customers, stage)
 
 
-def validate_orders(orders: DataFrame, lookups: Callable[[], Bronze], sink: Sink) -> StreamingQuery:
-    """Add the customer's name and a ``status`` to each order row, and file it as accepted or rejected.
-
-    ``lookups`` gives the bronze tables that are not streamed, and is called for each batch.
-    """
-    warehouse = sink.warehouse
+def validate_orders(orders: DataFrame, lookups: Lookups, sink: Sink) -> StreamingQuery:
+    """Add the customer's name and a ``status`` to each order row, and file it as accepted or rejected."""
+    warehouse, is_accepted = sink.warehouse, F.col("status") == "accepted"
+    targets = {ACCEPTED_ORDERS: is_accepted, REJECTED_ORDERS: ~is_accepted}
 
     def stage(batch: DataFrame) -> list[Table]:
-        customers = lookups()
-        buyers = customers.with_tables(customers=matching(customers.customers, batch, "customer_id")).current()
-        names = buyers.customers.select("customer_id", F.struct("name").alias("customer"))
-        status = (
-            F.when(not_positive("amount"), "amount_not_positive")
-            .when(F.col("customer").isNull(), "customer_unknown")
-            .otherwise("accepted")
-        )
-        judged = skew_join(batch, names, "customer_id", "left").select(
-            *batch.columns, F.col("customer.name").alias("customer_name"), status.alias("status")
-        )
-        is_accepted = F.col("status") == "accepted"
-        targets = {ACCEPTED_ORDERS: is_accepted, REJECTED_ORDERS: ~is_accepted}
-        judged.persist()
+        judged = _with_status(batch, lookups().customers).persist()
         try:
             return concurrently(
-                warehouse.spark,
-                lambda name: warehouse.stage(name, judged.where(targets[name]), keep=every_folder),
-                targets,
+                warehouse.spark, lambda name: warehouse.stage_append(name, judged.where(targets[name])), targets
             )
         finally:
             judged.unpersist()
@@ -94,19 +85,46 @@ def keep_newest(versions: DataFrame, name: str, key: str, sink: Sink) -> Streami
     return sink.start(versions, lambda batch: [table.stage_upsert(batch, VERSION_ORDER)])
 
 
-def keep_mart(facts: DataFrame, mart: Mart, fixed: Bronze, sink: Sink) -> StreamingQuery:
-    """Keep ``mart.table`` live from a stream of its fact rows; its other inputs are the tables ``fixed``.
+def live(mart: Mart) -> Mart:
+    """The mart under the name that its stream writes, apart from the table that batch refreshes keep."""
+    return replace(mart, name=f"live_{mart.name}")
+
 
-    The streamed versions are stored as well, so that a later one can take back the one before it.
+def keep_mart(facts: DataFrame, mart: Mart, lookups: Lookups, sink: Sink) -> StreamingQuery:
+    """Keep ``live(mart).table`` up to date from a stream of the mart's fact rows.
+
+    Each batch's version changes are stored, so that a later version can take back the one before it.
     """
-    warehouse, history_name = sink.warehouse, f"silver.{mart.name}_versions"
+    warehouse, mart = sink.warehouse, live(mart)
+    history_name = f"{STATE}.{mart.name}_versions"
+
+    def versions_in(history: Table) -> DataFrame:
+        return warehouse.read(history).where(F.col(SIGN) > 0)
 
     def stage(batch: DataFrame) -> list[Table]:
-        history = warehouse.stage(history_name, batch, keep=every_folder)
-        arrived = {mart.facts: warehouse.read(history.added())}
-        if history.base is None:
-            return [history, *stage_build(warehouse, mart, fixed.with_tables(**arrived))]
-        known = fixed.with_tables(**{mart.facts: warehouse.read(history.base)})
-        return [history, *stage_update(warehouse, mart, warehouse.require(mart.ledger), known, arrived)]
-
-    return sink.start(facts.select(PRIMARY_KEYS[mart.facts], *mart.columns, *VERSION_ORDER), stage)
+        stored = warehouse.tables()
+        history, ledger = stored.get(history_name), stored.get(mart.ledger)
+        known = versions_in(history) if history else batch.limit(0)
+        changes = version_changes(known, batch, PRIMARY_KEYS[mart.facts])
+        history = warehouse.stage_append(history or history_name, changes)
+
+        bronze = lookups().with_tables(**{mart.facts: versions_in(history)})
+        progress = progress_since(ledger, bronze, mart.lookups)
+        if progress.continues:
+            staged = stage_update(warehouse, mart, ledger, warehouse.read(history.added()), bronze, progress.arrived)
+        else:
+            staged = stage_build(warehouse, mart, bronze)
+        return [history, *(table.with_notes(progress.notes) for table in staged)]
+
+    return sink.start(facts.select(mart.fact_columns), stage)
+
+
+def _with_status(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    buyers = latest_version(narrowed(customers, orders, "customer_id"), "customer_id")
+    names = buyers.select("customer_id", F.col("name").alias("customer_name"), F.lit(True).alias("is_known"))
+    status = (
+        F.when(silver.not_positive("amount"), "amount_not_positive")
+        .when(F.isnull("is_known"), "customer_unknown")
+        .otherwise("accepted")
+    )
+    return skew_join(orders, names, "customer_id", "left").withColumn("status", status).drop("is_known")

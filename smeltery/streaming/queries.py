@@ -5,11 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.functions.times import stamp
+from smeltery.functions.times import stamp, utc_now
 from smeltery.lake.warehouse import Warehouse
 from smeltery.model import INGESTED_AT
 from smeltery.operators.skew import hot_keys
 from smeltery.plans.marts import CUSTOMER_LTV, DAILY_SALES, PRODUCT_SALES, Mart
+from smeltery.session import concurrently
 from smeltery.sources.bronze import Bronze
 from smeltery.sources.folder import read_source_table
 from smeltery.streaming import layers
@@ -43,22 +44,22 @@ def stream_silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_upsert_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one row per product from versions that arrive out of order."""
-    feed, sink, name = Feed(Bronze.in_folder(spark, data_dir).products), _scratch_sink(spark), "silver.live_products"
-    replay([feed], lambda: layers.keep_newest(feed.stream, name, "product_id", sink))
-    return sink.warehouse.read(name)
+    feed, sink = Feed(Bronze.in_folder(spark, data_dir).products), _scratch_sink(spark)
+    replay([feed], lambda: layers.keep_newest(feed.stream, layers.LIVE_PRODUCTS, "product_id", sink))
+    return sink.warehouse.read(layers.LIVE_PRODUCTS)
 
 
 def stream_items_with_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join items to the orders loaded within two days of them, with both delivered in load order."""
     bronze, sink = Bronze.in_folder(spark, data_dir), _scratch_sink(spark)
-    loads = bronze.order_items.select(INGESTED_AT).union(bronze.orders.select(INGESTED_AT))
-    first, last = (moment or datetime(2000, 1, 1) for moment in loads.agg(F.min(INGESTED_AT), F.max(INGESTED_AT)).first())
+    first, last = _load_span(bronze)
     borders = [first + (last - first) * n / DELIVERIES for n in range(1, DELIVERIES)]
     delivery = sum((F.col(INGESTED_AT) > stamp(border)).cast("int") for border in borders)
 
-    items, orders = (
-        Feed(bronze.table(name).unionByName(heartbeat(spark, name, last)), delivery) for name in ("order_items", "orders")
-    )
+    def feed(table: str) -> Feed:
+        return Feed(bronze.table(table).unionByName(heartbeat(spark, table, last)), delivery)
+
+    items, orders = concurrently(spark, feed, ["order_items", "orders"])
     hot_orders = hot_keys(bronze.order_items, "order_id")
     replay([items, orders], lambda: join_items_to_orders(items.stream, orders.stream, sink, hot_orders=hot_orders))
     return sink.warehouse.read(ITEMS_WITH_ORDERS)
@@ -80,12 +81,18 @@ def stream_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scratch_sink(spark: SparkSession) -> Sink:
-    warehouse = Warehouse.scratch(spark)
-    return Sink(warehouse, f"{warehouse.root}/_checkpoint")
+    return Sink(Warehouse.scratch(spark), "replay")
+
+
+def _load_span(bronze: Bronze) -> tuple[datetime, datetime]:
+    """The first and the last load of items or orders; now, if there is none."""
+    loads = bronze.order_items.select(INGESTED_AT).union(bronze.orders.select(INGESTED_AT))
+    first, last = loads.agg(F.min(INGESTED_AT), F.max(INGESTED_AT)).first()
+    return first or utc_now(), last or utc_now()
 
 
 def _live_mart(spark: SparkSession, data_dir: str, mart: Mart) -> DataFrame:
     bronze = Bronze.in_folder(spark, data_dir)
     feed, sink = Feed(bronze.table(mart.facts)), _scratch_sink(spark)
-    replay([feed], lambda: layers.keep_mart(feed.stream, mart, bronze, sink))
-    return sink.warehouse.read(mart.table)
+    replay([feed], lambda: layers.keep_mart(feed.stream, mart, lambda: bronze, sink))
+    return sink.warehouse.read(layers.live(mart).table)

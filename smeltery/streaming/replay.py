@@ -7,17 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from smeltery.files import Files
-from smeltery.session import scratch_folder
+from smeltery.session import scratch_folder, session_conf
 from smeltery.streaming.sink import read_landing
 
 DELIVERIES = 3
+CLEAN_UP_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 
 class Feed:
-    """All of ``rows``, split into deliveries that land in a folder one after another.
+    """All of ``rows``, unchanged, split into deliveries that land in a folder one after another.
 
     ``delivery`` numbers each row's delivery from 0. By default rows are scattered, so that the
-    versions of an id arrive out of order.
+    versions of an id arrive out of order. A delivery is never split over micro-batches.
     """
 
     def __init__(self, rows: DataFrame, delivery: Column | None = None):
@@ -28,7 +29,7 @@ class Feed:
         rows.withColumn("delivery", delivery).write.parquet(self._waiting, partitionBy="delivery")
         self._no_rows = rows.limit(0)
         self._files.make_folder(self._landing)
-        self.stream = read_landing(spark, self._landing, rows.schema)
+        self.stream = read_landing(spark, self._landing, rows.schema, max_batch_bytes=None)
 
     def deliver(self, number: int) -> None:
         waiting = f"{self._waiting}/delivery={number}"
@@ -38,8 +39,14 @@ class Feed:
 
 
 def replay(feeds: Sequence[Feed], start: Callable[[], StreamingQuery]) -> None:
-    """Start the job after each delivery and let it stop again, so it resumes from its checkpoint each time."""
+    """Start the job after each delivery and let it stop again, so it resumes from its checkpoint each time.
+
+    A watermarked job runs one more batch, without data, to release what has expired. Only the last
+    start needs that, because otherwise the next delivery does it.
+    """
     for number in range(DELIVERIES):
         for feed in feeds:
             feed.deliver(number)
-        start().awaitTermination()
+        with session_conf(feeds[0].stream.sparkSession, {CLEAN_UP_BATCHES: str(number == DELIVERIES - 1)}):
+            running = start()
+        running.awaitTermination()

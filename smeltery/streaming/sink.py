@@ -1,7 +1,7 @@
 """Reading a landing folder as a stream, and publishing each micro-batch to the warehouse exactly once."""
 
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -11,25 +11,40 @@ from smeltery.lake.releases import Table
 from smeltery.lake.warehouse import Warehouse
 
 MAX_BATCH_BYTES = 1 << 40
+# By default Spark passes over a file that was written a week before the newest one, however late it lands.
+MAX_FILE_AGE = "36500d"
 
 
-def read_landing(spark: SparkSession, folder: str, columns: StructType | str) -> DataFrame:
-    """The Parquet files that arrive anywhere under ``folder``; a backlog is taken in bounded batches."""
-    reader = spark.readStream.schema(columns).option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+def read_landing(
+    spark: SparkSession, folder: str, columns: StructType | str, max_batch_bytes: int | None = MAX_BATCH_BYTES
+) -> DataFrame:
+    """The Parquet files that arrive anywhere under ``folder``.
+
+    A backlog is taken in batches of ``max_batch_bytes``, oldest files first. Pass None for a stream
+    with a watermark whose files are not written in event order.
+    """
+    reader = spark.readStream.schema(columns).option("maxFileAge", MAX_FILE_AGE)
+    if max_batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
     return reader.parquet(folder, recursiveFileLookup=True)
 
 
 @dataclass(frozen=True)
 class Sink:
-    """Where a stream writes, where it keeps its progress, and how often it runs.
+    """Where the stream called ``name`` writes, and how often it runs.
 
-    Without ``every``, an interval such as "1 minute", it takes what has arrived and stops.
+    Without ``every``, an interval such as "1 minute", it takes what has arrived and stops. Started
+    again under the same name, it goes on from there.
     """
 
     warehouse: Warehouse
-    checkpoint: str
+    name: str
     every: str | None = None
 
+    @property
+    def checkpoint(self) -> str:
+        return f"{self.warehouse.root}/_checkpoints/{self.warehouse.branch}/{self.name}"
+
     def start(self, rows: DataFrame, stage: Callable[[DataFrame], list[Table]]) -> StreamingQuery:
         """Publish the tables that ``stage`` makes of each micro-batch, together with the batch's number.
 
@@ -43,8 +58,8 @@ class Sink:
             if any(int(table.notes.get(note, -1)) >= number for table in self.warehouse.tables().values()):
                 # Stateful operators commit their state only if the batch runs.
                 batch.write.format("noop").mode("append").save()
-                return
-            self.warehouse.publish(*(replace(t, notes={**t.notes, note: str(number)}) for t in stage(batch)))
+            else:
+                self.warehouse.publish(*stage(batch), notes={note: str(number)})
 
         writer = rows.writeStream.foreachBatch(publish).option("checkpointLocation", self.checkpoint)
         return (writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)).start()

@@ -4,9 +4,9 @@ from pathlib import Path
 import pytest
 
 from smeltery.lake.warehouse import Warehouse
-from smeltery.session import build_session
+from smeltery.session import build_session, session_conf
 from tests.odd_shop import odd_tables
-from tests.support import session_conf, write_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")

@@ -2,7 +2,6 @@
 
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
-from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -11,6 +10,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -22,6 +22,9 @@ EXPORT_COLUMNS = {
     "product_listings": LISTING_COLUMNS,
 }
 
+# Keeps adaptive execution from merging the partitions of a small test into one.
+FIXED_PARTITIONS = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 def day(number: float) -> datetime:
     """A moment that many days into 2025."""
@@ -48,6 +51,12 @@ def rows_of(rows: DataFrame) -> Counter:
     return Counter(map(tuple, rows.collect()))
 
 
+def largest_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task produces."""
+    per_task = Counter(row[0] for row in rows.select(F.spark_partition_id(), "*").collect())
+    return max(per_task.values()) / per_task.total()
+
+
 def files_under(location: str) -> set[Path]:
     return set(Path(location.removeprefix("file:")).rglob("*.parquet"))
 
@@ -80,15 +89,3 @@ def assert_matches_sql(rows: DataFrame, statement: str, folder: str) -> None:
     assert rows.columns == list(expected.columns)
     found, wanted = rows_of(rows), Counter(expected.itertuples(index=False, name=None))
     assert found == wanted, f"extra: {list(found - wanted)[:5]}, missing: {list(wanted - found)[:5]}"
-
-
-@contextmanager
-def session_conf(spark: SparkSession, values: Mapping[str, str]):
-    before = {key: spark.conf.get(key) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)

@@ -6,11 +6,13 @@ from decimal import Decimal
 import pytest
 
 from smeltery.model import BRONZE_COLUMNS
+from smeltery.operators import lookup
 from smeltery.plans import gold, silver, sql
 from smeltery.plans.build import ALL_TABLES, build_warehouse, run_source_to_gold
 from smeltery.plans.drills import stop_while_writing
 from smeltery.plans.marts import CUSTOMER_LTV, DAILY_SALES, PRODUCT_SALES
 from smeltery.plans.refresh import BUILT, REFRESHED, UP_TO_DATE, refresh_mart
+from smeltery.quality.gate import AuditFailed
 from smeltery.sources.bronze import Bronze, scratch_copy
 from smeltery.sources.folder import FolderSource
 from tests.odd_shop import LOADS
@@ -34,9 +36,8 @@ def shop(spark, customers, orders) -> Bronze:
     # The address is made up.
     people = [(key, name, "someone@shop.test", None, day(night), day(night)) for key, name, night in customers]
     bought = [(*order, Decimal(amount), None, day(night), day(night)) for *order, amount, night in orders]
-    return Bronze.of(
-        customers=frame(spark, BRONZE_COLUMNS["customers"], people), orders=frame(spark, BRONZE_COLUMNS["orders"], bought)
-    )
+    rows = {"customers": people, "orders": bought}
+    return Bronze(lambda name: frame(spark, BRONZE_COLUMNS[name], rows[name]))
 
 
 def test_versions_multiply_unless_only_the_newest_are_built_on(spark):
@@ -69,6 +70,24 @@ def test_a_restarted_build_writes_only_what_is_missing(spark, warehouse, odd_dir
     assert build(warehouse) == tables[1:]
 
 
+def test_an_audited_build_keeps_the_live_table_when_keys_repeat(spark, warehouse, odd_dir):
+    bronze, name = Bronze.in_folder(spark, odd_dir), "silver.silver_orders"
+    build_warehouse(warehouse, bronze.current(), tables=[name], audit=True)
+    with pytest.raises(AuditFailed, match="order_id more than once"):
+        build_warehouse(warehouse, bronze, tables=[name], audit=True)
+    assert_matches_sql(warehouse.read(name), sql.CURRENT_SILVER_ORDERS, odd_dir)
+
+
+def test_bronze_may_be_another_loaders_catalog_tables(spark, warehouse):
+    columns = "customer_id int, name string, email string, created_at date, updated_at date, ingestion_timestamp date"
+    # A made-up customer.
+    rows = frame(spark, f"{columns}, extra int", [(1, " Ann", "ann@shop.test", None, MONDAY, MONDAY, 0)])
+    warehouse.replace("bronze.customers", rows)
+    customers = silver.customers(Bronze.in_catalog(spark, warehouse.schema_name("bronze")))
+    assert rows_of(customers) == {(1, "ann", "ann@shop.test", None, day(5)): 1}
+    assert customers.dtypes[0] == ("customer_id", "bigint")
+
+
 def test_nothing_is_built_on_an_unfinished_load(spark, odd_dir):
     source, warehouse = FolderSource(spark, odd_dir), scratch_copy(spark, odd_dir)
     assert stop_while_writing(warehouse, "bronze.orders", lambda target: run_source_to_gold(source, target, day(400)))
@@ -93,6 +112,14 @@ def test_several_refreshes_equal_a_fresh_build_and_one_more_writes_nothing(spark
     assert refresh_mart(warehouse, mart, bronze) == UP_TO_DATE and files_under(warehouse.root) == files
 
 
+def test_a_refresh_that_touches_too_many_ids_to_broadcast_is_as_exact(spark, at_scale, monkeypatch, warehouse, odd_dir):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_IDS", 0)
+    bronze = Bronze.in_folder(spark, odd_dir)
+    for state in (bronze.loaded_before(LOADS[8]), bronze):
+        refresh_mart(warehouse, PRODUCT_SALES, state)
+    assert_matches_sql(warehouse.read(PRODUCT_SALES.table), sql.CURRENT_PRODUCT_SALES, odd_dir)
+
+
 def test_a_refresh_books_only_the_days_that_change(spark, warehouse):
     untouched, moved, orphan = (1, 1, FRIDAY, 7, 1), (2, 1, MONDAY, 10, 1), (3, 2, None, 5, 1)
     bronze = shop(spark, [(1, "Ann", 1), (2, "Late", 2)], [untouched, moved, orphan, (2, 1, TUESDAY, 10, 2)])
@@ -101,7 +128,7 @@ def test_a_refresh_books_only_the_days_that_change(spark, warehouse):
     refresh_mart(warehouse, DAILY_SALES, bronze)
 
     booked = rows_of(warehouse.read(DAILY_SALES.ledger)) - rows_of(before)
-    assert set(booked) == {(MONDAY, -1, -10), (TUESDAY, 1, 10), (None, 1, 5)}
+    assert set(booked) == {(MONDAY, None, -1, -10), (TUESDAY, None, 1, 10), (None, 2, -1, -5), (None, None, 1, 5)}
     assert {row.order_date for row in warehouse.read(DAILY_SALES.table).collect()} == {TUESDAY, FRIDAY, None}
 
 

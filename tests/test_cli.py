@@ -1,18 +1,20 @@
 """The command line and its settings file."""
 
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 from uuid import uuid4
 
 import pytest
 
-from smeltery.analyses import ANALYSES, Inputs
-from smeltery.cli import main
+from smeltery.cli.analyses import ANALYSES, Inputs
+from smeltery.cli.main import main
+from smeltery.cli.streams import STREAMS
 from smeltery.session import shared_folder
 from smeltery.settings import Settings, SettingsError
 from smeltery.sources.bronze import scratch_copy
 from smeltery.sources.folder import read_listings
-from tests.support import sql_rows, write_tables
+from tests.support import day, sql_rows, write_tables
 
 
 @pytest.fixture
@@ -68,12 +70,57 @@ def test_a_misspelt_branch_is_refused(smeltery):
         smeltery("--branch", "mian", "load")
 
 
-@pytest.mark.parametrize("name", ANALYSES)
-def test_every_analysis_can_be_planned_on_a_warehouse(spark, empty_dir, name):
+def test_a_stream_keeps_its_table_from_a_landing_folder(smeltery, tmp_path_factory):
+    versions = [(1, name, None, None, None, day(night), day(night)) for night, name in enumerate(["pot", "pan"])]
+    smeltery("stream", "live_products", write_tables(tmp_path_factory.mktemp("landing"), {"bronze_products": versions}))
+    printed = smeltery("sql", "--layer", "silver", "SELECT name FROM live_products")
+    assert "pan" in printed and "pot" not in printed
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_every_stream_starts_and_stops_on_empty_folders(smeltery, tmp_path_factory, name):
+    smeltery("stream", name, *(str(tmp_path_factory.mktemp(table)) for table in STREAMS[name].tables))
+
+
+def test_existing_data_is_adopted_previewed_caught_up_and_restored(smeltery, small_dir):
+    smeltery("adopt", "products", f"{small_dir}/bronze_products.parquet")
+    before = smeltery("tables")
+    assert smeltery("preview").count("last loaded never") == 3
+    assert "products: loaded" in smeltery("load", "--catch-up", "--table", "products")
+    assert smeltery("releases") == "1: bronze.products\n2: bronze.products\n"
+    assert smeltery("restore", "1") == "bronze.products: restored\n" and smeltery("tables") == before
+    assert len(smeltery("unused", "--keep-releases", "1", "--min-age", "0").splitlines()) == 1
+    assert "rows deleted at the source" in smeltery("mark-deletes", "products")
+
+
+@pytest.fixture(scope="module")
+def empty_inputs(spark, empty_dir) -> Inputs:
     warehouse = scratch_copy(spark, empty_dir, [])
-    if "categor" in name:
-        warehouse.replace("bronze.product_listings", read_listings(spark, empty_dir))
-    assert ANALYSES[name](Inputs(warehouse, date(2025, 6, 1))).columns
+    warehouse.replace("bronze.product_listings", read_listings(spark, empty_dir))
+    return Inputs(warehouse, Settings({"root": warehouse.root}, {"folder": empty_dir}), date(2025, 6, 1))
+
+
+@pytest.mark.parametrize("name", ANALYSES)
+def test_every_analysis_can_be_planned_on_a_warehouse(empty_inputs, name):
+    assert ANALYSES[name](empty_inputs).columns
+
+
+def test_the_example_settings_open_a_database(spark, monkeypatch):
+    settings = Settings.load(Path(__file__).parents[1] / "smeltery.example.toml")
+    for variable in settings.source["environment"].values():
+        # A made-up login.
+        monkeypatch.setenv(variable, "made-up")
+    assert settings.open_source(spark).connections == 16
+
+
+def test_spark_settings_may_be_written_without_quotes(tmp_path):
+    (tmp_path / "settings.toml").write_text('[warehouse]\nroot = "lake"\n[spark]\nspark.sql.shuffle.partitions = 4\n')
+    assert Settings.load(tmp_path / "settings.toml").spark == {"spark.sql.shuffle.partitions": 4}
+
+
+def test_a_misspelt_setting_is_named(spark):
+    with pytest.raises(SettingsError, match="conections"):
+        Settings({"root": "unused"}, {"url": "jdbc:example", "schema": "shop", "conections": 2}).open_source(spark)
 
 
 def test_the_login_comes_from_the_environment(spark, monkeypatch):

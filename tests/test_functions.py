@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from smeltery.functions.money import average, line_cost
 from smeltery.functions.text import cleaned, names_that_hold, number_in
 from smeltery.functions.times import epoch_seconds, stamp
-from tests.support import frame, session_conf
+from smeltery.session import session_conf
+from tests.support import frame
 
 
 def applied(spark, expression, texts) -> dict:

@@ -4,11 +4,11 @@ from datetime import timedelta
 
 import pytest
 
-from smeltery.lake.compaction import compact
+from smeltery.lake.upkeep import compact
 from smeltery.lake.warehouse import Warehouse
 from smeltery.plans import queries, sql
 from smeltery.plans.drills import stop_while_writing
-from smeltery.plans.load import ALREADY_LOADED, FAILED, LOADED, NO_NEW_DATA, load_schema, load_table
+from smeltery.plans.load import ALREADY_LOADED, FAILED, LOADED, NO_NEW_DATA, WHOLE_TABLE, load_schema, load_table
 from smeltery.plans.maintenance import remove_repeats, roll_back
 from smeltery.sources.bronze import scratch_copy
 from smeltery.sources.folder import FolderSource
@@ -77,6 +77,18 @@ def test_a_look_back_without_any_stored_stamp_compares_all_rows(load, warehouse)
     assert stored(warehouse) == [(10, 1), (11, 2), (11, 3)]
 
 
+def test_a_catch_up_takes_what_no_watermark_sees_and_only_once(spark, warehouse, tmp_path):
+    def catch_up(night: int, *rows) -> int:
+        customers = [(key, name, None, None, changed and day(changed)) for key, name, changed in rows]
+        source = FolderSource(spark, write_tables(tmp_path, {"src_customers": customers}))
+        return load_table(source, "customers", warehouse, day(night), look_back=WHOLE_TABLE).rows_appended
+
+    catch_up(10, (1, "Ann", 1), (2, "Bo", 1))
+    missed = (1, "Anne", 1), (2, "Bo", 1), (3, "Unstamped", None), (4, "Backdated", -300)
+    assert [catch_up(11, *missed), catch_up(12, *missed), catch_up(13, (1, "Ann", 1))] == [3, 0, 1]
+    assert stored(warehouse) == [(10, 1), (10, 2), (11, 1), (11, 3), (11, 4), (13, 1)]
+
+
 def test_the_change_filter_reaches_the_files(spark, small_dir):
     plan = plan_of(FolderSource(spark, small_dir).read("orders", changed_after=day(0)))
     assert "GreaterThan(updated_at" in plan.partition("PushedFilters")[2]
@@ -92,7 +104,7 @@ def test_a_restart_finishes_only_the_unfinished_tables(spark, odd_dir):
     assert warehouse.table("bronze.order_items") == before["bronze.order_items"]
 
     statuses = {result.table_name: result.status for result in load_schema(source, warehouse, queries.RUN_STAMP)}
-    assert statuses == {"customers": ALREADY_LOADED, "orders": ALREADY_LOADED, "order_items": LOADED, "products": LOADED}
+    assert statuses == dict(customers=ALREADY_LOADED, orders=ALREADY_LOADED, order_items=LOADED, products=LOADED)
 
 
 @pytest.mark.parametrize("tables", ["odd_dir", "empty_dir"])

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from smeltery.operators.ranking import with_running_total
 from smeltery.operators.timeline import Timeline, as_of_join
-from tests.support import day, frame, rows_of, session_conf
+from smeltery.session import session_conf
+from tests.support import FIXED_PARTITIONS, day, frame, largest_share, rows_of
 
 
 def test_a_hot_history_is_cut_into_blocks_without_losing_neighbours(spark, at_scale):
@@ -60,3 +61,16 @@ def test_ranks_run_on_across_ranges_and_through_long_ties(spark):
         ranked = rows_of(with_running_total(rows, [F.desc("value"), "id"], "value"))
 
     assert ranked == Counter((*row, n + 1, totals[n], totals[-1]) for n, row in enumerate(values))
+
+
+def test_as_of_join_splits_the_events_of_one_key_and_moment(spark, at_scale):
+    versions = [(1, n, day(n), day(n)) for n in range(10)]
+    with session_conf(spark, FIXED_PARTITIONS):
+        joined = as_of_join(
+            frame(spark, "id int, key int, at timestamp_ntz", [(n, 1, day(5)) for n in range(3000)]),
+            frame(spark, "key int, price int, updated_at timestamp_ntz, ingestion_timestamp timestamp_ntz", versions),
+            "key",
+            "at",
+        )
+        assert largest_share(joined) < 0.2
+        assert rows_of(joined.select("version.price")) == {(5,): 3000}

@@ -12,9 +12,10 @@ from smeltery.quality import queries as quality
 from smeltery.quality import sql as quality_sql
 from smeltery.reports import queries as reports
 from smeltery.reports import sql as reports_sql
+from smeltery.session import session_conf
 from smeltery.streaming import queries as streaming
 from smeltery.streaming import sql as streaming_sql
-from tests.support import assert_matches_sql, session_conf
+from tests.support import assert_matches_sql
 
 STATEMENTS = {
     plans.bronze_first_load: plans_sql.FIRST_LOAD_ROWS,
@@ -22,6 +23,8 @@ STATEMENTS = {
     plans.bronze_table_load: plans_sql.ORDERS_AFTER_LOAD,
     plans.bronze_load_restart: plans_sql.NEXT_LOAD_ROWS,
     plans.bronze_lookback_load: plans_sql.LOOKED_BACK_ORDERS,
+    plans.bronze_catch_up_load: plans_sql.MISSED_ROWS,
+    plans.bronze_load_preview: plans_sql.WAITING_ROWS,
     plans.default_timestamps: plans_sql.ORDERS_WITH_DEFAULT_STAMPS,
     plans.silver_customers: plans_sql.SILVER_CUSTOMERS,
     plans.silver_orders: plans_sql.SILVER_ORDERS,
@@ -60,6 +63,7 @@ STATEMENTS = {
     quality.email_duplicates: quality_sql.SHARED_EMAILS,
     quality.foreign_key_orphans: quality_sql.ORPHANS,
     quality.length_limit_check: quality_sql.TEXT_LENGTHS,
+    quality.listing_mismatches: quality_sql.MISMATCHED_LISTINGS,
     quality.source_bronze_reconcile: quality_sql.SOURCE_DIFFERENCES,
     quality.lookback_coverage: quality_sql.LOOK_BACK_COVERAGE,
     quality.version_fanout_audit: quality_sql.VERSION_FANOUT,
@@ -68,6 +72,8 @@ STATEMENTS = {
     quality.customer_identity_groups: quality_sql.IDENTITY_GROUPS,
     history.load_batch_audit: history_sql.LOADS,
     history.arrival_delay_profile: history_sql.ARRIVAL_DELAYS,
+    history.stamp_anomalies: history_sql.STAMP_ANOMALIES,
+    history.daily_sales_restatements: history_sql.RESTATED_DAYS,
     history.table_version_diff: history_sql.ORDERS_CHANGED_THIS_YEAR,
     history.order_change_feed: history_sql.ORDER_CHANGES,
     history.customer_history: history_sql.CUSTOMER_PERIODS,

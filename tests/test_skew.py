@@ -4,11 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from smeltery.operators import lookup
-from smeltery.operators.lookup import lookup_join, matching
-from smeltery.operators.skew import hot_keys, skew_join
-from smeltery.operators.versions import latest_version
+from smeltery.operators.lookup import narrowed, with_keys, without_keys
+from smeltery.operators.skew import hot_keys, many_to_many_join, skew_join
+from smeltery.operators.versions import latest_version, version_changes
+from smeltery.session import materialized, session_conf
 from smeltery.sources.bronze import Bronze
-from tests.support import frame, plan_of, rows_of, session_conf
+from tests.support import FIXED_PARTITIONS, day, frame, largest_share, plan_of, rows_of
 
 HOT = 7
 
@@ -45,26 +46,51 @@ def test_joins_that_keep_unmatched_parents_are_refused(children, parents):
 
 
 def test_no_task_gets_the_hot_third(spark, at_scale, children, parents):
-    fixed = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with session_conf(spark, fixed):
-        tasks = skew_join(children, parents.distinct(), "key", "left").groupBy(F.spark_partition_id()).count()
-        sizes = [row["count"] for row in tasks.collect()]
-    assert max(sizes) < sum(sizes) / 8
+    with session_conf(spark, FIXED_PARTITIONS):
+        assert largest_share(skew_join(children, parents.distinct(), "key", "left")) < 1 / 8
+
+
+def test_a_many_to_many_join_splits_the_hot_keys_of_either_side(spark, at_scale, children, parents):
+    with session_conf(spark, FIXED_PARTITIONS):
+        assert largest_share(many_to_many_join(children, parents, "key")) < 1 / 8
+        assert largest_share(many_to_many_join(parents, children, "key")) < 1 / 8
+
+
+def test_a_many_to_many_join_keeps_every_pair_when_both_sides_are_hot(spark, at_scale):
+    left = frame(spark, "a int, key int", enumerate([1] * 40 + [2] * 30 + [3] * 2 + [None] * 30))
+    right = frame(spark, "b int, key int", enumerate([1] * 30 + [2] * 2 + [3] * 40 + [None] * 30))
+    joined = many_to_many_join(left, right, "key")
+    assert "_salt" in plan_of(joined)
+    assert rows_of(joined) == rows_of(left.join(right, "key").select(joined.columns))
 
 
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(1000, True), (10, False)])
-def test_a_lookup_is_broadcast_only_up_to_its_limit(at_scale, monkeypatch, children, parents, limit, is_broadcast):
-    monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", limit)
-    joined = lookup_join(children, parents, "key")
-    assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
-    assert rows_of(joined) == rows_of(children.join(parents, "key").select(joined.columns))
+def test_ids_are_broadcast_only_up_to_their_limit(at_scale, monkeypatch, children, parents, limit, is_broadcast):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_IDS", limit)
+    found = narrowed(materialized(children), parents, "key")
+    plan = plan_of(found)
+    assert ("BroadcastHashJoin" in plan) == is_broadcast
+    assert "Exchange hashpartitioning" not in plan and "LessThanOrEqual(key,399)" in plan
+    assert rows_of(found.join(parents, "key")) == rows_of(children.join(parents, "key"))
 
 
-def test_null_keys_match_only_on_request(spark):
+def test_null_is_a_key_but_not_an_id(spark):
     rows = frame(spark, "key int", [(1,), (2,), (None,)])
     wanted = frame(spark, "key int", [(1,), (1,), (None,)])
-    assert rows_of(matching(rows, wanted, "key")) == {(1,): 1}
-    assert rows_of(matching(rows, wanted, "key", nulls_match=True)) == {(1,): 1, (None,): 1}
+    assert rows_of(narrowed(rows, wanted, "key")) == {(1,): 1}
+    assert rows_of(with_keys(rows, wanted, "key")) == {(1,): 1, (None,): 1}
+    assert rows_of(without_keys(rows, wanted, "key")) == {(2,): 1}
+
+
+def test_only_a_newer_version_is_a_change(spark):
+    def versions(*rows):
+        columns = "key int, value string, updated_at timestamp_ntz, ingestion_timestamp timestamp_ntz"
+        return frame(spark, columns, [(*row, changed and day(changed), day(load)) for *row, changed, load in rows])
+
+    known = versions((1, "old", 5, 5), (2, "old", 5, 5), (3, "old", 5, 5), (4, "old", None, 5), (5, "old", 5, 5))
+    arrived = versions((1, "new", 6, 6), (2, "stale", 4, 6), (3, "old", 5, 5), (4, None, None, 6), (6, "new", 1, 6))
+    changes = version_changes(known, arrived, "key").select("key", "value", "sign")
+    assert set(rows_of(changes)) == {(1, "old", -1), (1, "new", 1), (4, "old", -1), (4, None, 1), (6, "new", 1)}
 
 
 def test_latest_version_reduces_before_the_shuffle_and_prunes_the_scan(spark, small_dir):

@@ -1,5 +1,6 @@
 """What the streams show between deliveries, and what they do after a crash."""
 
+import os
 from datetime import date, timedelta
 from decimal import Decimal
 
@@ -8,27 +9,29 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from smeltery.model import BRONZE_COLUMNS, INGESTED_AT
-from smeltery.plans.marts import CUSTOMER_LTV
+from smeltery.plans import sql
+from smeltery.plans.marts import CUSTOMER_LTV, PRODUCT_SALES
 from smeltery.sources.bronze import Bronze
 from smeltery.streaming import layers, queries
 from smeltery.streaming.item_orders import ITEMS_WITH_ORDERS, heartbeat, join_items_to_orders
 from smeltery.streaming.replay import Feed
-from smeltery.streaming.sink import Sink
-from tests.support import assert_matches_sql, day, frame, rows_of
+from smeltery.streaming.sink import Sink, read_landing
+from tests.odd_shop import LOADS
+from tests.support import assert_matches_sql, day, frame, rows_of, write_tables
 
 
 @pytest.fixture
 def sink(warehouse) -> Sink:
-    return Sink(warehouse, f"{warehouse.root}/_checkpoint")
+    return Sink(warehouse, "test")
 
 
 def crash(start, warehouse, *, after_publishing: bool) -> None:
     """Run a stream that dies in its first batch, just before or just after that batch is published."""
     publish = warehouse.publish
 
-    def dying(*staged):
+    def dying(*staged, notes):
         if after_publishing:
-            publish(*staged)
+            publish(*staged, notes=notes)
         raise ConnectionError("made-up crash")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
@@ -73,13 +76,31 @@ def test_lifetime_value_follows_each_delivery_and_ignores_a_stale_version(spark,
     seen = []
     for number in range(3):
         feed.deliver(number)
-        layers.keep_mart(feed.stream, CUSTOMER_LTV, fixed, sink).awaitTermination()
-        seen.append(sorted(sink.warehouse.read(CUSTOMER_LTV.table).drop("customer_name").collect()))
+        layers.keep_mart(feed.stream, CUSTOMER_LTV, lambda: fixed, sink).awaitTermination()
+        seen.append(sorted(sink.warehouse.read("gold.live_customer_ltv").drop("customer_name").collect()))
 
     reassigned = [(1, 20, 1, late, late), (2, 15, 1, early, early)]
     assert seen == [[(1, 30, 2, early, late)], reassigned, reassigned]
 
 
+def test_product_sales_follow_orders_and_prices_that_are_loaded_while_the_stream_runs(spark, sink, odd_dir):
+    bronze = Bronze.in_folder(spark, odd_dir)
+    feed = Feed(bronze.order_items)
+    for number, lookups in enumerate([bronze.loaded_before(LOADS[2]), bronze.loaded_before(LOADS[6]), bronze]):
+        feed.deliver(number)
+        layers.keep_mart(feed.stream, PRODUCT_SALES, lambda: lookups, sink).awaitTermination()
+    assert_matches_sql(sink.warehouse.read("gold.live_product_sales"), sql.CURRENT_PRODUCT_SALES, odd_dir)
+
+
+def test_a_file_that_was_written_long_before_it_lands_is_ingested(spark, sink, tmp_path):
+    for key, written_at in ((1, 1_700_000_000), (2, 1_000_000_000)):
+        (tmp_path / str(key)).mkdir()
+        folder = write_tables(tmp_path / str(key), {"src_customers": [(key, None, None, None, None)]})
+        os.utime(f"{folder}/src_customers.parquet", (written_at, written_at))
+        layers.ingest(read_landing(spark, str(tmp_path), "customer_id bigint"), "customers", sink).awaitTermination()
+    assert sink.warehouse.read("bronze.customers").count() == 2
+
+
 def test_an_item_waits_for_its_order_across_a_crash_but_no_longer_than_the_tolerance(spark, sink):
     def feed(table: str, rows) -> Feed:
         ended = frame(spark, BRONZE_COLUMNS[table], rows).unionByName(heartbeat(spark, table, day(3)))

@@ -1,12 +1,15 @@
 """Publishing, appending, branching, merging by key and compacting."""
 
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
+from smeltery.lake import catalog
 from smeltery.lake.branches import create_branch, merge_branch
-from smeltery.lake.compaction import compact
 from smeltery.lake.keyed import IDS_PER_RUN, KeyedTable, upsert
 from smeltery.lake.releases import PublishConflict
+from smeltery.lake.upkeep import compact, unused_folders
 from smeltery.lake.warehouse import MAIN, Warehouse
 from smeltery.plans.drills import stop_while_writing
 from tests.support import files_under, frame, rows_of
@@ -87,6 +90,25 @@ def test_a_table_made_by_hand_is_not_taken_over(spark, warehouse):
     assert spark.table(warehouse.sql_name(NAME)).count() == 3
 
 
+def test_a_table_declared_at_its_own_location_is_not_taken_over(spark, warehouse, tmp_path):
+    warehouse.create_schemas("silver")
+    catalog.declare_table(spark, warehouse.sql_name(NAME), "id bigint", str(tmp_path))
+    with pytest.raises(ValueError, match="doesn't own"):
+        warehouse.replace(NAME, spark.range(1))
+    assert spark.table(warehouse.sql_name(NAME)).isEmpty()
+
+
+def test_an_earlier_release_can_be_read_and_restored(spark, warehouse):
+    for rows in (spark.range(1), spark.range(3)):
+        warehouse.replace(NAME, rows)
+    warehouse.replace("gold.later", spark.range(2))
+    assert warehouse.read(warehouse.require(NAME, release=1)).count() == 1
+    assert warehouse.restore(1) == warehouse.releases.changed_in(4) == [NAME]
+    assert (ids(warehouse), ids(warehouse, "gold.later")) == ([0], [0, 1])
+    with pytest.raises(LookupError, match="no release 9"):
+        warehouse.restore(9)
+
+
 def test_a_branch_changes_main_only_by_its_merge_and_in_one_release(spark, warehouse):
     warehouse.replace(NAME, spark.range(1))
     branch = create_branch(warehouse, "trial")
@@ -162,3 +184,20 @@ def test_compaction_keeps_the_rows_and_leaves_large_folders_alone(spark, warehou
     assert compact(warehouse, NAME, smaller_than=10_000) == 3
     assert compact(warehouse, NAME, smaller_than=10_000) == 0
     assert large in warehouse.require(NAME).folders and ids(warehouse) == list(range(20_000))
+
+
+def test_only_old_folders_that_no_branch_reads_are_unused(spark, warehouse):
+    def replaced() -> str:
+        warehouse.replace(NAME, spark.range(1))
+        return next(iter(warehouse.require(NAME).folders))
+
+    replaced()
+    create_branch(warehouse, "trial")
+    outdated, _ = replaced(), replaced()
+    upsert(warehouse, "gold.keyed", spark.range(1), "id", ["id"])
+    [abandoned] = warehouse.stage(NAME, spark.range(1)).folders
+    catalog.create_table_as(warehouse.sql_name("silver.by_hand"), spark.range(1))
+
+    assert unused_folders(warehouse, 1) == []
+    assert unused_folders(warehouse, 100, timedelta(0)) == [abandoned]
+    assert unused_folders(warehouse, 1, timedelta(0)) == sorted([outdated, abandoned])
