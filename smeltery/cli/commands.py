@@ -22,6 +22,8 @@ from smeltery.settings import SettingsError
 from smeltery.streaming import layers
 from smeltery.streaming.sink import Sink, read_landing
 
+WRITE_MODES = {"create": Warehouse.create, "append": Warehouse.append, "replace": Warehouse.replace}
+
 
 def load(warehouse: Warehouse, args: Namespace) -> int:
     """Append the source's changes to bronze."""
@@ -102,7 +104,16 @@ def sql(warehouse: Warehouse, args: Namespace) -> None:
     """Run Spark SQL over the layers."""
     warehouse.attach()
     statement = Path(args.file).read_text(encoding="utf-8") if args.file else args.statement
-    catalog.run_sql(warehouse.spark, statement, warehouse.schema_name(args.layer)).show(args.show, truncate=False)
+    rows = catalog.run_sql(warehouse.spark, statement, warehouse.schema_name(args.layer))
+    if args.into:
+        WRITE_MODES[args.mode](warehouse, args.into, rows)
+    else:
+        rows.show(args.show, truncate=False)
+
+
+def declare(warehouse: Warehouse, args: Namespace) -> None:
+    """Create an empty table from column definitions."""
+    warehouse.create(args.name, warehouse.spark.read.schema(args.columns).parquet())
 
 
 def tables(warehouse: Warehouse, args: Namespace) -> None:

@@ -109,6 +109,10 @@ def _add_data_flow(command: Callable[..., ArgumentParser]) -> None:
     adopt.add_argument("table")
     adopt.add_argument("location")
 
+    declare = command(commands.declare)
+    declare.add_argument("name", metavar="LAYER.TABLE")
+    declare.add_argument("columns", help='such as "product_id string, price decimal(10,2)"')
+
 
 def _add_inspection(command: Callable[..., ArgumentParser]) -> None:
     showing = ArgumentParser(add_help=False)
@@ -119,6 +123,8 @@ def _add_inspection(command: Callable[..., ArgumentParser]) -> None:
     text.add_argument("statement", nargs="?")
     text.add_argument("--file", help="a file with one statement, or with several between BEGIN and END")
     sql.add_argument("--layer", choices=LAYERS, default="gold", help="where unqualified names are looked up")
+    sql.add_argument("--into", metavar="LAYER.TABLE", help="store the result in this table instead of printing it")
+    sql.add_argument("--mode", choices=commands.WRITE_MODES, default="create", help="default: %(default)s")
     command(commands.tables)
 
     analyse = command(commands.analyse, showing)

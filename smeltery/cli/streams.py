@@ -5,8 +5,10 @@ from typing import NamedTuple
 
 from pyspark.sql.streaming import StreamingQuery
 
+from smeltery.model import TABLES
 from smeltery.plans.marts import MARTS, Mart
 from smeltery.streaming import layers
+from smeltery.streaming.intake import watch_intake
 from smeltery.streaming.item_orders import join_items_to_orders
 
 
@@ -21,6 +23,10 @@ def _mart_job(mart: Mart) -> StreamJob:
     return StreamJob((mart.facts,), lambda rows, lookups, sink: layers.keep_mart(rows, mart, lookups, sink))
 
 
+def _intake_job(table: str) -> StreamJob:
+    return StreamJob((table,), lambda rows, lookups, sink: watch_intake(rows, table, sink))
+
+
 STREAMS = {
     "live_customers": StreamJob(("customers",), lambda rows, lookups, sink: layers.clean_customers(rows, sink)),
     "live_products": StreamJob(
@@ -31,4 +37,5 @@ STREAMS = {
         ("order_items", "orders"), lambda items, orders, lookups, sink: join_items_to_orders(items, orders, sink)
     ),
     **{layers.live(mart).name: _mart_job(mart) for mart in MARTS},
+    **{f"{table}_intake": _intake_job(table) for table in TABLES},
 }

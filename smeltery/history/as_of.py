@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from smeltery.functions.money import line_cost, total
 from smeltery.functions.times import month_of
 from smeltery.model import CREATED_AT, INGESTED_AT, UPDATED_AT
+from smeltery.operators.as_of import as_of_join
 from smeltery.operators.skew import clustered
-from smeltery.operators.timeline import as_of_join
 from smeltery.operators.versions import VERSION_ORDER, latest_version
 from smeltery.plans.silver import positive
 from smeltery.sources.bronze import Bronze

@@ -10,6 +10,7 @@ from smeltery.lake.releases import UNLABELLED, Table
 from smeltery.lake.warehouse import Warehouse
 from smeltery.operators.frames import stacked
 from smeltery.operators.lookup import without_keys
+from smeltery.operators.skew import is_small
 from smeltery.operators.versions import latest_version
 
 BUCKETS = 1024
@@ -22,8 +23,8 @@ class KeyedTable:
     """The warehouse table ``name``, bucketed by ``key``.
 
     Runs of consecutive ids are dealt to the buckets in turn. Recent ids, which change most, thus
-    share a few buckets, and no gap in the ids can make more than ``BUCKETS`` of them. Tables with
-    other kinds of key, such as a date, are rewritten whole.
+    share a few buckets, and no gap in the ids can make more than ``BUCKETS`` of them. A table that
+    is still small, or has another kind of key, such as a date, is rewritten whole.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, key: str):
@@ -31,7 +32,7 @@ class KeyedTable:
 
     def stage_whole(self, rows: DataFrame) -> Table:
         """Replace everything by ``rows``."""
-        if not self._has_ids(rows):
+        if not self._has_ids(rows) or is_small(rows):
             return self.warehouse.stage(self.name, rows)
         return self.warehouse.stage(self.name, self._gathered(self._with_bucket(rows)), label_column=BUCKET)
 
@@ -57,10 +58,11 @@ class KeyedTable:
 
     def _stage_buckets(self, table: Table, keys: DataFrame, rewrite: Callable[[DataFrame], DataFrame]) -> Table:
         """Replace the buckets of ``keys`` by ``rewrite`` of their rows."""
-        if not self._has_ids(keys):
-            return self.warehouse.stage(table, rewrite(self.warehouse.read(table)))
+        stored = self.warehouse.read(table)
+        if not self._has_ids(keys) or (is_small(stored) and is_small(keys)):
+            return self.warehouse.stage(table, rewrite(stored))
         touched = set(map(str, self._with_bucket(keys).agg(F.collect_set(BUCKET)).first()[0]))
-        # Rows stored without a label were written by other means, and may belong to any bucket.
+        # Rows stored without a label may belong to any bucket.
         rewritten = table.part(lambda label: label in touched or label == UNLABELLED)
         untouched = table.part(lambda label: label not in touched and label != UNLABELLED)
         rows = self._with_bucket(rewrite(self.warehouse.read(rewritten)))

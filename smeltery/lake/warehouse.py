@@ -30,8 +30,8 @@ class Warehouse:
     ``locations`` puts it elsewhere. Stored files are never changed or removed, so a DataFrame keeps
     showing the state in which it was read.
 
-    ``replace`` and ``append`` change one table. To change several together, or to check a table
-    first, ``stage`` or ``stage_append`` each of them and ``publish`` the results.
+    ``create``, ``replace`` and ``append`` change one table. To change several together, or to check
+    a table first, ``stage`` or ``stage_append`` each of them and ``publish`` the results.
     """
 
     def __init__(
@@ -95,6 +95,14 @@ class Warehouse:
 
     # Writing
 
+    def create(self, name: str, rows: DataFrame) -> DataFrame:
+        """Create a table, and return it as stored; fails, changing nothing, if the name is taken."""
+        if self.table(name):
+            raise FileExistsError(f"table {name} exists already")
+        staged = replace(self.stage(name, rows), base=None)
+        self.publish(staged)
+        return self.read(staged)
+
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Create or replace a table, and return it as stored."""
         staged = self.stage(name, rows)
@@ -125,8 +133,7 @@ class Warehouse:
         if keep and keep.folders:
             schema = _widened(name, keep.schema, schema)
 
-        layer, short_name = name.split(".", 1)
-        folder = f"{self.locations[layer]}/{short_name}/v{uuid4().hex[:12]}"
+        folder = f"{self.locations[_layer_of(name)]}/{name.partition('.')[2]}/v{uuid4().hex[:12]}"
         rows.write.parquet(folder, partitionBy=label_column)
         parts = self.files.names(folder) if label_column else []
         written = {f"{folder}/{part}": part.partition("=")[2] for part in parts} or {folder: label}
@@ -193,7 +200,10 @@ class Warehouse:
 
 
 def _layer_of(name: str) -> str:
-    return name.partition(".")[0]
+    layer, _, table = name.partition(".")
+    if layer not in (*LAYERS, STATE) or not re.fullmatch(r"[a-z0-9_]+", table):
+        raise LookupError(f"{name} is not a layer, a dot, and a name of small letters, digits and underscores")
+    return layer
 
 
 def _widened(name: str, stored: StructType, incoming: StructType) -> StructType:

@@ -3,7 +3,7 @@
 from datetime import datetime
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,10 +14,8 @@ from smeltery.session import materialized
 from smeltery.sources.bronze import Bronze
 
 WORD = r"[\p{L}\p{N}]+"
-# Words are hashed, so the model keeps its size however large the vocabulary grows.
-WORD_SLOTS = 1 << 16
-# Small, because in a modest catalogue most slots stay empty and would outweigh the real counts.
-SMOOTHING = 0.02
+# The model has weights for this many of the commonest words, so it keeps its size as the catalogue grows.
+VOCABULARY_SIZE = 1 << 17
 
 
 def predicted_categories(bronze: Bronze, listings: DataFrame, train_before: datetime) -> DataFrame:
@@ -27,17 +25,17 @@ def predicted_categories(bronze: Bronze, listings: DataFrame, train_before: date
     is predicted.
     """
     products = materialized(_labelled_products(bronze, listings, train_before))
-    hashed = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_SLOTS).transform(products)
-    examples, others = hashed.where("is_example"), hashed.where(~F.col("is_example"))
+    examples, others = products.where("is_example"), products.where(~F.col("is_example"))
 
     labels = StringIndexer(inputCol="listed_category", outputCol="label").fit(examples)
-    if len(labels.labels) < 2:
-        only = next(iter(labels.labels), None)
-        predicted = others.withColumn("predicted_category", F.lit(only).cast("string"))
+    if len(labels.labels) < 2 or examples.where(F.size("words") > 0).isEmpty():
+        commonest = next(iter(labels.labels), None)
+        predicted = others.withColumn("predicted_category", F.lit(commonest).cast("string"))
     else:
-        model = NaiveBayes(smoothing=SMOOTHING).fit(labels.transform(examples))
+        words = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE).fit(examples)
+        model = NaiveBayes().fit(labels.transform(words.transform(examples)))
         names = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels.labels)
-        predicted = names.transform(model.transform(others))
+        predicted = names.transform(model.transform(words.transform(others)))
     return predicted.select("product_id", "listed_category", "predicted_category")
 
 

@@ -33,13 +33,15 @@ def repeat_purchases(bronze: Bronze, cutoff: date, horizon_days: int = HORIZON_D
 def future_value(bronze: Bronze, cutoff: date, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """Predicted spending within the horizon, beside the actual: expected orders times a typical order.
 
-    The typical order is worked out from logarithms, so one absurd amount doesn't carry over.
+    The typical order is the mean of a log-normal fit, so one absurd amount doesn't carry over. On
+    wildly spread amounts that fit overshoots, so it is held to the highest average of any customer.
     """
     earlier, present = _histories(bronze, cutoff, horizon_days)
-    moments = present.agg(*(F.zeroifnull(F.sum(name) / F.sum("orders")) for name in ("log_sum", "log_squares")))
-    mean, mean_square = moments.first()
+    moments = (F.sum(name) / F.sum("orders") for name in ("log_sum", "log_squares"))
+    highest_average = F.max(F.col("past_spent").cast("double") / F.col("orders"))
+    mean, mean_square, highest = (figure or 0.0 for figure in present.agg(*moments, highest_average).first())
     own_mean = (F.col("log_sum") + PRIOR_ORDERS * mean) / (F.col("orders") + PRIOR_ORDERS)
-    order_value = F.exp(own_mean + (mean_square - mean**2) / 2)
+    order_value = F.least(F.exp(own_mean + (mean_square - mean**2) / 2), F.lit(highest))
     return _predicted(earlier, present, F.col("next_orders"), "poisson").select(
         "customer_id", "past_spent", "actual_spent", (F.col("prediction") * order_value).alias("predicted_spent")
     )

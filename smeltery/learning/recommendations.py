@@ -24,48 +24,42 @@ PRIOR_ORDERS = 100
 
 
 def recommendations(bronze: Bronze, per_customer: int = 10) -> DataFrame:
-    """For each customer with an order, the best-scoring products on sale that they have not bought.
-
-    ``because_of`` is the bought product whose rule gave the score, and null for a best seller.
-    """
+    """For each customer with an order, the best-scoring products on sale that they have not bought."""
     lines = basket_lines(bronze)
     buyers = bronze.current().orders.select(F.col("order_id").alias("basket"), "customer_id").dropna()
-    purchases = skew_join(lines, buyers, "basket")
-    bought = materialized(purchases.select("customer_id", F.col("item").alias("because_of")).distinct())
-    customers = union_all([bought, buyers]).groupBy("customer_id").agg(F.count("because_of").alias("bought"))
+    bought = materialized(skew_join(lines, buyers, "basket").select("customer_id", "item").distinct())
+    customers = materialized(union_all([bought, buyers]).groupBy("customer_id").agg(F.count("item").alias("bought")))
 
     on_sale = priced_products(bronze).select("product_id")
     conditions = skew_join(bought, customers, "customer_id")
-    personal = skew_join(conditions, _rules_by_product(lines, on_sale), "because_of", profile=bought)
+    personal = skew_join(conditions, materialized(_rules_by_item(lines, on_sale)), "item", profile=bought)
     general = customers.withColumn("rules", _best_sellers(lines, on_sale).scalar())
     # Past this many of a condition's rules, enough products that the customer lacks score higher.
     contenders = F.slice("rules", 1, F.least(F.col("bought") + per_customer, F.size("rules")).cast("int"))
-    offers = (rows.select("*", F.inline(contenders)).drop("rules") for rows in (personal, general))
+    offers = [rows.select("customer_id", F.inline(contenders)) for rows in (personal, general)]
 
-    owned = bought.select("customer_id", F.col("because_of").alias("product_id"), F.lit(True).alias("is_owned"))
-    best = (
+    owned = bought.select("customer_id", F.col("item").alias("product_id"), F.lit(True).alias("is_owned"))
+    scored = (
         union_all([*offers, owned])
         .groupBy("customer_id", "product_id")
-        .agg(F.min(F.struct("doubt", "because_of")).alias("rule"), F.count("is_owned").alias("owned"))
+        .agg(F.max("confidence").alias("score"), F.count("is_owned").alias("owned"))
         .where(F.col("owned") == 0)
     )
-    place = F.row_number().over(Window.partitionBy("customer_id").orderBy("rule.doubt", "product_id"))
-    ranked = best.select(
-        "customer_id", place.alias("rank"), "product_id", (1 - F.col("rule.doubt")).alias("score"), "rule.because_of"
-    )
+    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), F.desc("product_id"))
+    ranked = scored.select("customer_id", F.row_number().over(best_first).alias("rank"), "product_id", "score")
     return ranked.where(F.col("rank") <= per_customer)
 
 
-def _rules_by_product(lines: DataFrame, on_sale: DataFrame) -> DataFrame:
+def _rules_by_item(lines: DataFrame, on_sale: DataFrame) -> DataFrame:
     pairs = frequent_itemsets(lines, MIN_ORDERS, max_size=2)
     directed = pairs.select("baskets", F.explode(F.array("members", F.reverse("members"))).alias("pair"))
     condition, outcome = F.col("pair")[0], F.col("pair")[1]
     rules = directed.select(
-        condition["item"].alias("because_of"),
+        condition["item"].alias("item"),
         outcome["item"].alias("product_id"),
         (F.col("baskets") / (condition["baskets"] + PRIOR_ORDERS)).alias("confidence"),
     )
-    return _usable(rules, on_sale, lines).groupBy("because_of").agg(_surest_first())
+    return _usable(rules, on_sale, lines).groupBy("item").agg(_surest_first())
 
 
 def _best_sellers(lines: DataFrame, on_sale: DataFrame) -> DataFrame:
@@ -81,5 +75,4 @@ def _usable(rules: DataFrame, on_sale: DataFrame, lines: DataFrame) -> DataFrame
 
 
 def _surest_first() -> Column:
-    rule = F.struct((1 - F.col("confidence")).alias("doubt"), "product_id")
-    return F.sort_array(F.collect_list(rule)).alias("rules")
+    return F.sort_array(F.collect_list(F.struct("confidence", "product_id")), asc=False).alias("rules")

@@ -13,15 +13,17 @@ def narrowed(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
     This saves work for the join or grouping that follows, which must cope with rows left over. The
     range of the wanted ids goes down to the scan, where it skips the files of older ids. The ids
-    themselves are counted, and broadcast only up to ``MAX_BROADCAST_IDS``.
+    themselves are counted, and broadcast only up to ``MAX_BROADCAST_IDS``. A small table is not
+    worth the effort, and is returned whole.
     """
-    ids = wanted.select(F.col(key).alias("_wanted"))
-    if not (is_small(rows) and is_small(ids)):
-        count, lowest, highest = ids.agg(F.count("_wanted"), F.min("_wanted"), F.max("_wanted")).first()
-        rows = rows.where(F.col(key).between(lowest, highest))
-        if count > MAX_BROADCAST_IDS:
-            return rows
-    return rows.join(F.broadcast(ids.dropna()), F.col(key) == F.col("_wanted"), "left_semi")
+    if is_small(rows):
+        return rows
+    ids = wanted.select(F.col(key).alias("_wanted")).dropna()
+    count, lowest, highest = ids.agg(F.count("*"), F.min("_wanted"), F.max("_wanted")).first()
+    in_range = rows.where(F.col(key).between(lowest, highest))
+    if count > MAX_BROADCAST_IDS:
+        return in_range
+    return in_range.join(F.broadcast(ids), F.col(key) == F.col("_wanted"), "left_semi")
 
 
 def with_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.operators.frames import stacked, with_columns_first
+from smeltery.operators.frames import stacked
 
 SALT = "_salt"
 
@@ -62,37 +62,19 @@ def is_among(key: str, values: Sequence) -> Column:
     return F.when(F.col(key).isNull(), None in values).otherwise(listed)
 
 
-def with_salt(rows: DataFrame, key: str, *, split: Sequence = (), repeat: Sequence = ()) -> DataFrame:
-    """Add ``SALT`` to one side of a join. The other side must ``repeat`` the keys that this one is to ``split``.
-
-    A row of a split key gets one of many salts, and a row of a repeated key gets them all. The one
-    salt hashes the row's first other column, normally its id, with its input partition, which
-    separates exact copies too. A retried task sees the same two values and picks the same salts.
-    """
-    pieces = pieces_per_hot_key(rows.sparkSession)
-    salt = F.lit(0)
-    if split:
-        row_id = next((name for name in rows.columns if name != key), key)
-        drawn = F.pmod(F.hash(row_id, F.spark_partition_id()), F.lit(pieces))
-        salt = F.when(is_among(key, split), drawn).otherwise(0)
-    rows = rows.withColumn(SALT, salt)
-    if repeat:
-        last = F.when(is_among(key, repeat), pieces - 1).otherwise(F.col(SALT))
-        rows = rows.withColumn(SALT, F.explode(F.sequence(SALT, last)))
-    return rows
-
-
 def skew_join(
     children: DataFrame,
     parents: DataFrame,
     on: str | Sequence[str],
     how: str = "inner",
     *,
+    condition: Column | None = None,
     profile: DataFrame | None = None,
 ) -> DataFrame:
     """An inner or left-sided equi-join in which no parent's children pile up in one task.
 
-    The children's columns come first. Hot keys are sought in the first column of ``on``. Unless
+    Rows match if they agree in the columns ``on`` and meet any further ``condition``. The
+    children's columns come first. Hot keys are sought in the first column of ``on``. Unless
     ``children`` is a stored table, pass the one that it derives from as ``profile``, and they are
     sought there instead.
     """
@@ -100,7 +82,9 @@ def skew_join(
         raise ValueError(f"a {how} join would repeat unmatched parents")
     keys = [on] if isinstance(on, str) else list(on)
     hot = [] if is_small(parents) else hot_keys(children if profile is None else profile, keys[0])
-    return _salted_join(children, parents, keys, how, hot_left=hot)
+    if hot:
+        children, parents = _with_salt(children, keys[0], split=hot), _with_salt(parents, keys[0], repeat=hot)
+    return _join(children, parents, keys, how, condition)
 
 
 def many_to_many_join(left: DataFrame, right: DataFrame, key: str, *, profile: DataFrame | None = None) -> DataFrame:
@@ -117,21 +101,12 @@ def many_to_many_join(left: DataFrame, right: DataFrame, key: str, *, profile: D
         sides = {"left": (left if profile is None else profile).select(key), "right": right.select(key)}
         sided = stacked("side", sides).dropna().select(F.struct(key, "side").alias("sided"))
         fuller_side = dict(reversed(hot_keys(sided, "sided")))
-    hot_left = [value for value, side in fuller_side.items() if side == "left"]
-    hot_right = [value for value, side in fuller_side.items() if side == "right"]
-    return _salted_join(left, right, [key], "inner", hot_left, hot_right)
-
-
-def _salted_join(
-    left: DataFrame, right: DataFrame, keys: list[str], how: str, hot_left: Sequence, hot_right: Sequence = ()
-) -> DataFrame:
-    if hot_left or hot_right:
-        salted_left = with_salt(left, keys[0], split=hot_left, repeat=hot_right)
-        salted_right = with_salt(right, keys[0], split=hot_right, repeat=hot_left)
-        joined = salted_left.join(salted_right, [*keys, SALT], how).drop(SALT)
-    else:
-        joined = left.join(right, keys, how)
-    return with_columns_first(joined, left.columns)
+    if fuller_side:
+        hot_left = [value for value, side in fuller_side.items() if side == "left"]
+        hot_right = [value for value, side in fuller_side.items() if side == "right"]
+        left = _with_salt(left, key, split=hot_left, repeat=hot_right)
+        right = _with_salt(right, key, split=hot_right, repeat=hot_left)
+    return _join(left, right, [key], "inner")
 
 
 def clustered(rows: DataFrame, key: str) -> DataFrame:
@@ -140,3 +115,31 @@ def clustered(rows: DataFrame, key: str) -> DataFrame:
     If a key is hot the rows are left alone, and each grouping reduces them before its own shuffle.
     """
     return rows if hot_keys(rows, key) else rows.repartition(key)
+
+
+def _with_salt(rows: DataFrame, key: str, *, split: Sequence = (), repeat: Sequence = ()) -> DataFrame:
+    """Add ``SALT`` to one side of a join. The other side must ``repeat`` the keys that this one is to ``split``.
+
+    A row of a split key gets one of many salts, and a row of a repeated key gets them all. The one
+    salt hashes the row's first other column, normally its id, with its input partition, which
+    separates exact copies too. A retried task sees the same two values and picks the same salts.
+    """
+    pieces = pieces_per_hot_key(rows.sparkSession)
+    salt = F.lit(0)
+    if split:
+        row_id = next((name for name in rows.columns if name != key), key)
+        drawn = F.pmod(F.hash(row_id, F.spark_partition_id()), F.lit(pieces))
+        salt = F.when(is_among(key, split), drawn).otherwise(0)
+    rows = rows.withColumn(SALT, salt)
+    if repeat:
+        last = F.when(is_among(key, repeat), pieces - 1).otherwise(F.col(SALT))
+        rows = rows.withColumn(SALT, F.explode(F.sequence(SALT, last)))
+    return rows
+
+
+def _join(left: DataFrame, right: DataFrame, keys: list[str], how: str, condition: Column | None = None) -> DataFrame:
+    """Join on ``keys``, and on the salt if there is one, keeping the left side's key columns."""
+    on_right = {name: f"_right_{name}" for name in ([*keys, SALT] if SALT in left.columns else keys)}
+    matches = [F.col(name) == F.col(other) for name, other in on_right.items()]
+    joined = left.join(right.withColumnsRenamed(on_right), matches if condition is None else [*matches, condition], how)
+    return joined.drop(SALT, *on_right.values())

@@ -1,11 +1,14 @@
 """Recovery drills: stop a job in the middle of a write, to see what readers and a restart make of it."""
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from smeltery.lake.releases import Table
 from smeltery.lake.warehouse import Warehouse
+from smeltery.plans.load import load_schema
+from smeltery.sources.base import Source
 
 
 class Stopped(BaseException):
@@ -35,3 +38,12 @@ def stop_while_writing(warehouse: Warehouse, name: str, job: Callable[[Warehouse
     except Stopped:
         return True
     return False
+
+
+def stop_load_midway(source: Source, warehouse: Warehouse, run_stamp: datetime) -> bool:
+    """Abort a load with customers and orders stored, the order items partly written and the products not begun."""
+
+    def load_in_turn(target: Warehouse) -> None:
+        load_schema(source, target, run_stamp, tables=["customers", "orders", "order_items", "products"], at_once=1)
+
+    return stop_while_writing(warehouse, "bronze.order_items", load_in_turn)

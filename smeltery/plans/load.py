@@ -47,8 +47,8 @@ class Backlog:
 
 
 def bronze_name(table: str) -> str:
-    """The bronze table of a source table. Catalog names hold only letters, digits and underscores."""
-    return "bronze." + re.sub(r"\W", lambda other: f"_{ord(other[0]):x}_", table, flags=re.ASCII)
+    """The bronze table of a source table. Catalog names hold only small letters, digits and underscores."""
+    return "bronze." + re.sub(r"[^a-z0-9_]", lambda other: f"_{ord(other[0]):x}_", table.lower())
 
 
 def load_schema(
@@ -77,8 +77,11 @@ def load_schema(
         log.info("%s: %s, %d rows", table, result.status, result.rows_appended)
         return result
 
+    tables = source.tables() if tables is None else tables
+    if len(set(map(bronze_name, tables))) < len(tables):
+        raise ValueError(f"some of the tables {tables} differ only in case, and would share a bronze table")
     warehouse.create_schemas("bronze")
-    return concurrently(warehouse.spark, load, source.tables() if tables is None else tables, at_once)
+    return concurrently(warehouse.spark, load, tables, at_once)
 
 
 def load_table(

@@ -14,7 +14,7 @@ from smeltery.operators.frames import stacked, status_frame, union_all
 from smeltery.operators.versions import latest_version
 from smeltery.plans import gold, silver
 from smeltery.plans.build import ALL_TABLES, build_warehouse, run_source_to_gold
-from smeltery.plans.drills import stop_while_writing
+from smeltery.plans.drills import stop_load_midway, stop_while_writing
 from smeltery.plans.load import WHOLE_TABLE, batch_of, load_schema, load_table, preview_load, with_default_stamps
 from smeltery.plans.maintenance import remove_repeats, roll_back, with_deletes_marked
 from smeltery.plans.marts import CUSTOMER_LTV, DAILY_SALES, PRODUCT_SALES, Mart
@@ -58,11 +58,7 @@ def bronze_table_load(
 def bronze_load_restart(spark: SparkSession, data_dir: str, run_stamp: datetime = RUN_STAMP) -> DataFrame:
     """Stop a load while it writes the order items, start it again, and list what the two attempts added."""
     source, warehouse = FolderSource(spark, data_dir), scratch_copy(spark, data_dir)
-
-    def first_attempt(target: Warehouse) -> None:
-        load_schema(source, target, run_stamp, tables=["customers", "orders", "order_items", "products"], at_once=1)
-
-    stop_while_writing(warehouse, "bronze.order_items", first_attempt)
+    stop_load_midway(source, warehouse, run_stamp)
     load_schema(source, warehouse, run_stamp)
     return _rows_of_run(warehouse, run_stamp).drop(CREATED_AT)
 

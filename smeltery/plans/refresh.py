@@ -61,13 +61,13 @@ def progress_since(ledger: Table | None, bronze: Bronze, tables: Sequence[str])
     """
     noted = ledger.notes if ledger else {}
     was_seen = {name: _loaded_by(noted.get(f"{name}.last_load")) for name in tables}
-    stamps = {name: bronze.table(name).select(INGESTED_AT, was_seen[name].alias("seen")) for name in tables}
-    figures = stacked("name", stamps).groupBy("name").agg(F.count("*"), F.count_if("seen"), F.max(INGESTED_AT))
-    found = {name: values for name, *values in figures.collect()}
+    figures = {
+        name: bronze.table(name).agg(F.count("*"), F.count_if(was_seen[name]).alias("seen"), F.max(INGESTED_AT))
+        for name in tables
+    }
 
     continues, arrived, notes = True, {}, {}
-    for name in tables:
-        rows, seen_rows, last_load = found.get(name, (0, 0, None))
+    for name, rows, seen_rows, last_load in stacked("name", figures).collect():
         continues &= noted.get(f"{name}.rows") == str(seen_rows)
         notes |= {f"{name}.rows": str(rows), f"{name}.last_load": stamp_text(last_load) if last_load else ""}
         if rows > seen_rows:

@@ -1,103 +1,106 @@
-"""Joining the item stream to the order stream, and surfacing items whose order doesn't come in time."""
+"""Joining the item stream to the order stream, and surfacing items whose order doesn't come in time.
 
-from collections.abc import Sequence
+Each micro-batch is joined as ordinary tables, together with a stored window: the few days of rows
+that can still find a partner. Spark's stream-to-stream join would put every row through a state
+store one at a time, which costs many times more, and could not split a hot order once started.
+"""
+
+from collections.abc import Mapping
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from smeltery.functions.times import epoch_seconds
+from smeltery.functions.times import stamp, stamp_text
 from smeltery.lake.releases import Table
-from smeltery.model import BRONZE_COLUMNS, INGESTED_AT
-from smeltery.operators.frames import status_frame
-from smeltery.operators.skew import SALT, with_salt
+from smeltery.lake.warehouse import STATE, Warehouse
+from smeltery.model import INGESTED_AT
+from smeltery.operators.frames import stacked, union_all
+from smeltery.operators.skew import many_to_many_join, skew_join
 from smeltery.plans.silver import positive
-from smeltery.session import session_conf
 from smeltery.streaming.sink import Sink
 
 ITEMS_WITH_ORDERS = "silver.items_with_orders"
+WINDOW = f"{STATE}.items_with_orders_window"
 
 TOLERANCE = timedelta(hours=48)
-# Lets the files of one load arrive in different micro-batches.
-LATENESS = timedelta(hours=1)
-CLOCK_CHANGE = timedelta(hours=2)
-HEARTBEAT_ORDER_ID = -(2**63)
-
-# A whole micro-batch passes through the join's state, so it is kept in RocksDB instead of on the heap.
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.join.stateFormatVersion": "3",
-}
+
+ITEM_TIME, ORDER_TIME = "item_ingested_at", "order_ingested_at"
+ITEM_COLUMNS = ["order_item_id", "order_id", "product_id", "quantity", ITEM_TIME]
+ORDER_COLUMNS = ["order_id", "customer_id", "order_date", ORDER_TIME]
 
 
 def join_items_to_orders(
-    items: DataFrame,
-    orders: DataFrame,
-    sink: Sink,
-    *,
-    tolerance: timedelta = TOLERANCE,
-    hot_orders: Sequence[int] = (),
+    items: DataFrame, orders: DataFrame, sink: Sink, tolerance: timedelta = TOLERANCE
 ) -> StreamingQuery:
     """Append each item with every row of its order that was loaded within ``tolerance`` of it.
 
-    Both streams must arrive in load order; only that much time is held as state. An item without
-    a match comes out with null order columns once both streams have moved past its tolerance.
-
-    The items of ``hot_orders``, and those without an order id, are spread over the state's
-    partitions. That list must stay the same for the life of a checkpoint.
+    Each stream must arrive in load order, though one may run ahead of the other. A pair is appended
+    as soon as both rows are there. An item without a match is appended with null order columns once
+    the orders have moved past its tolerance, or by ``release_waiting_items``.
     """
-    hot = [None, *hot_orders]
-    item = with_salt(_watermarked(items.where(positive("quantity"))), "order_id", split=hot).alias("item")
-    order = with_salt(_watermarked(orders), "order_id", repeat=hot).alias("order")
-    same_order = [F.col(f"item.{name}") == F.col(f"order.{name}") for name in ("order_id", SALT)]
-    joined = item.join(order, [*same_order, _in_time(tolerance)], "left").select(
-        "item.order_item_id",
-        "item.order_id",
-        "item.product_id",
-        "item.quantity",
-        F.col(f"item.{INGESTED_AT}").alias("item_ingested_at"),
-        "order.customer_id",
-        "order.order_date",
-        F.col(f"order.{INGESTED_AT}").alias("order_ingested_at"),
-    )
+    warehouse = sink.warehouse
 
     def stage(batch: DataFrame) -> list[Table]:
-        return [sink.warehouse.stage_append(ITEMS_WITH_ORDERS, batch.dropna(subset="order_item_id"))]
+        window = warehouse.table(WINDOW)
+        rows = stacked("is_new", {True: batch, False: warehouse.read(window) if window else batch.limit(0)})
+        reached = _loads_reached(window, batch)
+        is_open_item = _within(ITEM_TIME, tolerance, reached.get(ORDER_TIME))
+        fits_open_item = _within(ORDER_TIME, 2 * tolerance, reached.get(ORDER_TIME))
+        fits_future_item = _within(ORDER_TIME, tolerance, reached.get(ITEM_TIME))
+
+        joined = union_all([_new_pairs(rows, tolerance), _unmatched(rows, ~is_open_item, tolerance)])
+        kept = rows.where(is_open_item | fits_open_item | fits_future_item).drop("is_new")
+        return [
+            warehouse.stage_append(ITEMS_WITH_ORDERS, joined),
+            warehouse.stage(window or WINDOW, kept).with_notes(reached),
+        ]
+
+    sides = [
+        items.where(positive("quantity")).withColumnRenamed(INGESTED_AT, ITEM_TIME).select(ITEM_COLUMNS),
+        orders.withColumnRenamed(INGESTED_AT, ORDER_TIME).select(ORDER_COLUMNS),
+    ]
+    return sink.start(union_all(sides), stage)
+
+
+def release_waiting_items(warehouse: Warehouse, tolerance: timedelta = TOLERANCE) -> None:
+    """At the end of the streams, append the items that are still without a match. Repeating it adds nothing."""
+    window = warehouse.require(WINDOW)
+    rows = warehouse.read(window)
+    warehouse.publish(
+        warehouse.stage_append(ITEMS_WITH_ORDERS, _unmatched(rows, F.lit(True), tolerance)),
+        warehouse.stage(window, rows.dropna(subset=ORDER_TIME)).with_notes(window.notes),
+    )
 
-    with session_conf(items.sparkSession, STATE_ON_DISK):
-        return sink.start(joined, stage)
 
+def _loads_reached(window: Table | None, batch: DataFrame) -> Mapping[str, str]:
+    """The latest load stamp so far of each stream that has had a row, by the name of its time column."""
+    reached = dict(window.notes) if window else {}
+    for name, latest in zip((ITEM_TIME, ORDER_TIME), batch.agg(F.max(ITEM_TIME), F.max(ORDER_TIME)).first()):
+        if latest:
+            reached[name] = max(reached.get(name, ""), stamp_text(latest))
+    return reached
 
-def heartbeat(spark: SparkSession, table: str, last_load: datetime, tolerance: timedelta = TOLERANCE) -> DataFrame:
-    """The row that ends the stream of ``table`` after ``last_load``.
 
-    Watermarks only move with data. Landing this row on both streams releases every item that is
-    still waiting; it has no item id and never reaches the table.
-    """
-    moment = last_load + tolerance + CLOCK_CHANGE + 2 * LATENESS
-    return status_frame(
-        spark, [{"order_id": HEARTBEAT_ORDER_ID, "quantity": 1, INGESTED_AT: moment}], BRONZE_COLUMNS[table]
-    )
+def _within(time: str, span: timedelta, reached: str | None) -> Column:
+    """Whether a row has a ``time`` that is at most ``span`` before the load that a stream has reached."""
+    return F.col(time) >= stamp(datetime.fromisoformat(reached) - span) if reached else F.col(time).isNotNull()
 
 
 def _in_time(tolerance: timedelta) -> Column:
-    """The join's time condition, in two parts.
+    return F.col(ORDER_TIME).between(F.col(ITEM_TIME) - tolerance, F.col(ITEM_TIME) + tolerance)
 
-    Spark bounds the state by the range on the watermarked instants. It adds days to those by the
-    session's calendar, so that range is widened, and the zone-free stamps decide the match.
-    """
-    reach = tolerance + CLOCK_CHANGE
-    near = F.col("order.loaded").between(F.col("item.loaded") - reach, F.col("item.loaded") + reach)
-    gap = F.abs(F.col(f"order.{INGESTED_AT}") - F.col(f"item.{INGESTED_AT}"))
-    return near & (gap <= tolerance).eqNullSafe(True)
+
+def _new_pairs(rows: DataFrame, tolerance: timedelta) -> DataFrame:
+    """The matching pairs, but for those that lay in the window already and were appended before."""
+    items = rows.dropna(subset=ITEM_TIME).select(*ITEM_COLUMNS, F.col("is_new").alias("is_new_item"))
+    orders = rows.dropna(subset=ORDER_TIME).select(*ORDER_COLUMNS, F.col("is_new").alias("is_new_order"))
+    pairs = many_to_many_join(items, orders, "order_id").where(_in_time(tolerance))
+    return pairs.where(F.col("is_new_item") | F.col("is_new_order")).drop("is_new_item", "is_new_order")
 
 
-def _watermarked(rows: DataFrame) -> DataFrame:
-    """Watermarks need instants; reading the stamps as UTC keeps their distances under any session zone."""
-    timed = rows.withColumn("loaded", F.timestamp_seconds(epoch_seconds(INGESTED_AT)))
-    return timed.withWatermark("loaded", f"{int(LATENESS.total_seconds())} seconds")
+def _unmatched(rows: DataFrame, is_due: Column, tolerance: timedelta) -> DataFrame:
+    items = rows.dropna(subset=ITEM_TIME).where(is_due).select(ITEM_COLUMNS)
+    order_loads = rows.dropna(subset=ORDER_TIME).select("order_id", ORDER_TIME).distinct()
+    return skew_join(items, order_loads, "order_id", "left_anti", condition=_in_time(tolerance))

@@ -1,21 +1,17 @@
 """The streaming jobs, fed with a folder of exported tables in several deliveries and restarted after each."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from smeltery.functions.times import stamp, utc_now
 from smeltery.lake.warehouse import Warehouse
-from smeltery.model import INGESTED_AT
-from smeltery.operators.skew import hot_keys
+from smeltery.operators.frames import union_all
 from smeltery.plans.marts import CUSTOMER_LTV, DAILY_SALES, PRODUCT_SALES, Mart
 from smeltery.session import concurrently
 from smeltery.sources.bronze import Bronze
 from smeltery.sources.folder import read_source_table
 from smeltery.streaming import layers
-from smeltery.streaming.item_orders import ITEMS_WITH_ORDERS, heartbeat, join_items_to_orders
-from smeltery.streaming.replay import DELIVERIES, Feed, replay
+from smeltery.streaming.intake import intake_table, watch_intake
+from smeltery.streaming.item_orders import ITEMS_WITH_ORDERS, join_items_to_orders, release_waiting_items
+from smeltery.streaming.replay import Feed, in_load_order, replay
 from smeltery.streaming.sink import Sink
 
 
@@ -52,17 +48,19 @@ def stream_upsert_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_items_with_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join items to the orders loaded within two days of them, with both delivered in load order."""
     bronze, sink = Bronze.in_folder(spark, data_dir), _scratch_sink(spark)
-    first, last = _load_span(bronze)
-    borders = [first + (last - first) * n / DELIVERIES for n in range(1, DELIVERIES)]
-    delivery = sum((F.col(INGESTED_AT) > stamp(border)).cast("int") for border in borders)
+    delivery = in_load_order(union_all([bronze.order_items, bronze.orders]))
+    items, orders = concurrently(spark, lambda rows: Feed(rows, delivery), [bronze.order_items, bronze.orders])
+    replay([items, orders], lambda: join_items_to_orders(items.stream, orders.stream, sink))
+    release_waiting_items(sink.warehouse)
+    return sink.warehouse.read(ITEMS_WITH_ORDERS)
 
-    def feed(table: str) -> Feed:
-        return Feed(bronze.table(table).unionByName(heartbeat(spark, table, last)), delivery)
 
-    items, orders = concurrently(spark, feed, ["order_items", "orders"])
-    hot_orders = hot_keys(bronze.order_items, "order_id")
-    replay([items, orders], lambda: join_items_to_orders(items.stream, orders.stream, sink, hot_orders=hot_orders))
-    return sink.warehouse.read(ITEMS_WITH_ORDERS)
+def stream_daily_intake(spark: SparkSession, data_dir: str, table: str = "order_items") -> DataFrame:
+    """Count the rows that arrive in a bronze table per day, with the table delivered in load order."""
+    rows, sink = Bronze.in_folder(spark, data_dir).table(table), _scratch_sink(spark)
+    feed = Feed(rows, in_load_order(rows))
+    replay([feed], lambda: watch_intake(feed.stream, table, sink))
+    return sink.warehouse.read(intake_table(table))
 
 
 def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,13 +82,6 @@ def _scratch_sink(spark: SparkSession) -> Sink:
     return Sink(Warehouse.scratch(spark), "replay")
 
 
-def _load_span(bronze: Bronze) -> tuple[datetime, datetime]:
-    """The first and the last load of items or orders; now, if there is none."""
-    loads = bronze.order_items.select(INGESTED_AT).union(bronze.orders.select(INGESTED_AT))
-    first, last = loads.agg(F.min(INGESTED_AT), F.max(INGESTED_AT)).first()
-    return first or utc_now(), last or utc_now()
-
-
 def _live_mart(spark: SparkSession, data_dir: str, mart: Mart) -> DataFrame:
     bronze = Bronze.in_folder(spark, data_dir)
     feed, sink = Feed(bronze.table(mart.facts)), _scratch_sink(spark)

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from smeltery.files import Files
-from smeltery.session import scratch_folder, session_conf
+from smeltery.functions.times import stamp
+from smeltery.model import INGESTED_AT
+from smeltery.session import scratch_folder
 from smeltery.streaming.sink import read_landing
 
 DELIVERIES = 3
-CLEAN_UP_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 
 class Feed:
@@ -38,15 +39,16 @@ class Feed:
         self._files.move(waiting, f"{self._landing}/{number}")
 
 
-def replay(feeds: Sequence[Feed], start: Callable[[], StreamingQuery]) -> None:
-    """Start the job after each delivery and let it stop again, so it resumes from its checkpoint each time.
+def in_load_order(rows: DataFrame) -> Column:
+    """A ``delivery`` that cuts the time from the first load of the bronze ``rows`` to the last into equal parts."""
+    first, last = rows.agg(F.min(INGESTED_AT), F.max(INGESTED_AT)).first()
+    borders = [first + (last - first) * n / DELIVERIES for n in range(1, DELIVERIES)] if first else []
+    return sum(((F.col(INGESTED_AT) > stamp(border)).cast("int") for border in borders), F.lit(0))
 
-    A watermarked job runs one more batch, without data, to release what has expired. Only the last
-    start needs that, because otherwise the next delivery does it.
-    """
+
+def replay(feeds: Sequence[Feed], start: Callable[[], StreamingQuery]) -> None:
+    """Start the job after each delivery and let it stop again, so it resumes from its checkpoint each time."""
     for number in range(DELIVERIES):
         for feed in feeds:
             feed.deliver(number)
-        with session_conf(feeds[0].stream.sparkSession, {CLEAN_UP_BATCHES: str(number == DELIVERIES - 1)}):
-            running = start()
-        running.awaitTermination()
+        start().awaitTermination()

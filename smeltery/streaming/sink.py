@@ -20,8 +20,8 @@ def read_landing(
 ) -> DataFrame:
     """The Parquet files that arrive anywhere under ``folder``.
 
-    A backlog is taken in batches of ``max_batch_bytes``, oldest files first. Pass None for a stream
-    with a watermark whose files are not written in event order.
+    A backlog is taken in batches of ``max_batch_bytes``, oldest files first. Pass None for a job
+    that needs its rows in load order, unless the files are written in that order.
     """
     reader = spark.readStream.schema(columns).option("maxFileAge", MAX_FILE_AGE)
     if max_batch_bytes:
@@ -45,7 +45,9 @@ class Sink:
     def checkpoint(self) -> str:
         return f"{self.warehouse.root}/_checkpoints/{self.warehouse.branch}/{self.name}"
 
-    def start(self, rows: DataFrame, stage: Callable[[DataFrame], list[Table]]) -> StreamingQuery:
+    def start(
+        self, rows: DataFrame, stage: Callable[[DataFrame], list[Table]], output_mode: str = "append"
+    ) -> StreamingQuery:
         """Publish the tables that ``stage`` makes of each micro-batch, together with the batch's number.
 
         After a crash Spark offers the last batch again. The stored number tells whether it had
@@ -61,5 +63,6 @@ class Sink:
             else:
                 self.warehouse.publish(*stage(batch), notes={note: str(number)})
 
-        writer = rows.writeStream.foreachBatch(publish).option("checkpointLocation", self.checkpoint)
-        return (writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)).start()
+        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
+        writer = rows.writeStream.foreachBatch(publish).outputMode(output_mode).trigger(**trigger)
+        return writer.option("checkpointLocation", self.checkpoint).start()

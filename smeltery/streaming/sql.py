@@ -3,6 +3,12 @@
 from smeltery.plans.sql import CURRENT_PRODUCT_SALES
 from smeltery.sql import current
 
+DAILY_INTAKE = """
+    SELECT CAST(ingestion_timestamp AS DATE) AS load_date, count(*) AS row_count,
+        count(*) - count(updated_at) AS unstamped_rows, max(ingestion_timestamp) AS last_load
+    FROM bronze_order_items GROUP BY load_date
+"""
+
 NEWEST_PRODUCTS = f"SELECT * FROM {current('products')}"
 
 PRODUCT_TOTALS = f"SELECT * EXCLUDE (product_name) FROM ({CURRENT_PRODUCT_SALES})"

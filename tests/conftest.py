@@ -6,7 +6,7 @@ import pytest
 from smeltery.lake.warehouse import Warehouse
 from smeltery.session import build_session, session_conf
 from tests.odd_shop import odd_tables
-from tests.support import write_tables
+from tests.support import NOTHING_IS_SMALL, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -28,7 +28,7 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def at_scale(spark):
     """Makes every table count as large, so that jobs take the paths they take on a cluster."""
-    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with session_conf(spark, NOTHING_IS_SMALL):
         yield
 
 

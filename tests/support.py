@@ -22,6 +22,7 @@ EXPORT_COLUMNS = {
     "product_listings": LISTING_COLUMNS,
 }
 
+NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 # Keeps adaptive execution from merging the partitions of a small test into one.
 FIXED_PARTITIONS = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 

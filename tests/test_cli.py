@@ -53,6 +53,19 @@ def test_a_load_on_a_branch_is_merged_and_rolled_back(smeltery):
     assert smeltery("tables").endswith(": 0 rows\n")
 
 
+def test_a_users_own_tables_are_declared_filled_and_never_created_twice(smeltery):
+    smeltery("declare", "silver.notes", "id bigint, note string")
+    smeltery("sql", "SELECT * FROM range(3)", "--into", "silver.notes", "--mode", "append")
+    smeltery("sql", "SELECT * FROM notes LIMIT 2", "--layer", "silver", "--into", "gold.test")
+    for taken_or_invalid in ("gold.test", "gold.../elsewhere", "platinum.test"):
+        with pytest.raises(SystemExit):
+            smeltery("sql", "SELECT 1", "--into", taken_or_invalid)
+    assert [line.partition(" ")[2] for line in smeltery("tables").splitlines()] == [
+        "(id,note): 2 rows",
+        "(id,note): 3 rows",
+    ]
+
+
 def test_landed_files_are_ingested_once(smeltery, tmp_path_factory):
     landing = write_tables(tmp_path_factory.mktemp("landing"), {"src_customers": [(1, None, None, None, None)]})
     for _ in range(2):

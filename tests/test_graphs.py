@@ -46,6 +46,7 @@ def mined(spark, baskets, min_baskets, **options) -> dict[tuple, int]:
 def test_item_sets_are_exact_with_and_without_large_baskets(spark, tile_items, max_size):
     draw = random.Random(5)
     baskets = [sorted(draw.sample(range(12), draw.choice([1, 2, 3, 3, 5, 8]))) for _ in range(40)]
+    baskets += [[1, 2, 3, 5, 8]] * 3 + [[1, 2, 3, 5, 8, 11]]
     sizes = range(2, (max_size or 8) + 1)
     counts = Counter(items for basket in baskets for size in sizes for items in combinations(basket, size))
     expected = {items: count for items, count in counts.items() if count >= 4}

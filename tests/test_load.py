@@ -7,7 +7,7 @@ import pytest
 from smeltery.lake.upkeep import compact
 from smeltery.lake.warehouse import Warehouse
 from smeltery.plans import queries, sql
-from smeltery.plans.drills import stop_while_writing
+from smeltery.plans.drills import stop_load_midway, stop_while_writing
 from smeltery.plans.load import ALREADY_LOADED, FAILED, LOADED, NO_NEW_DATA, WHOLE_TABLE, load_schema, load_table
 from smeltery.plans.maintenance import remove_repeats, roll_back
 from smeltery.sources.bronze import scratch_copy
@@ -97,9 +97,7 @@ def test_the_change_filter_reaches_the_files(spark, small_dir):
 def test_a_restart_finishes_only_the_unfinished_tables(spark, odd_dir):
     source, warehouse = FolderSource(spark, odd_dir), scratch_copy(spark, odd_dir)
     before = warehouse.tables()
-    assert stop_while_writing(
-        warehouse, "bronze.order_items", lambda target: load_schema(source, target, queries.RUN_STAMP, at_once=1)
-    )
+    assert stop_load_midway(source, warehouse, queries.RUN_STAMP)
     assert files_under(f"{warehouse.root}/bronze/order_items") and not files_under(f"{warehouse.root}/bronze/products")
     assert warehouse.table("bronze.order_items") == before["bronze.order_items"]
 

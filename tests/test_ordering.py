@@ -5,10 +5,13 @@ from collections import Counter
 from decimal import Decimal
 from itertools import accumulate, groupby
 
+import pytest
 from pyspark.sql import functions as F
 
+from smeltery.operators import as_of
+from smeltery.operators.as_of import as_of_join
 from smeltery.operators.ranking import with_running_total
-from smeltery.operators.timeline import Timeline, as_of_join
+from smeltery.operators.timeline import Timeline
 from smeltery.session import session_conf
 from tests.support import FIXED_PARTITIONS, day, frame, largest_share, rows_of
 
@@ -32,14 +35,20 @@ def test_a_hot_history_is_cut_into_blocks_without_losing_neighbours(spark, at_sc
     assert rows_of(timeline.with_position(found, "position")) == expected
 
 
-def test_as_of_join_takes_the_version_in_force_and_never_a_later_one(spark, at_scale):
+@pytest.fixture(params=[1000, 0], ids=["short_histories", "long_histories"])
+def either_strategy(request, monkeypatch):
+    monkeypatch.setattr(as_of, "SHORT_HISTORY", request.param)
+
+
+def test_as_of_join_takes_the_version_in_force_and_never_a_later_one(spark, at_scale, either_strategy):
     draw = random.Random(2)
     moments = [None, *map(day, range(40))]
     versions = [(draw.choice([1, 1, 2, 3]), draw.choice([None, n]), draw.choice(moments), day(n)) for n in range(60)]
     events = [(n, draw.choice([1, 1, 1, 2, 3, 4, None]), draw.choice(moments)) for n in range(400)]
 
     def in_force(key, at):
-        known = [(since, load, price) for k, price, since, load in versions if k == key and at and since and since <= at]
+        dated = [(since, load, price) for owner, price, since, load in versions if owner == key and since]
+        known = [version for version in dated if at and version[0] <= at]
         return (max(known)[2], max(known)[0]) if known else None
 
     joined = as_of_join(
@@ -63,7 +72,7 @@ def test_ranks_run_on_across_ranges_and_through_long_ties(spark):
     assert ranked == Counter((*row, n + 1, totals[n], totals[-1]) for n, row in enumerate(values))
 
 
-def test_as_of_join_splits_the_events_of_one_key_and_moment(spark, at_scale):
+def test_as_of_join_splits_the_events_of_one_key_and_moment(spark, at_scale, either_strategy):
     versions = [(1, n, day(n), day(n)) for n in range(10)]
     with session_conf(spark, FIXED_PARTITIONS):
         joined = as_of_join(

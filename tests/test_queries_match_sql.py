@@ -93,6 +93,7 @@ STATEMENTS = {
     streaming.stream_silver_orders: streaming_sql.VALIDATED_ORDERS,
     streaming.stream_upsert_products: streaming_sql.NEWEST_PRODUCTS,
     streaming.stream_items_with_orders: streaming_sql.ITEMS_WITH_TIMELY_ORDERS,
+    streaming.stream_daily_intake: streaming_sql.DAILY_INTAKE,
     streaming.stream_daily_sales: plans_sql.CURRENT_DAILY_SALES,
     streaming.stream_customer_ltv: plans_sql.CURRENT_CUSTOMER_LTV,
     streaming.stream_product_sales: streaming_sql.PRODUCT_TOTALS,

@@ -74,7 +74,7 @@ def test_ids_are_broadcast_only_up_to_their_limit(at_scale, monkeypatch, childre
     assert rows_of(found.join(parents, "key")) == rows_of(children.join(parents, "key"))
 
 
-def test_null_is_a_key_but_not_an_id(spark):
+def test_null_is_a_key_but_not_an_id(spark, at_scale):
     rows = frame(spark, "key int", [(1,), (2,), (None,)])
     wanted = frame(spark, "key int", [(1,), (1,), (None,)])
     assert rows_of(narrowed(rows, wanted, "key")) == {(1,): 1}

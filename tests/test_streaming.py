@@ -1,21 +1,25 @@
 """What the streams show between deliveries, and what they do after a crash."""
 
 import os
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from smeltery.functions.times import stamp
 from smeltery.model import BRONZE_COLUMNS, INGESTED_AT
 from smeltery.plans import sql
 from smeltery.plans.marts import CUSTOMER_LTV, PRODUCT_SALES
 from smeltery.sources.bronze import Bronze
 from smeltery.streaming import layers, queries
-from smeltery.streaming.item_orders import ITEMS_WITH_ORDERS, heartbeat, join_items_to_orders
-from smeltery.streaming.replay import Feed
+from smeltery.streaming.intake import intake_table, watch_intake
+from smeltery.streaming.item_orders import ITEMS_WITH_ORDERS, WINDOW, join_items_to_orders, release_waiting_items
+from smeltery.streaming.replay import Feed, replay
 from smeltery.streaming.sink import Sink, read_landing
+from smeltery.streaming.sql import DAILY_INTAKE, ITEMS_WITH_TIMELY_ORDERS
 from tests.odd_shop import LOADS
 from tests.support import assert_matches_sql, day, frame, rows_of, write_tables
 
@@ -25,6 +29,11 @@ def sink(warehouse) -> Sink:
     return Sink(warehouse, "test")
 
 
+def delivered_after(*borders: datetime) -> Column:
+    """Each row's delivery: the number of borders that lie before its load."""
+    return sum((F.col(INGESTED_AT) > stamp(border)).cast("int") for border in borders)
+
+
 def crash(start, warehouse, *, after_publishing: bool) -> None:
     """Run a stream that dies in its first batch, just before or just after that batch is published."""
     publish = warehouse.publish
@@ -103,15 +112,14 @@ def test_a_file_that_was_written_long_before_it_lands_is_ingested(spark, sink, t
 
 def test_an_item_waits_for_its_order_across_a_crash_but_no_longer_than_the_tolerance(spark, sink):
     def feed(table: str, rows) -> Feed:
-        ended = frame(spark, BRONZE_COLUMNS[table], rows).unionByName(heartbeat(spark, table, day(3)))
-        return Feed(ended, F.when(F.dayofyear(INGESTED_AT) == 1, 0).when(F.dayofyear(INGESTED_AT) == 3, 1).otherwise(2))
+        return Feed(frame(spark, BRONZE_COLUMNS[table], rows), delivered_after(day(0), day(2)))
 
     items = feed("order_items", [(n, order, 1, 1, None, None, day(0)) for n, order in enumerate([10, 11, 12, None])])
     arrivals = {10: day(0), 11: day(2), 12: day(2) + timedelta(microseconds=1)}
     orders = feed("orders", [(key, 7, None, None, None, None, load) for key, load in arrivals.items()])
 
     def start():
-        return join_items_to_orders(items.stream, orders.stream, sink, hot_orders=[11])
+        return join_items_to_orders(items.stream, orders.stream, sink)
 
     seen = []
     for number in range(3):
@@ -123,3 +131,32 @@ def test_an_item_waits_for_its_order_across_a_crash_but_no_longer_than_the_toler
         seen.append(sorted(sink.warehouse.read(ITEMS_WITH_ORDERS).select("order_item_id", "customer_id").collect()))
 
     assert seen == [[(0, 7)], [(0, 7), (1, 7)], [(0, 7), (1, 7), (2, None), (3, None)]]
+
+
+@pytest.mark.parametrize("leader", ["order_items", "orders"])
+def test_the_join_is_exact_and_its_window_small_when_one_stream_runs_ahead(spark, sink, odd_dir, leader):
+    bronze, warehouse = Bronze.in_folder(spark, odd_dir), sink.warehouse
+    ahead, behind = delivered_after(LOADS[4], LOADS[9]), delivered_after(LOADS[0], LOADS[3])
+    items = Feed(bronze.order_items, ahead if leader == "order_items" else behind)
+    orders = Feed(bronze.orders, ahead if leader == "orders" else behind)
+    replay([items, orders], lambda: join_items_to_orders(items.stream, orders.stream, sink))
+    held = warehouse.read(WINDOW).select(F.coalesce("item_ingested_at", "order_ingested_at"))
+    assert min(held.collect())[0] >= LOADS[-1] - timedelta(days=4)
+
+    for _ in range(2):
+        release_waiting_items(warehouse)
+    assert_matches_sql(warehouse.read(ITEMS_WITH_ORDERS), ITEMS_WITH_TIMELY_ORDERS, odd_dir)
+
+
+def test_the_intake_of_a_day_that_spans_a_crash_is_counted_once(spark, sink, odd_dir):
+    within_a_day = LOADS[3] - timedelta(minutes=20)
+    feed = Feed(Bronze.in_folder(spark, odd_dir).order_items, delivered_after(within_a_day))
+
+    def start():
+        return watch_intake(feed.stream, "order_items", sink)
+
+    feed.deliver(0)
+    crash(start, sink.warehouse, after_publishing=True)
+    feed.deliver(1)
+    start().awaitTermination()
+    assert_matches_sql(sink.warehouse.read(intake_table("order_items")), DAILY_INTAKE, odd_dir)

@@ -12,7 +12,8 @@ from smeltery.lake.releases import PublishConflict
 from smeltery.lake.upkeep import compact, unused_folders
 from smeltery.lake.warehouse import MAIN, Warehouse
 from smeltery.plans.drills import stop_while_writing
-from tests.support import files_under, frame, rows_of
+from smeltery.session import session_conf
+from tests.support import NOTHING_IS_SMALL, files_under, frame, rows_of
 
 NAME = "silver.numbers"
 
@@ -152,7 +153,7 @@ def test_an_upsert_never_goes_back_in_time_and_can_be_repeated(spark, warehouse)
     ]
 
 
-def test_an_upsert_rewrites_only_the_buckets_it_touches(spark, warehouse):
+def test_an_upsert_rewrites_only_the_buckets_it_touches(spark, at_scale, warehouse):
     far = 5 * IDS_PER_RUN
     upsert(warehouse, NAME, frame(spark, KEYED_COLUMNS, [(1, 1, "a"), (far, 1, "b")]), "id", ["version"])
     before = warehouse.require(NAME).folders
@@ -161,7 +162,15 @@ def test_an_upsert_rewrites_only_the_buckets_it_touches(spark, warehouse):
     assert ids(warehouse) == [1, far, far + 1]
 
 
-def test_a_keyed_table_can_lose_its_last_row_and_fill_again(spark, warehouse):
+def test_a_keyed_table_gets_its_buckets_when_it_has_grown(spark, warehouse):
+    far = 5 * IDS_PER_RUN
+    upsert(warehouse, NAME, frame(spark, KEYED_COLUMNS, [(1, 1, "a"), (far, 1, "b")]), "id", ["version"])
+    with session_conf(spark, NOTHING_IS_SMALL):
+        upsert(warehouse, NAME, frame(spark, KEYED_COLUMNS, [(1, 2, "c")]), "id", ["version"])
+    assert sorted(warehouse.require(NAME).folders.values()) == ["0", "5"] and ids(warehouse) == [1, far]
+
+
+def test_a_keyed_table_can_lose_its_last_row_and_fill_again(spark, at_scale, warehouse):
     table, one = KeyedTable(warehouse, NAME, "id"), spark.range(1)
     warehouse.publish(table.stage_whole(one))
     warehouse.publish(table.stage_replacement(one, one.limit(0)))
