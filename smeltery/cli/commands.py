@@ -43,6 +43,8 @@ def preview(warehouse: Warehouse, args: Namespace) -> None:
 def build(warehouse: Warehouse, args: Namespace) -> None:
     """Build silver and gold from bronze."""
     bronze = args.settings.open_bronze(warehouse)
+    if args.without_deleted:
+        bronze = maintenance.without_deleted(warehouse, bronze)
     view = bronze.current() if args.newest_versions else bronze
     for name in build_warehouse(warehouse, view, run_id=args.run_id, audit=args.audit):
         print(f"{name}: built")
@@ -165,10 +167,8 @@ def remove_repeats(warehouse: Warehouse, args: Namespace) -> None:
 
 def mark_deletes(warehouse: Warehouse, args: Namespace) -> None:
     """Store a table's newest versions as silver.marked_TABLE, marking those that the source has deleted."""
-    versions = args.settings.open_bronze(warehouse).table(args.table)
-    source = args.settings.open_source(warehouse.spark).read(args.table)
-    marked = maintenance.with_deletes_marked(versions, source, versions.columns[0])
-    deleted = warehouse.replace(f"silver.marked_{args.table}", marked).where("is_deleted")
+    source, bronze = args.settings.open_source(warehouse.spark), args.settings.open_bronze(warehouse)
+    deleted = maintenance.mark_deletes(warehouse, bronze, source, args.table).where("is_deleted")
     print(f"{args.table}: {deleted.count()} rows deleted at the source")
 
 

@@ -94,7 +94,10 @@ def _add_data_flow(command: Callable[..., ArgumentParser]) -> None:
     command(commands.run, loading, building)
     command(commands.load, loading).add_argument("--table", action="append", help="only this table; may be repeated")
     command(commands.preview)
-    command(commands.build, building).add_argument("--run-id", help="repeat a stopped build's id to finish it")
+
+    build = command(commands.build, building)
+    build.add_argument("--run-id", help="repeat a stopped build's id to finish it")
+    build.add_argument("--without-deleted", action="store_true", help="leave out the ids that mark-deletes has found")
     command(commands.refresh)
 
     ingest = command(commands.ingest, streaming)

@@ -24,7 +24,7 @@ def load_audit(bronze: Bronze) -> DataFrame:
 
     on_time = F.col("previous_load").isNull() | (F.col(UPDATED_AT) > F.col("previous_load"))
     sizes = (
-        skew_join(rows, loads, load)
+        skew_join(rows.select("row_id", UPDATED_AT, *load), loads, load)
         .groupBy(*load, "previous_load")
         .agg(
             F.count("*").alias("row_count"),

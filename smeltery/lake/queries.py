@@ -11,7 +11,7 @@ from smeltery.lake.keyed import KeyedTable, upsert
 from smeltery.lake.partitioned import create_monthly_table, read_date_range
 from smeltery.lake.warehouse import Warehouse
 from smeltery.model import INGESTED_AT, LISTING_COLUMNS, UPDATED_AT
-from smeltery.operators.frames import stacked
+from smeltery.operators.frames import first_rows, stacked
 from smeltery.plans import gold, silver
 from smeltery.plans.load import load_schema
 from smeltery.plans.queries import RUN_STAMP
@@ -75,7 +75,7 @@ def ctas_sample(spark: SparkSession, data_dir: str, rows: int = 10) -> DataFrame
     warehouse = Warehouse.scratch(spark)
     warehouse.create_schemas("silver")
     name = warehouse.sql_name("silver.test")
-    catalog.create_table_as(name, Bronze.in_folder(spark, data_dir).orders.limit(rows))
+    catalog.create_table_as(name, first_rows(Bronze.in_folder(spark, data_dir).orders, rows))
     return spark.table(name)
 
 

@@ -25,6 +25,11 @@ def greatest(rows: DataFrame, column: str):
     return rows.agg(F.max(column)).first()[0]
 
 
+def first_rows(rows: DataFrame, count: int) -> DataFrame:
+    """Any few rows. Writing ``rows.limit(count)`` would open every file, whereas this stops at the first."""
+    return status_frame(rows.sparkSession, (row.asDict() for row in rows.take(count)), rows.schema.toDDL())
+
+
 def status_frame(spark: SparkSession, records: Iterable[Mapping[str, object]], columns: str) -> DataFrame:
     """A job's status records as a DataFrame. Through Arrow they become a literal of known size."""
     schema = StructType.fromDDL(columns)

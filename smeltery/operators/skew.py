@@ -6,17 +6,22 @@ so hot keys are salted explicitly. Which keys count as hot changes the speed, ne
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smeltery.functions.times import stamp
 from smeltery.operators.frames import stacked
 
 SALT = "_salt"
 
 MIN_HOT_SHARE = 0.001
 MAX_HOT_KEYS = 1000
-SAMPLE_BYTES = 1 << 18
+SAMPLE_BYTES = 1 << 20
+MIN_SAMPLE_ROWS = 10_000
+MIN_PIECES = 64
+MAX_PIECES = 16_384
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -35,8 +40,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def pieces_per_hot_key(spark: SparkSession) -> int:
-    """Enough pieces for one key to reach every shuffle partition."""
-    return max(64, shuffle_partitions(spark))
+    """About one piece per shuffle partition. The upper limit bounds the copies that salting makes of a parent."""
+    return min(MAX_PIECES, max(MIN_PIECES, shuffle_partitions(spark)))
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
@@ -44,22 +49,23 @@ def hot_keys(rows: DataFrame, key: str) -> list:
 
     They are counted in a fixed-size sample of that one column and come commonest first. A hot key
     holds at least ``MIN_HOT_SHARE`` of the sample, so there cannot be more than ``MAX_HOT_KEYS``.
-    ``rows`` should be stored data: after a join, the size that sets the sampling rate is unknown.
     """
     if is_small(rows):
         return []
     keys = rows.select(key)
-    sample = keys.sample(min(1.0, SAMPLE_BYTES / max(1, estimated_bytes(keys))), seed=0)
-    counts = sample.rollup(key).agg(F.count("*").alias("_rows"), F.grouping(key).alias("_is_total"))
-    commonest = counts.orderBy(F.desc("_is_total"), F.desc("_rows")).take(1 + MAX_HOT_KEYS)
+    fraction = SAMPLE_BYTES / max(1, estimated_bytes(keys))
+    sampled, commonest = _commonest(keys, fraction)
+    if fraction < 1 and sampled < MIN_SAMPLE_ROWS:
+        # The estimate was far too high, as it is for very wide rows and for tables without statistics.
+        sampled, commonest = _commonest(keys, 2 * MIN_SAMPLE_ROWS / max(1, keys.count()))
     share = max(MIN_HOT_SHARE, 0.25 / shuffle_partitions(rows.sparkSession))
-    return [row[key] for row in commonest[1:] if row["_rows"] >= share * commonest[0]["_rows"]]
+    return [value for value, count in commonest if count >= share * sampled]
 
 
 def is_among(key: str, values: Sequence) -> Column:
     """Like ``isin``, except that a null among the values matches null keys."""
-    listed = F.col(key).isin([value for value in values if value is not None])
-    return F.when(F.col(key).isNull(), None in values).otherwise(listed)
+    literals = [stamp(value) if isinstance(value, datetime) else value for value in values if value is not None]
+    return F.when(F.isnull(key), None in values).otherwise(F.col(key).isin(literals))
 
 
 def skew_join(
@@ -74,15 +80,18 @@ def skew_join(
     """An inner or left-sided equi-join in which no parent's children pile up in one task.
 
     Rows match if they agree in the columns ``on`` and meet any further ``condition``. The
-    children's columns come first. Hot keys are sought in the first column of ``on``. Unless
-    ``children`` is a stored table, pass the one that it derives from as ``profile``, and they are
-    sought there instead.
+    children's columns come first.
+
+    Parents within the broadcast threshold are broadcast. Otherwise the hot keys of the first column
+    of ``on`` are salted. If ``children`` is costly to compute, pass the stored table that it
+    derives from as ``profile``, and they are sought there instead.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat unmatched parents")
     keys = [on] if isinstance(on, str) else list(on)
-    hot = [] if is_small(parents) else hot_keys(children if profile is None else profile, keys[0])
-    if hot:
+    if is_small(parents):
+        parents = F.broadcast(parents)
+    elif hot := hot_keys(children if profile is None else profile, keys[0]):
         children, parents = _with_salt(children, keys[0], split=hot), _with_salt(parents, keys[0], repeat=hot)
     return _join(children, parents, keys, how, condition)
 
@@ -93,15 +102,16 @@ def many_to_many_join(left: DataFrame, right: DataFrame, key: str, *, profile: D
     Each hot key is split on the side that has more of it. ``profile`` stands in for ``left``, as in
     ``skew_join``.
     """
-    fuller_side = {}
-    if is_small(left):
+    if is_small(right):
         # A small table is read by one task, which would otherwise produce the whole, much larger result.
-        left = left.repartition(left.columns[0])
-    elif not is_small(right):
-        sides = {"left": (left if profile is None else profile).select(key), "right": right.select(key)}
-        sided = stacked("side", sides).dropna().select(F.struct(key, "side").alias("sided"))
-        fuller_side = dict(reversed(hot_keys(sided, "sided")))
-    if fuller_side:
+        spread = left.repartition(left.columns[0]) if is_small(left) else left
+        return _join(spread, F.broadcast(right), [key], "inner")
+    if is_small(left):
+        return _join(F.broadcast(left), right, [key], "inner")
+
+    sides = stacked("side", {"left": (left if profile is None else profile).select(key), "right": right.select(key)})
+    if hot := hot_keys(sides.dropna().select(F.struct(key, "side").alias("sided")), "sided"):
+        fuller_side = dict(reversed(hot))
         hot_left = [value for value, side in fuller_side.items() if side == "left"]
         hot_right = [value for value, side in fuller_side.items() if side == "right"]
         left = _with_salt(left, key, split=hot_left, repeat=hot_right)
@@ -117,6 +127,15 @@ def clustered(rows: DataFrame, key: str) -> DataFrame:
     return rows if hot_keys(rows, key) else rows.repartition(key)
 
 
+def _commonest(keys: DataFrame, fraction: float) -> tuple[int, list[tuple]]:
+    """The size of a sample of the one-column frame ``keys``, and its commonest values with their counts."""
+    [key] = keys.columns
+    counts = keys.sample(min(1.0, fraction), seed=0).rollup(key).agg(F.count("*"), F.grouping(key))
+    ranked = counts.toDF("value", "rows", "is_total").orderBy(F.desc("is_total"), F.desc("rows"))
+    found = ranked.take(1 + MAX_HOT_KEYS)
+    return found[0].rows if found else 0, [(row.value, row.rows) for row in found[1:]]
+
+
 def _with_salt(rows: DataFrame, key: str, *, split: Sequence = (), repeat: Sequence = ()) -> DataFrame:
     """Add ``SALT`` to one side of a join. The other side must ``repeat`` the keys that this one is to ``split``.
 

@@ -108,7 +108,9 @@ def load_table(
     elif look_back == WHOLE_TABLE:
         batch = _differing_rows(source.read(table), warehouse.read(target))
     elif look_back is not None:
-        watermark, batch = _unseen_versions(source, table, warehouse.read(target), look_back)
+        last_change = _last_change(warehouse, target)
+        watermark = last_change - look_back if last_change else None
+        batch = _unseen_versions(source, table, warehouse.read(target), watermark)
     elif label in target.folders.values():
         return LoadResult(table, ALREADY_LOADED)
     else:
@@ -145,29 +147,36 @@ def with_default_stamps(rows: DataFrame, run_stamp: datetime) -> DataFrame:
 
 
 def _last_load(warehouse: Warehouse, table: Table) -> datetime | None:
-    """The greatest stored stamp. Earlier loads' folders are read only if the last one holds no row."""
+    """The greatest stored load stamp. The folders of earlier loads are not opened."""
     last = max(table.folders.values())
-    found = greatest(warehouse.read(table.part(lambda label: label in (UNLABELLED, last))), INGESTED_AT)
-    if last != UNLABELLED and (found is None or stamp_text(found) < last):
-        return greatest(warehouse.read(table), INGESTED_AT)
-    return found
-
-
-def _unseen_versions(
-    source: Source, table: str, stored: DataFrame, look_back: timedelta
-) -> tuple[datetime | None, DataFrame]:
-    """The start of the look-back, and the source rows since whose id and ``updated_at`` are new."""
-    newest = greatest(stored, UPDATED_AT)
-    if newest is None:
-        bound, candidates = None, source.read(table)
+    recent = warehouse.read(table.part(lambda label: label in (UNLABELLED, last)))
+    return _greatest_since(recent, INGESTED_AT, last) or greatest(warehouse.read(table), INGESTED_AT)
+
+
+def _last_change(warehouse: Warehouse, table: Table) -> datetime | None:
+    """The greatest stored ``updated_at``, which is sought first in the days before the last load."""
+    rows, last = warehouse.read(table), max(table.folders.values())
+    return _greatest_since(rows, UPDATED_AT, last, margin=timedelta(days=7)) or greatest(rows, UPDATED_AT)
+
+
+def _greatest_since(rows: DataFrame, column: str, label: str, margin: timedelta = timedelta(0)) -> datetime | None:
+    """The greatest value from ``margin`` before a load on, if any. The bound lets the scan skip older files."""
+    if label == UNLABELLED:
+        return None
+    return greatest(rows.where(F.col(column) >= stamp(datetime.fromisoformat(label) - margin)), column)
+
+
+def _unseen_versions(source: Source, table: str, stored: DataFrame, since: datetime | None) -> DataFrame:
+    """The source rows from ``since`` on, or all if that is None, whose id and ``updated_at`` are new."""
+    if since is None:
+        candidates = source.read(table)
     else:
-        bound = newest - look_back
-        candidates = source.read(table, changed_after=bound - timedelta(microseconds=1))
-        stored = stored.where(F.col(UPDATED_AT) >= stamp(bound))
+        candidates = source.read(table, changed_after=since - timedelta(microseconds=1))
+        stored = stored.where(F.col(UPDATED_AT) >= stamp(since))
     key = candidates.columns[0]
     seen = stored.select(F.col(key).alias("_id"), F.col(UPDATED_AT).alias("_updated")).distinct()
     same_version = F.col(key).eqNullSafe(F.col("_id")) & F.col(UPDATED_AT).eqNullSafe(F.col("_updated"))
-    return bound, materialized(candidates.join(seen, same_version, "left_anti"))
+    return materialized(candidates.join(seen, same_version, "left_anti"))
 
 
 def _differing_rows(offered: DataFrame, stored: DataFrame) -> DataFrame:

@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 from smeltery.functions.times import stamp, stamp_text
 from smeltery.lake.releases import UNLABELLED, Table
 from smeltery.lake.warehouse import Warehouse
-from smeltery.model import INGESTED_AT
+from smeltery.model import INGESTED_AT, PRIMARY_KEYS
+from smeltery.operators.skew import skew_join
 from smeltery.operators.timeline import Timeline
 from smeltery.operators.versions import latest_version
-from smeltery.session import concurrently
+from smeltery.session import concurrently, materialized
+from smeltery.sources.base import Source
+from smeltery.sources.bronze import Bronze
 
 
 def without_repeats(rows: DataFrame, key: str) -> DataFrame:
@@ -27,7 +30,7 @@ def remove_repeats(warehouse: Warehouse, table: str) -> None:
     """Rewrite a bronze table without the rows that doubled or repeated loads added."""
     stored = warehouse.require(f"bronze.{table}")
     rows = warehouse.read(stored)
-    warehouse.publish(warehouse.stage(stored, without_repeats(rows, rows.columns[0])))
+    warehouse.publish(warehouse.stage(stored, without_repeats(rows, rows.columns[0])), notes=stored.notes)
 
 
 def roll_back(warehouse: Warehouse, moment: datetime) -> dict[str, int]:
@@ -63,3 +66,27 @@ def with_deletes_marked(versions: DataFrame, source: DataFrame, key: str) -> Dat
     """
     alive = source.select(key, F.lit(False).alias("is_deleted"))
     return latest_version(versions, key).drop(INGESTED_AT).join(alive, key, "left").fillna({"is_deleted": True})
+
+
+def mark_deletes(warehouse: Warehouse, bronze: Bronze, source: Source, table: str) -> DataFrame:
+    """Store one of the shop's tables ``with_deletes_marked`` as ``silver.marked_<table>``, and return it."""
+    marked = with_deletes_marked(bronze.table(table), source.read(table), PRIMARY_KEYS[table])
+    return warehouse.replace(_marked_name(table), marked)
+
+
+def without_deleted(warehouse: Warehouse, bronze: Bronze) -> Bronze:
+    """The stored rows less those of the ids that ``mark_deletes`` has found deleted."""
+    tables = warehouse.tables()
+
+    def remaining(name: str) -> DataFrame:
+        rows, marked = bronze.stored.table(name), tables.get(_marked_name(name))
+        if marked is None:
+            return rows
+        deleted = materialized(warehouse.read(marked).where("is_deleted").select(PRIMARY_KEYS[name]))
+        return skew_join(rows, deleted, PRIMARY_KEYS[name], "left_anti")
+
+    return Bronze(remaining)
+
+
+def _marked_name(table: str) -> str:
+    return f"silver.marked_{table}"

@@ -67,8 +67,8 @@ class Mart:
     @property
     def fact_columns(self) -> list[str]:
         """The columns of ``facts`` that the mart depends on."""
-        reference = [self.parent.column] if self.parent else []
-        return [PRIMARY_KEYS[self.facts], *reference, *self.grain, self.measure, *VERSION_ORDER]
+        parent_id = [self.parent.column] if self.parent else []
+        return [PRIMARY_KEYS[self.facts], *parent_id, *self.grain, self.measure, *VERSION_ORDER]
 
     @property
     def lookups(self) -> list[str]:

@@ -16,9 +16,10 @@ from smeltery.plans import gold, silver
 from smeltery.plans.build import ALL_TABLES, build_warehouse, run_source_to_gold
 from smeltery.plans.drills import stop_load_midway, stop_while_writing
 from smeltery.plans.load import WHOLE_TABLE, batch_of, load_schema, load_table, preview_load, with_default_stamps
-from smeltery.plans.maintenance import remove_repeats, roll_back, with_deletes_marked
+from smeltery.plans.maintenance import mark_deletes, remove_repeats, roll_back, without_deleted
 from smeltery.plans.marts import CUSTOMER_LTV, DAILY_SALES, PRODUCT_SALES, Mart
 from smeltery.plans.refresh import refresh_mart
+from smeltery.session import concurrently
 from smeltery.sources.bronze import Bronze, scratch_copy
 from smeltery.sources.folder import FolderSource, read_source_table
 
@@ -248,8 +249,17 @@ def load_rollback(spark: SparkSession, data_dir: str, moment: datetime = FIRST_B
 
 def mark_source_deletes(spark: SparkSession, data_dir: str, table: str = "order_items") -> DataFrame:
     """Write a table's newest versions with a mark on those that the source has deleted."""
-    versions, source = Bronze.in_folder(spark, data_dir).table(table), read_source_table(spark, data_dir, table)
-    return _store(f"silver.marked_{table}", with_deletes_marked(versions, source, versions.columns[0]))
+    source, bronze = FolderSource(spark, data_dir), Bronze.in_folder(spark, data_dir)
+    return mark_deletes(Warehouse.scratch(spark), bronze, source, table)
+
+
+def daily_sales_without_deleted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mark the deleted orders and customers, then write daily sales as if they had never been loaded."""
+    source, bronze = FolderSource(spark, data_dir), Bronze.in_folder(spark, data_dir)
+    warehouse = Warehouse.scratch(spark)
+    concurrently(spark, lambda table: mark_deletes(warehouse, bronze, source, table), ["orders", "customers"])
+    orders = silver.orders(without_deleted(warehouse, bronze).current())
+    return warehouse.replace(DAILY_SUMMARY, gold.daily_sales_summary(orders))
 
 
 def _current(spark: SparkSession, data_dir: str) -> Bronze:

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from smeltery.model import TABLES
+from smeltery.model import PRIMARY_KEYS, TABLES
 from smeltery.sql import ORDER_TOTALS, RUN_STAMP, after_load, cleaned, current, next_batch, per_table, stored, total
 
 Tables = Callable[[str], str]
@@ -84,6 +84,10 @@ CURRENT_DAILY_SALES = _daily_sales(current)
 
 DAILY_SALES_AT_YEAR_START = _daily_sales(lambda table: current(table, "ingestion_timestamp < '2025-01-01'"))
 
+DAILY_SALES_WITHOUT_DELETED = _daily_sales(
+    lambda table: current(table, f"{PRIMARY_KEYS[table]} IN (SELECT {PRIMARY_KEYS[table]} FROM src_{table})")
+)
+
 DAILY_SALES_AFTER_LOAD = _daily_sales(after_load)
 
 DAILY_SALES_AROUND_REBUILD = f"""

@@ -7,7 +7,6 @@ from smeltery.lake.warehouse import Warehouse
 from smeltery.model import ITEM_ORDER, ORDER_CUSTOMER
 from smeltery.operators.frames import union_all
 from smeltery.operators.skew import skew_join
-from smeltery.session import concurrently
 from smeltery.sources.bronze import Bronze
 
 
@@ -21,15 +20,13 @@ def write_customer_sample(warehouse: Warehouse, bronze: Bronze, fraction: float
     """Replace ``silver.sample_customers``, ``sample_orders`` and ``sample_order_items`` together."""
     chosen = _is_chosen(fraction, seed)
     drawn = bronze.with_tables(customers=bronze.customers.where(chosen), orders=bronze.orders.where(chosen))
-    linked = drawn.with_tables(orders=drawn.with_parent(drawn.orders, ORDER_CUSTOMER))
-    sample = {
-        "customers": linked.customers,
-        "orders": linked.orders,
-        "order_items": linked.with_parent(bronze.order_items, ITEM_ORDER),
-    }
-    staged = concurrently(warehouse.spark, lambda name: warehouse.stage(f"silver.sample_{name}", sample[name]), sample)
-    warehouse.publish(*staged)
-    return bronze.with_tables(**dict(zip(sample, map(warehouse.read, staged))))
+    customers = warehouse.stage("silver.sample_customers", drawn.customers)
+    drawn = drawn.with_tables(customers=warehouse.read(customers))
+    orders = warehouse.stage("silver.sample_orders", drawn.with_parent(drawn.orders, ORDER_CUSTOMER))
+    drawn = drawn.with_tables(orders=warehouse.read(orders))
+    items = warehouse.stage("silver.sample_order_items", drawn.with_parent(drawn.order_items, ITEM_ORDER))
+    warehouse.publish(customers, orders, items)
+    return drawn.with_tables(order_items=warehouse.read(items))
 
 
 def rows_per_customer(bronze: Bronze) -> DataFrame:
@@ -37,6 +34,6 @@ def rows_per_customer(bronze: Bronze) -> DataFrame:
     own = bronze.customers.groupBy("customer_id").agg(F.count("*").alias("customer_rows"))
     orders = bronze.orders.groupBy("customer_id", "order_id").agg(F.count("*").alias("order_rows"))
     items = bronze.order_items.groupBy("order_id").agg(F.count("*").alias("item_rows"))
-    counts = union_all([own, skew_join(orders, items, "order_id", "left")])
+    counts = union_all([own, skew_join(orders, items, "order_id", "left", profile=bronze.orders)])
     names = ("customer_rows", "order_rows", "item_rows")
     return counts.groupBy("customer_id").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in names))

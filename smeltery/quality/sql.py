@@ -128,7 +128,8 @@ PUBLISH_DECISIONS = f"""
         true AS published, n AS live_rows
     FROM clean
     UNION ALL
-    SELECT 2, raw.n, repeated, unnamed, orphaned, repeated + unnamed + orphaned = 0 AS passed, if(passed, raw.n, clean.n)
+    SELECT 2, raw.n, repeated, unnamed, orphaned, repeated + unnamed + orphaned = 0 AS passed,
+        if(passed, raw.n, clean.n)
     FROM raw, clean
 """
 
@@ -147,7 +148,8 @@ LOOK_BACK_COVERAGE = per_table(
     lambda table, key: f"""
         WITH offered AS (
             SELECT updated_at, (SELECT max(updated_at) FROM bronze_{table}) AS newest, NOT EXISTS (
-                SELECT 1 FROM bronze_{table} b WHERE b.{key} = s.{key} AND b.updated_at IS NOT DISTINCT FROM s.updated_at
+                SELECT 1 FROM bronze_{table} b
+                WHERE b.{key} = s.{key} AND b.updated_at IS NOT DISTINCT FROM s.updated_at
             ) AS is_new
             FROM src_{table} s
         )

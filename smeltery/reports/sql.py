@@ -126,6 +126,7 @@ FREQUENT_PRODUCT_SETS = f"""
         FROM found JOIN lines USING (order_id) WHERE product_id > products[-1]
         QUALIFY count(*) OVER (PARTITION BY grown) >= 10
     )
-    SELECT array_to_string(products, ',') AS product_ids, CAST(len(products) AS INT) AS set_size, count(*) AS order_count
+    SELECT array_to_string(products, ',') AS product_ids, CAST(len(products) AS INT) AS set_size,
+        count(*) AS order_count
     FROM found WHERE len(products) > 1 GROUP BY products
 """

@@ -25,7 +25,7 @@ LONGEST_EDIT_DELAY = timedelta(days=30)
 
 @dataclass(frozen=True)
 class SampleSource:
-    """The shop's four tables, with unique keys and emails, and a parent for every reference.
+    """The shop's four tables, with unique keys and emails, and a parent for every foreign key.
 
     Each value is a hash of its row's id and ``seed``, so any read, and any retried task, sees the
     same rows.

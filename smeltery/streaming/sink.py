@@ -56,7 +56,7 @@ class Sink:
         context = self.warehouse.spark.sparkContext
 
         def publish(batch: DataFrame, number: int) -> None:
-            note = f"stream.{context.getLocalProperty('sql.streaming.queryId')}"
+            note = f"stream.{self.name}.{context.getLocalProperty('sql.streaming.queryId')}"
             if any(int(table.notes.get(note, -1)) >= number for table in self.warehouse.tables().values()):
                 # Stateful operators commit their state only if the batch runs.
                 batch.write.format("noop").mode("append").save()

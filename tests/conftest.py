@@ -4,9 +4,9 @@ from pathlib import Path
 import pytest
 
 from smeltery.lake.warehouse import Warehouse
-from smeltery.session import build_session, session_conf
+from smeltery.session import build_session
 from tests.odd_shop import odd_tables
-from tests.support import NOTHING_IS_SMALL, write_tables
+from tests.support import NOTHING_IS_SMALL, session_conf, write_tables
 
 
 @pytest.fixture(scope="session")

@@ -11,7 +11,8 @@ PRODUCT_IDS = [0, *range(1, 16), HUGE_ID]
 ITEM_IDS = [*range(1, 700), HUGE_ID]
 NEVER_LOADED = 9999
 
-NAMES = [None, "", "  ", "Ann Lee", "\tANN LEE \r\n", "Ann  Lee", "\xa0Bo\xa0", "ÉLAN\f", "ΟΔΟΣ", "İL", "🌿" * 255, "x" * 256]
+LONG_NAMES = ["🌿" * 255, "x" * 256]
+NAMES = [None, "", "  ", "Ann Lee", "\tANN LEE \r\n", "Ann  Lee", "\xa0Bo\xa0", "ÉLAN\f", "ΟΔΟΣ", "İL", *LONG_NAMES]
 EMAILS = [None, "", "a@b.c", "a@b.cd", "🌿🌿🌿", " a@b  ", " " * 7, "Shared@Shop.test", " shared@shop.test\t"]
 MONEY = [None, *map(Decimal, ["0.00", "-4.50", "0.01", "0.02", "19.99", "19.99", "250.00", "7.35", "99999999.99"])]
 QUANTITIES = [None, 0, -2, 1, 1, 2, 3, 5, 10, 2**31 - 1]
@@ -33,12 +34,8 @@ LOADS = [
     datetime(2025, 5, 12),
     datetime(2025, 6, 1, 2),
 ]
-DATES = [
-    None,
-    date(1970, 1, 1),
-    date(2042, 3, 15),
-    *(date(2024, 11, 14) + timedelta(days) for days in (-200, -90, 0, 1, 17, 62, 63, 106, 107, 167, 168, 196, 197, 199)),
-]
+DAYS = (-200, -90, 0, 1, 17, 62, 63, 106, 107, 167, 168, 196, 197, 199)
+DATES = [None, date(1970, 1, 1), date(2042, 3, 15), *(date(2024, 11, 14) + timedelta(days) for days in DAYS)]
 
 
 def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:

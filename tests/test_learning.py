@@ -71,7 +71,8 @@ def test_recommendations_foresee_more_purchases_than_best_sellers_do(spark, larg
 
     is_early = purchases.first_ordered < date(2025, 3, 1)
     early, later = (set(zip(part.customer_id, part.product_id)) for part in (purchases[is_early], purchases[~is_early]))
-    customers, best_sellers = {customer for customer, _ in early}, purchases[is_early].product_id.value_counts().index[:60]
+    customers = {customer for customer, _ in early}
+    best_sellers = purchases[is_early].product_id.value_counts().index[:60]
     plain = [[(customer, key) for key in best_sellers if (customer, key) not in early][:10] for customer in customers]
     foreseen = {pair for pair in later & set(rows_of(offered)) if pair[0] in customers}
     assert len(foreseen) > 1.2 * sum(pair in later for pairs in plain for pair in pairs)

@@ -64,6 +64,21 @@ def test_an_unreadable_table_is_an_error_and_not_a_full_reload(load, warehouse):
     assert len(warehouse.require("bronze.customers").folders) == 1
 
 
+def test_a_load_opens_no_file_of_the_loads_before_the_last(load, warehouse):
+    load(10, {1: 1})
+    first_files = files_under(warehouse.root)
+    load(20, {1: 15})
+    for file in first_files:
+        # Made-up damage: a read that opened this file would fail.
+        file.write_bytes(b"damaged")
+    assert load(30, {1: 25}).watermark == day(20)
+
+
+def test_a_look_back_starts_from_the_last_change_however_long_ago_that_was(load):
+    load(100, {1: 9})
+    assert load(101, {1: 9}, look_back=timedelta(days=3)).watermark == day(6)
+
+
 def test_a_look_back_catches_late_rows_up_to_its_bound_and_stores_none_twice(load, warehouse):
     load(10, {1: 9})
     late = {1: 9, 2: 6, 3: 5.999, 4: None}

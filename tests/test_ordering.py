@@ -12,8 +12,7 @@ from smeltery.operators import as_of
 from smeltery.operators.as_of import as_of_join
 from smeltery.operators.ranking import with_running_total
 from smeltery.operators.timeline import Timeline
-from smeltery.session import session_conf
-from tests.support import FIXED_PARTITIONS, day, frame, largest_share, rows_of
+from tests.support import FIXED_PARTITIONS, day, frame, largest_share, rows_of, session_conf
 
 
 def test_a_hot_history_is_cut_into_blocks_without_losing_neighbours(spark, at_scale):

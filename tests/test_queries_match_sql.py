@@ -12,10 +12,9 @@ from smeltery.quality import queries as quality
 from smeltery.quality import sql as quality_sql
 from smeltery.reports import queries as reports
 from smeltery.reports import sql as reports_sql
-from smeltery.session import session_conf
 from smeltery.streaming import queries as streaming
 from smeltery.streaming import sql as streaming_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, session_conf
 
 STATEMENTS = {
     plans.bronze_first_load: plans_sql.FIRST_LOAD_ROWS,
@@ -50,6 +49,7 @@ STATEMENTS = {
     plans.bronze_remove_repeats: plans_sql.ORDER_ITEMS_WITHOUT_REPEATS,
     plans.load_rollback: plans_sql.ROLLBACK_REPORT,
     plans.mark_source_deletes: plans_sql.ORDER_ITEMS_WITH_DELETES,
+    plans.daily_sales_without_deleted: plans_sql.DAILY_SALES_WITHOUT_DELETED,
     lake.adhoc_table_scan: lake_sql.ALL_BRONZE_PRODUCTS,
     lake.adhoc_sql_across_layers: lake_sql.CUSTOMERS_WITHOUT_VALUE,
     lake.declared_table_load: lake_sql.ALL_LISTINGS,

@@ -10,7 +10,7 @@ from smeltery.sources.sample import TABLE_ROWS, SampleSource
 from tests.support import day, rows_of
 
 
-def test_the_tables_have_the_models_columns_keys_and_references(spark):
+def test_the_tables_have_the_models_columns_keys_and_parents(spark):
     source = SampleSource(spark, scale=0.5)
     for name, key in PRIMARY_KEYS.items():
         rows = source.read(name)

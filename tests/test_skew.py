@@ -3,13 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from smeltery.operators import lookup
+from smeltery.operators import lookup, skew
 from smeltery.operators.lookup import narrowed, with_keys, without_keys
 from smeltery.operators.skew import hot_keys, many_to_many_join, skew_join
 from smeltery.operators.versions import latest_version, version_changes
-from smeltery.session import materialized, session_conf
+from smeltery.session import materialized
 from smeltery.sources.bronze import Bronze
-from tests.support import FIXED_PARTITIONS, day, frame, largest_share, plan_of, rows_of
+from tests.support import FIXED_PARTITIONS, day, frame, largest_share, plan_of, rows_of, session_conf
 
 HOT = 7
 
@@ -29,6 +29,11 @@ def test_hot_keys_include_null(at_scale, children):
     assert hot_keys(children, "key") == [HOT, None]
 
 
+def test_hot_keys_are_found_although_the_size_estimate_is_far_too_high(monkeypatch, children):
+    monkeypatch.setattr(skew, "estimated_bytes", lambda rows: 2**63)
+    assert hot_keys(children, "key") == [HOT, None]
+
+
 def test_a_small_table_is_not_profiled(children):
     assert hot_keys(children, "key") == []
 

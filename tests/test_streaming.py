@@ -73,6 +73,14 @@ def test_a_crash_neither_loses_nor_doubles_rows_in_either_table(spark, sink, odd
     assert {row.status for row in accepted.collect()} == {"accepted"}
 
 
+def test_two_streams_into_one_warehouse_keep_their_batches_apart(spark, warehouse):
+    feed = Feed(spark.range(5), F.lit(0))
+    feed.deliver(0)
+    for name in ("first", "second"):
+        layers.ingest(feed.stream, "numbers", Sink(warehouse, name)).awaitTermination()
+    assert warehouse.read("bronze.numbers").count() == 10
+
+
 def test_lifetime_value_follows_each_delivery_and_ignores_a_stale_version(spark, sink):
     early, late = date(2025, 1, 1), date(2025, 2, 1)
     versions = [(1, 1, early, 10, 5, 0), (2, 1, late, 20, 5, 0), (1, 2, early, 15, 6, 1), (1, 1, early, 99, 4, 2)]

@@ -12,8 +12,7 @@ from smeltery.lake.releases import PublishConflict
 from smeltery.lake.upkeep import compact, unused_folders
 from smeltery.lake.warehouse import MAIN, Warehouse
 from smeltery.plans.drills import stop_while_writing
-from smeltery.session import session_conf
-from tests.support import NOTHING_IS_SMALL, files_under, frame, rows_of
+from tests.support import NOTHING_IS_SMALL, files_under, frame, rows_of, session_conf
 
 NAME = "silver.numbers"
 
