@@ -30,7 +30,7 @@ def daily_sales_restatements(spark: SparkSession, data_dir: str, since: datetime
     """Publish daily sales as of ``since`` and again now, and list the already published days that changed."""
     warehouse, bronze, name = Warehouse.scratch(spark), Bronze.in_folder(spark, data_dir), "gold.daily_sales"
     for state in (bronze.loaded_before(since), bronze):
-        warehouse.replace(name, gold.daily_sales_summary(silver.orders(state.current())))
+        warehouse.replace(name, gold.daily_sales_summary(silver.orders(state.current(), counted=True)))
     earlier, live = warehouse.read(warehouse.require(name, release=1)), warehouse.read(name)
     return changes.restatements(earlier, live, "order_date", ["total_orders", "total_sales"])
 

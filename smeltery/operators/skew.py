@@ -92,7 +92,7 @@ def skew_join(
     if is_small(parents):
         parents = F.broadcast(parents)
     elif hot := hot_keys(children if profile is None else profile, keys[0]):
-        children, parents = _with_salt(children, keys[0], split=hot), _with_salt(parents, keys[0], repeat=hot)
+        children, parents = _salted(children, parents, keys[0], hot_left=hot)
     return _join(children, parents, keys, how, condition)
 
 
@@ -114,8 +114,7 @@ def many_to_many_join(left: DataFrame, right: DataFrame, key: str, *, profile: D
         fuller_side = dict(reversed(hot))
         hot_left = [value for value, side in fuller_side.items() if side == "left"]
         hot_right = [value for value, side in fuller_side.items() if side == "right"]
-        left = _with_salt(left, key, split=hot_left, repeat=hot_right)
-        right = _with_salt(right, key, split=hot_right, repeat=hot_left)
+        left, right = _salted(left, right, key, hot_left, hot_right)
     return _join(left, right, [key], "inner")
 
 
@@ -136,24 +135,26 @@ def _commonest(keys: DataFrame, fraction: float) -> tuple[int, list[tuple]]:
     return found[0].rows if found else 0, [(row.value, row.rows) for row in found[1:]]
 
 
-def _with_salt(rows: DataFrame, key: str, *, split: Sequence = (), repeat: Sequence = ()) -> DataFrame:
-    """Add ``SALT`` to one side of a join. The other side must ``repeat`` the keys that this one is to ``split``.
+def _salted(
+    left: DataFrame, right: DataFrame, key: str, hot_left: Sequence, hot_right: Sequence = ()
+) -> tuple[DataFrame, DataFrame]:
+    """Add ``SALT`` to both sides. Where a key is hot, each row gets one of many salts; opposite, each gets them all.
 
-    A row of a split key gets one of many salts, and a row of a repeated key gets them all. The one
-    salt hashes the row's first other column, normally its id, with its input partition, which
+    The one salt hashes the row's first other column, normally its id, with its input partition, which
     separates exact copies too. A retried task sees the same two values and picks the same salts.
     """
-    pieces = pieces_per_hot_key(rows.sparkSession)
-    salt = F.lit(0)
-    if split:
+    pieces = pieces_per_hot_key(left.sparkSession)
+
+    def with_salt(rows: DataFrame, split: Sequence, repeat: Sequence) -> DataFrame:
         row_id = next((name for name in rows.columns if name != key), key)
         drawn = F.pmod(F.hash(row_id, F.spark_partition_id()), F.lit(pieces))
-        salt = F.when(is_among(key, split), drawn).otherwise(0)
-    rows = rows.withColumn(SALT, salt)
-    if repeat:
+        rows = rows.withColumn(SALT, F.when(is_among(key, split), drawn).otherwise(0) if split else F.lit(0))
+        if not repeat:
+            return rows
         last = F.when(is_among(key, repeat), pieces - 1).otherwise(F.col(SALT))
-        rows = rows.withColumn(SALT, F.explode(F.sequence(SALT, last)))
-    return rows
+        return rows.withColumn(SALT, F.explode(F.sequence(SALT, last)))
+
+    return with_salt(left, hot_left, hot_right), with_salt(right, hot_right, hot_left)
 
 
 def _join(left: DataFrame, right: DataFrame, keys: list[str], how: str, condition: Column | None = None) -> DataFrame:

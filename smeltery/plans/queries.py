@@ -173,18 +173,20 @@ def current_silver_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def current_gold_customer_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write customer lifetime value, counting each order once."""
     current = _current(spark, data_dir)
-    return _store("gold.gold_customer_ltv", gold.customer_ltv(silver.customers(current), silver.orders(current)))
+    rows = gold.customer_ltv(silver.customers(current), silver.orders(current, counted=True))
+    return _store("gold.gold_customer_ltv", rows)
 
 
 def current_gold_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write product sales, counting each item once."""
     current = _current(spark, data_dir)
-    return _store("gold.gold_product_sales", gold.product_sales(silver.products(current), silver.order_items(current)))
+    rows = gold.product_sales(silver.products(current), silver.order_items(current, counted=True))
+    return _store("gold.gold_product_sales", rows)
 
 
 def current_gold_daily_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write daily sales, counting each order once."""
-    return _store(DAILY_SUMMARY, gold.daily_sales_summary(silver.orders(_current(spark, data_dir))))
+    return _store(DAILY_SUMMARY, gold.daily_sales_summary(silver.orders(_current(spark, data_dir), counted=True)))
 
 
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,7 +260,7 @@ def daily_sales_without_deleted(spark: SparkSession, data_dir: str) -> DataFrame
     source, bronze = FolderSource(spark, data_dir), Bronze.in_folder(spark, data_dir)
     warehouse = Warehouse.scratch(spark)
     concurrently(spark, lambda table: mark_deletes(warehouse, bronze, source, table), ["orders", "customers"])
-    orders = silver.orders(without_deleted(warehouse, bronze).current())
+    orders = silver.orders(without_deleted(warehouse, bronze).current(), counted=True)
     return warehouse.replace(DAILY_SUMMARY, gold.daily_sales_summary(orders))
 
 

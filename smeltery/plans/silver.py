@@ -3,10 +3,13 @@
 Given bronze as stored, every version and repeat of a row takes part, so joins multiply them.
 Given ``bronze.current()``, the same functions yield one row per id.
 
-A gold table that is built without storing silver can ask for the joined tables ``counted``. Equal
-parent rows are then joined once, and each result row says for how many ``COPIES`` it stands.
+A gold table that is built without storing silver can ask for the joined tables ``counted``. They
+then lack the columns that gold doesn't use. Rows that are equal without those are joined only once,
+and each result row says for how many ``COPIES`` it stands.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +22,21 @@ from smeltery.sources.bronze import Bronze
 MIN_EMAIL_LENGTH = 6
 COPIES = "copies"
 
+ORDER_COLUMNS = ["order_id", "customer_id", "customer_name", "order_date", "amount", CREATED_AT, UPDATED_AT]
+ITEM_COLUMNS = [
+    "order_item_id",
+    "order_id",
+    "customer_id",
+    "product_id",
+    "product_name",
+    "quantity",
+    "total_item_cost",
+    CREATED_AT,
+    UPDATED_AT,
+]
+COUNTED_ORDER_COLUMNS = ["customer_id", "order_date", "amount", COPIES]
+COUNTED_ITEM_COLUMNS = ["product_id", "quantity", "total_item_cost", COPIES]
+
 
 def usable_email(email: Column | str = "email") -> Column:
     """True for an address long enough to be real, null for a missing one."""
@@ -58,32 +76,22 @@ def products(bronze: Bronze) -> DataFrame:
 def orders(bronze: Bronze, *, counted: bool = False) -> DataFrame:
     """Orders with a positive amount, each with the uncleaned name of every row of its customer."""
     paid = bronze.orders.where(positive("amount")).withColumn(COPIES, F.lit(1))
-    names = bronze.customers.select("customer_id", F.col("name").alias("customer_name"))
-    rows = _with_parent_rows(bronze, paid, ORDER_CUSTOMER, names, counted).select(
-        "order_id", "customer_id", "customer_name", "order_date", "amount", CREATED_AT, UPDATED_AT, COPIES
-    )
-    return rows if counted else rows.drop(COPIES)
+    rows = _with_parent_rows(bronze, paid, ORDER_CUSTOMER, [] if counted else ["name"], counted)
+    return rows.withColumnRenamed("name", "customer_name").select(COUNTED_ORDER_COLUMNS if counted else ORDER_COLUMNS)
 
 
 def order_items(bronze: Bronze, *, counted: bool = False) -> DataFrame:
     """Items with a positive quantity, with their order's customer and their product's name and cost."""
     items = bronze.order_items.where(positive("quantity")).withColumn(COPIES, F.lit(1))
-    buyers = bronze.orders.select("order_id", "customer_id")
-    prices = bronze.products.select("product_id", F.col("name").alias("product_name"), "price")
-    ordered = _with_parent_rows(bronze, items, ITEM_ORDER, buyers, counted)
-    rows = _with_parent_rows(bronze, ordered, ITEM_PRODUCT, prices, counted).select(
-        "order_item_id",
-        "order_id",
-        "customer_id",
-        "product_id",
-        "product_name",
-        "quantity",
-        line_cost("quantity", "price").alias("total_item_cost"),
-        CREATED_AT,
-        UPDATED_AT,
-        COPIES,
+    ordered = _with_parent_rows(bronze, items, ITEM_ORDER, [] if counted else ["customer_id"], counted)
+    if counted:
+        ordered = ordered.groupBy("quantity", "product_id").agg(F.sum(COPIES).alias(COPIES))
+    return (
+        _with_parent_rows(bronze, ordered, ITEM_PRODUCT, ["price"] if counted else ["name", "price"], counted)
+        .withColumnRenamed("name", "product_name")
+        .withColumn("total_item_cost", line_cost("quantity", "price"))
+        .select(COUNTED_ITEM_COLUMNS if counted else ITEM_COLUMNS)
     )
-    return rows if counted else rows.drop(COPIES)
 
 
 def copies(rows: DataFrame) -> Column:
@@ -92,10 +100,12 @@ def copies(rows: DataFrame) -> Column:
 
 
 def _with_parent_rows(
-    bronze: Bronze, children: DataFrame, link: ForeignKey, parents: DataFrame, counted: bool
+    bronze: Bronze, children: DataFrame, link: ForeignKey, columns: Sequence[str], counted: bool
 ) -> DataFrame:
+    """Each child with ``columns`` of every row of its parent."""
+    parents = bronze.table(link.parent).select(link.column, *columns)
     if bronze.is_current:
-        return bronze.join(children, link, parents)
+        return bronze.join(children, link, parents) if columns else bronze.with_parent(children, link)
     if not counted:
         return many_to_many_join(children, parents, link.column, profile=bronze.table(link.child))
     distinct_parents = parents.groupBy(parents.columns).agg(F.count("*").alias("_repeats"))

@@ -1,8 +1,9 @@
 """The Spark session, the cluster's shared scratch folder, and running independent jobs side by side."""
 
 import tempfile
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 from uuid import uuid4
 
@@ -27,6 +28,19 @@ def build_session(conf: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("smeltery").config(map={**DEFAULT_CONF, **(conf or {})}).getOrCreate()
 
 
+@contextmanager
+def session_conf(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the duration of a block."""
+    before = {key: spark.conf.get(key) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder in ``spark.checkpoint.dir``, which every executor reaches and which outlives each of them.
 

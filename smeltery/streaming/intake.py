@@ -9,9 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 from smeltery.functions.times import epoch_seconds
 from smeltery.lake.keyed import KeyedTable
 from smeltery.model import INGESTED_AT, UPDATED_AT
+from smeltery.session import session_conf
 from smeltery.streaming.sink import Sink
 
 LATENESS = timedelta(days=2)
+# The state is a few days' totals. Each shuffle partition would write a state file of its own in every batch.
+FEW_PARTITIONS = {"spark.sql.shuffle.partitions": "4"}
 
 
 def intake_table(table: str) -> str:
@@ -38,4 +41,5 @@ def watch_intake(rows: DataFrame, table: str, sink: Sink, lateness: timedelta =
         .drop("window")
     )
     target = KeyedTable(sink.warehouse, intake_table(table), "load_date")
-    return sink.start(days, lambda changed: [target.stage_upsert(changed, ["row_count"])], output_mode="update")
+    with session_conf(rows.sparkSession, FEW_PARTITIONS):
+        return sink.start(days, lambda changed: [target.stage_upsert(changed, ["row_count"])], output_mode="update")

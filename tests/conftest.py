@@ -4,9 +4,9 @@ from pathlib import Path
 import pytest
 
 from smeltery.lake.warehouse import Warehouse
-from smeltery.session import build_session
+from smeltery.session import build_session, session_conf
 from tests.odd_shop import odd_tables
-from tests.support import NOTHING_IS_SMALL, session_conf, write_tables
+from tests.support import NOTHING_IS_SMALL, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
             "spark.master": "local[4]",
             "spark.driver.memory": "3g",
             "spark.sql.shuffle.partitions": "2",
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.warehouse.dir": str(home / "catalog"),
             "spark.ui.showConsoleProgress": "false",
         }

@@ -2,7 +2,6 @@
 
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
-from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -91,15 +90,3 @@ def assert_matches_sql(rows: DataFrame, statement: str, folder: str) -> None:
     assert rows.columns == list(expected.columns)
     found, wanted = rows_of(rows), Counter(expected.itertuples(index=False, name=None))
     assert found == wanted, f"extra: {list(found - wanted)[:5]}, missing: {list(wanted - found)[:5]}"
-
-
-@contextmanager
-def session_conf(spark: SparkSession, values: Mapping[str, str]):
-    before = {key: spark.conf.get(key) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)

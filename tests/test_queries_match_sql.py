@@ -1,5 +1,8 @@
 """Every query with a fixed result against its DuckDB statement, on ordinary, odd and empty tables."""
 
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from smeltery.history import queries as history
@@ -12,9 +15,10 @@ from smeltery.quality import queries as quality
 from smeltery.quality import sql as quality_sql
 from smeltery.reports import queries as reports
 from smeltery.reports import sql as reports_sql
+from smeltery.session import session_conf
 from smeltery.streaming import queries as streaming
 from smeltery.streaming import sql as streaming_sql
-from tests.support import assert_matches_sql, session_conf
+from tests.support import NOTHING_IS_SMALL, assert_matches_sql
 
 STATEMENTS = {
     plans.bronze_first_load: plans_sql.FIRST_LOAD_ROWS,
@@ -99,20 +103,29 @@ STATEMENTS = {
     streaming.stream_product_sales: streaming_sql.PRODUCT_TOTALS,
 }
 
-every_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+# The tables and session settings of each run. The odd rows meet the paths for large tables, and clock changes.
+RUNS = {
+    "shop": ("small_dir", {}),
+    "odd": ("odd_dir", {**NOTHING_IS_SMALL, "spark.sql.session.timeZone": "America/New_York"}),
+    "empty": ("empty_dir", {}),
+}
 
 
-@every_query
-def test_on_the_shop_tables(spark, small_dir, query):
-    assert_matches_sql(query(spark, small_dir), STATEMENTS[query], small_dir)
+@pytest.fixture(scope="module", params=list(RUNS))
+def comparisons(request, spark) -> dict[Callable, Future]:
+    """The finished comparison of each selected query. They run side by side, as each mostly waits for tiny jobs."""
+    tables, settings = RUNS[request.param]
+    folder = request.getfixturevalue(tables)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
 
+    def compare(query: Callable) -> None:
+        assert_matches_sql(query(spark, folder), STATEMENTS[query], folder)
 
-@every_query
-def test_on_odd_rows_and_hot_keys_in_a_zone_with_clock_changes(spark, at_scale, odd_dir, query):
-    with session_conf(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        assert_matches_sql(query(spark, odd_dir), STATEMENTS[query], odd_dir)
+    with session_conf(spark, settings), ThreadPoolExecutor(6) as pool:
+        queries = [test["query"] for test in selected if test["comparisons"] == request.param]
+        return {query: pool.submit(compare, query) for query in queries}
 
 
-@every_query
-def test_on_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), STATEMENTS[query], empty_dir)
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+def test_the_query_matches_its_sql(comparisons, query):
+    comparisons[query].result()

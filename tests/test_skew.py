@@ -7,9 +7,9 @@ from smeltery.operators import lookup, skew
 from smeltery.operators.lookup import narrowed, with_keys, without_keys
 from smeltery.operators.skew import hot_keys, many_to_many_join, skew_join
 from smeltery.operators.versions import latest_version, version_changes
-from smeltery.session import materialized
+from smeltery.session import materialized, session_conf
 from smeltery.sources.bronze import Bronze
-from tests.support import FIXED_PARTITIONS, day, frame, largest_share, plan_of, rows_of, session_conf
+from tests.support import FIXED_PARTITIONS, NOTHING_IS_SMALL, day, frame, largest_share, plan_of, rows_of
 
 HOT = 7
 
@@ -45,6 +45,14 @@ def test_salting_changes_no_row(at_scale, children, parents, how):
     assert rows_of(joined) == rows_of(children.join(parents, "key", how).select(joined.columns))
 
 
+def test_salts_agree_when_the_sides_come_from_sessions_with_different_settings(spark, at_scale, parents):
+    """A micro-batch belongs to the stream's own copy of the session."""
+    other = spark.newSession()
+    with session_conf(other, {**NOTHING_IS_SMALL, "spark.sql.shuffle.partitions": "100"}):
+        children = other.range(500).withColumn("key", F.lit(HOT))
+        assert skew_join(children, parents, "key", "left_semi").count() == 500
+
+
 def test_joins_that_keep_unmatched_parents_are_refused(children, parents):
     with pytest.raises(ValueError, match="full"):
         skew_join(children, parents, "key", "full")
