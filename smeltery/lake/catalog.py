@@ -48,19 +48,27 @@ def insert_rows(name: str, rows: DataFrame) -> None:
 def point_table(spark: SparkSession, name: str, schema: StructType, folders: Sequence[str]) -> None:
     """Make the external table ``name`` read ``folders``; with unchanged columns that is one step."""
     location, checksum = _literal(_pattern(folders)), str(zlib.crc32(schema.simpleString().encode()))
-    if spark.catalog.tableExists(name):
-        properties = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
-        if POINTER_PROPERTY not in properties:
-            raise ValueError(f"{name} is taken by a table or view that the warehouse doesn't own")
-        if properties[POINTER_PROPERTY] == checksum:
-            spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
-            return
+    registered = pointer_checksum(spark, name)
+    if registered == checksum:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
+        return
+    if registered:
         # The table is external, so this removes its entry and none of its files.
         spark.sql(f"DROP TABLE {name}")
     mark = f"TBLPROPERTIES ('{POINTER_PROPERTY}' = '{checksum}')"
     spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet LOCATION {location} {mark}")
 
 
+def pointer_checksum(spark: SparkSession, name: str) -> str | None:
+    """The checksum that ``point_table`` left on ``name``, or None if the name is free. Fails for any other table."""
+    if not spark.catalog.tableExists(name):
+        return None
+    properties = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
+    if POINTER_PROPERTY not in properties:
+        raise ValueError(f"{name} is taken by a table or view that the warehouse doesn't own")
+    return properties[POINTER_PROPERTY]
+
+
 def _pattern(folders: Sequence[str]) -> str:
     """One glob that matches exactly ``folders``."""
     if len(folders) == 1:

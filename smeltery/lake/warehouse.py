@@ -150,6 +150,7 @@ class Warehouse:
     def publish(self, *staged: Table, notes: Mapping[str, str] | None = None) -> None:
         """Make the staged tables live, all in one step, adding ``notes`` to each."""
         with self._publishing:
+            self._refuse_taken_names(staged)
             self.releases.add([table.with_notes(notes or {}) for table in staged])
             self._register(staged)
 
@@ -192,6 +193,11 @@ class Warehouse:
         self.create_schemas(*LAYERS)
         self._register(self.tables().values())
 
+    def _refuse_taken_names(self, staged: Iterable[Table]) -> None:
+        for table in staged:
+            if table.base is None and _layer_of(table.name) in LAYERS:
+                catalog.pointer_checksum(self.spark, self.sql_name(table.name))
+
     def _register(self, tables: Iterable[Table]) -> None:
         visible = [table for table in tables if _layer_of(table.name) in LAYERS]
         self.create_schemas(*{_layer_of(table.name) for table in visible})

@@ -27,11 +27,13 @@ class Progress:
     """Some bronze tables, compared with what a ledger has seen of them.
 
     ``continues`` is false if there is no ledger, or if bronze was rolled back or repaired since.
-    ``arrived`` has the unseen rows of the tables that have any. ``notes`` record that all rows have
-    been seen, and are to be published with the updated ledger.
+    ``now`` shows the tables as of the comparison, whatever is loaded after it. Its rows are those
+    ``seen`` and, for the tables that have any, those ``arrived``. ``notes`` record that all of them
+    have been seen, and are to be published with the updated ledger.
     """
 
     continues: bool
+    now: Bronze
     seen: Bronze
     arrived: Mapping[str, DataFrame]
     notes: Mapping[str, str]
@@ -42,7 +44,7 @@ def refresh_mart(warehouse: Warehouse, mart: Mart, bronze: Bronze) -> str:
     ledger = warehouse.table(mart.ledger)
     progress = progress_since(ledger, bronze, [mart.facts, *mart.lookups])
     if not progress.continues:
-        warehouse.publish(*stage_build(warehouse, mart, bronze), notes=progress.notes)
+        warehouse.publish(*stage_build(warehouse, mart, progress.now), notes=progress.notes)
         return BUILT
     if not progress.arrived:
         return UP_TO_DATE
@@ -50,7 +52,8 @@ def refresh_mart(warehouse: Warehouse, mart: Mart, bronze: Bronze) -> str:
     seen_facts = progress.seen.table(mart.facts)
     new_facts = progress.arrived.get(mart.facts, seen_facts.limit(0)).select(mart.fact_columns)
     changes = materialized(version_changes(seen_facts, new_facts, PRIMARY_KEYS[mart.facts]))
-    warehouse.publish(*stage_update(warehouse, mart, ledger, changes, bronze, progress.arrived), notes=progress.notes)
+    staged = stage_update(warehouse, mart, ledger, changes, progress.now, progress.arrived)
+    warehouse.publish(*staged, notes=progress.notes)
     return REFRESHED
 
 
@@ -66,13 +69,15 @@ def progress_since(ledger: Table | None, bronze: Bronze, tables: Sequence[str])
         for name in tables
     }
 
-    continues, arrived, notes = True, {}, {}
+    continues, now, arrived, notes = True, {}, {}, {}
     for name, rows, seen_rows, last_load in stacked("name", figures).collect():
         continues &= noted.get(f"{name}.rows") == str(seen_rows)
         notes |= {f"{name}.rows": str(rows), f"{name}.last_load": stamp_text(last_load) if last_load else ""}
+        now[name] = bronze.table(name).where(_loaded_by(notes[f"{name}.last_load"]))
         if rows > seen_rows:
-            arrived[name] = bronze.table(name).where(~was_seen[name])
-    return Progress(continues, Bronze(lambda name: bronze.table(name).where(was_seen[name])), arrived, notes)
+            arrived[name] = now[name].where(~was_seen[name])
+    seen = Bronze(lambda name: now[name].where(was_seen[name]))
+    return Progress(continues, bronze.with_tables(**now), seen, arrived, notes)
 
 
 def _loaded_by(last_load: str | None) -> Column:

@@ -108,12 +108,12 @@ def keep_mart(facts: DataFrame, mart: Mart, lookups: Lookups, sink: Sink) -> Str
         changes = version_changes(known, batch, PRIMARY_KEYS[mart.facts])
         history = warehouse.stage_append(history or history_name, changes)
 
-        bronze = lookups().with_tables(**{mart.facts: versions_in(history)})
-        progress = progress_since(ledger, bronze, mart.lookups)
+        progress = progress_since(ledger, lookups().with_tables(**{mart.facts: versions_in(history)}), mart.lookups)
         if progress.continues:
-            staged = stage_update(warehouse, mart, ledger, warehouse.read(history.added()), bronze, progress.arrived)
+            stored_changes = warehouse.read(history.added())
+            staged = stage_update(warehouse, mart, ledger, stored_changes, progress.now, progress.arrived)
         else:
-            staged = stage_build(warehouse, mart, bronze)
+            staged = stage_build(warehouse, mart, progress.now)
         return [history, *(table.with_notes(progress.notes) for table in staged)]
 
     return sink.start(facts.select(mart.fact_columns), stage)

@@ -5,12 +5,13 @@ from decimal import Decimal
 
 import pytest
 
+from smeltery.lake import catalog
 from smeltery.model import BRONZE_COLUMNS
 from smeltery.operators import lookup
-from smeltery.plans import gold, silver, sql
+from smeltery.plans import gold, refresh, silver, sql
 from smeltery.plans.build import ALL_TABLES, build_warehouse, run_source_to_gold
 from smeltery.plans.drills import stop_while_writing
-from smeltery.plans.marts import CUSTOMER_LTV, DAILY_SALES, PRODUCT_SALES
+from smeltery.plans.marts import CUSTOMER_LTV, DAILY_SALES, PRODUCT_SALES, stage_build
 from smeltery.plans.refresh import BUILT, REFRESHED, UP_TO_DATE, refresh_mart
 from smeltery.quality.gate import AuditFailed
 from smeltery.sources.bronze import Bronze, scratch_copy
@@ -132,6 +133,22 @@ def test_a_refresh_books_only_the_days_that_change(spark, warehouse):
     assert {row.order_date for row in warehouse.read(DAILY_SALES.table).collect()} == {TUESDAY, FRIDAY, None}
 
 
+def test_a_load_that_lands_during_a_refresh_is_booked_once(spark, monkeypatch, warehouse):
+    bronze = shop(spark, [(1, "Ann", 1)], [(1, 1, MONDAY, 10, 1), (2, 1, MONDAY, 10, 2)])
+    warehouse.create_schemas("bronze")
+    name = warehouse.sql_name("bronze.orders")
+    catalog.create_table_as(name, bronze.orders.where("order_id = 1"))
+
+    def build_after_a_load(*arguments):
+        catalog.insert_rows(name, bronze.orders.where("order_id = 2"))
+        return stage_build(*arguments)
+
+    monkeypatch.setattr(refresh, "stage_build", build_after_a_load)
+    outcomes = [refresh_mart(warehouse, DAILY_SALES, bronze.with_tables(orders=spark.table(name))) for _ in range(2)]
+    assert outcomes == [BUILT, REFRESHED]
+    assert rows_of(warehouse.read(DAILY_SALES.table)) == {(MONDAY, 2, 20, 10): 1}
+
+
 def test_a_refresh_notices_that_bronze_was_rolled_back(spark, warehouse):
     bronze = shop(spark, [(1, "Ann", 1)], [(1, 1, MONDAY, 10, 1), (2, 1, TUESDAY, 10, 2)])
     refresh_mart(warehouse, DAILY_SALES, bronze)

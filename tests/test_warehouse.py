@@ -88,7 +88,7 @@ def test_a_table_made_by_hand_is_not_taken_over(spark, warehouse):
     spark.range(3).write.saveAsTable(warehouse.sql_name(NAME))
     with pytest.raises(ValueError, match="doesn't own"):
         warehouse.replace(NAME, spark.range(1))
-    assert spark.table(warehouse.sql_name(NAME)).count() == 3
+    assert spark.table(warehouse.sql_name(NAME)).count() == 3 and not warehouse.tables()
 
 
 def test_a_table_declared_at_its_own_location_is_not_taken_over(spark, warehouse, tmp_path):
