@@ -4,5 +4,6 @@ import sys
 
 from pyspark import cloudpickle
 
-# Tasks carry this package's functions with them, so it need not be installed on the executors.
+# Tasks carry this package's functions and models with them, so it need not be installed on the executors.
+# Spark broadcasts what they carry once that exceeds a megabyte.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -18,9 +18,14 @@ class Words(NamedTuple):
     """The words of several texts in a row. Those of text ``i`` lie between ``bounds[i]`` and ``bounds[i + 1]``."""
 
     hashes: np.ndarray
+    first_cells: np.ndarray
     lengths: np.ndarray
     bounds: np.ndarray
 
+    def stems(self, length: int) -> np.ndarray:
+        """The hashes of the words' first bytes, at most a cell of them."""
+        return scrambled(self.first_cells & _CELL_MASKS[length])
+
 
 def slices(texts: pa.Array, max_bytes: int = 1 << 19) -> Iterator[pa.Array]:
     """Runs of whole texts of about ``max_bytes``, which bounds the arrays that are made from them."""
@@ -69,10 +74,10 @@ def hashed_words(texts: pa.Array) -> Words:
 
     starts = np.flatnonzero(in_word[1:] & ~joined) + 1
     lengths = np.flatnonzero(in_word[:-1] & ~joined) + 1 - starts
-    hashes = cells(raw)[starts] & _CELL_MASKS[np.minimum(lengths, CELL)]
-    longer = np.flatnonzero(lengths > CELL)
+    first_cells = cells(raw)[starts] & _CELL_MASKS[np.minimum(lengths, CELL)]
+    hashes, longer = first_cells.copy(), np.flatnonzero(lengths > CELL)
     which, cell = ranges((lengths[longer] - 1) // CELL)
     word, offset = longer[which], (cell + 1) * CELL
     further = cells(raw)[starts[word] + offset] & _CELL_MASKS[np.minimum(lengths[word] - offset, CELL)]
     np.add.at(hashes, word, scrambled(further + offset.astype(np.uint64) * GOLDEN))
-    return Words(scrambled(hashes), lengths, np.searchsorted(starts, text_starts))
+    return Words(scrambled(hashes), first_cells, lengths, np.searchsorted(starts, text_starts))

@@ -56,10 +56,12 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     return holder.withColumns({field: F.col(name)[field] for field in holder.schema[name].dataType.names}).drop(name)
 
 
-def with_findings(docs: DataFrame, findings: DataFrame, fields: Callable[[Column], Column]) -> DataFrame:
+def with_findings(
+    docs: DataFrame, findings: DataFrame, fields: Callable[[Column], Column], how: str = "left"
+) -> DataFrame:
     """Add the ``fields`` of each document's row in ``findings``, which they get as a struct, or null without one."""
     name = _unused_name(docs)
-    joined = docs.join(findings.select(F.struct("*").alias(name)), _same_document(F.col(name)), "left")
+    joined = docs.join(findings.select(F.struct("*").alias(name)), _same_document(F.col(name)), how)
     return with_fields(joined, fields(F.col(name))).drop(name)
 
 

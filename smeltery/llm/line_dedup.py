@@ -44,6 +44,17 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
     ids last), and there the first. Blank lines always stay and are not counted, so a text may end up blank.
     A null text stays null. Rows that repeat both id and text keep the same lines.
     """
+    return with_findings(docs, _staying_lines(docs, similarity), _rewritten)
+
+
+def drop_repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
+    """The texts of ``dedup_lines`` without the counts, and without the rows that have no line left."""
+    staying = _staying_lines(docs, similarity)
+    return with_findings(docs, staying, lambda found: F.struct(_rewritten(found)["text"].alias("text")), "inner")
+
+
+def _staying_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The ``line_numbers`` that stay, for each document that has any."""
     texts = named_texts(docs)
     numbered = texts.select(*DOCUMENT, F.posexplode(_lines()).alias("line_no", "line"))
     lines = numbered.withColumn("line", _trimmed(F.col("line"))).where(F.col("line") != "")
@@ -55,8 +66,7 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
     links = _verified_links(members, _lines_of(members, nodes, texts), similarity)
 
     staying = with_earliest(nodes, links).where(F.col("first") == F.col("earliest")).select("first.*")
-    kept = staying.groupBy(*DOCUMENT).agg(F.sort_array(F.collect_list("line_no")).alias("line_numbers"))
-    return with_findings(docs, kept, _rewritten)
+    return staying.groupBy(*DOCUMENT).agg(F.collect_list("line_no").alias("line_numbers"))
 
 
 def _lines() -> Column:

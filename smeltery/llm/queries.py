@@ -1,19 +1,29 @@
 """Each corpus operator with its production settings, run on a folder of ``<table>.parquet`` exports."""
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smeltery.files import Files
 from smeltery.functions.times import utc_now
 from smeltery.llm import warc
+from smeltery.llm.decontamination import flag_contaminated
 from smeltery.llm.embedding_dedup import embedding_groups
+from smeltery.llm.html.extraction import extract_main_text, fit_labeller
 from smeltery.llm.line_dedup import dedup_lines
+from smeltery.llm.packing import pack_documents
 from smeltery.llm.pseudonyms import pseudonymize
+from smeltery.llm.quality import fit_grader, grade_documents
 from smeltery.llm.simhash_dedup import simhash_groups
 from smeltery.llm.suffix_dedup import remove_repeated_passages
+from smeltery.llm.tokens import Vocabulary
 from smeltery.session import scratch_folder
 from smeltery.sources.folder import table_path
 
 MIN_COSINE = 0.93
+JUNK, TOXIC, GOOD = range(3)
+VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 
 # Spark hides settings with "secret" in their name from its logs.
 PSEUDONYM_KEY_SETTING = "spark.smeltery.pseudonyms.secret"
@@ -24,6 +34,19 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, table))
 
 
+def read_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels as three grades: junk, well written but toxic, and good. Without a quality there is none."""
+    well_written = F.when(F.col("toxic") == 1, TOXIC).otherwise(GOOD)
+    grade = F.when(F.col("quality") == 0, JUNK).when(F.col("quality") == 1, well_written)
+    return read_table(spark, data_dir, "labels").select("doc_id", grade.alias("grade"))
+
+
+def read_vocabulary(spark: SparkSession, folder: str | None = None) -> Vocabulary:
+    """``VOCABULARY_FILE`` from ``folder``, by default the one in the environment variable ``TOKENIZER_DIR``."""
+    folder = folder or f"file:{os.path.abspath(os.environ['TOKENIZER_DIR'])}"
+    return Vocabulary.parse(Files(spark).read_text(f"{folder}/{VOCABULARY_FILE}"))
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that nearly repeat an earlier one."""
     return dedup_lines(read_table(spark, data_dir, "documents")).select("doc_id", "text", "n_lines", "n_removed")
@@ -34,6 +57,13 @@ def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_groups(read_table(spark, data_dir, "embeddings"), MIN_COSINE)
 
 
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected grade, its chance of being good, and whether that selects it."""
+    docs = read_table(spark, data_dir, "documents")
+    graded = grade_documents(docs, fit_grader(docs, read_ratings(spark, data_dir)), GOOD)
+    return graded.select("doc_id", "expected_grade", "tail_probability", "kept")
+
+
 def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal, and its group of near copies."""
     groups = simhash_groups(read_table(spark, data_dir, "documents"))
@@ -57,6 +87,24 @@ def pii_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
     return pseudonymize(read_table(spark, data_dir, "documents"), key).select("doc_id", "text", "n_replaced", "kinds")
 
 
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the benchmark items that it contains."""
+    flagged = flag_contaminated(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return flagged.select("doc_id", "contaminated", "item_ids", "similarity")
+
+
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's article as plain text."""
+    pages = read_table(spark, data_dir, "pages")
+    extracted = extract_main_text(pages, fit_labeller(pages))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def length_bucket_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents' tokens as sequences, each with its place in a training batch."""
+    return pack_documents(read_table(spark, data_dir, "documents"), read_vocabulary(spark))
+
+
 def warc_revisits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the pages with each payload stored once, and list the records as they are read back."""
     folder = scratch_folder(spark)
