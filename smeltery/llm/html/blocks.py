@@ -88,6 +88,10 @@ class _BlockReader(HTMLParser):
             self._texts.append(data)
             self._linked += self._in_link * len(data)
 
+    def parse_marked_section(self, start: int, report: int = 1) -> int:
+        """HTML reads ``<![...>`` as a comment, where the base class fails on all but a few keywords."""
+        return self.parse_bogus_comment(start, report)
+
     def end_block(self) -> None:
         if self._hidden_from is not None or not self._texts:
             return

@@ -164,7 +164,7 @@ def _card() -> Format:
 
     return Format(
         "card",
-        r"(?<!\d\.)[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})(?![0-9A-Za-z])",
+        r"(?<!\d\.)(?:\d{16}|[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5}))(?![0-9A-Za-z])",
         r"\d",
         read=lambda digits: _read_characters(F.slice(digits, 2, F.size(digits) - 2)),
         write=write,
