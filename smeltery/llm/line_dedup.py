@@ -91,13 +91,22 @@ def _shingle(chars: Column, start: Column, similarity: LineSimilarity) -> Column
     return F.xxhash64(chars.substr(start, F.lit(similarity.shingle_chars * _CHAR_BYTES)))
 
 
+def _repeats_itself(line: str, similarity: LineSimilarity) -> Column:
+    """Whether one of a few probes, spread over the line, also occurs earlier in it."""
+    data, size = F.col(line).cast("binary"), F.lit(similarity.shingle_chars)
+    starts = ((F.octet_length(line) * share).cast("int") + 1 for share in (0.2, 0.5, 0.8))
+    probes = ((data.substr(F.lit(1), start + size - 2), data.substr(start, size)) for start in starts)
+    return F.greatest(*(before.cast("string").contains(probe.cast("string")) for before, probe in probes))
+
+
 def _buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Each distinct line with its ``buckets``, one a band.
 
     The signature uses one permutation (Li, Owen and Zhang, 2012): a shingle's hash is a bin and a value,
     and each bin keeps its least value. Only the lowest few values a bin can be that, so the rest stop
-    before the aggregation. Flipping a bin's number to zero sorts its values first, and lets an empty bin
-    borrow from the same neighbour in every line. Shingles live within one task and are never shuffled.
+    before the aggregation, unless the line repeats itself and has fewer shingles than its length suggests.
+    Flipping a bin's number to zero sorts its values first, and lets an empty bin borrow from the same
+    neighbour in every line. Shingles live within one task and are never shuffled.
     """
     bins = similarity.bands * similarity.rows_per_band
     chars, shingle = F.col("chars"), F.col("shingle")
@@ -106,8 +115,8 @@ def _buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     value = shingle.bitwiseAND(2**_VALUE_BITS - 1)
     bin_number = F.shiftright(F.shiftrightunsigned(shingle, _VALUE_BITS) * bins, _VALUE_BITS)
     lowest = (
-        lines.select("node", _fixed_width("line").alias("chars"))
-        .withColumn("ceiling", ceiling)
+        lines.withColumn("chars", _fixed_width("line"))
+        .withColumn("ceiling", F.when(_repeats_itself("line", similarity), 2**_VALUE_BITS).otherwise(ceiling))
         .withColumn("start", F.explode(_shingle_starts(chars, similarity)))
         .withColumn("shingle", _shingle(chars, F.col("start"), similarity))
         .where(value < F.col("ceiling"))

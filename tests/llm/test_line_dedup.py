@@ -22,6 +22,7 @@ ROWS = [
     (10, ""),
     (11, prose(8, 30_000)),
     (12, prose(8, 30_000) + " and more"),
+    (13, "again " * 900 + "\n" + "again " * 5000),
     *((100 + number, f"{edited(BASE, number % 60, word=str(number))}\n{prose(100 + number)}") for number in range(90)),
     # Each of these is like the next, but not like those further on.
     *((300 + step, edited(CHAIN, *range(0, 9 * step, 3))) for step in range(10)),
