@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.model import INGESTED_AT, UPDATED_AT
-from smeltery.operators.frames import greatest, union_all
+from smeltery.operators.frames import union_all
 from smeltery.operators.skew import pieces_per_hot_key, skew_join
 from smeltery.operators.timeline import Timeline
 from smeltery.operators.versions import latest_version
+from smeltery.session import materialized
 
 SHORT_HISTORY = 64
 
@@ -20,9 +21,9 @@ def as_of_join(
     That is the one with the greatest ``updated_at`` not after that time, then the one loaded last,
     and null if there is none. ``profile`` is as in ``skew_join``.
 
-    While no key has more than ``SHORT_HISTORY`` versions, each event is compared with its key's
-    versions. Beyond that, events and versions are sorted into one timeline, so the work never
-    grows with their product.
+    An event is compared with each version of its key, if that has ``SHORT_HISTORY`` at most. The
+    events and versions of other keys are sorted into one timeline, so the work never grows with
+    their product.
     """
     dated = versions.dropna(subset=[key, UPDATED_AT])
     changes = latest_version(dated, [key, UPDATED_AT], [INGESTED_AT]).select(
@@ -30,10 +31,16 @@ def as_of_join(
     )
     lengths = dated.groupBy(key).agg(F.count_distinct(UPDATED_AT).alias("versions"))
     profile = events if profile is None else profile
-    if (greatest(lengths, "versions") or 0) <= SHORT_HISTORY:
+    long_lived = materialized(lengths.where(F.col("versions") > SHORT_HISTORY).select(key))
+    if long_lived.isEmpty():
         return _by_periods(events, changes, key, at, profile)
+
+    def sides(how: str) -> list[DataFrame]:
+        return [skew_join(rows, long_lived, key, how, profile=of) for rows, of in ((events, profile), (changes, dated))]
+
     times = profile.select(key, F.col(at).alias("_time")).union(dated.select(key, UPDATED_AT))
-    return _by_timeline(events, changes, at, Timeline(times, key, "_time", ties=["_turn"]))
+    in_timeline = _by_timeline(*sides("left_semi"), at, Timeline(times, key, "_time", ties=["_turn"]))
+    return _by_periods(*sides("left_anti"), key, at, profile).unionByName(in_timeline)
 
 
 def _by_periods(events: DataFrame, changes: DataFrame, key: str, at: str, profile: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -26,8 +27,14 @@ def greatest(rows: DataFrame, column: str):
 
 
 def first_rows(rows: DataFrame, count: int) -> DataFrame:
-    """Any few rows. Writing ``rows.limit(count)`` would open every file, whereas this stops at the first."""
-    return status_frame(rows.sparkSession, (row.asDict() for row in rows.take(count)), rows.schema.toDDL())
+    """Any ``count`` rows of a Parquet table. A plain limit would open every file; this opens few more than needed."""
+    files, opened = rows.inputFiles(), 1
+    while opened < len(files):
+        some = rows.sparkSession.read.schema(rows.schema).parquet(*map(unquote, files[:opened])).limit(count)
+        if some.count() == count:
+            return some
+        opened *= 8
+    return rows.limit(count)
 
 
 def status_frame(spark: SparkSession, records: Iterable[Mapping[str, object]], columns: str) -> DataFrame:

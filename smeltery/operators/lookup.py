@@ -1,29 +1,39 @@
 """Picking the rows of some keys out of a large stored table."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.operators.skew import is_small
 
-MAX_BROADCAST_IDS = 2_000_000
+ID_RANGES = 32
+FILTER_WORDS = 1 << 21
 
 
 def narrowed(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Drop the ``rows`` whose id ``key`` is not in ``wanted``, as far as that can be done without a shuffle.
 
-    This saves work for the join or grouping that follows, which must cope with rows left over. The
-    range of the wanted ids goes down to the scan, where it skips the files of older ids. The ids
-    themselves are counted, and broadcast only up to ``MAX_BROADCAST_IDS``. A small table is not
-    worth the effort, and is returned whole.
+    This saves work for the join or grouping that follows, which must cope with rows left over. Up to
+    ``ID_RANGES`` ranges around the wanted ids go down to the scan, which skips the files between them.
+    The rest passes a Bloom filter with one hash, which is broadcast as at most ``FILTER_WORDS`` rows of
+    64 bits however many ids there are. A small table is not worth the effort, and is returned whole.
     """
     if is_small(rows):
         return rows
-    ids = wanted.select(F.col(key).alias("_wanted")).dropna()
-    count, lowest, highest = ids.agg(F.count("*"), F.min("_wanted"), F.max("_wanted")).first()
-    in_range = rows.where(F.col(key).between(lowest, highest))
-    if count > MAX_BROADCAST_IDS:
-        return in_range
-    return in_range.join(F.broadcast(ids), F.col(key) == F.col("_wanted"), "left_semi")
+    ids = wanted.select(key).dropna()
+    lowest, highest = ids.agg(F.min(key), F.max(key)).first()
+    if lowest is None:
+        return rows.limit(0)
+    stretches = ids.groupBy(F.call_function("div", F.col(key), F.lit((highest - lowest) // (ID_RANGES - 1) + 1)))
+    ranges = [F.col(key).between(low, high) for _, low, high in stretches.agg(F.min(key), F.max(key)).collect()]
+
+    word = F.pmod(F.shiftright(key, 6), F.lit(FILTER_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(key, F.lit(64)).cast("int"))
+    words = ids.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.where(reduce(or_, ranges)).join(F.broadcast(words), is_set, "left_semi")
 
 
 def with_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Rank and running total over a whole table, without the single task of an unpartitioned window."""
+"""Ranks and running totals, without the single task that a window gives a whole table or a hot key."""
 
 from collections.abc import Sequence
 
@@ -6,9 +6,31 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.operators.frames import status_frame
+from smeltery.operators.skew import hot_keys, is_among
 from smeltery.session import materialized
 
 
+def ranked_within(rows: DataFrame, key: str, order: Sequence[Column | str]) -> DataFrame:
+    """Add ``rank`` from 1 within each ``key``, by the total ``order``. ``rows`` should be stored.
+
+    The rows of hot keys are ranked as one table, and each key's ranks are then moved down to start at 1.
+    """
+    by_window = F.row_number().over(Window.partitionBy(key).orderBy(*order)).cast("long")
+    hot = hot_keys(rows, key)
+    if not hot:
+        return rows.withColumn("rank", by_window)
+    together = with_rank(rows.where(is_among(key, hot)), [key, *order])
+    firsts = together.groupBy(F.col(key).alias("_hot_key")).agg(F.min("rank").alias("_first"))
+    shifted = together.join(F.broadcast(firsts), F.col(key).eqNullSafe(F.col("_hot_key")))
+    hot_rows = shifted.select(*rows.columns, (F.col("rank") - F.col("_first") + 1).alias("rank"))
+    return rows.where(~is_among(key, hot)).withColumn("rank", by_window).unionByName(hot_rows)
+
+
+def with_rank(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Add ``rank`` from 1 over all rows, by the total ``order``."""
+    return with_running_total(rows.withColumn("_one", F.lit(1)), order, "_one").select(*rows.columns, "rank")
+
+
 def with_running_total(rows: DataFrame, order: Sequence[Column | str], value: str) -> DataFrame:
     """Add ``rank`` from 1, ``running_total`` of the non-null ``value`` through that rank, and ``grand_total``.
 

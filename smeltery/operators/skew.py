@@ -16,8 +16,8 @@ from smeltery.operators.frames import stacked
 
 SALT = "_salt"
 
-MIN_HOT_SHARE = 0.001
-MAX_HOT_KEYS = 1000
+MAX_HOT_KEYS = 10_000
+MIN_SIGHTINGS = 10
 SAMPLE_BYTES = 1 << 20
 MIN_SAMPLE_ROWS = 10_000
 MIN_PIECES = 64
@@ -47,19 +47,21 @@ def pieces_per_hot_key(spark: SparkSession) -> int:
 def hot_keys(rows: DataFrame, key: str) -> list:
     """The values of ``key``, null included, that would each fill a good part of a shuffle partition.
 
-    They are counted in a fixed-size sample of that one column and come commonest first. A hot key
-    holds at least ``MIN_HOT_SHARE`` of the sample, so there cannot be more than ``MAX_HOT_KEYS``.
+    That is a quarter of an even share of the rows, or the bytes that the session advises for a whole
+    partition, whichever is less. The values are counted in a sample of that one column, which is large
+    enough to show such a key, and come commonest first.
     """
     if is_small(rows):
         return []
-    keys = rows.select(key)
-    fraction = SAMPLE_BYTES / max(1, estimated_bytes(keys))
+    keys, rows_per_partition = rows.select(key), _advised_rows(rows)
+    fraction = min(1.0, max(SAMPLE_BYTES / max(1, estimated_bytes(keys)), 4 * MIN_SIGHTINGS / rows_per_partition))
     sampled, commonest = _commonest(keys, fraction)
     if fraction < 1 and sampled < MIN_SAMPLE_ROWS:
         # The estimate was far too high, as it is for very wide rows and for tables without statistics.
-        sampled, commonest = _commonest(keys, 2 * MIN_SAMPLE_ROWS / max(1, keys.count()))
-    share = max(MIN_HOT_SHARE, 0.25 / shuffle_partitions(rows.sparkSession))
-    return [value for value, count in commonest if count >= share * sampled]
+        fraction = min(1.0, 2 * MIN_SAMPLE_ROWS / max(1, keys.count()))
+        sampled, commonest = _commonest(keys, fraction)
+    enough = min(0.25 * sampled / shuffle_partitions(rows.sparkSession), fraction * rows_per_partition)
+    return [value for value, count in commonest if count >= enough]
 
 
 def is_among(key: str, values: Sequence) -> Column:
@@ -126,12 +128,20 @@ def clustered(rows: DataFrame, key: str) -> DataFrame:
     return rows if hot_keys(rows, key) else rows.repartition(key)
 
 
+def _advised_rows(rows: DataFrame) -> float:
+    """How many such rows make a shuffle partition of the advised size."""
+    spark = rows.sparkSession
+    advised = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    size = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(advised)
+    return size / rows._jdf.schema().defaultSize()
+
+
 def _commonest(keys: DataFrame, fraction: float) -> tuple[int, list[tuple]]:
     """The size of a sample of the one-column frame ``keys``, and its commonest values with their counts."""
     [key] = keys.columns
-    counts = keys.sample(min(1.0, fraction), seed=0).rollup(key).agg(F.count("*"), F.grouping(key))
-    ranked = counts.toDF("value", "rows", "is_total").orderBy(F.desc("is_total"), F.desc("rows"))
-    found = ranked.take(1 + MAX_HOT_KEYS)
+    counts = keys.sample(fraction, seed=0).rollup(key).agg(F.count("*"), F.grouping(key))
+    frequent = counts.toDF("value", "rows", "is_total").where(F.col("rows") >= MIN_SIGHTINGS)
+    found = frequent.orderBy(F.desc("is_total"), F.desc("rows")).take(1 + MAX_HOT_KEYS)
     return found[0].rows if found else 0, [(row.value, row.rows) for row in found[1:]]
 
 

@@ -35,7 +35,7 @@ def test_a_hot_history_is_cut_into_blocks_without_losing_neighbours(spark, at_sc
     assert rows_of(timeline.with_position(found, "position")) == expected
 
 
-@pytest.fixture(params=[1000, 0], ids=["short_histories", "long_histories"])
+@pytest.fixture(params=[1000, 12, 0], ids=["short_histories", "mixed_histories", "long_histories"])
 def either_strategy(request, monkeypatch):
     monkeypatch.setattr(as_of, "SHORT_HISTORY", request.param)
 

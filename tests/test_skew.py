@@ -77,14 +77,20 @@ def test_a_many_to_many_join_keeps_every_pair_when_both_sides_are_hot(spark, at_
     assert rows_of(joined) == rows_of(left.join(right, "key").select(joined.columns))
 
 
-@pytest.mark.parametrize(("limit", "is_broadcast"), [(1000, True), (10, False)])
-def test_ids_are_broadcast_only_up_to_their_limit(at_scale, monkeypatch, children, parents, limit, is_broadcast):
-    monkeypatch.setattr(lookup, "MAX_BROADCAST_IDS", limit)
-    found = narrowed(materialized(children), parents, "key")
-    plan = plan_of(found)
-    assert ("BroadcastHashJoin" in plan) == is_broadcast
-    assert "Exchange hashpartitioning" not in plan and "LessThanOrEqual(key,399)" in plan
-    assert rows_of(found.join(parents, "key")) == rows_of(children.join(parents, "key"))
+@pytest.mark.parametrize("words", [1 << 21, 2], ids=["exact filter", "overfull filter"])
+def test_narrowing_skips_the_ids_between_the_wanted_and_loses_none(spark, at_scale, monkeypatch, words):
+    monkeypatch.setattr(lookup, "FILTER_WORDS", words)
+    wanted = frame(spark, "id bigint", [(-3,), (5,), (900_000,), (900_200,)])
+    found = narrowed(materialized(spark.range(-10, 1_000_000)), wanted, "id")
+    assert "BroadcastHashJoin" in plan_of(found) and "PushedFilters: [Or(" in plan_of(found)
+    assert rows_of(wanted) <= rows_of(found) and found.count() == (4 if words > 2 else 8)
+
+
+def test_a_rare_key_is_hot_if_its_bytes_exceed_a_partition(spark, at_scale):
+    rows = spark.range(400_000).withColumn("key", F.when(F.col("id") % 2000 == 0, HOT).otherwise(F.col("id") + 10))
+    assert hot_keys(rows, "key") == []
+    with session_conf(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k"}):
+        assert hot_keys(rows, "key") == [HOT]
 
 
 def test_null_is_a_key_but_not_an_id(spark, at_scale):
