@@ -2,41 +2,52 @@
 
 from datetime import datetime
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.text import cleaned_or_null
 from smeltery.functions.times import stamp
 from smeltery.model import CREATED_AT
+from smeltery.operators.skew import skew_join
 from smeltery.session import materialized
 from smeltery.sources.bronze import Bronze
 
 WORD = r"[\p{L}\p{N}]+"
-# The model has weights for this many of the commonest words, so it keeps its size as the catalogue grows.
-VOCABULARY_SIZE = 1 << 17
 
 
 def predicted_categories(bronze: Bronze, listings: DataFrame, train_before: datetime) -> DataFrame:
     """A naive Bayes category for each product that was not trained on, beside its listed one.
 
     The model learns from the listed products created before ``train_before``; without any, nothing
-    is predicted.
+    is predicted. It is a table of counts per word and category, so neither has a limit. A product gets the
+    likeliest of the categories that share a word with it, or else the commonest.
     """
     products = materialized(_labelled_products(bronze, listings, train_before))
-    examples, others = products.where("is_example"), products.where(~F.col("is_example"))
-
-    labels = StringIndexer(inputCol="listed_category", outputCol="label").fit(examples)
-    if len(labels.labels) < 2 or examples.where(F.size("words") > 0).isEmpty():
-        commonest = next(iter(labels.labels), None)
-        predicted = others.withColumn("predicted_category", F.lit(commonest).cast("string"))
-    else:
-        words = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE).fit(examples)
-        model = NaiveBayes().fit(labels.transform(words.transform(examples)))
-        names = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels.labels)
-        predicted = names.transform(model.transform(words.transform(others)))
-    return predicted.select("product_id", "listed_category", "predicted_category")
+    examples = products.where("is_example").select(F.col("listed_category").alias("category"), "words")
+    others = products.where(~F.col("is_example"))
+
+    taught = examples.select(F.explode("words").alias("word"), "category")
+    counts = materialized(taught.groupBy("word", "category").count())
+    totals = F.count("*").alias("examples"), F.sum(F.size("words")).alias("all_words")
+    sizes = materialized(examples.groupBy("category").agg(*totals))
+    vocabulary = counts.select("word").distinct()
+    commonest = sizes.agg(F.max_by("category", F.struct("examples", "category"))).first()[0]
+
+    words = others.select("product_id", F.explode("words").alias("word"))
+    known = materialized(skew_join(words, vocabulary, "word", "left_semi"))
+    lengths = known.groupBy("product_id").agg(F.count("*").alias("known_words"))
+    shared = skew_join(known, counts, "word").groupBy("product_id", "category")
+    evidence = shared.agg(F.sum(F.log1p("count")).alias("evidence")).join(lengths, "product_id")
+    # With add-one smoothing, a word that a category lacks adds nothing to the evidence and only counts here.
+    dilution = F.col("known_words") * F.log(F.col("all_words") + vocabulary.count())
+    likelihood = F.round(F.log("examples") + F.col("evidence") - dilution, 6)
+    best = (
+        skew_join(evidence, sizes, "category", profile=counts)
+        .groupBy("product_id")
+        .agg(F.max_by("category", F.struct(likelihood, "category")).alias("likeliest"))
+    )
+    predicted = F.coalesce("likeliest", F.lit(commonest)).alias("predicted_category")
+    return others.join(best, "product_id", "left").select("product_id", "listed_category", predicted)
 
 
 def _labelled_products(bronze: Bronze, listings: DataFrame, train_before: datetime) -> DataFrame:

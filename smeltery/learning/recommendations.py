@@ -1,7 +1,7 @@
 """Product recommendations from association rules: orders with this product often hold that one too.
 
 A product's score for a customer is its best confidence among the rules of the products they have
-bought. Every customer also gets the rules without a condition, which name the best sellers.
+bought. Every customer also gets the rules without a condition, which rank all products by sales.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,16 +9,16 @@ from pyspark.sql import functions as F
 
 from smeltery.operators.frames import union_all
 from smeltery.operators.itemsets import frequent_itemsets
+from smeltery.operators.ranking import ranked_within, with_rank
 from smeltery.operators.skew import skew_join
 from smeltery.reports.baskets import basket_lines
 from smeltery.reports.facts import priced_products
 from smeltery.session import materialized
 from smeltery.sources.bronze import Bronze
 
-# What makes a rule. The confidences of a product's rules add up to the mean size of its orders at
-# most, so their number is bounded by that size over the minimum confidence.
+# Two products make a rule once they share this many orders.
 MIN_ORDERS = 3
-MIN_CONFIDENCE = 0.001
+FIRST_PAGE_RULES = 32
 # Confidence is estimated as if the condition had this many further orders, which discounts rare ones.
 PRIOR_ORDERS = 100
 
@@ -28,19 +28,18 @@ def recommendations(bronze: Bronze, per_customer: int = 10) -> DataFrame:
     lines = basket_lines(bronze)
     buyers = bronze.current().orders.select(F.col("order_id").alias("basket"), "customer_id").dropna()
     bought = materialized(skew_join(lines, buyers, "basket").select("customer_id", "item").distinct())
-    customers = materialized(union_all([bought, buyers]).groupBy("customer_id").agg(F.count("item").alias("bought")))
+    # Past this many of a condition's rules, enough products that the customer lacks score higher.
+    depth = (F.count("item") + per_customer).alias("depth")
+    customers = materialized(union_all([bought, buyers]).groupBy("customer_id").agg(depth))
 
     on_sale = priced_products(bronze).select("product_id")
     conditions = skew_join(bought, customers, "customer_id")
-    personal = skew_join(conditions, materialized(_rules_by_item(lines, on_sale)), "item", profile=bought)
-    general = customers.withColumn("rules", _best_sellers(lines, on_sale).scalar())
-    # Past this many of a condition's rules, enough products that the customer lacks score higher.
-    contenders = F.slice("rules", 1, F.least(F.col("bought") + per_customer, F.size("rules")).cast("int"))
-    offers = [rows.select("customer_id", F.inline(contenders)) for rows in (personal, general)]
+    personal = _offers(conditions, _rules_by_item(lines, on_sale), ["item"], profile=bought)
+    general = _offers(customers, _best_sellers(lines, on_sale), [])
 
     owned = bought.select("customer_id", F.col("item").alias("product_id"), F.lit(True).alias("is_owned"))
     scored = (
-        union_all([*offers, owned])
+        union_all([personal, general, owned])
         .groupBy("customer_id", "product_id")
         .agg(F.max("confidence").alias("score"), F.count("is_owned").alias("owned"))
         .where(F.col("owned") == 0)
@@ -59,20 +58,32 @@ def _rules_by_item(lines: DataFrame, on_sale: DataFrame) -> DataFrame:
         outcome["item"].alias("product_id"),
         (F.col("baskets") / (condition["baskets"] + PRIOR_ORDERS)).alias("confidence"),
     )
-    return _usable(rules, on_sale, lines).groupBy("item").agg(_surest_first())
+    usable = skew_join(rules, on_sale, "product_id", "left_semi", profile=lines.toDF("basket", "product_id"))
+    return ranked_within(materialized(usable), "item", _surest_first())
 
 
 def _best_sellers(lines: DataFrame, on_sale: DataFrame) -> DataFrame:
+    """Every product on sale, ranked; those that never sold come last."""
     all_orders = lines.agg(F.count_distinct("basket")).first()[0]
-    counts = lines.groupBy(F.col("item").alias("product_id")).count().where(F.col("count") >= MIN_ORDERS)
-    rules = counts.withColumn("confidence", F.col("count") / (all_orders + PRIOR_ORDERS))
-    return _usable(rules, on_sale, lines).agg(_surest_first())
+    counts = on_sale.join(lines.groupBy(F.col("item").alias("product_id")).count(), "product_id", "left")
+    confidence = (F.zeroifnull("count") / (all_orders + PRIOR_ORDERS)).alias("confidence")
+    return with_rank(counts.select("product_id", confidence), _surest_first())
+
+
+def _offers(askers: DataFrame, rules: DataFrame, by: list[str], profile: DataFrame | None = None) -> DataFrame:
+    """For each asker, the rules that agree with it in ``by`` and whose ``rank`` is within its ``depth``.
+
+    Ranks are paged in doubling steps, so an asker opens few pages and meets few more rules than it needs.
+    """
 
+    def page(rank: str) -> Column:
+        return F.floor(F.log2(1 + F.col(rank) / FIRST_PAGE_RULES))
 
-def _usable(rules: DataFrame, on_sale: DataFrame, lines: DataFrame) -> DataFrame:
-    confident = rules.where(F.col("confidence") >= MIN_CONFIDENCE)
-    return skew_join(confident, on_sale, "product_id", "left_semi", profile=lines.toDF("basket", "product_id"))
+    asked = askers.withColumn("page", F.explode(F.sequence(F.lit(0), page("depth"))))
+    paged, within = materialized(rules.withColumn("page", page("rank"))), F.col("rank") <= F.col("depth")
+    offered = skew_join(asked, paged, [*by, "page"], condition=within, profile=profile)
+    return offered.select("customer_id", "product_id", "confidence")
 
 
-def _surest_first() -> Column:
-    return F.sort_array(F.collect_list(F.struct("confidence", "product_id")), asc=False).alias("rules")
+def _surest_first() -> list[Column]:
+    return [F.desc("confidence"), F.desc("product_id")]

@@ -1,6 +1,7 @@
 """The models: accuracy on held-out data, no look at that data while learning, and sound output on odd rows."""
 
 from datetime import date, datetime
+from decimal import Decimal
 
 import numpy as np
 import pandas as pd
@@ -9,11 +10,13 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.times import stamp
 from smeltery.learning import forecast, outlook, queries, sql
+from smeltery.learning.categories import predicted_categories
 from smeltery.learning.recommendations import recommendations
+from smeltery.model import BRONZE_COLUMNS
 from smeltery.reports.sql import BUYING_PROFILES
 from smeltery.sources.bronze import Bronze
 from smeltery.sql import current
-from tests.support import assert_matches_sql, rows_of, sql_frame, sql_rows
+from tests.support import assert_matches_sql, day, frame, rows_of, sql_frame, sql_rows
 
 
 @pytest.fixture(params=["odd_dir", "empty_dir"])
@@ -139,3 +142,24 @@ def test_recommendations_are_new_on_sale_and_the_best_of_all_rules(spark, at_sca
     assert sorted(best_two) == sorted(row for row in everything if row.rank <= 2)
     assert bool(everything) == bool(bought)
     assert all(row.product_id in on_sale and (row.customer_id, row.product_id) not in bought for row in everything)
+
+
+def test_every_customer_of_a_wide_flat_catalogue_gets_ten_products(spark, at_scale):
+    stamps, keys = (None, None, day(0)), range(2000)
+    tables = {
+        "orders": [(key, key, None, Decimal(1), *stamps) for key in keys],
+        "products": [(key, None, None, Decimal(1), *stamps) for key in keys],
+        "order_items": [(key, key, key, 1, *stamps) for key in keys],
+    }
+    offered = recommendations(Bronze(lambda name: frame(spark, BRONZE_COLUMNS[name], tables[name])))
+    assert rows_of(offered.where("customer_id <> product_id").select("customer_id")) == {(key,): 10 for key in keys}
+
+
+def test_the_rarest_of_very_many_words_still_decides_a_category(spark):
+    common = " ".join(f"w{number}" for number in range(140_000))
+    described = [(1, f"{common} kettle", 0), (2, f"{common} spade", 0), (3, "kettle", 2), (4, "spade", 2)]
+    rows = [(key, None, text, None, day(created), None, day(9)) for key, text, created in described]
+    listings = frame(spark, "product_id string, category string", [("1", "kitchen"), ("2", "garden")])
+    bronze = Bronze.of(products=frame(spark, BRONZE_COLUMNS["products"], rows))
+    predicted = predicted_categories(bronze, listings, day(1))
+    assert dict(predicted.drop("listed_category").collect()) == {3: "kitchen", 4: "garden"}
