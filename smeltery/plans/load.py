@@ -15,7 +15,7 @@ from smeltery.lake.warehouse import Warehouse
 from smeltery.model import CREATED_AT, INGESTED_AT, UPDATED_AT
 from smeltery.operators.frames import greatest, union_all
 from smeltery.session import concurrently, materialized
-from smeltery.sources.base import Source
+from smeltery.sources.base import Source, unless_empty
 
 log = logging.getLogger(__name__)
 
@@ -96,7 +96,8 @@ def load_table(
     * A duration: the load rereads that long before the newest stored ``updated_at``, and appends
       the versions that are not stored yet.
     * ``WHOLE_TABLE``: the load rereads everything, and also catches rows without an ``updated_at``
-      and changes that left it as it was.
+      and changes that left it as it was. A backdated row is stored but is not its id's newest
+      version; ``maintenance.correct`` makes a table in which it counts.
 
     A batch is published whole and labelled with its stamp, so it can neither move the watermark
     while half written nor be stored twice. An empty batch writes nothing.
@@ -104,19 +105,19 @@ def load_table(
     name, label = bronze_name(table), stamp_text(run_stamp)
     target, watermark = warehouse.table(name), None
     if target is None:
-        batch = source.read(table)
+        batch = source.batch(table)
     elif look_back == WHOLE_TABLE:
-        batch = _differing_rows(source.read(table), warehouse.read(target))
+        batch = unless_empty(_differing_rows(source.read(table), warehouse.read(target)))
     elif look_back is not None:
         last_change = _last_change(warehouse, target)
         watermark = last_change - look_back if last_change else None
-        batch = _unseen_versions(source, table, warehouse.read(target), watermark)
+        batch = unless_empty(_unseen_versions(source, table, warehouse.read(target), watermark))
     elif label in target.folders.values():
         return LoadResult(table, ALREADY_LOADED)
     else:
         watermark = _last_load(warehouse, target)
-        batch = source.read(table, changed_after=watermark)
-    if batch.isEmpty():
+        batch = source.batch(table, changed_after=watermark)
+    if batch is None:
         return LoadResult(table, NO_NEW_DATA, watermark=watermark)
 
     written = Observation()

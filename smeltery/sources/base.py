@@ -17,11 +17,23 @@ class Source(Protocol):
     def read(self, table: str, changed_after: datetime | None = None) -> DataFrame:
         """The rows with ``updated_at`` strictly after ``changed_after``; all rows if that is None."""
 
+    def batch(self, table: str, changed_after: datetime | None = None) -> DataFrame | None:
+        """The same rows, or None if there are none."""
+        return unless_empty(self.read(table, changed_after))
+
+
+def unless_empty(rows: DataFrame) -> DataFrame | None:
+    return None if rows.isEmpty() else rows
+
+
+def change_column(rows: DataFrame, table: str) -> str:
+    """``updated_at`` as the table spells it."""
+    for name in rows.columns:
+        if name.lower() == UPDATED_AT:
+            return name
+    raise ValueError(f"{table} has no column {UPDATED_AT}, so its changes cannot be found")
+
 
 def changed_rows(rows: DataFrame, table: str, after: datetime | None) -> DataFrame:
-    """Filter by a literal, which Spark pushes into the Parquet scan or the database."""
-    if after is None:
-        return rows
-    if UPDATED_AT not in map(str.lower, rows.columns):
-        raise ValueError(f"{table} has no column {UPDATED_AT}, so its changes cannot be found")
-    return rows.where(F.col(UPDATED_AT) > stamp(after))
+    """Filter by a literal, which Spark pushes into the scan."""
+    return rows if after is None else rows.where(F.col(change_column(rows, table)) > stamp(after))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.files import Files
 from smeltery.model import LISTING_COLUMNS, SOURCE_COLUMNS
-from smeltery.sources.base import changed_rows
+from smeltery.sources.base import Source, changed_rows
 
 SUFFIX = ".parquet"
 SOURCE_PREFIX = "src_"
@@ -29,7 +29,7 @@ def read_listings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class FolderSource:
+class FolderSource(Source):
     """The files that start with ``prefix`` as a source schema.
 
     A table is named by the rest of its file name, and must match one of the ``include`` patterns.

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from smeltery.functions.times import stamp
 from smeltery.model import CREATED_AT, PRIMARY_KEYS, SOURCE_COLUMNS, TABLES, UPDATED_AT
-from smeltery.sources.base import changed_rows
+from smeltery.sources.base import Source, changed_rows
 
 # Rows per table at scale 1.
 TABLE_ROWS = {"customers": 400, "orders": 800, "products": 200, "order_items": 2000}
@@ -24,7 +24,7 @@ LONGEST_EDIT_DELAY = timedelta(days=30)
 
 
 @dataclass(frozen=True)
-class SampleSource:
+class SampleSource(Source):
     """The shop's four tables, with unique keys and emails, and a parent for every foreign key.
 
     Each value is a hash of its row's id and ``seed``, so any read, and any retried task, sees the
