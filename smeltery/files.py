@@ -3,13 +3,19 @@
 from datetime import datetime, timedelta
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# The schemes of the stores in which a rename onto an existing file fails, in one step.
+EXCLUSIVE_RENAME = {"hdfs", "webhdfs", "swebhdfs", "abfs", "abfss", "ofs"}
+CONDITIONAL_CREATE = "fs.option.create.conditional.overwrite"
+
 
 class Files:
     """Paths resolved through the session's Hadoop file systems, with its credentials."""
 
     def __init__(self, spark: SparkSession):
+        self._jvm = spark._jvm
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
 
@@ -57,16 +63,36 @@ class Files:
         finally:
             stream.close()
 
-    def create_text(self, location: str, text: str) -> None:
-        """Make a new file appear whole; raises ``FileExistsError`` if the name is taken."""
-        draft = f"{location.rpartition('/')[0]}/.draft-{uuid4().hex}"
-        system, path = self._resolve(draft)
-        stream = system.create(path, False)
+    def create_text(self, location: str, text: str, *, contested: bool = True) -> None:
+        """Make a new file appear whole. Of several writers of one name, all but one get ``FileExistsError``.
+
+        A store that cannot promise that is refused, unless the name is not ``contested``.
+        """
+        folder, _, name = location.rpartition("/")
+        self.make_folder(folder)
+        mounted, path = self._resolve(folder)
+        folder = mounted.resolvePath(path).toString()
+        system, target = self._resolve(f"{folder}/{name}")
+        scheme, draft = system.getUri().getScheme(), self._path(f"{folder}/.draft-{uuid4().hex}")
         try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        self.move(draft, location)
+            if scheme == "file":
+                # A local rename replaces its target, whereas a hard link doesn't.
+                _write(system.create(draft, False), text)
+                try:
+                    self._jvm.java.nio.file.Files.createLink(*(system.pathToFile(p).toPath() for p in (target, draft)))
+                finally:
+                    system.delete(draft, False)
+            elif system.hasPathCapability(target, CONDITIONAL_CREATE):
+                _write(system.createFile(target).must(CONDITIONAL_CREATE, True).build(), text)
+            elif scheme in EXCLUSIVE_RENAME or not contested:
+                _write(system.create(draft, False), text)
+                self.move(draft.toString(), target.toString())
+            else:
+                raise PermissionError(f"{scheme} storage cannot tell writers apart; set single_writer if there is one")
+        except Py4JJavaError:
+            if system.exists(target):
+                raise FileExistsError(f"{location} exists already") from None
+            raise
 
     def move(self, source: str, target: str) -> None:
         """Rename without replacing; raises ``FileExistsError`` if the target is taken."""
@@ -77,3 +103,10 @@ class Files:
     def make_folder(self, location: str) -> None:
         system, path = self._resolve(location)
         system.mkdirs(path)
+
+
+def _write(stream, text: str) -> None:
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()

@@ -20,18 +20,18 @@ def quoted(*parts: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
 
 
-def _literal(text: str) -> str:
+def literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def create_schema(spark: SparkSession, schema: str, location: str) -> None:
     """Create a schema whose tables lie under ``location``, unless it exists."""
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(schema)} LOCATION {_literal(location)}")
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(schema)} LOCATION {literal(location)}")
 
 
 def declare_table(spark: SparkSession, name: str, columns: str, location: str | None = None) -> None:
     """Create a table from column definitions, at ``location`` or else in its schema's folder."""
-    placement = f"LOCATION {_literal(location)}" if location else ""
+    placement = f"LOCATION {literal(location)}" if location else ""
     spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {placement}")
 
 
@@ -41,13 +41,16 @@ def create_table_as(name: str, rows: DataFrame) -> None:
 
 
 def insert_rows(name: str, rows: DataFrame) -> None:
-    """Append to a declared table, matching columns by name."""
+    """Append to a declared table, matching columns by name and converting values to the declared types.
+
+    A date-time without a zone that is stored as a date keeps its calendar day.
+    """
     rows.select(*rows.sparkSession.table(name).columns).write.insertInto(name)
 
 
 def point_table(spark: SparkSession, name: str, schema: StructType, folders: Sequence[str]) -> None:
     """Make the external table ``name`` read ``folders``; with unchanged columns that is one step."""
-    location, checksum = _literal(_pattern(folders)), str(zlib.crc32(schema.simpleString().encode()))
+    location, checksum = literal(_pattern(folders)), str(zlib.crc32(schema.simpleString().encode()))
     registered = pointer_checksum(spark, name)
     if registered == checksum:
         spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
@@ -71,8 +74,6 @@ def pointer_checksum(spark: SparkSession, name: str) -> str | None:
 
 def _pattern(folders: Sequence[str]) -> str:
     """One glob that matches exactly ``folders``."""
-    if len(folders) == 1:
-        return folders[0]
     parent = os.path.commonprefix(folders).rpartition("/")[0] + "/"
     return parent + "{" + ",".join(folder.removeprefix(parent) for folder in folders) + "}"
 
@@ -94,7 +95,7 @@ def list_catalogs(spark: SparkSession) -> list[str]:
 
 
 def list_schemas(spark: SparkSession, catalog: str, like: str = "*") -> list[str]:
-    shown = spark.sql(f"SHOW SCHEMAS IN {quoted(catalog)} LIKE {_literal(like)}")
+    shown = spark.sql(f"SHOW SCHEMAS IN {quoted(catalog)} LIKE {literal(like)}")
     return [row.namespace for row in shown.collect()]
 
 

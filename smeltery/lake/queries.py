@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from smeltery.lake import catalog
 from smeltery.lake.branches import create_branch, merge_branch
 from smeltery.lake.keyed import KeyedTable, upsert
+from smeltery.lake.layers_script import LAYERS_SCRIPT
 from smeltery.lake.partitioned import create_monthly_table, read_date_range
+from smeltery.lake.sql_session import SqlSession
 from smeltery.lake.warehouse import Warehouse
 from smeltery.model import INGESTED_AT, LISTING_COLUMNS, UPDATED_AT
 from smeltery.operators.frames import first_rows, stacked
 from smeltery.plans import gold, silver
 from smeltery.plans.load import load_schema
 from smeltery.plans.queries import RUN_STAMP
+from smeltery.session import scratch_folder, separate_session
 from smeltery.sources.bronze import Bronze, scratch_copy
 from smeltery.sources.folder import FolderSource, read_listings, read_source_table
 
@@ -79,6 +82,36 @@ def ctas_sample(spark: SparkSession, data_dir: str, rows: int = 10) -> DataFrame
     return spark.table(name)
 
 
+def sql_script_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create silver and gold by a SQL script, then read product sales by name in a later session."""
+    warehouse = scratch_copy(separate_session(spark), data_dir)
+    locations = {f"{layer}_location": catalog.literal(f"{warehouse.root}/own-{layer}") for layer in ("silver", "gold")}
+    SqlSession(warehouse).run(LAYERS_SCRIPT.format(prefix=warehouse.prefix, **locations))
+    return _later_run(warehouse).run("SELECT * FROM gold_product_sales")
+
+
+def user_schema_across_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declare and fill tables at a user's own locations, extend one in a second session and read both in a third."""
+    warehouse, places = Warehouse.scratch(spark), {"schema": scratch_folder(spark), "table": scratch_folder(spark)}
+    schema = f"{warehouse.prefix}merchandising"
+    first_script = f"""
+        CREATE SCHEMA {schema} LOCATION {catalog.literal(places["schema"])};
+        CREATE TABLE {schema}.test_table ({LISTING_COLUMNS}) USING parquet;
+        CREATE TABLE {schema}.products ({LISTING_COLUMNS}) USING parquet LOCATION {catalog.literal(places["table"])};
+        INSERT INTO {schema}.test_table SELECT * FROM listings WHERE available;
+        INSERT INTO {schema}.products SELECT * FROM listings WHERE available;
+    """
+    for script in (first_script, f"INSERT INTO {schema}.products SELECT * FROM listings WHERE available IS NOT TRUE"):
+        session = _later_run(warehouse)
+        read_listings(session.spark, data_dir).createTempView("listings")
+        session.run(script)
+
+    reader, file = _later_run(warehouse).spark, F.col("_metadata.file_path")
+    holder = F.coalesce(*(F.when(file.contains(path.rpartition("/")[2]), name) for name, path in places.items()))
+    tables = {name: reader.table(f"{schema}.{name}") for name in ("test_table", "products")}
+    return stacked("table_name", {name: rows.withColumn("stored_under", holder) for name, rows in tables.items()})
+
+
 def partitioned_write_read(
     spark: SparkSession, data_dir: str, first: date = date(2024, 11, 15), last: date = date(2025, 1, 15)
 ) -> DataFrame:
@@ -118,6 +151,10 @@ def branch_load_and_merge(spark: SparkSession, data_dir: str, run_stamp: datetim
     return stacked("stage", {"before_merge": before, "after_merge": both_refs()})
 
 
+def _later_run(warehouse: Warehouse) -> SqlSession:
+    return SqlSession(Warehouse(separate_session(warehouse.spark), **warehouse.settings))
+
+
 def _declare_products(warehouse: Warehouse) -> str:
     warehouse.create_schemas("silver")
     name = warehouse.sql_name("silver.products")

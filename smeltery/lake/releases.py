@@ -53,8 +53,8 @@ class Table:
 class Releases:
     """The releases of one branch, numbered from 1."""
 
-    def __init__(self, files: Files, folder: str):
-        self._files, self._folder, self._seen = files, folder, 0
+    def __init__(self, files: Files, folder: str, single_writer: bool = False):
+        self._files, self._folder, self._contested, self._seen = files, folder, not single_writer, 0
 
     def latest(self) -> int:
         """The highest number, 0 if there is none; probing in doubling steps spares a long listing."""
@@ -97,8 +97,9 @@ class Releases:
                 name: {"schema": table.schema.jsonValue(), "folders": table.folders, "notes": table.notes}
                 for name, table in tables.items()
             }
+            location = self._location(number + 1)
             try:
-                return self._files.create_text(self._location(number + 1), json.dumps(entries))
+                return self._files.create_text(location, json.dumps(entries), contested=self._contested)
             except FileExistsError:
                 continue
 

@@ -37,3 +37,8 @@ EXTENTS_AROUND_MERGE = " UNION ALL ".join(
     for ref in ("main", "branch")
     for table in ("orders", "order_items")
 )
+
+LISTINGS_BY_LOCATION = """
+    SELECT 'test_table' AS table_name, *, 'schema' AS stored_under FROM product_listings WHERE available
+    UNION ALL SELECT 'products', *, 'table' FROM product_listings
+"""

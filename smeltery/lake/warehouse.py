@@ -28,7 +28,8 @@ class Warehouse:
 
     Each layer is a catalog schema, called ``prefix`` + layer, and lies in ``root/layer`` unless
     ``locations`` puts it elsewhere. Stored files are never changed or removed, so a DataFrame keeps
-    showing the state in which it was read.
+    showing the state in which it was read. SQL can read the tables but not write to them. On storage
+    that cannot keep two publishers apart, ``single_writer`` must promise that there is only one.
 
     ``create``, ``replace`` and ``append`` change one table. To change several together, or to check
     a table first, ``stage`` or ``stage_append`` each of them and ``publish`` the results.
@@ -42,15 +43,16 @@ class Warehouse:
         prefix: str = "",
         locations: Mapping[str, str] | None = None,
         branch: str = MAIN,
+        single_writer: bool = False,
     ):
         if not re.fullmatch(r"\w+", prefix + branch, re.ASCII) or not branch:
             raise ValueError("a prefix or branch name holds only letters, digits and underscores")
-        self.spark, self.prefix, self.branch = spark, prefix, branch
+        self.spark, self.prefix, self.branch, self.single_writer = spark, prefix, branch, single_writer
         self.files = Files(spark)
         self.root = self.files.qualified(root)
         self.locations = {layer: f"{self.root}/{layer}" for layer in (*LAYERS, STATE)}
         self.locations.update({layer: self.files.qualified(path) for layer, path in (locations or {}).items()})
-        self.releases = Releases(self.files, f"{self.root}/_releases/{branch}")
+        self.releases = Releases(self.files, f"{self.root}/_releases/{branch}", single_writer)
         self._publishing = Lock()
 
     @classmethod
@@ -58,9 +60,14 @@ class Warehouse:
         """An empty warehouse in the shared folder, with schema names that nothing else uses."""
         return cls(spark, scratch_folder(spark), prefix=f"run_{uuid4().hex[:12]}_")
 
+    @property
+    def settings(self) -> dict:
+        """The arguments that open this warehouse again."""
+        return {name: getattr(self, name) for name in ("root", "prefix", "locations", "branch", "single_writer")}
+
     def on_branch(self, branch: str) -> Warehouse:
         """The same storage, opened afresh on ``branch``."""
-        return Warehouse(self.spark, self.root, prefix=self.prefix, locations=self.locations, branch=branch)
+        return Warehouse(self.spark, **self.settings | {"branch": branch})
 
     def branches(self) -> list[str]:
         return self.files.subfolders(f"{self.root}/_releases")
@@ -185,12 +192,12 @@ class Warehouse:
         return catalog.quoted(self.schema_name(layer), table)
 
     def create_schemas(self, *layers: str) -> None:
+        """A schema gets a folder beside the published tables, since dropping it removes all that lies within."""
         for layer in layers:
-            catalog.create_schema(self.spark, self.schema_name(layer), self.locations[layer])
+            catalog.create_schema(self.spark, self.schema_name(layer), f"{self.locations[layer]}/sql-{self.branch}")
 
     def attach(self) -> None:
-        """Enter every layer and live table in this session's catalog."""
-        self.create_schemas(*LAYERS)
+        """Enter every live table in this session's catalog."""
         self._register(self.tables().values())
 
     def _refuse_taken_names(self, staged: Iterable[Table]) -> None:
@@ -202,7 +209,10 @@ class Warehouse:
         visible = [table for table in tables if _layer_of(table.name) in LAYERS]
         self.create_schemas(*{_layer_of(table.name) for table in visible})
         for table in visible:
-            catalog.point_table(self.spark, self.sql_name(table.name), table.schema, list(table.folders))
+            # Spark writes to no table of several folders, so an empty one more makes every entry read-only.
+            guard = f"{self.locations[_layer_of(table.name)]}/read-only"
+            self.files.make_folder(guard)
+            catalog.point_table(self.spark, self.sql_name(table.name), table.schema, [*table.folders, guard])
 
 
 def _layer_of(name: str) -> str:

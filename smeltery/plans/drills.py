@@ -17,7 +17,7 @@ class Stopped(BaseException):
 
 class _StoppingWarehouse(Warehouse):
     def __init__(self, real: Warehouse, stop_in: str):
-        super().__init__(real.spark, real.root, prefix=real.prefix, locations=real.locations, branch=real.branch)
+        super().__init__(real.spark, **real.settings)
         self._stop_in = stop_in
 
     def stage(self, table: str | Table, rows: DataFrame, **options) -> Table:

@@ -28,6 +28,16 @@ def build_session(conf: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("smeltery").config(map={**DEFAULT_CONF, **(conf or {})}).getOrCreate()
 
 
+def separate_session(spark: SparkSession) -> SparkSession:
+    """A session with the same settings that, like a later process, shares no in-memory catalog with ``spark``."""
+    context = spark.sparkContext
+    other = SparkSession(context, spark._jvm.org.apache.spark.sql.classic.SparkSession(context._jsc.sc(), {}))
+    for key, value in spark.conf.getAll.items():
+        if other.conf.isModifiable(key):
+            other.conf.set(key, value)
+    return other
+
+
 @contextmanager
 def session_conf(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change settings of the session for the duration of a block."""
