@@ -1,87 +1,119 @@
-"""Tables with one row per key, updated by rewriting only the buckets that a change touches."""
+"""Tables that are stored by ranges of a key, so that a change reads and rewrites only the ranges it touches."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import DateType, IntegralType
 
 from smeltery.lake.releases import UNLABELLED, Table
 from smeltery.lake.warehouse import Warehouse
 from smeltery.operators.frames import stacked
 from smeltery.operators.lookup import without_keys
-from smeltery.operators.skew import is_small
+from smeltery.operators.skew import estimated_bytes
 from smeltery.operators.versions import latest_version
 
-BUCKETS = 1024
-IDS_PER_RUN = 1 << 23
-WRITERS_PER_BUCKET = 16
-BUCKET = "key_bucket"
+RANGE = "key_range"
+RANGE_BYTES = 4 << 20
+TARGET_RANGES = 4096
+LOWEST = -(1 << 63)
 
 
 class KeyedTable:
-    """The warehouse table ``name``, bucketed by ``key``.
+    """The warehouse table ``name``, in one folder for each range of ``key``, labelled with where that starts.
 
-    Runs of consecutive ids are dealt to the buckets in turn. Recent ids, which change most, thus
-    share a few buckets, and no gap in the ids can make more than ``BUCKETS`` of them. A table that
-    is still small, or has another kind of key, such as a date, is rewritten whole.
+    Ranges follow the stored bytes, whatever the gaps between the keys. One is split when it has grown to
+    twice ``RANGE_BYTES``, or in a large table twice its share of ``TARGET_RANGES``. Ids and dates keep their
+    order, so recent ones, which change most, lie together. Other keys are ranged by their hash.
+
+    Changes are made to the live table, or to the state ``pinned`` if one is given.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, key: str):
-        self.warehouse, self.name, self.key = warehouse, name, key
+    def __init__(self, warehouse: Warehouse, name: str, key: str, pinned: Table | None = None):
+        self.warehouse, self.name, self.key, self._pinned = warehouse, name, key, pinned
+
+    def state(self) -> Table | None:
+        return self._pinned or self.warehouse.table(self.name)
+
+    def ranges_of(self, keys: DataFrame) -> DataFrame:
+        """The stored rows of the ranges that ``keys`` fall into."""
+        return self.warehouse.read(self._touched(self.state(), keys))
 
     def stage_whole(self, rows: DataFrame) -> Table:
         """Replace everything by ``rows``."""
-        if not self._has_ids(rows) or is_small(rows):
-            return self.warehouse.stage(self.name, rows)
-        return self.warehouse.stage(self.name, self._gathered(self._with_bucket(rows)), label_column=BUCKET)
+        return self._with_large_ranges_split(self.warehouse.stage(self._pinned or self.name, rows))
 
     def stage_upsert(self, changes: DataFrame, order: Sequence[str]) -> Table:
         """Insert new keys, and replace a stored row unless the change is lower by ``order``."""
-        table = self.warehouse.table(self.name)
-        if table is None:
+        if self.state() is None:
             return self.stage_whole(latest_version(changes, self.key, order))
 
         def merge(stored: DataFrame) -> DataFrame:
             both = stacked("_is_change", {False: stored, True: changes})
             return latest_version(both, self.key, [*order, "_is_change"]).drop("_is_change")
 
-        return self._stage_buckets(table, changes, merge)
+        return self.stage_ranges(changes, merge)
 
     def stage_replacement(self, keys: DataFrame, rows: DataFrame) -> Table:
         """Remove the stored rows of ``keys`` and add ``rows``, whose keys must be among them."""
-
-        def exchange(stored: DataFrame) -> DataFrame:
-            return without_keys(stored, keys, self.key).unionByName(rows)
-
-        return self._stage_buckets(self.warehouse.require(self.name), keys, exchange)
-
-    def _stage_buckets(self, table: Table, keys: DataFrame, rewrite: Callable[[DataFrame], DataFrame]) -> Table:
-        """Replace the buckets of ``keys`` by ``rewrite`` of their rows."""
-        stored = self.warehouse.read(table)
-        if not self._has_ids(keys) or (is_small(stored) and is_small(keys)):
-            return self.warehouse.stage(table, rewrite(stored))
-        touched = set(map(str, self._with_bucket(keys).agg(F.collect_set(BUCKET)).first()[0]))
-        # Rows stored without a label may belong to any bucket.
-        rewritten = table.part(lambda label: label in touched or label == UNLABELLED)
-        untouched = table.part(lambda label: label not in touched and label != UNLABELLED)
-        rows = self._with_bucket(rewrite(self.warehouse.read(rewritten)))
-        if len(touched) > 1 or UNLABELLED in table.folders.values():
-            rows = self._gathered(rows)
-        return self.warehouse.stage(table, rows, keep=untouched, label_column=BUCKET)
-
-    def _has_ids(self, rows: DataFrame) -> bool:
-        return isinstance(rows.schema[self.key].dataType, IntegralType)
-
-    def _with_bucket(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(BUCKET, F.zeroifnull(F.pmod(F.floor(F.col(self.key) / IDS_PER_RUN), F.lit(BUCKETS))))
-
-    def _gathered(self, rows: DataFrame) -> DataFrame:
-        """Give each bucket a few tasks, so that not every task writes a small file into every bucket."""
-        writer = F.pmod(F.hash(self.key), F.lit(WRITERS_PER_BUCKET))
-        return rows.withColumn("_writer", writer).hint("rebalance", BUCKET, "_writer").drop("_writer")
+        return self.stage_ranges(keys, lambda stored: without_keys(stored, keys, self.key).unionByName(rows))
+
+    def stage_ranges(self, keys: DataFrame, rewrite: Callable[[DataFrame], DataFrame]) -> Table:
+        """Replace the ranges that ``keys`` fall into by ``rewrite`` of their rows."""
+        table = self._pinned or self.warehouse.require(self.name)
+        touched = self._touched(table, keys)
+        staged = self._exchanged(table, touched, rewrite(self.warehouse.read(touched)), _starts(table))
+        return self._with_large_ranges_split(staged)
+
+    def _touched(self, table: Table, keys: DataFrame) -> Table:
+        if len(starts := _starts(table)) == 1:
+            return table
+        labels = {UNLABELLED, *map(str, keys.agg(F.collect_set(self._range_start(keys, starts))).first()[0])}
+        return table.part(labels.__contains__)
+
+    def _exchanged(self, table: Table, outdated: Table, rows: DataFrame, starts: list[int]) -> Table:
+        others = {folder: label for folder, label in table.folders.items() if folder not in outdated.folders}
+        if len(starts) == 1:
+            return self.warehouse.stage(table, rows, keep=replace(table, folders=others))
+        ranged = rows.withColumn(RANGE, self._range_start(rows, starts)).hint("rebalance", RANGE)
+        return self.warehouse.stage(table, ranged, keep=replace(table, folders=others), label_column=RANGE)
+
+    def _with_large_ranges_split(self, staged: Table) -> Table:
+        sizes = {folder: self.warehouse.files.size(folder) for folder in staged.added().folders}
+        if max(sizes.values()) <= 2 * RANGE_BYTES:
+            return staged
+        target = max(RANGE_BYTES, estimated_bytes(self.warehouse.read(staged)) // TARGET_RANGES)
+        large = replace(staged, folders={folder: UNLABELLED for folder, size in sizes.items() if size > 2 * target})
+        if not large.folders:
+            return staged
+        rows, pieces = self.warehouse.read(large), sum(map(sizes.get, large.folders)) // target
+        shares = F.lit(",".join(str(piece / pieces) for piece in range(1, pieces)))
+        quantiles = F.percentile_approx(self._position(rows), F.split(shares, ",").cast("array<double>"), 10 * pieces)
+        starts = sorted({*_starts(staged), *(rows.agg(quantiles).first()[0] or ())})
+        return replace(self._exchanged(staged, large, rows, starts), base=staged.base)
+
+    def _position(self, rows: DataFrame) -> Column:
+        kind, key = rows.schema[self.key].dataType, F.col(self.key)
+        if not isinstance(kind, IntegralType):
+            key = F.unix_date(key) if isinstance(kind, DateType) else F.xxhash64(key)
+        return F.coalesce(key.cast("long"), F.lit(LOWEST))
+
+    def _range_start(self, rows: DataFrame, starts: list[int]) -> Column:
+        """The last of the ``starts`` that is not past a row's key, by binary search."""
+        borders, position = F.split(F.lit(",".join(map(str, starts))), ",").cast("array<long>"), self._position(rows)
+
+        def advance(at: Column, step: Column) -> Column:
+            return F.when(F.get(borders, at + step) <= position, at + step).otherwise(at)
+
+        steps = F.lit([1 << power for power in reversed(range(len(starts).bit_length()))])
+        return F.get(borders, F.aggregate(steps, F.lit(0), advance))
 
 
 def upsert(warehouse: Warehouse, name: str, changes: DataFrame, key: str, order: Sequence[str]) -> None:
     """Merge a change set into a one-row-per-key table, creating it if need be. Repeating it changes nothing."""
     warehouse.publish(KeyedTable(warehouse, name, key).stage_upsert(changes, order))
+
+
+def _starts(table: Table) -> list[int]:
+    return sorted({LOWEST, *(int(label) for label in table.folders.values() if label != UNLABELLED)})

@@ -5,12 +5,13 @@ from dataclasses import replace
 from datetime import timedelta
 
 from smeltery.functions.times import utc_now
-from smeltery.lake.keyed import BUCKET
 from smeltery.lake.warehouse import Warehouse
 
 SMALL_FOLDER_BYTES = 1 << 30
 # How ``Warehouse.stage`` names the folders that it writes.
 STAGED_FOLDER = re.compile(r"v[0-9a-f]{12}")
+# The end of the path of a folder that holds one value of a label column. Jobs replace those one by one.
+LABELLED_PART = re.compile(r"/\w+=[^/]*$")
 
 
 def compact(warehouse: Warehouse, name: str, smaller_than: int = SMALL_FOLDER_BYTES) -> int:
@@ -23,7 +24,7 @@ def compact(warehouse: Warehouse, name: str, smaller_than: int = SMALL_FOLDER_BY
     small = {
         folder: label
         for folder, label in table.folders.items()
-        if label != last_load and f"/{BUCKET}=" not in folder and warehouse.files.size(folder) < smaller_than
+        if label != last_load and not LABELLED_PART.search(folder) and warehouse.files.size(folder) < smaller_than
     }
     if len(small) < 2:
         return 0
@@ -45,7 +46,7 @@ def unused_folders(warehouse: Warehouse, keep_releases: int = 100, min_age: time
     for branch in map(warehouse.on_branch, warehouse.branches()):
         for number in branch.releases.recent(keep_releases):
             for table in branch.releases.tables(number).values():
-                used.update(folder.partition(f"/{BUCKET}=")[0] for folder in table.folders)
+                used.update(LABELLED_PART.sub("", folder) for folder in table.folders)
 
     files, born_before = warehouse.files, utc_now() - min_age
     written = {

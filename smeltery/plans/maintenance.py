@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from smeltery.functions.times import stamp, stamp_text
 from smeltery.lake.releases import UNLABELLED, Table
 from smeltery.lake.warehouse import Warehouse
-from smeltery.model import INGESTED_AT, PRIMARY_KEYS
+from smeltery.model import INGESTED_AT, PRIMARY_KEYS, UPDATED_AT
 from smeltery.operators.skew import skew_join
 from smeltery.operators.timeline import Timeline
-from smeltery.operators.versions import latest_version
+from smeltery.operators.versions import VERSION_ORDER, latest_version
 from smeltery.session import concurrently, materialized
 from smeltery.sources.base import Source
 from smeltery.sources.bronze import Bronze
@@ -88,5 +88,48 @@ def without_deleted(warehouse: Warehouse, bronze: Bronze) -> Bronze:
     return Bronze(remaining)
 
 
+def correct(warehouse: Warehouse, bronze: Bronze, source: Source, table: str) -> DataFrame:
+    """Store and return ``silver.corrected_<table>``: one row per id, the source's if it has one, else the newest.
+
+    ``is_corrected`` marks the rows that differ from bronze's newest version or have none. No load can mend
+    a change that was backdated or lost its ``updated_at``, because an older version goes on outranking it.
+    """
+    key, newest = PRIMARY_KEYS[table], bronze.current().table(table).drop(INGESTED_AT)
+    stored = newest.select(key, F.struct("*").alias("stored"))
+    offered = source.read(table).to(newest.schema).select(key, F.struct("*").alias("offered"))
+    both = stored.join(offered, key, "full").withColumn("row", F.coalesce("offered", "stored"))
+    is_corrected = ~F.col("row").eqNullSafe(F.col("stored"))
+    return warehouse.replace(_corrected_name(table), both.select("row.*", is_corrected.alias("is_corrected")))
+
+
+def with_corrections(warehouse: Warehouse, bronze: Bronze) -> Bronze:
+    """The stored rows, with each table that ``correct`` has stored in the place of all its versions."""
+    tables, no_load = warehouse.tables(), F.lit(None).cast("timestamp_ntz")
+
+    def rows(name: str) -> DataFrame:
+        if corrected := tables.get(_corrected_name(name)):
+            return warehouse.read(corrected).drop("is_corrected").withColumn(INGESTED_AT, no_load)
+        return bronze.stored.table(name)
+
+    return Bronze(rows)
+
+
+def catch_up_outcome(offered: DataFrame, stored: DataFrame, key: str, run_stamp: datetime) -> DataFrame:
+    """The source rows that the run ``appended`` or that still differ, and whether each ``is_current`` in bronze now."""
+    newest = F.max_by(F.struct(*offered.columns), F.struct(*VERSION_ORDER)).alias("newest")
+    by_id = stored.groupBy(key).agg(newest, F.max(F.col(INGESTED_AT) == stamp(run_stamp)).alias("appended"))
+    outcomes = offered.join(by_id, key, "left").select(
+        F.col(key).alias("row_id"),
+        UPDATED_AT,
+        F.coalesce("appended", F.lit(False)).alias("appended"),
+        F.struct(*offered.columns).eqNullSafe(F.col("newest")).alias("is_current"),
+    )
+    return outcomes.where(F.col("appended") | ~F.col("is_current"))
+
+
+def _corrected_name(table: str) -> str:
+    return f"silver.corrected_{table}"
+
+
 def _marked_name(table: str) -> str:
     return f"silver.marked_{table}"

@@ -1,15 +1,19 @@
 """Keeping the newest-version gold tables up to date with work that follows the changes, not the history.
 
-Each such table, a mart, has a ledger of signed entries. When an order or item changes, its old
-version is taken back and its new one is booked. Only the gold rows of the keys in those entries
-are then recomputed, from the ledger.
+Each such table, a mart, keeps the newest version of every fact and a ledger of netted balances. When an
+order or item changes, its old version is taken back and its new one is booked. Only the gold rows of the
+keys in those entries are then recomputed, from the ledger.
 
 A fact whose parent has not been loaded yet is booked as waiting for it, and doesn't count. When the
 parent arrives the entry is moved over, without another look at the fact.
+
+All of these tables are stored by ranges of their key, and an update opens only the ranges that it touches.
 """
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,14 +23,14 @@ from smeltery.lake.keyed import KeyedTable
 from smeltery.lake.releases import Table
 from smeltery.lake.warehouse import STATE, Warehouse
 from smeltery.model import ITEM_ORDER, ORDER_CUSTOMER, PRIMARY_KEYS, ForeignKey
-from smeltery.operators.frames import union_all
 from smeltery.operators.lookup import narrowed, with_keys
-from smeltery.operators.versions import SIGN, VERSION_ORDER
+from smeltery.operators.versions import SIGN, VERSION_ORDER, version_changes
 from smeltery.plans import silver
 from smeltery.plans.gold import with_average_order
+from smeltery.session import concurrently, materialized
 from smeltery.sources.bronze import Bronze
 
-# After its mart's grain, a ledger entry has: the id of the missing parent, or null; a number of
+# After its mart's grain, an entry has: the id of the missing parent, or null; a number of
 # facts; and the sum of their measure. The last two are negative where facts are taken back.
 WAITING_FOR = "waiting_for"
 FACT_COUNT = "fact_count"
@@ -60,6 +64,14 @@ class Mart:
     def ledger(self) -> str:
         return f"{STATE}.{self.name}_ledger"
 
+    @property
+    def versions(self) -> str:
+        return f"{STATE}.{self.name}_versions"
+
+    @property
+    def waiting(self) -> str:
+        return f"{STATE}.{self.name}_waiting"
+
     @property
     def key(self) -> str:
         return self.grain[0]
@@ -149,50 +161,68 @@ MARTS = (DAILY_SALES, CUSTOMER_LTV, PRODUCT_SALES)
 
 
 def stage_build(warehouse: Warehouse, mart: Mart, bronze: Bronze) -> list[Table]:
-    """Write the ledger and the gold table from scratch. Publish them together."""
+    """Write the mart's tables from scratch. Publish them together."""
+    versions, ledger, waiting, gold = _keyed_tables(warehouse, mart, warehouse.tables())
     current = bronze.current()
-    entries = _entries(mart, current.table(mart.facts).withColumn(SIGN, F.lit(1)), bronze)
-    ledger = warehouse.stage(mart.ledger, _booked(mart, entries))
-    rows = mart.summarise(warehouse.read(ledger).where(F.isnull(WAITING_FOR)), current)
-    return [ledger, KeyedTable(warehouse, mart.table, mart.key).stage_whole(rows)]
+    newest = versions.stage_whole(current.table(mart.facts).select(mart.fact_columns))
+    entries = materialized(_netted(mart, _entries(mart, warehouse.read(newest).withColumn(SIGN, F.lit(1)), bronze)))
+    counting = _counting(entries)
+    writes = [partial(ledger.stage_whole, counting), partial(gold.stage_whole, mart.summarise(counting, current))]
+    if mart.parent:
+        writes.append(partial(waiting.stage_whole, entries.dropna(subset=WAITING_FOR)))
+    return [newest, *concurrently(warehouse.spark, call, writes)]
 
 
 def stage_update(
     warehouse: Warehouse,
     mart: Mart,
-    ledger: Table,
-    changes: DataFrame,
+    stored: Mapping[str, Table],
+    new_facts: DataFrame,
     lookups: Bronze,
     arrived: Mapping[str, DataFrame],
 ) -> list[Table]:
-    """Extend ``ledger`` and correct the gold table. Publish them together.
+    """Correct the mart's tables, as they are in ``stored``, by rows of its facts. Publish them together.
 
-    ``changes`` are the stored ``version_changes`` of the facts. ``lookups`` has the mart's other
-    tables as they are now, and ``arrived`` those of their rows that the ledger has not seen.
+    ``lookups`` has the mart's other bronze tables as they are now, and ``arrived`` those of their rows
+    that it has not seen.
     """
-    ledger = warehouse.stage_append(ledger, _new_entries(mart, warehouse.read(ledger), changes, lookups, arrived))
+    versions, ledger, waiting, gold = _keyed_tables(warehouse, mart, stored)
+    new_facts, link = new_facts.select(mart.fact_columns), mart.parent
+    changes = materialized(version_changes(versions.ranges_of(new_facts), new_facts, versions.key))
 
-    touched = [warehouse.read(ledger.added()).where(F.isnull(WAITING_FOR))]
-    if mart.dimension in arrived:
-        touched.append(arrived[mart.dimension])
-    affected = union_all(rows.select(mart.key) for rows in touched)
+    concerned = {mart.facts: changes}
+    if link:
+        concerned[link.parent] = narrowed(lookups.table(link.parent), changes, link.column)
+    entries = _entries(mart, changes, Bronze.of(**concerned))
+    if link and link.parent in arrived:
+        parent_ids = arrived[link.parent].select(F.col(link.column).alias(WAITING_FOR))
+        entries = entries.unionByName(_released(with_keys(waiting.ranges_of(parent_ids), parent_ids, WAITING_FOR)))
+    entries = materialized(_netted(mart, entries))
 
-    entries = with_keys(warehouse.read(ledger).where(F.isnull(WAITING_FOR)), affected, mart.key)
+    counting = _counting(entries)
+    affected = counting.select(mart.key)
+    if mart.dimension in arrived:
+        affected = affected.union(arrived[mart.dimension].select(mart.key))
+    balances = with_keys(ledger.ranges_of(affected), affected, mart.key).unionByName(counting)
     described = Bronze(lambda name: narrowed(lookups.table(name), affected, mart.key))
-    rows = mart.summarise(entries, described.current())
-    return [ledger, KeyedTable(warehouse, mart.table, mart.key).stage_replacement(affected, rows)]
 
+    def book(table: KeyedTable, booked: DataFrame) -> Table:
+        return table.stage_ranges(booked, lambda earlier: _netted(mart, earlier.unionByName(booked)))
 
-def _new_entries(
-    mart: Mart, ledger: DataFrame, changes: DataFrame, lookups: Bronze, arrived: Mapping[str, DataFrame]
-) -> DataFrame:
-    link, concerned = mart.parent, {mart.facts: changes}
+    writes = [
+        partial(gold.stage_replacement, affected, mart.summarise(balances, described.current())),
+        partial(versions.stage_replacement, changes, changes.where(F.col(SIGN) > 0).drop(SIGN)),
+        partial(book, ledger, counting),
+    ]
     if link:
-        concerned[link.parent] = narrowed(lookups.table(link.parent), changes, link.column)
-    entries = _entries(mart, changes, Bronze.of(**concerned))
-    if link and link.parent in arrived:
-        entries = entries.unionByName(_released(ledger, arrived[link.parent].select(link.column)))
-    return _booked(mart, entries)
+        writes.append(partial(book, waiting, entries.dropna(subset=WAITING_FOR)))
+    return concurrently(warehouse.spark, call, writes)
+
+
+def _keyed_tables(warehouse: Warehouse, mart: Mart, stored: Mapping[str, Table]) -> list[KeyedTable]:
+    names = (mart.versions, mart.ledger, mart.waiting, mart.table)
+    keys = (PRIMARY_KEYS[mart.facts], mart.key, WAITING_FOR, mart.key)
+    return [KeyedTable(warehouse, name, key, stored.get(name)) for name, key in zip(names, keys)]
 
 
 def _entries(mart: Mart, signed_facts: DataFrame, bronze: Bronze) -> DataFrame:
@@ -209,15 +239,16 @@ def _entries(mart: Mart, signed_facts: DataFrame, bronze: Bronze) -> DataFrame:
     )
 
 
-def _released(ledger: DataFrame, parent_ids: DataFrame) -> DataFrame:
-    """Entries that take back those waiting for ``parent_ids``, and book them again as counting.
-
-    For a parent that had arrived before, the waiting entries add up to nothing, and so do these.
-    """
-    due = ledger.join(parent_ids.toDF(WAITING_FOR).distinct(), WAITING_FOR, "left_semi")
+def _released(due: DataFrame) -> DataFrame:
+    """Entries that take back waiting ones, and book them again as counting."""
     taken_back = due.withColumns({name: -F.col(name) for name in (FACT_COUNT, FACT_SUM)})
     return taken_back.unionByName(due.withColumn(WAITING_FOR, F.lit(None).cast("bigint")))
 
 
-def _booked(mart: Mart, entries: DataFrame) -> DataFrame:
-    return _balance(entries, *mart.grain, WAITING_FOR).withColumn(FACT_SUM, F.col(FACT_SUM).cast(mart.sum_type))
+def _counting(entries: DataFrame) -> DataFrame:
+    return entries.where(F.isnull(WAITING_FOR)).drop(WAITING_FOR)
+
+
+def _netted(mart: Mart, entries: DataFrame) -> DataFrame:
+    grain = entries.drop(FACT_COUNT, FACT_SUM).columns
+    return _balance(entries, *grain).withColumn(FACT_SUM, F.col(FACT_SUM).cast(mart.sum_type))

@@ -4,21 +4,30 @@ from collections.abc import Callable
 from dataclasses import asdict
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smeltery.functions.times import stamp
 from smeltery.lake.releases import Table
 from smeltery.lake.warehouse import Warehouse
-from smeltery.model import CREATED_AT, INGESTED_AT, UPDATED_AT
+from smeltery.model import CREATED_AT, INGESTED_AT, PRIMARY_KEYS, UPDATED_AT
 from smeltery.operators.frames import stacked, status_frame, union_all
 from smeltery.operators.versions import latest_version
 from smeltery.plans import gold, silver
 from smeltery.plans.build import ALL_TABLES, build_warehouse, run_source_to_gold
 from smeltery.plans.drills import stop_load_midway, stop_while_writing
 from smeltery.plans.load import WHOLE_TABLE, batch_of, load_schema, load_table, preview_load, with_default_stamps
-from smeltery.plans.maintenance import mark_deletes, remove_repeats, roll_back, without_deleted
+from smeltery.plans.maintenance import (
+    catch_up_outcome,
+    correct,
+    mark_deletes,
+    remove_repeats,
+    roll_back,
+    without_deleted,
+)
 from smeltery.plans.marts import CUSTOMER_LTV, DAILY_SALES, PRODUCT_SALES, Mart
 from smeltery.plans.refresh import refresh_mart
+from smeltery.reports.facts import paid_orders
 from smeltery.session import concurrently
 from smeltery.sources.bronze import Bronze, scratch_copy
 from smeltery.sources.folder import FolderSource, read_source_table
@@ -88,10 +97,19 @@ def bronze_lookback_load(
 
 
 def bronze_catch_up_load(spark: SparkSession, data_dir: str, run_stamp: datetime = RUN_STAMP) -> DataFrame:
-    """Compare all source rows with bronze, append those that the nightly loads missed, and list them."""
-    warehouse = scratch_copy(spark, data_dir)
-    load_schema(FolderSource(spark, data_dir), warehouse, run_stamp, look_back=WHOLE_TABLE)
-    return _rows_of_run(warehouse, run_stamp)
+    """Append the source rows that the nightly loads missed, and say of each difference whether that repaired it."""
+    source, warehouse = FolderSource(spark, data_dir), scratch_copy(spark, data_dir)
+    load_schema(source, warehouse, run_stamp, look_back=WHOLE_TABLE)
+    outcomes = {
+        name: catch_up_outcome(source.read(name), warehouse.read(f"bronze.{name}"), key, run_stamp)
+        for name, key in PRIMARY_KEYS.items()
+    }
+    return stacked("table_name", outcomes)
+
+
+def source_corrected_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write one row per order, in which the source overrules bronze even where its change was backdated."""
+    return correct(Warehouse.scratch(spark), Bronze.in_folder(spark, data_dir), FolderSource(spark, data_dir), "orders")
 
 
 def bronze_load_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,8 +191,8 @@ def current_silver_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def current_gold_customer_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write customer lifetime value, counting each order once."""
     current = _current(spark, data_dir)
-    rows = gold.customer_ltv(silver.customers(current), silver.orders(current, counted=True))
-    return _store("gold.gold_customer_ltv", rows)
+    # The join of the sums to the customers drops the orders of unknown ones, so no order is checked by itself.
+    return _store("gold.gold_customer_ltv", gold.customer_ltv(silver.customers(current), paid_orders(current)))
 
 
 def current_gold_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -273,9 +291,17 @@ def _store(name: str, rows: DataFrame) -> DataFrame:
 
 
 def _built_then_refreshed(spark: SparkSession, data_dir: str, mart: Mart, last_refresh: datetime) -> DataFrame:
-    warehouse, bronze = Warehouse.scratch(spark), Bronze.in_folder(spark, data_dir)
-    refresh_mart(warehouse, mart, bronze.loaded_before(last_refresh))
-    refresh_mart(warehouse, mart, bronze)
+    warehouse, exported = Warehouse.scratch(spark), Bronze.in_folder(spark, data_dir)
+
+    def load_and_refresh(loads: Column) -> None:
+        def load(name: str) -> Table:
+            return warehouse.stage_append(f"bronze.{name}", exported.table(name).where(loads))
+
+        warehouse.publish(*concurrently(spark, load, [mart.facts, *mart.lookups]))
+        refresh_mart(warehouse, mart, Bronze.in_warehouse(warehouse))
+
+    load_and_refresh(F.col(INGESTED_AT) < stamp(last_refresh))
+    load_and_refresh(F.col(INGESTED_AT) >= stamp(last_refresh))
     return warehouse.read(mart.table)
 
 

@@ -1,8 +1,11 @@
 """Refreshing a gold table from the bronze loads that it hasn't seen yet."""
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from hashlib import sha256
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +13,9 @@ from pyspark.sql import functions as F
 from smeltery.functions.times import stamp, stamp_text
 from smeltery.lake.releases import Table
 from smeltery.lake.warehouse import Warehouse
-from smeltery.model import INGESTED_AT, PRIMARY_KEYS
-from smeltery.operators.frames import stacked
-from smeltery.operators.versions import version_changes
+from smeltery.model import INGESTED_AT
 from smeltery.plans.marts import Mart, stage_build, stage_update
-from smeltery.session import materialized
+from smeltery.session import concurrently
 from smeltery.sources.bronze import Bronze
 
 BUILT = "built"
@@ -26,59 +27,88 @@ UP_TO_DATE = "up_to_date"
 class Progress:
     """Some bronze tables, compared with what a ledger has seen of them.
 
-    ``continues`` is false if there is no ledger, or if bronze was rolled back or repaired since.
-    ``now`` shows the tables as of the comparison, whatever is loaded after it. Its rows are those
-    ``seen`` and, for the tables that have any, those ``arrived``. ``notes`` record that all of them
-    have been seen, and are to be published with the updated ledger.
+    ``continues`` is false if there is no ledger, or if rows that it has seen were removed or replaced.
+    ``now`` shows the tables as of the comparison, whatever is loaded after it, and ``arrived`` the unseen
+    rows of those that have any. ``notes`` record that all of them have been seen, and are to be published
+    with the updated ledger.
     """
 
     continues: bool
     now: Bronze
-    seen: Bronze
     arrived: Mapping[str, DataFrame]
     notes: Mapping[str, str]
 
 
+class Seen(NamedTuple):
+    """What was seen of one table: its last load, the sum of its rows' hashes, and which folders it had."""
+
+    last_load: str = ""
+    checksum: int | None = None
+    folders: int = 0
+    folder_digest: str = ""
+
+
 def refresh_mart(warehouse: Warehouse, mart: Mart, bronze: Bronze) -> str:
     """Bring ``mart.table`` up to date with ``bronze``, and say what that took. Without new loads nothing is written."""
-    ledger = warehouse.table(mart.ledger)
-    progress = progress_since(ledger, bronze, [mart.facts, *mart.lookups])
+    stored = warehouse.tables()
+    progress = progress_since(stored.get(mart.ledger), bronze, [mart.facts, *mart.lookups])
     if not progress.continues:
         warehouse.publish(*stage_build(warehouse, mart, progress.now), notes=progress.notes)
         return BUILT
     if not progress.arrived:
         return UP_TO_DATE
 
-    seen_facts = progress.seen.table(mart.facts)
-    new_facts = progress.arrived.get(mart.facts, seen_facts.limit(0)).select(mart.fact_columns)
-    changes = materialized(version_changes(seen_facts, new_facts, PRIMARY_KEYS[mart.facts]))
-    staged = stage_update(warehouse, mart, ledger, changes, progress.now, progress.arrived)
+    new_facts = progress.arrived.get(mart.facts, bronze.table(mart.facts).limit(0))
+    staged = stage_update(warehouse, mart, stored, new_facts, progress.now, progress.arrived)
     warehouse.publish(*staged, notes=progress.notes)
     return REFRESHED
 
 
 def progress_since(ledger: Table | None, bronze: Bronze, tables: Sequence[str]) -> Progress:
-    """Compare ``tables`` with the ledger's notes: per table, the last load seen and the rows up to there.
+    """Compare ``tables`` with the ledger's notes.
 
-    Only the load stamps are scanned, and one row per table is collected.
+    While a warehouse table still has the folders that were seen, only its newer ones are read. Any other
+    table is scanned, and a checksum tells a mere compaction from a load that was rolled back or replaced.
     """
     noted = ledger.notes if ledger else {}
-    was_seen = {name: _loaded_by(noted.get(f"{name}.last_load")) for name in tables}
-    figures = {
-        name: bronze.table(name).agg(F.count("*"), F.count_if(was_seen[name]).alias("seen"), F.max(INGESTED_AT))
-        for name in tables
-    }
-
-    continues, now, arrived, notes = True, {}, {}, {}
-    for name, rows, seen_rows, last_load in stacked("name", figures).collect():
-        continues &= noted.get(f"{name}.rows") == str(seen_rows)
-        notes |= {f"{name}.rows": str(rows), f"{name}.last_load": stamp_text(last_load) if last_load else ""}
-        now[name] = bronze.table(name).where(_loaded_by(notes[f"{name}.last_load"]))
-        if rows > seen_rows:
-            arrived[name] = now[name].where(~was_seen[name])
-    seen = Bronze(lambda name: now[name].where(was_seen[name]))
-    return Progress(continues, bronze.with_tables(**now), seen, arrived, notes)
-
-
-def _loaded_by(last_load: str | None) -> Column:
+    now, arrived, notes = {}, {}, {}
+
+    def continues(name: str) -> bool:
+        before = Seen(*json.loads(noted.get(f"seen.{name}", "[]")))
+        folders = list(bronze.states[name].folders) if name in bronze.states else []
+        if folders and before.folders and _digest(folders[: before.folders]) == before.folder_digest:
+            if len(folders) == before.folders:
+                notes[f"seen.{name}"] = json.dumps(before)
+                return True
+            rows, was_seen, unread = bronze.after_folders(name, before.folders), F.lit(False), before.checksum
+        else:
+            rows, was_seen, unread = bronze.table(name), _loaded_by(before.last_load), 0
+
+        figures = F.count_if(~was_seen), F.max(INGESTED_AT), _checksum(rows, was_seen), _checksum(rows, ~was_seen)
+        new_rows, latest, of_seen, of_new = rows.agg(*figures).first()
+        last_load = max(stamp_text(latest) if latest else "", before.last_load if unread else "")
+        after = Seen(last_load, unread + int(of_seen) + int(of_new), len(folders), _digest(folders))
+        notes[f"seen.{name}"] = json.dumps(after)
+        if not folders:
+            # Unlike a state of the warehouse, another catalog's table may grow while it is being read.
+            rows = now[name] = rows.where(_loaded_by(last_load))
+        if new_rows:
+            arrived[name] = rows.where(~was_seen)
+        return unread + int(of_seen) == before.checksum
+
+    verdicts = concurrently(bronze.table(tables[0]).sparkSession, continues, tables)
+    return Progress(all(verdicts), bronze.with_tables(**now), arrived, notes)
+
+
+def _checksum(rows: DataFrame, among: Column) -> Column:
+    """A hash ignores nulls, so which columns are null is hashed too."""
+    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(28,0)")
+    return F.zeroifnull(F.sum(F.when(among, row_hash)))
+
+
+def _digest(folders: Sequence[str]) -> str:
+    return sha256("\n".join(folders).encode()).hexdigest()
+
+
+def _loaded_by(last_load: str) -> Column:
     return F.col(INGESTED_AT) <= stamp(datetime.fromisoformat(last_load)) if last_load else F.lit(False)

@@ -44,7 +44,7 @@ def _order_items(bronze: Tables) -> str:
     """
 
 
-def _customer_ltv(bronze: Tables) -> str:
+def customer_ltv(bronze: Tables) -> str:
     return f"""
         SELECT customer_id, cleaned_name AS customer_name, {total("amount")} AS total_spent,
             count(*) AS total_orders, min(order_date) AS first_order_date, max(order_date) AS most_recent_order_date
@@ -62,7 +62,7 @@ def _product_sales(bronze: Tables) -> str:
     """
 
 
-def _daily_sales(bronze: Tables) -> str:
+def daily_sales(bronze: Tables) -> str:
     return f"SELECT order_date, {ORDER_TOTALS} FROM ({_orders(bronze)}) GROUP BY order_date"
 
 
@@ -70,29 +70,29 @@ SILVER_CUSTOMERS = _customers(stored)
 SILVER_PRODUCTS = _products(stored)
 SILVER_ORDERS = _orders(stored)
 SILVER_ORDER_ITEMS = _order_items(stored)
-CUSTOMER_LTV = _customer_ltv(stored)
+CUSTOMER_LTV = customer_ltv(stored)
 PRODUCT_SALES = _product_sales(stored)
-DAILY_SALES = _daily_sales(stored)
+DAILY_SALES = daily_sales(stored)
 
 CURRENT_SILVER_CUSTOMERS = _customers(current)
 CURRENT_SILVER_PRODUCTS = _products(current)
 CURRENT_SILVER_ORDERS = _orders(current)
 CURRENT_SILVER_ORDER_ITEMS = _order_items(current)
-CURRENT_CUSTOMER_LTV = _customer_ltv(current)
+CURRENT_CUSTOMER_LTV = customer_ltv(current)
 CURRENT_PRODUCT_SALES = _product_sales(current)
-CURRENT_DAILY_SALES = _daily_sales(current)
+CURRENT_DAILY_SALES = daily_sales(current)
 
-DAILY_SALES_AT_YEAR_START = _daily_sales(lambda table: current(table, "ingestion_timestamp < '2025-01-01'"))
+DAILY_SALES_AT_YEAR_START = daily_sales(lambda table: current(table, "ingestion_timestamp < '2025-01-01'"))
 
-DAILY_SALES_WITHOUT_DELETED = _daily_sales(
+DAILY_SALES_WITHOUT_DELETED = daily_sales(
     lambda table: current(table, f"{PRIMARY_KEYS[table]} IN (SELECT {PRIMARY_KEYS[table]} FROM src_{table})")
 )
 
-DAILY_SALES_AFTER_LOAD = _daily_sales(after_load)
+DAILY_SALES_AFTER_LOAD = daily_sales(after_load)
 
 DAILY_SALES_AROUND_REBUILD = f"""
     SELECT 'stopped' AS stage, *
-    FROM ({_daily_sales(lambda table: f"(FROM bronze_{table} WHERE ingestion_timestamp < '2025-01-01')")})
+    FROM ({daily_sales(lambda table: f"(FROM bronze_{table} WHERE ingestion_timestamp < '2025-01-01')")})
     UNION ALL SELECT 'finished', * FROM ({DAILY_SALES})
 """
 
@@ -136,18 +136,33 @@ WAITING_ROWS = per_table(
     """
 )
 
-MISSED_ROWS = per_table(
+CATCH_UP_OUTCOMES = per_table(
     lambda table, key: f"""
-        SELECT {key} AS row_id, created_at, updated_at, {RUN_STAMP} AS ingestion_timestamp
-        FROM (
+        WITH missed AS (
             FROM src_{table}
             EXCEPT
             SELECT * EXCLUDE (ingestion_timestamp) FROM bronze_{table}
             QUALIFY ingestion_timestamp = max(ingestion_timestamp) OVER (PARTITION BY {key}, updated_at)
+        ), differing AS (
+            FROM src_{table}
+            EXCEPT
+            SELECT * EXCLUDE (ingestion_timestamp)
+            FROM (FROM bronze_{table} UNION ALL SELECT *, {RUN_STAMP} FROM missed)
+            QUALIFY rank() OVER (PARTITION BY {key} ORDER BY updated_at DESC NULLS LAST, ingestion_timestamp DESC) = 1
         )
+        SELECT {key} AS row_id, updated_at, {key} IN (SELECT {key} FROM missed) AS appended,
+            {key} NOT IN (SELECT {key} FROM differing) AS is_current
+        FROM (FROM missed UNION FROM differing)
     """
 )
 
+CORRECTED_ORDERS = f"""
+    WITH newest AS (SELECT * EXCLUDE (ingestion_timestamp) FROM {current("orders")}),
+        corrections AS (FROM src_orders EXCEPT FROM newest)
+    SELECT *, true AS is_corrected FROM corrections
+    UNION ALL SELECT *, false FROM newest WHERE order_id NOT IN (SELECT order_id FROM corrections)
+"""
+
 # Leaves out the error text, which is free.
 TWO_NIGHTS_STATUSES = f"""
     WITH sizes AS (

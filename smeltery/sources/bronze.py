@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from datetime import datetime
 from functools import cache
 
@@ -24,13 +24,20 @@ class Bronze:
     """A view of the bronze tables; ``read`` is called once for each table that a job asks for.
 
     A view either shows every stored row or, if it came from ``current``, one row per id. The latter
-    remembers the former as ``stored``, which is cheaper to profile and to take ids from.
+    remembers the former as ``stored``, which is cheaper to profile and to take ids from. ``states``
+    has the warehouse tables that the view shows whole, whose folders tell what was appended when.
     """
 
-    def __init__(self, read: Callable[[str], DataFrame], current_of: Bronze | None = None):
+    def __init__(
+        self,
+        read: Callable[[str], DataFrame],
+        current_of: Bronze | None = None,
+        states: Mapping[str, Table] | None = None,
+    ):
         self.table = cache(read)
         self.is_current = current_of is not None
         self.stored = current_of or self
+        self.states = states or {}
 
     @classmethod
     def of(cls, **tables: DataFrame) -> Bronze:
@@ -44,8 +51,8 @@ class Bronze:
     @classmethod
     def in_warehouse(cls, warehouse: Warehouse) -> Bronze:
         """The tables as they are now; loads published later don't show."""
-        tables = warehouse.tables()
-        return cls(lambda name: _conformed(_stored_or_empty(warehouse, tables.get(f"bronze.{name}"), name), name))
+        states = warehouse.layer("bronze")
+        return cls(lambda name: _conformed(_stored_or_empty(warehouse, states.get(name), name), name), states=states)
 
     @classmethod
     def in_catalog(cls, spark: SparkSession, schema: str) -> Bronze:
@@ -80,7 +87,13 @@ class Bronze:
 
     def with_tables(self, **tables: DataFrame) -> Bronze:
         """The same view with some tables exchanged."""
-        return Bronze(lambda name: tables[name] if name in tables else self.table(name))
+        states = {name: state for name, state in self.states.items() if name not in tables}
+        return Bronze(lambda name: tables[name] if name in tables else self.table(name), states=states)
+
+    def after_folders(self, name: str, count: int) -> DataFrame:
+        """The rows that were appended to one of the ``states`` after its first ``count`` folders."""
+        state, reader = self.states[name], self.table(name).sparkSession.read
+        return _conformed(reader.schema(state.schema).parquet(*list(state.folders)[count:]), name)
 
     def per_table(self, job: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
         """The results of ``job(rows, primary key)`` for the four tables, each under its ``table_name``."""

@@ -1,45 +1,42 @@
 """Watching how much arrives in a bronze table each day, so that a doubled or missing load shows at once."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from smeltery.functions.times import epoch_seconds
-from smeltery.lake.keyed import KeyedTable
+from smeltery.lake.releases import Table
 from smeltery.model import INGESTED_AT, UPDATED_AT
-from smeltery.session import session_conf
+from smeltery.operators.frames import union_all
 from smeltery.streaming.sink import Sink
 
-LATENESS = timedelta(days=2)
-# The state is a few days' totals. Each shuffle partition would write a state file of its own in every batch.
-FEW_PARTITIONS = {"spark.sql.shuffle.partitions": "4"}
-
 
 def intake_table(table: str) -> str:
     return f"gold.{table}_intake"
 
 
-def watch_intake(rows: DataFrame, table: str, sink: Sink, lateness: timedelta = LATENESS) -> StreamingQuery:
+def watch_intake(rows: DataFrame, table: str, sink: Sink) -> StreamingQuery:
     """Keep ``intake_table(table)`` live: per day of loading, the rows, those without a change stamp, and the last load.
 
-    The rows must arrive in load order, give or take ``lateness``. Only the days within that much
-    of the newest load are held as state.
+    Each batch is added to the stored totals, so a row counts however late it lands. Between the first
+    and the last load, a day without one has zero rows.
     """
-    # Watermarks need instants. Reading the stamps as UTC makes the windows their calendar days in any zone.
-    timed = rows.withColumn("loaded", F.timestamp_seconds(epoch_seconds(INGESTED_AT)))
-    days = (
-        timed.withWatermark("loaded", f"{int(lateness.total_seconds())} seconds")
-        .groupBy(F.window("loaded", "1 day"))
-        .agg(
-            F.max(INGESTED_AT).cast("date").alias("load_date"),
-            F.count("*").alias("row_count"),
-            F.count_if(F.isnull(UPDATED_AT)).alias("unstamped_rows"),
-            F.max(INGESTED_AT).alias("last_load"),
+    warehouse, name = sink.warehouse, intake_table(table)
+
+    def stage(batch: DataFrame) -> list[Table]:
+        stored = warehouse.table(name)
+        counted = batch.select(
+            F.col(INGESTED_AT).cast("date").alias("load_date"),
+            F.lit(1).alias("row_count"),
+            F.isnull(UPDATED_AT).cast("int").alias("unstamped_rows"),
+            F.col(INGESTED_AT).alias("last_load"),
         )
-        .drop("window")
-    )
-    target = KeyedTable(sink.warehouse, intake_table(table), "load_date")
-    with session_conf(rows.sparkSession, FEW_PARTITIONS):
-        return sink.start(days, lambda changed: [target.stage_upsert(changed, ["row_count"])], output_mode="update")
+        days = _per_day(counted.unionByName(warehouse.read(stored)) if stored else counted)
+        calendar = days.select(F.explode(F.sequence(F.min("load_date"), F.max("load_date"))).alias("load_date"))
+        return [warehouse.stage(stored or name, _per_day(union_all([days, calendar])))]
+
+    return sink.start(rows, stage)
+
+
+def _per_day(counted: DataFrame) -> DataFrame:
+    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in ("row_count", "unstamped_rows"))
+    return counted.groupBy("load_date").agg(*sums, F.max("last_load").alias("last_load"))

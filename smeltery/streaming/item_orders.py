@@ -1,11 +1,12 @@
 """Joining the item stream to the order stream, and surfacing items whose order doesn't come in time.
 
-Each micro-batch is joined as ordinary tables, together with a stored window: the few days of rows
-that can still find a partner. Spark's stream-to-stream join would put every row through a state
-store one at a time, which costs many times more, and could not split a hot order once started.
+Each micro-batch is joined as ordinary tables with the stored rows that were loaded around the same time.
+Those are kept in folders labelled with their span of load times, so a batch opens only the few near it.
+Spark's stream-to-stream join would drop whatever lands behind its watermark, put every row through a
+state store one at a time, and could not split a hot order.
 """
 
-from collections.abc import Mapping
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -13,22 +14,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from smeltery.functions.times import stamp, stamp_text
-from smeltery.lake.releases import Table
+from smeltery.lake.releases import UNLABELLED, Table
 from smeltery.lake.warehouse import STATE, Warehouse
 from smeltery.model import INGESTED_AT
 from smeltery.operators.frames import stacked, union_all
 from smeltery.operators.skew import many_to_many_join, skew_join
 from smeltery.plans.silver import positive
+from smeltery.session import materialized
 from smeltery.streaming.sink import Sink
 
 ITEMS_WITH_ORDERS = "silver.items_with_orders"
-WINDOW = f"{STATE}.items_with_orders_window"
+SEEN = f"{STATE}.items_with_orders_seen"
+WAITING = f"{STATE}.items_with_orders_waiting"
 
 TOLERANCE = timedelta(hours=48)
 
 ITEM_TIME, ORDER_TIME = "item_ingested_at", "order_ingested_at"
 ITEM_COLUMNS = ["order_item_id", "order_id", "product_id", "quantity", ITEM_TIME]
 ORDER_COLUMNS = ["order_id", "customer_id", "order_date", ORDER_TIME]
+# Items without an order lie in folders of their own, by the month of their load.
+UNMATCHED_IN = "unmatched_in"
 
 
 def join_items_to_orders(
@@ -36,25 +41,41 @@ def join_items_to_orders(
 ) -> StreamingQuery:
     """Append each item with every row of its order that was loaded within ``tolerance`` of it.
 
-    Each stream must arrive in load order, though one may run ahead of the other. A pair is appended
-    as soon as both rows are there. An item without a match is appended with null order columns once
-    the orders have moved past its tolerance, or by ``release_waiting_items``.
+    A pair is appended as soon as both rows are there. An item without a match is added with null order
+    columns once the orders have moved past its tolerance, or by ``release_waiting_items``. If a matching
+    row lands even so, the pair takes that row's place. The result is thus the same in any order of arrival.
     """
-    warehouse = sink.warehouse
+    warehouse, loaded = sink.warehouse, F.coalesce(ITEM_TIME, ORDER_TIME)
 
     def stage(batch: DataFrame) -> list[Table]:
-        window = warehouse.table(WINDOW)
-        rows = stacked("is_new", {True: batch, False: warehouse.read(window) if window else batch.limit(0)})
-        reached = _loads_reached(window, batch)
-        is_open_item = _within(ITEM_TIME, tolerance, reached.get(ORDER_TIME))
-        fits_open_item = _within(ORDER_TIME, 2 * tolerance, reached.get(ORDER_TIME))
-        fits_future_item = _within(ORDER_TIME, tolerance, reached.get(ITEM_TIME))
-
-        joined = union_all([_new_pairs(rows, tolerance), _unmatched(rows, ~is_open_item, tolerance)])
-        kept = rows.where(is_open_item | fits_open_item | fits_future_item).drop("is_new")
+        seen, waiting, joined = map(warehouse.tables().get, (SEEN, WAITING, ITEMS_WITH_ORDERS))
+        first, last, latest_order = batch.agg(F.min(loaded), F.max(loaded), F.max(ORDER_TIME)).first()
+        span = (stamp_text(first - tolerance), stamp_text(last + tolerance)) if first else ("", "")
+        reached = max(waiting.notes[ORDER_TIME] if waiting else "", stamp_text(latest_order) if latest_order else "")
+
+        def is_near(label: str) -> bool:
+            start, _, end = label.partition("/")
+            return label == UNLABELLED or (start <= span[1] and span[0] <= end)
+
+        def is_reopened(month: str) -> bool:
+            return month != UNLABELLED and span[0][:7] <= month <= span[1][:7]
+
+        nearby, open_items = batch.limit(0), [batch.dropna(subset=ITEM_TIME)]
+        if seen:
+            open_items += [warehouse.read(waiting), warehouse.read(joined.part(is_reopened))]
+        if seen and first:
+            nearby = warehouse.read(seen.part(is_near)).where(_loaded_between(first - tolerance, last + tolerance))
+        rows = stacked("is_new", {True: batch, False: nearby})
+        unmatched = materialized(_unmatched(union_all(open_items).select(ITEM_COLUMNS), rows, tolerance))
+        is_overdue = F.col(ITEM_TIME) < stamp(datetime.fromisoformat(reached) - tolerance) if reached else F.lit(False)
+
+        settled = joined and joined.part(lambda month: not is_reopened(month))
+        with_pairs = warehouse.stage(joined or ITEMS_WITH_ORDERS, _new_pairs(rows, tolerance), keep=settled)
+        own_span = f"{stamp_text(first)}/{stamp_text(last)}" if first else UNLABELLED
         return [
-            warehouse.stage_append(ITEMS_WITH_ORDERS, joined),
-            warehouse.stage(window or WINDOW, kept).with_notes(reached),
+            _with_unmatched(warehouse, with_pairs, unmatched.where(is_overdue), base=joined),
+            warehouse.stage(waiting or WAITING, unmatched.where(~is_overdue)).with_notes({ORDER_TIME: reached}),
+            warehouse.stage_append(seen or SEEN, batch, own_span),
         ]
 
     sides = [
@@ -64,28 +85,23 @@ def join_items_to_orders(
     return sink.start(union_all(sides), stage)
 
 
-def release_waiting_items(warehouse: Warehouse, tolerance: timedelta = TOLERANCE) -> None:
-    """At the end of the streams, append the items that are still without a match. Repeating it adds nothing."""
-    window = warehouse.require(WINDOW)
-    rows = warehouse.read(window)
+def release_waiting_items(warehouse: Warehouse) -> None:
+    """At the end of the streams, add the items that are still without a match. Repeating it adds nothing."""
+    waiting, joined = map(warehouse.tables().__getitem__, (WAITING, ITEMS_WITH_ORDERS))
+    items = warehouse.read(waiting)
     warehouse.publish(
-        warehouse.stage_append(ITEMS_WITH_ORDERS, _unmatched(rows, F.lit(True), tolerance)),
-        warehouse.stage(window, rows.dropna(subset=ORDER_TIME)).with_notes(window.notes),
+        _with_unmatched(warehouse, joined, items, base=joined),
+        warehouse.stage(waiting, items.limit(0)).with_notes(waiting.notes),
     )
 
 
-def _loads_reached(window: Table | None, batch: DataFrame) -> Mapping[str, str]:
-    """The latest load stamp so far of each stream that has had a row, by the name of its time column."""
-    reached = dict(window.notes) if window else {}
-    for name, latest in zip((ITEM_TIME, ORDER_TIME), batch.agg(F.max(ITEM_TIME), F.max(ORDER_TIME)).first()):
-        if latest:
-            reached[name] = max(reached.get(name, ""), stamp_text(latest))
-    return reached
+def _with_unmatched(warehouse: Warehouse, joined: Table, items: DataFrame, base: Table | None) -> Table:
+    by_month = items.withColumn(UNMATCHED_IN, F.substring(F.col(ITEM_TIME).cast("string"), 1, 7))
+    return replace(warehouse.stage(joined, by_month, keep=joined, label_column=UNMATCHED_IN), base=base)
 
 
-def _within(time: str, span: timedelta, reached: str | None) -> Column:
-    """Whether a row has a ``time`` that is at most ``span`` before the load that a stream has reached."""
-    return F.col(time) >= stamp(datetime.fromisoformat(reached) - span) if reached else F.col(time).isNotNull()
+def _loaded_between(first: datetime, last: datetime) -> Column:
+    return F.col(ITEM_TIME).between(stamp(first), stamp(last)) | F.col(ORDER_TIME).between(stamp(first), stamp(last))
 
 
 def _in_time(tolerance: timedelta) -> Column:
@@ -93,14 +109,13 @@ def _in_time(tolerance: timedelta) -> Column:
 
 
 def _new_pairs(rows: DataFrame, tolerance: timedelta) -> DataFrame:
-    """The matching pairs, but for those that lay in the window already and were appended before."""
+    """The matching pairs, but for those of two stored rows, which were appended before."""
     items = rows.dropna(subset=ITEM_TIME).select(*ITEM_COLUMNS, F.col("is_new").alias("is_new_item"))
     orders = rows.dropna(subset=ORDER_TIME).select(*ORDER_COLUMNS, F.col("is_new").alias("is_new_order"))
     pairs = many_to_many_join(items, orders, "order_id").where(_in_time(tolerance))
     return pairs.where(F.col("is_new_item") | F.col("is_new_order")).drop("is_new_item", "is_new_order")
 
 
-def _unmatched(rows: DataFrame, is_due: Column, tolerance: timedelta) -> DataFrame:
-    items = rows.dropna(subset=ITEM_TIME).where(is_due).select(ITEM_COLUMNS)
+def _unmatched(items: DataFrame, rows: DataFrame, tolerance: timedelta) -> DataFrame:
     order_loads = rows.dropna(subset=ORDER_TIME).select("order_id", ORDER_TIME).distinct()
     return skew_join(items, order_loads, "order_id", "left_anti", condition=_in_time(tolerance))

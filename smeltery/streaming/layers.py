@@ -17,11 +17,10 @@ from pyspark.sql.streaming import StreamingQuery
 from smeltery.functions.times import stamp, stamp_text, utc_now
 from smeltery.lake.keyed import KeyedTable
 from smeltery.lake.releases import Table
-from smeltery.lake.warehouse import STATE
-from smeltery.model import INGESTED_AT, PRIMARY_KEYS
+from smeltery.model import INGESTED_AT
 from smeltery.operators.lookup import narrowed
 from smeltery.operators.skew import skew_join
-from smeltery.operators.versions import SIGN, VERSION_ORDER, latest_version, version_changes
+from smeltery.operators.versions import VERSION_ORDER, latest_version
 from smeltery.plans import silver
 from smeltery.plans.load import bronze_name
 from smeltery.plans.marts import Mart, stage_build, stage_update
@@ -51,13 +50,13 @@ def ingest(rows: DataFrame, table: str, sink: Sink) -> StreamingQuery:
 
 def clean_customers(customers: DataFrame, sink: Sink) -> StreamingQuery:
     """Keep ``LIVE_CUSTOMERS`` equal to the silver customers of all bronze rows so far."""
-    warehouse = sink.warehouse
+    table = KeyedTable(sink.warehouse, LIVE_CUSTOMERS, "customer_id")
 
     def stage(batch: DataFrame) -> list[Table]:
-        fresh = silver.customers(Bronze.of(customers=batch))
-        if stored := warehouse.table(LIVE_CUSTOMERS):
-            fresh = fresh.subtract(narrowed(warehouse.read(stored), batch, "customer_id"))
-        return [warehouse.stage_append(stored or LIVE_CUSTOMERS, fresh)]
+        cleaned = silver.customers(Bronze.of(customers=batch))
+        if table.state() is None:
+            return [table.stage_whole(cleaned)]
+        return [table.stage_ranges(batch, lambda stored: stored.unionByName(cleaned).distinct())]
 
     return sink.start(customers, stage)
 
@@ -91,30 +90,18 @@ def live(mart: Mart) -> Mart:
 
 
 def keep_mart(facts: DataFrame, mart: Mart, lookups: Lookups, sink: Sink) -> StreamingQuery:
-    """Keep ``live(mart).table`` up to date from a stream of the mart's fact rows.
-
-    Each batch's version changes are stored, so that a later version can take back the one before it.
-    """
+    """Keep ``live(mart).table`` up to date from a stream of the mart's fact rows."""
     warehouse, mart = sink.warehouse, live(mart)
-    history_name = f"{STATE}.{mart.name}_versions"
-
-    def versions_in(history: Table) -> DataFrame:
-        return warehouse.read(history).where(F.col(SIGN) > 0)
 
     def stage(batch: DataFrame) -> list[Table]:
         stored = warehouse.tables()
-        history, ledger = stored.get(history_name), stored.get(mart.ledger)
-        known = versions_in(history) if history else batch.limit(0)
-        changes = version_changes(known, batch, PRIMARY_KEYS[mart.facts])
-        history = warehouse.stage_append(history or history_name, changes)
-
-        progress = progress_since(ledger, lookups().with_tables(**{mart.facts: versions_in(history)}), mart.lookups)
+        progress = progress_since(stored.get(mart.ledger), lookups(), mart.lookups)
         if progress.continues:
-            stored_changes = warehouse.read(history.added())
-            staged = stage_update(warehouse, mart, ledger, stored_changes, progress.now, progress.arrived)
+            staged = stage_update(warehouse, mart, stored, batch, progress.now, progress.arrived)
         else:
-            staged = stage_build(warehouse, mart, progress.now)
-        return [history, *(table.with_notes(progress.notes) for table in staged)]
+            known = warehouse.read(stored[mart.versions]) if mart.versions in stored else batch.limit(0)
+            staged = stage_build(warehouse, mart, progress.now.with_tables(**{mart.facts: batch.unionByName(known)}))
+        return [table.with_notes(progress.notes) for table in staged]
 
     return sink.start(facts.select(mart.fact_columns), stage)
 

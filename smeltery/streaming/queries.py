@@ -56,9 +56,8 @@ def stream_items_with_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_daily_intake(spark: SparkSession, data_dir: str, table: str = "order_items") -> DataFrame:
-    """Count the rows that arrive in a bronze table per day, with the table delivered in load order."""
-    rows, sink = Bronze.in_folder(spark, data_dir).table(table), _scratch_sink(spark)
-    feed = Feed(rows, in_load_order(rows))
+    """Count the rows that arrive in a bronze table per day of loading, in whatever order they come."""
+    feed, sink = Feed(Bronze.in_folder(spark, data_dir).table(table)), _scratch_sink(spark)
     replay([feed], lambda: watch_intake(feed.stream, table, sink))
     return sink.warehouse.read(intake_table(table))
 

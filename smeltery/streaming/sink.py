@@ -1,31 +1,29 @@
 """Reading a landing folder as a stream, and publishing each micro-batch to the warehouse exactly once."""
 
 from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from smeltery.lake.releases import Table
+from smeltery.lake.releases import PublishConflict, Table
+from smeltery.lake.upkeep import compact
 from smeltery.lake.warehouse import Warehouse
 
 MAX_BATCH_BYTES = 1 << 40
+COMPACT_EVERY = 64
 # By default Spark passes over a file that was written a week before the newest one, however late it lands.
 MAX_FILE_AGE = "36500d"
 
 
-def read_landing(
-    spark: SparkSession, folder: str, columns: StructType | str, max_batch_bytes: int | None = MAX_BATCH_BYTES
-) -> DataFrame:
+def read_landing(spark: SparkSession, folder: str, columns: StructType | str) -> DataFrame:
     """The Parquet files that arrive anywhere under ``folder``.
 
-    A backlog is taken in batches of ``max_batch_bytes``, oldest files first. Pass None for a job
-    that needs its rows in load order, unless the files are written in that order.
+    A backlog is taken in batches of ``MAX_BATCH_BYTES``. No job's result depends on where they are cut.
     """
-    reader = spark.readStream.schema(columns).option("maxFileAge", MAX_FILE_AGE)
-    if max_batch_bytes:
-        reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
+    reader = spark.readStream.schema(columns).options(maxFileAge=MAX_FILE_AGE, maxBytesPerTrigger=MAX_BATCH_BYTES)
     return reader.parquet(folder, recursiveFileLookup=True)
 
 
@@ -45,24 +43,27 @@ class Sink:
     def checkpoint(self) -> str:
         return f"{self.warehouse.root}/_checkpoints/{self.warehouse.branch}/{self.name}"
 
-    def start(
-        self, rows: DataFrame, stage: Callable[[DataFrame], list[Table]], output_mode: str = "append"
-    ) -> StreamingQuery:
+    def start(self, rows: DataFrame, stage: Callable[[DataFrame], list[Table]]) -> StreamingQuery:
         """Publish the tables that ``stage`` makes of each micro-batch, together with the batch's number.
 
         After a crash Spark offers the last batch again. The stored number tells whether it had
-        been published, so no table gets it twice and none misses it.
+        been published, so no table gets it twice and none misses it. Every ``COMPACT_EVERY``
+        batches the small folders of those tables are merged, so that they don't pile up.
         """
         context = self.warehouse.spark.sparkContext
 
         def publish(batch: DataFrame, number: int) -> None:
             note = f"stream.{self.name}.{context.getLocalProperty('sql.streaming.queryId')}"
             if any(int(table.notes.get(note, -1)) >= number for table in self.warehouse.tables().values()):
-                # Stateful operators commit their state only if the batch runs.
-                batch.write.format("noop").mode("append").save()
-            else:
-                self.warehouse.publish(*stage(batch), notes={note: str(number)})
+                return
+            staged = stage(batch)
+            self.warehouse.publish(*staged, notes={note: str(number)})
+            if (number + 1) % COMPACT_EVERY == 0:
+                for table in staged:
+                    # If another writer gets in between, the folders wait for the next turn.
+                    with suppress(PublishConflict):
+                        compact(self.warehouse, table.name)
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        writer = rows.writeStream.foreachBatch(publish).outputMode(output_mode).trigger(**trigger)
+        writer = rows.writeStream.foreachBatch(publish).trigger(**trigger)
         return writer.option("checkpointLocation", self.checkpoint).start()

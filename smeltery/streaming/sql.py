@@ -4,9 +4,13 @@ from smeltery.plans.sql import CURRENT_PRODUCT_SALES
 from smeltery.sql import current
 
 DAILY_INTAKE = """
-    SELECT CAST(ingestion_timestamp AS DATE) AS load_date, count(*) AS row_count,
-        count(*) - count(updated_at) AS unstamped_rows, max(ingestion_timestamp) AS last_load
-    FROM bronze_order_items GROUP BY load_date
+    WITH dated AS (SELECT *, CAST(ingestion_timestamp AS DATE) AS load_date FROM bronze_order_items), calendar AS (
+        SELECT CAST(unnest(generate_series(min(load_date), max(load_date), INTERVAL 1 DAY)) AS DATE) AS load_date
+        FROM dated
+    )
+    SELECT load_date, count(ingestion_timestamp) AS row_count,
+        count(ingestion_timestamp) - count(updated_at) AS unstamped_rows, max(ingestion_timestamp) AS last_load
+    FROM calendar LEFT JOIN dated USING (load_date) GROUP BY load_date
 """
 
 NEWEST_PRODUCTS = f"SELECT * FROM {current('products')}"

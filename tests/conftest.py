@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from smeltery.lake import keyed
 from smeltery.lake.warehouse import Warehouse
 from smeltery.session import build_session, session_conf
 from tests.odd_shop import odd_tables
@@ -34,6 +35,12 @@ def at_scale(spark):
         yield
 
 
+@pytest.fixture
+def small_ranges(monkeypatch):
+    """Makes keyed tables of some thousand rows split into many ranges."""
+    monkeypatch.setattr(keyed, "RANGE_BYTES", 8000)
+
+
 @pytest.fixture
 def warehouse(spark) -> Warehouse:
     return Warehouse.scratch(spark)
@@ -41,6 +48,8 @@ def warehouse(spark) -> Warehouse:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -15,8 +15,15 @@ from smeltery.plans import sql
 from smeltery.plans.marts import CUSTOMER_LTV, PRODUCT_SALES
 from smeltery.sources.bronze import Bronze
 from smeltery.streaming import layers, queries
+from smeltery.streaming import sink as sinks
 from smeltery.streaming.intake import intake_table, watch_intake
-from smeltery.streaming.item_orders import ITEMS_WITH_ORDERS, WINDOW, join_items_to_orders, release_waiting_items
+from smeltery.streaming.item_orders import (
+    ITEMS_WITH_ORDERS,
+    SEEN,
+    WAITING,
+    join_items_to_orders,
+    release_waiting_items,
+)
 from smeltery.streaming.replay import Feed, replay
 from smeltery.streaming.sink import Sink, read_landing
 from smeltery.streaming.sql import DAILY_INTAKE, ITEMS_WITH_TIMELY_ORDERS
@@ -142,14 +149,13 @@ def test_an_item_waits_for_its_order_across_a_crash_but_no_longer_than_the_toler
 
 
 @pytest.mark.parametrize("leader", ["order_items", "orders"])
-def test_the_join_is_exact_and_its_window_small_when_one_stream_runs_ahead(spark, sink, odd_dir, leader):
+def test_the_join_is_exact_and_few_items_wait_when_one_stream_runs_ahead(spark, sink, odd_dir, leader):
     bronze, warehouse = Bronze.in_folder(spark, odd_dir), sink.warehouse
     ahead, behind = delivered_after(LOADS[4], LOADS[9]), delivered_after(LOADS[0], LOADS[3])
     items = Feed(bronze.order_items, ahead if leader == "order_items" else behind)
     orders = Feed(bronze.orders, ahead if leader == "orders" else behind)
     replay([items, orders], lambda: join_items_to_orders(items.stream, orders.stream, sink))
-    held = warehouse.read(WINDOW).select(F.coalesce("item_ingested_at", "order_ingested_at"))
-    assert min(held.collect())[0] >= LOADS[-1] - timedelta(days=4)
+    assert all(row.item_ingested_at >= LOADS[-1] - timedelta(days=4) for row in warehouse.read(WAITING).collect())
 
     for _ in range(2):
         release_waiting_items(warehouse)
@@ -168,3 +174,33 @@ def test_the_intake_of_a_day_that_spans_a_crash_is_counted_once(spark, sink, odd
     feed.deliver(1)
     start().awaitTermination()
     assert_matches_sql(sink.warehouse.read(intake_table("order_items")), DAILY_INTAKE, odd_dir)
+
+
+def test_a_backlog_that_is_cut_into_unordered_batches_gives_the_same_tables(spark, monkeypatch, warehouse, odd_dir):
+    monkeypatch.setattr(sinks, "MAX_BATCH_BYTES", 1)
+    monkeypatch.setattr(sinks, "COMPACT_EVERY", 2)
+
+    def landed(table: str):
+        folder = f"{warehouse.root}/landing/{table}"
+        Bronze.in_folder(spark, odd_dir).table(table).repartition(4).write.parquet(folder)
+        return read_landing(spark, folder, BRONZE_COLUMNS[table])
+
+    items, orders = landed("order_items"), landed("orders")
+    streams = [
+        join_items_to_orders(items, orders, Sink(warehouse, "join")),
+        watch_intake(items, "order_items", Sink(warehouse, "intake")),
+    ]
+    for stream in streams:
+        stream.awaitTermination()
+        assert stream.lastProgress.batchId == 3
+    assert len(warehouse.require(SEEN).folders) == 2
+    release_waiting_items(warehouse)
+    assert_matches_sql(warehouse.read(ITEMS_WITH_ORDERS), ITEMS_WITH_TIMELY_ORDERS, odd_dir)
+    assert_matches_sql(warehouse.read(intake_table("order_items")), DAILY_INTAKE, odd_dir)
+
+
+def test_the_intake_shows_a_load_that_lands_again_a_month_late_and_days_without_one(spark, sink):
+    for_days = [(1, None, None, None, None, None, day(number)) for number in (0, 31, 0)]
+    feed = Feed(frame(spark, BRONZE_COLUMNS["orders"], for_days).coalesce(1), F.monotonically_increasing_id())
+    replay([feed], lambda: watch_intake(feed.stream, "orders", sink))
+    assert [row.row_count for row in sorted(sink.warehouse.read(intake_table("orders")).collect())] == [2, *[0] * 30, 1]

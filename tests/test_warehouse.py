@@ -1,5 +1,6 @@
 """Publishing, appending, branching, merging by key and compacting."""
 
+from dataclasses import replace
 from datetime import timedelta
 
 import pytest
@@ -7,13 +8,13 @@ from pyspark.sql import functions as F
 
 from smeltery.lake import catalog
 from smeltery.lake.branches import create_branch, merge_branch
-from smeltery.lake.keyed import IDS_PER_RUN, KeyedTable, upsert
+from smeltery.lake.keyed import KeyedTable, upsert
 from smeltery.lake.releases import PublishConflict
 from smeltery.lake.upkeep import compact, unused_folders
 from smeltery.lake.warehouse import MAIN, Warehouse
 from smeltery.plans.drills import stop_while_writing
-from smeltery.session import session_conf
-from tests.support import NOTHING_IS_SMALL, files_under, frame, rows_of
+from smeltery.session import concurrently
+from tests.support import files_under, frame, rows_of
 
 NAME = "silver.numbers"
 
@@ -58,6 +59,18 @@ def test_writers_of_different_tables_keep_each_others_work(spark, warehouse):
     assert set(warehouse.tables()) == {NAME, "gold.other"}
 
 
+def test_no_publish_of_racing_writers_is_lost(spark, warehouse):
+    staged = warehouse.stage("state.any", spark.range(1))
+
+    def publish_many(writer: int) -> None:
+        own = warehouse.on_branch(MAIN)
+        for number in range(25):
+            own.publish(replace(staged, name=f"state.table_{writer}_{number}"))
+
+    concurrently(spark, publish_many, range(4))
+    assert len(warehouse.tables()) == warehouse.releases.latest() == 100
+
+
 def test_an_append_may_add_drop_and_reorder_columns_without_rewriting_rows(spark, warehouse):
     warehouse.append(NAME, frame(spark, "id int, old string", [(1, "a")]))
     first_files = files_under(warehouse.root)
@@ -153,21 +166,19 @@ def test_an_upsert_never_goes_back_in_time_and_can_be_repeated(spark, warehouse)
     ]
 
 
-def test_an_upsert_rewrites_only_the_buckets_it_touches(spark, at_scale, warehouse):
-    far = 5 * IDS_PER_RUN
-    upsert(warehouse, NAME, frame(spark, KEYED_COLUMNS, [(1, 1, "a"), (far, 1, "b")]), "id", ["version"])
-    before = warehouse.require(NAME).folders
-    upsert(warehouse, NAME, frame(spark, KEYED_COLUMNS, [(far + 1, 1, "c")]), "id", ["version"])
-    assert [before[folder] for folder in before if folder in warehouse.require(NAME).folders] == ["0"]
-    assert ids(warehouse) == [1, far, far + 1]
+@pytest.mark.parametrize("spacing", [1, 1 << 40], ids=["dense ids", "wide gaps"])
+def test_a_grown_table_is_split_and_a_change_rewrites_only_its_ranges(spark, small_ranges, warehouse, spacing):
+    def rows(first: int, end: int, version: int):
+        return spark.range(first * spacing, end * spacing, spacing, 1).withColumn("version", F.lit(version))
 
+    for grown in (rows(0, 10, 1), rows(10, 20_000, 1)):
+        upsert(warehouse, NAME, grown, "id", ["version"])
+    before = warehouse.require(NAME).folders
+    upsert(warehouse, NAME, rows(-1, 1, 2).union(rows(19_999, 20_001, 2)), "id", ["version"])
 
-def test_a_keyed_table_gets_its_buckets_when_it_has_grown(spark, warehouse):
-    far = 5 * IDS_PER_RUN
-    upsert(warehouse, NAME, frame(spark, KEYED_COLUMNS, [(1, 1, "a"), (far, 1, "b")]), "id", ["version"])
-    with session_conf(spark, NOTHING_IS_SMALL):
-        upsert(warehouse, NAME, frame(spark, KEYED_COLUMNS, [(1, 2, "c")]), "id", ["version"])
-    assert sorted(warehouse.require(NAME).folders.values()) == ["0", "5"] and ids(warehouse) == [1, far]
+    assert len(before) >= 9 and len(before.keys() - warehouse.require(NAME).folders.keys()) == 2
+    assert ids(warehouse) == [number * spacing for number in range(-1, 20_001)]
+    assert warehouse.read(NAME).where("version = 2").count() == 4
 
 
 def test_a_keyed_table_can_lose_its_last_row_and_fill_again(spark, at_scale, warehouse):
