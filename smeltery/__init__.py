@@ -1,7 +1,9 @@
 """A bronze, silver and gold warehouse for a shop's transactional data, built with PySpark."""
 
+from smeltery.lake.sql_session import SqlSession
 from smeltery.lake.warehouse import Warehouse
 from smeltery.plans.build import build_warehouse, run_source_to_gold
+from smeltery.plans.catalog_layers import CatalogLayers
 from smeltery.plans.load import load_schema, load_table
 from smeltery.session import build_session
 from smeltery.sources.bronze import Bronze
@@ -11,9 +13,11 @@ from smeltery.sources.sample import SampleSource
 
 __all__ = [
     "Bronze",
+    "CatalogLayers",
     "FolderSource",
     "JdbcSource",
     "SampleSource",
+    "SqlSession",
     "Warehouse",
     "build_session",
     "build_warehouse",

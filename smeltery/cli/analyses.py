@@ -10,7 +10,7 @@ from smeltery.history import as_of, changes, loads
 from smeltery.lake.warehouse import Warehouse
 from smeltery.learning import categories, forecast, outlook, recommendations, segments
 from smeltery.quality import constraints, identity, listings, profile, reconcile
-from smeltery.reports import baskets, customers, products, sales
+from smeltery.reports import allocation, baskets, customers, products, sales
 from smeltery.settings import Settings
 from smeltery.sources.base import Source
 from smeltery.sources.bronze import Bronze
@@ -61,6 +61,7 @@ ANALYSES: dict[str, Callable[[Inputs], DataFrame]] = {
     "sales_by_snapshot": lambda on: as_of.sales_by_snapshot(on.bronze, on.day - timedelta(days=365), on.day),
     "item_costs_when_ordered": lambda on: as_of.item_costs_when_ordered(on.bronze),
     "sales_by_period": lambda on: sales.by_period(on.bronze),
+    "sales_fact": lambda on: allocation.sales_fact(on.bronze),
     "daily_trend": lambda on: sales.daily_trend(on.bronze),
     "order_value_quantiles": lambda on: sales.order_value_quantiles(on.bronze),
     "daily_buyer_sketches": lambda on: sales.daily_buyer_sketches(on.bronze),

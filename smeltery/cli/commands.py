@@ -9,10 +9,12 @@ from smeltery.cli.analyses import ANALYSES, Inputs
 from smeltery.cli.streams import STREAMS
 from smeltery.lake import catalog, upkeep
 from smeltery.lake.branches import create_branch, merge_branch
-from smeltery.lake.warehouse import LAYERS, Warehouse
+from smeltery.lake.sql_session import SqlSession
+from smeltery.lake.warehouse import MAIN, Warehouse
 from smeltery.model import BRONZE_COLUMNS, SOURCE_COLUMNS
 from smeltery.plans import maintenance
 from smeltery.plans.build import build_warehouse, run_source_to_gold
+from smeltery.plans.catalog_layers import CatalogLayers
 from smeltery.plans.load import FAILED, LoadResult, load_schema, preview_load
 from smeltery.plans.marts import MARTS
 from smeltery.plans.refresh import refresh_mart
@@ -29,6 +31,8 @@ def load(warehouse: Warehouse, args: Namespace) -> int:
     """Append the source's changes to bronze."""
     source = args.settings.open_source(warehouse.spark)
     print(f"run stamp: {args.stamp.isoformat()}")
+    if layers_in_catalog := _catalog(warehouse, args):
+        return _report(layers_in_catalog.load(source, args.stamp, args.table))
     return _report(
         load_schema(source, warehouse, args.stamp, tables=args.table, look_back=args.look_back, keep_going=True)
     )
@@ -43,10 +47,16 @@ def preview(warehouse: Warehouse, args: Namespace) -> None:
 def build(warehouse: Warehouse, args: Namespace) -> None:
     """Build silver and gold from bronze."""
     bronze = args.settings.open_bronze(warehouse)
+    if args.corrected:
+        bronze = maintenance.with_corrections(warehouse, bronze)
     if args.without_deleted:
         bronze = maintenance.without_deleted(warehouse, bronze)
     view = bronze.current() if args.newest_versions else bronze
-    for name in build_warehouse(warehouse, view, run_id=args.run_id, audit=args.audit):
+    if layers_in_catalog := _catalog(warehouse, args):
+        built = layers_in_catalog.build(view)
+    else:
+        built = build_warehouse(warehouse, view, run_id=args.run_id, audit=args.audit)
+    for name in built:
         print(f"{name}: built")
 
 
@@ -56,6 +66,8 @@ def run(warehouse: Warehouse, args: Namespace) -> int:
         raise SettingsError("the [bronze] section says that another loader fills bronze; use build instead of run")
     source = args.settings.open_source(warehouse.spark)
     print(f"run stamp: {args.stamp.isoformat()}")
+    if layers_in_catalog := _catalog(warehouse, args):
+        return _report(layers_in_catalog.run(source, args.stamp, newest_versions=args.newest_versions))
     options = {"look_back": args.look_back, "newest_versions": args.newest_versions, "audit": args.audit}
     return _report(run_source_to_gold(source, warehouse, args.stamp, **options))
 
@@ -103,10 +115,9 @@ def sample(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def sql(warehouse: Warehouse, args: Namespace) -> None:
-    """Run Spark SQL over the layers."""
-    warehouse.attach()
-    statement = Path(args.file).read_text(encoding="utf-8") if args.file else args.statement
-    rows = catalog.run_sql(warehouse.spark, statement, warehouse.schema_name(args.layer))
+    """Run Spark SQL over the layers. The schemas, tables and views that it creates are kept."""
+    script = Path(args.file).read_text(encoding="utf-8") if args.file else args.statement
+    rows = SqlSession(warehouse).run(script, args.layer)
     if args.into:
         WRITE_MODES[args.mode](warehouse, args.into, rows)
     else:
@@ -120,8 +131,7 @@ def declare(warehouse: Warehouse, args: Namespace) -> None:
 
 def tables(warehouse: Warehouse, args: Namespace) -> None:
     """List the catalog's tables with their columns and row counts."""
-    warehouse.attach()
-    schemas = "|".join(map(warehouse.schema_name, LAYERS))
+    schemas = "|".join(SqlSession(warehouse).schemas())
     for *names, columns, rows in catalog.inventory(warehouse.spark, schemas).collect():
         print(f"{'.'.join(names)} ({columns}): {rows} rows")
 
@@ -172,6 +182,13 @@ def mark_deletes(warehouse: Warehouse, args: Namespace) -> None:
     print(f"{args.table}: {deleted.count()} rows deleted at the source")
 
 
+def correct(warehouse: Warehouse, args: Namespace) -> None:
+    """Store a table's newest versions as silver.corrected_TABLE, taking the source's row wherever it has one."""
+    source, bronze = args.settings.open_source(warehouse.spark), args.settings.open_bronze(warehouse)
+    corrected = maintenance.correct(warehouse, bronze, source, args.table).where("is_corrected")
+    print(f"{args.table}: {corrected.count()} rows corrected")
+
+
 def compact(warehouse: Warehouse, args: Namespace) -> None:
     """Fold each table's small folders into one."""
     for name in warehouse.tables():
@@ -184,6 +201,15 @@ def unused(warehouse: Warehouse, args: Namespace) -> None:
         print(folder)
 
 
+def _catalog(warehouse: Warehouse, args: Namespace) -> CatalogLayers | None:
+    """The catalog that the settings put the layers in, if any. Options that need the warehouse are then refused."""
+    if not args.settings.catalog:
+        return None
+    if args.branch != MAIN or any(vars(args).get(option) for option in ("look_back", "audit", "run_id")):
+        raise SettingsError("branches, look-backs, audits and run ids don't apply to the tables of a [catalog]")
+    return args.settings.open_catalog(warehouse.spark)
+
+
 def _report(results: Sequence[LoadResult]) -> int:
     for result in results:
         print(f"{result.table_name}: {result.status}, {result.error or f'{result.rows_appended} rows'}")

@@ -26,6 +26,7 @@ EXPECTED_ERRORS = (
     FileExistsError,
     FileNotFoundError,
     LookupError,
+    PermissionError,
     PublishConflict,
     SettingsError,
 )
@@ -98,6 +99,7 @@ def _add_data_flow(command: Callable[..., ArgumentParser]) -> None:
     build = command(commands.build, building)
     build.add_argument("--run-id", help="repeat a stopped build's id to finish it")
     build.add_argument("--without-deleted", action="store_true", help="leave out the ids that mark-deletes has found")
+    build.add_argument("--corrected", action="store_true", help="use the tables that correct has stored")
     command(commands.refresh)
 
     ingest = command(commands.ingest, streaming)
@@ -124,7 +126,7 @@ def _add_inspection(command: Callable[..., ArgumentParser]) -> None:
     sql = command(commands.sql, showing)
     text = sql.add_mutually_exclusive_group(required=True)
     text.add_argument("statement", nargs="?")
-    text.add_argument("--file", help="a file with one statement, or with several between BEGIN and END")
+    text.add_argument("--file", help="a script of statements, separated by semicolons")
     sql.add_argument("--layer", choices=LAYERS, default="gold", help="where unqualified names are looked up")
     sql.add_argument("--into", metavar="LAYER.TABLE", help="store the result in this table instead of printing it")
     sql.add_argument("--mode", choices=commands.WRITE_MODES, default="create", help="default: %(default)s")
@@ -148,6 +150,7 @@ def _add_upkeep(command: Callable[..., ArgumentParser]) -> None:
     command(commands.roll_back).add_argument("moment", type=moment)
     command(commands.remove_repeats).add_argument("table")
     command(commands.mark_deletes).add_argument("table", choices=TABLES)
+    command(commands.correct).add_argument("table", choices=TABLES)
     command(commands.compact)
 
     unused = command(commands.unused)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.lake.warehouse import Warehouse
 from smeltery.reports import baskets, customers, products, sales
+from smeltery.reports.allocation import sales_fact
 from smeltery.sources.bronze import Bronze
 from smeltery.sources.folder import read_listings
 
@@ -17,6 +18,11 @@ def sales_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.by_period(Bronze.in_folder(spark, data_dir))
 
 
+def sales_fact_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a row for each sold line, with its share of what its order was charged."""
+    return Warehouse.scratch(spark).replace("gold.sales_fact", sales_fact(Bronze.in_folder(spark, data_dir)))
+
+
 def daily_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sales on a gapless calendar, with running sums."""
     return sales.daily_trend(Bronze.in_folder(spark, data_dir))

@@ -130,3 +130,23 @@ FREQUENT_PRODUCT_SETS = f"""
         count(*) AS order_count
     FROM found WHERE len(products) > 1 GROUP BY products
 """
+
+SALES_LINES = f"""
+    WITH lines AS (
+        SELECT order_id, order_item_id, product_id, quantity, CAST(price * 100 AS HUGEINT) * quantity AS cost
+        FROM {current("order_items")} JOIN {current("products")} USING (product_id)
+        WHERE quantity > 0 AND price > 0
+    ), shares AS (
+        SELECT *, CAST(amount * 100 AS HUGEINT) AS cents, sum(cost) OVER (PARTITION BY order_id) AS order_cost
+        FROM {VALID_ORDERS} LEFT JOIN lines USING (order_id)
+    ), placed AS (
+        SELECT *, cents - sum(cents * cost // order_cost) OVER (PARTITION BY order_id) AS leftover,
+            row_number() OVER (PARTITION BY order_id ORDER BY cents * cost % order_cost DESC, order_item_id) AS place
+        FROM shares
+    )
+    SELECT order_id, order_item_id, customer_id, order_date, product_id, quantity,
+        CAST(cost * 0.01 AS DECIMAL(20, 2)) AS total_item_cost,
+        CAST(coalesce(cents * cost // order_cost + if(place <= leftover, 1, 0), cents) * 0.01 AS DECIMAL(10, 2))
+            AS allocated_amount
+    FROM placed
+"""

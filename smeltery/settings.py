@@ -12,6 +12,7 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from smeltery.lake.warehouse import MAIN, Warehouse
+from smeltery.plans.catalog_layers import CatalogLayers
 from smeltery.sources.base import Source
 from smeltery.sources.bronze import Bronze
 from smeltery.sources.folder import FolderSource
@@ -30,6 +31,7 @@ class Settings:
     warehouse: Mapping[str, Any]
     source: Mapping[str, Any] = field(default_factory=dict, repr=False)
     bronze: Mapping[str, Any] = field(default_factory=dict)
+    catalog: Mapping[str, Any] = field(default_factory=dict)
     spark: Mapping[str, Any] = field(default_factory=dict, repr=False)
 
     @classmethod
@@ -48,10 +50,13 @@ class Settings:
         return _opened("warehouse", Warehouse, spark, {**self.warehouse, "branch": branch})
 
     def open_bronze(self, warehouse: Warehouse) -> Bronze:
-        """The warehouse's own bronze layer, unless the settings name a catalog schema that another loader fills."""
+        """The catalog schema that another loader fills, or else the bronze layer of the catalog or the warehouse."""
         if self.bronze:
             return _opened("bronze", Bronze.in_catalog, warehouse.spark, self.bronze)
-        return Bronze.in_warehouse(warehouse)
+        return self.open_catalog(warehouse.spark).bronze() if self.catalog else Bronze.in_warehouse(warehouse)
+
+    def open_catalog(self, spark: SparkSession) -> CatalogLayers:
+        return _opened("catalog", CatalogLayers, spark, self.catalog)
 
     def open_source(self, spark: SparkSession) -> Source:
         """A database, a folder or sample data, by whether the section has a ``url``, a ``folder`` or a ``scale``."""

@@ -5,12 +5,18 @@ from decimal import Decimal
 
 import pytest
 
+from smeltery.functions.times import stamp_text
 from smeltery.lake import catalog
+from smeltery.lake.keyed import KeyedTable
+from smeltery.lake.upkeep import compact
 from smeltery.model import BRONZE_COLUMNS
 from smeltery.operators import lookup
 from smeltery.plans import gold, refresh, silver, sql
 from smeltery.plans.build import ALL_TABLES, build_warehouse, run_source_to_gold
+from smeltery.plans.catalog_layers import CatalogLayers
 from smeltery.plans.drills import stop_while_writing
+from smeltery.plans.load import ALREADY_LOADED, LOADED, WHOLE_TABLE, load_table
+from smeltery.plans.maintenance import catch_up_outcome, correct, roll_back, with_corrections
 from smeltery.plans.marts import CUSTOMER_LTV, DAILY_SALES, PRODUCT_SALES, stage_build
 from smeltery.plans.refresh import BUILT, REFRESHED, UP_TO_DATE, refresh_mart
 from smeltery.quality.gate import AuditFailed
@@ -113,26 +119,85 @@ def test_several_refreshes_equal_a_fresh_build_and_one_more_writes_nothing(spark
     assert refresh_mart(warehouse, mart, bronze) == UP_TO_DATE and files_under(warehouse.root) == files
 
 
-def test_a_refresh_that_touches_too_many_ids_to_broadcast_is_as_exact(spark, at_scale, monkeypatch, warehouse, odd_dir):
-    monkeypatch.setattr(lookup, "MAX_BROADCAST_IDS", 0)
+def test_a_refresh_that_overfills_the_id_filter_is_as_exact(spark, at_scale, monkeypatch, warehouse, odd_dir):
+    monkeypatch.setattr(lookup, "FILTER_WORDS", 1)
     bronze = Bronze.in_folder(spark, odd_dir)
     for state in (bronze.loaded_before(LOADS[8]), bronze):
         refresh_mart(warehouse, PRODUCT_SALES, state)
     assert_matches_sql(warehouse.read(PRODUCT_SALES.table), sql.CURRENT_PRODUCT_SALES, odd_dir)
 
 
-def test_a_refresh_books_only_the_days_that_change(spark, warehouse):
+def test_a_refresh_nets_the_ledger_and_releases_what_waited(spark, warehouse):
     untouched, moved, orphan = (1, 1, FRIDAY, 7, 1), (2, 1, MONDAY, 10, 1), (3, 2, None, 5, 1)
     bronze = shop(spark, [(1, "Ann", 1), (2, "Late", 2)], [untouched, moved, orphan, (2, 1, TUESDAY, 10, 2)])
     refresh_mart(warehouse, DAILY_SALES, bronze.loaded_before(day(2)))
-    before = warehouse.read(DAILY_SALES.ledger)
+    assert warehouse.read(DAILY_SALES.waiting).collect() == [(None, 2, 1, 5)]
     refresh_mart(warehouse, DAILY_SALES, bronze)
 
-    booked = rows_of(warehouse.read(DAILY_SALES.ledger)) - rows_of(before)
-    assert set(booked) == {(MONDAY, None, -1, -10), (TUESDAY, None, 1, 10), (None, 2, -1, -5), (None, None, 1, 5)}
+    assert rows_of(warehouse.read(DAILY_SALES.ledger)) == {(FRIDAY, 1, 7): 1, (TUESDAY, 1, 10): 1, (None, 1, 5): 1}
+    assert warehouse.read(DAILY_SALES.waiting).isEmpty()
     assert {row.order_date for row in warehouse.read(DAILY_SALES.table).collect()} == {TUESDAY, FRIDAY, None}
 
 
+def test_a_refresh_of_one_old_and_one_new_order_opens_only_their_ranges(spark, at_scale, small_ranges, warehouse):
+    many = range(12_000)
+    history = shop(spark, [(key, "Ann", 1) for key in many], [(key, key, MONDAY, 10, 1) for key in many])
+    for name in ("customers", "orders"):
+        warehouse.append(f"bronze.{name}", history.table(name))
+    refresh_mart(warehouse, CUSTOMER_LTV, Bronze.in_warehouse(warehouse))
+
+    needless = list(warehouse.require("bronze.orders").folders)
+    for name in (CUSTOMER_LTV.versions, CUSTOMER_LTV.ledger, CUSTOMER_LTV.table):
+        folders = warehouse.require(name).folders
+        needless += sorted(folders, key=lambda folder: int(folders[folder]))[1:-1]
+    for file in set().union(*map(files_under, needless)):
+        # Made-up damage: a read that opened this file would fail.
+        file.write_bytes(b"damaged")
+
+    changes = shop(spark, [], [(0, 0, MONDAY, 15, 2), (12_000, 11_999, FRIDAY, 20, 2)]).orders
+    warehouse.append("bronze.orders", changes)
+    assert refresh_mart(warehouse, CUSTOMER_LTV, Bronze.in_warehouse(warehouse)) == REFRESHED and len(needless) > 10
+    touched = KeyedTable(warehouse, CUSTOMER_LTV.table, "customer_id").ranges_of(changes).where("total_spent <> 10")
+    assert dict(touched.select("customer_id", "total_spent").collect()) == {0: 15, 11_999: 30}
+
+
+def test_a_load_replaced_under_its_own_stamp_rebuilds_but_a_compaction_does_not(spark, warehouse):
+    def load_and_refresh(order_id: int, amount: int, night: int) -> str:
+        orders = shop(spark, [], [(order_id, 1, MONDAY, amount, night)]).orders
+        warehouse.publish(warehouse.stage_append("bronze.orders", orders, stamp_text(day(night))))
+        return refresh_mart(warehouse, DAILY_SALES, Bronze.in_warehouse(warehouse))
+
+    warehouse.append("bronze.customers", shop(spark, [(1, "Ann", 1)], []).customers)
+    assert [load_and_refresh(1, 10, night=1), load_and_refresh(2, 9999, night=2)] == [BUILT, REFRESHED]
+    roll_back(warehouse, day(2))
+    assert [load_and_refresh(2, 20, night=2), load_and_refresh(3, 30, night=3)] == [BUILT, REFRESHED]
+    assert compact(warehouse, "bronze.orders") == 2 and load_and_refresh(4, 40, night=4) == REFRESHED
+    assert rows_of(warehouse.read(DAILY_SALES.table)) == {(MONDAY, 4, 100, 25): 1}
+
+
+def test_a_run_into_a_catalog_makes_eleven_ordinary_tables_and_can_be_repeated(spark, warehouse, odd_dir, tmp_path):
+    layers = CatalogLayers(spark, format="orc", prefix=warehouse.prefix, location=str(tmp_path))
+    assert {result.status for result in layers.run(FolderSource(spark, odd_dir), day(400.5))} == {LOADED}
+    assert {result.status for result in layers.load(FolderSource(spark, odd_dir), day(400.5))} == {ALREADY_LOADED}
+    assert catalog.inventory(spark, f"{warehouse.prefix}*").count() == 11
+    plain_files = spark.read.orc(f"{tmp_path}/bronze/order_items").drop("ingestion_timestamp")
+    assert_matches_sql(plain_files, "FROM src_order_items", odd_dir)
+
+
+def test_after_a_catch_up_each_difference_is_gone_or_reported_and_can_be_corrected(spark, odd_dir):
+    source, warehouse = FolderSource(spark, odd_dir), scratch_copy(spark, odd_dir, ["orders"])
+    load_table(source, "orders", warehouse, day(400), look_back=WHOLE_TABLE)
+    offered, bronze = source.read("orders"), Bronze.in_warehouse(warehouse)
+
+    def differing(view: Bronze) -> set[int]:
+        return {row[0] for row in rows_of(offered) - rows_of(view.current().orders.select(offered.columns))}
+
+    unrepaired = catch_up_outcome(offered, bronze.orders, "order_id", day(400)).where("NOT is_current")
+    assert {row.row_id for row in unrepaired.collect()} == differing(bronze) != set()
+    correct(warehouse, bronze, source, "orders")
+    assert not differing(with_corrections(warehouse, bronze))
+
+
 def test_a_load_that_lands_during_a_refresh_is_booked_once(spark, monkeypatch, warehouse):
     bronze = shop(spark, [(1, "Ann", 1)], [(1, 1, MONDAY, 10, 1), (2, 1, MONDAY, 10, 2)])
     warehouse.create_schemas("bronze")

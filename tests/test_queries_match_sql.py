@@ -26,7 +26,7 @@ STATEMENTS = {
     plans.bronze_table_load: plans_sql.ORDERS_AFTER_LOAD,
     plans.bronze_load_restart: plans_sql.NEXT_LOAD_ROWS,
     plans.bronze_lookback_load: plans_sql.LOOKED_BACK_ORDERS,
-    plans.bronze_catch_up_load: plans_sql.MISSED_ROWS,
+    plans.bronze_catch_up_load: plans_sql.CATCH_UP_OUTCOMES,
     plans.bronze_load_preview: plans_sql.WAITING_ROWS,
     plans.default_timestamps: plans_sql.ORDERS_WITH_DEFAULT_STAMPS,
     plans.silver_customers: plans_sql.SILVER_CUSTOMERS,
@@ -52,11 +52,14 @@ STATEMENTS = {
     plans.incremental_product_sales: plans_sql.CURRENT_PRODUCT_SALES,
     plans.bronze_remove_repeats: plans_sql.ORDER_ITEMS_WITHOUT_REPEATS,
     plans.load_rollback: plans_sql.ROLLBACK_REPORT,
+    plans.source_corrected_orders: plans_sql.CORRECTED_ORDERS,
     plans.mark_source_deletes: plans_sql.ORDER_ITEMS_WITH_DELETES,
     plans.daily_sales_without_deleted: plans_sql.DAILY_SALES_WITHOUT_DELETED,
     lake.adhoc_table_scan: lake_sql.ALL_BRONZE_PRODUCTS,
     lake.adhoc_sql_across_layers: lake_sql.CUSTOMERS_WITHOUT_VALUE,
     lake.declared_table_load: lake_sql.ALL_LISTINGS,
+    lake.sql_script_run: plans_sql.PRODUCT_SALES,
+    lake.user_schema_across_runs: lake_sql.LISTINGS_BY_LOCATION,
     lake.partitioned_write_read: lake_sql.ORDERS_IN_DATE_RANGE,
     lake.upsert_orders: lake_sql.MERGED_ORDERS,
     lake.branch_load_and_merge: lake_sql.EXTENTS_AROUND_MERGE,
@@ -85,6 +88,7 @@ STATEMENTS = {
     history.sales_as_of_loads: history_sql.SALES_BY_SNAPSHOT,
     history.item_cost_at_order_time: history_sql.ITEM_COSTS_WHEN_ORDERED,
     reports.sales_by_period: reports_sql.SALES_BY_PERIOD,
+    reports.sales_fact_build: reports_sql.SALES_LINES,
     reports.daily_sales_trend: reports_sql.DAILY_TREND,
     reports.top_products_per_month: reports_sql.MONTHLY_TOP_PRODUCTS,
     reports.category_sales: reports_sql.CATEGORY_SALES,
