@@ -49,6 +49,11 @@ def stored(rows: DataFrame) -> DataFrame:
         return materialized(rows)
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is computed once however often the body uses it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     """Add each field of a struct as a column, computing the struct once."""
     name = _unused_name(rows)

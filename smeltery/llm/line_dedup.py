@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.llm.corpus import DOCUMENT, corpus_order, named_texts, stored, with_findings
+from smeltery.llm.corpus import DOCUMENT, corpus_order, let, named_texts, stored, with_findings
 from smeltery.llm.groups import with_earliest
 from smeltery.operators.components import component_roots
 from smeltery.operators.skew import many_to_many_join, skew_join
@@ -74,7 +74,10 @@ def _lines() -> Column:
 
 
 def _trimmed(line: Column) -> Column:
-    return F.btrim(line, F.lit(" \t\r"))
+    """Without spaces, tabs and carriage returns around it. Only trimming more than spaces reads the whole line."""
+    bare = F.trim(line)
+    is_padded = F.greatest(*(at_edge(blank) for at_edge in (bare.startswith, bare.endswith) for blank in "\t\r"))
+    return F.when(is_padded, F.btrim(line, F.lit(" \t\r"))).otherwise(bare)
 
 
 def _fixed_width(line: str) -> Column:
@@ -166,10 +169,10 @@ def _compared_with_pivots(others: DataFrame, lines: DataFrame, similarity: LineS
     def shingles(chars: Column) -> Column:
         return F.transform(_shingle_starts(chars, similarity), lambda start: _shingle(chars, start, similarity))
 
-    sets = (
-        both.withColumns({"own": _fixed_width("line"), "pivots": _fixed_width("pivot_line")})
-        .withColumns({"own": shingles(F.col("own")), "pivots": F.array_distinct(shingles(F.col("pivots")))})
-        .withColumns({"added": F.array_except("own", "pivots"), "lacking": F.array_except("pivots", "own")})
+    # As columns, the bytes would be copied out of their row once for every shingle.
+    own, pivots = (let(_fixed_width(line), shingles) for line in ("line", "pivot_line"))
+    sets = both.withColumns({"own": own, "pivots": F.array_distinct(pivots)}).withColumns(
+        {"added": F.array_except("own", "pivots"), "lacking": F.array_except("pivots", "own")}
     )
     return sets.select(
         "node",
@@ -200,10 +203,14 @@ def _links_beside_pivots(
     partners = lines.withColumnsRenamed({name: f"other_{name}" for name in described})
     pairs = many_to_many_join(lines.where("apart"), partners, "bucket")
     open_question = ~F.col("other_apart") | (F.col("root") < F.col("other_root"))
-    shared = F.size(F.array_intersect("difference", "other_difference"))
-    differing = F.size("difference") + F.size("other_difference") - 2 * shared
-    similar = _jaccard(F.col("size"), F.col("other_size"), differing) >= similarity.threshold
-    return pairs.where(open_question & similar).select("root", "other_root")
+    own, other = F.size("difference"), F.size("other_difference")
+    fewest_differing = F.greatest(F.abs(own - other), F.abs(F.col("size") - F.col("other_size")))
+    differing = own + other - 2 * F.size(F.array_intersect("difference", "other_difference"))
+    could_be_similar, is_similar = (
+        _jaccard(F.col("size"), F.col("other_size"), count) >= similarity.threshold
+        for count in (fewest_differing, differing)
+    )
+    return pairs.where(open_question & could_be_similar & is_similar).select("root", "other_root")
 
 
 def _jaccard(size: Column, other_size: Column, differing: Column) -> Column:
@@ -223,5 +230,4 @@ def _rewritten(found: Column) -> Column:
             (n_lines - F.size(staying)).alias("n_removed"),
         )
 
-    # Passing the lines through a one-element array splits the text once instead of once a line.
-    return F.transform(F.array(_lines()), of)[0]
+    return let(_lines(), of)

@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.llm.corpus import spread, with_fields
+from smeltery.llm.corpus import let, spread, with_fields
 
 ROUNDS = 10
 
@@ -65,7 +65,7 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
         )
 
     matches = F.regexp_extract_all("text", F.lit(anything), 0)
-    return with_fields(spread(docs), _let(F.transform(matches, lambda value: _replacement(value, secret)), rewritten))
+    return with_fields(spread(docs), let(F.transform(matches, lambda value: _replacement(value, secret)), rewritten))
 
 
 def _replacement(value: Column, secret: str) -> Column:
@@ -80,12 +80,12 @@ def _replacement(value: Column, secret: str) -> Column:
 
         def replaced(tokens: Column) -> Column:
             numbers = _permuted(chosen(lambda each: each.read(tokens)), F.concat(F.lit(secret), kind))
-            return _let(numbers, lambda new: chosen(lambda each: each.write(new, tokens)))
+            return let(numbers, lambda new: chosen(lambda each: each.write(new, tokens)))
 
-        new_value = _interleaved(F.split(value, token), _let(F.regexp_extract_all(value, token, 0), replaced))
+        new_value = _interleaved(F.split(value, token), let(F.regexp_extract_all(value, token, 0), replaced))
         return F.struct(kind.alias("kind"), F.when(position > 0, new_value).otherwise(value).alias("value"))
 
-    return _let(F.array_position(F.array(*accepted), True), in_format)
+    return let(F.array_position(F.array(*accepted), True), in_format)
 
 
 def _permuted(numbers: Column, key: Column) -> Column:
@@ -106,11 +106,6 @@ def _permuted(numbers: Column, key: Column) -> Column:
     return F.transform(mixed, lambda number: number["low"] + number["offset"])
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of ``value``, which is computed once however often the body uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def _interleaved(gaps: Column, parts: Column) -> Column:
     return F.array_join(F.zip_with(gaps, parts, lambda gap, part: F.concat_ws("", gap, part)), "")
 
