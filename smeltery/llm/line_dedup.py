@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 from smeltery.llm.corpus import DOCUMENT, corpus_order, let, named_texts, stored, with_findings
 from smeltery.llm.groups import with_earliest
 from smeltery.operators.components import component_roots
-from smeltery.operators.skew import many_to_many_join, skew_join
+from smeltery.operators.skew import skew_join
 
 _CHAR_BYTES = 4
 _VALUE_BITS = 32
 _VALUES_PER_BIN = 2.5
+_TILE_LINES = 512
 
 
 @dataclass(frozen=True)
@@ -196,12 +197,20 @@ def _links_beside_pivots(
     root = F.coalesce("root", "node")
     apart = (root != F.coalesce("pivot_root", "pivot")).alias("apart")
     placed = stored(rooted.select("node", "pivot", "bucket", root.alias("root"), apart))
-    unsettled = skew_join(placed, placed.where("apart").select("bucket").distinct(), "bucket", "left_semi")
-    described = ["node", "root", "apart", "size", "difference"]
-    lines = stored(unsettled.join(compared, ["node", "pivot"]).select(*described, "bucket"))
 
-    partners = lines.withColumnsRenamed({name: f"other_{name}" for name in described})
-    pairs = many_to_many_join(lines.where("apart"), partners, "bucket")
+    # A bucket is a grid of tiles, with the lines that are apart along its rows and all lines along its columns.
+    grids = placed.groupBy("bucket").agg(
+        F.ceil(F.count_if("apart") / _TILE_LINES).alias("rows"), F.ceil(F.count("*") / _TILE_LINES).alias("columns")
+    )
+    lines = skew_join(placed, grids.where(F.col("rows") > 0), "bucket").join(compared, ["node", "pivot"])
+
+    def in_tiles(side: DataFrame, along: str, across: str, prefix: str = "") -> DataFrame:
+        described = (F.col(name).alias(prefix + name) for name in ("root", "apart", "size", "difference"))
+        every = F.explode(F.sequence(F.lit(0), F.col(across) - 1))
+        return side.select("bucket", F.pmod("node", along).alias(along), every.alias(across), *described)
+
+    partners = in_tiles(lines, "columns", "rows", "other_")
+    pairs = in_tiles(lines.where("apart"), "rows", "columns").join(partners, ["bucket", "rows", "columns"])
     open_question = ~F.col("other_apart") | (F.col("root") < F.col("other_root"))
     own, other = F.size("difference"), F.size("other_difference")
     fewest_differing = F.greatest(F.abs(own - other), F.abs(F.col("size") - F.col("other_size")))
