@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from html.parser import HTMLParser
+from itertools import count
 from typing import NamedTuple
 
 # HTML's elements by how they treat text: without content, never shown, or flowing within a line.
@@ -13,6 +14,7 @@ INLINE = frozenset(
     "ruby s samp small source span strike strong sub sup time tt u var wbr".split()
 )
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PROSE = HEADINGS | frozenset("blockquote dd dl dt figcaption figure li ol p pre table tbody thead tr ul".split())
 
 # The open elements that a start tag ends, beside a paragraph.
 _ENDED_BY = {
@@ -35,11 +37,15 @@ class Element(NamedTuple):
 
 
 class Block(NamedTuple):
-    """``path`` holds the distinct block elements around the text, and ``leaf`` is the innermost one's tag."""
+    """``path`` holds the distinct block elements around the text, and ``leaf`` is the innermost one's tag.
+
+    ``container`` numbers the nearest element around the leaf that is more than a list, quotation or the like.
+    """
 
     text: str
     path: tuple[Element, ...]
     leaf: str
+    container: int
     link_share: float
 
 
@@ -57,6 +63,7 @@ class _BlockReader(HTMLParser):
         super().__init__()
         self.blocks: list[Block] = []
         self._open: list[Element] = []
+        self._containers, self._numbers = [0, 0], count(1)
         self._open_tags, self._path = Counter(), Counter()
         self._hidden_from: int | None = None
         self._texts, self._in_link, self._linked = [], False, 0
@@ -98,7 +105,7 @@ class _BlockReader(HTMLParser):
         raw = "".join(self._texts)
         if text := " ".join(raw.split()):
             leaf = self._open[-1].tag if self._open else "body"
-            self.blocks.append(Block(text, tuple(self._path), leaf, self._linked / len(raw)))
+            self.blocks.append(Block(text, tuple(self._path), leaf, self._containers[-2], self._linked / len(raw)))
             self._in_link = False
         self._texts, self._linked = [], 0
 
@@ -110,11 +117,13 @@ class _BlockReader(HTMLParser):
         naming = " ".join(attributes[name] for name in ("class", "id", "role", "itemprop") if name in attributes)
         element = Element(tag, tuple(map(str.lower, _NAME_WORD.findall(naming))))
         self._open.append(element)
+        self._containers.append(self._containers[-1] if tag in PROSE else next(self._numbers))
         self._open_tags[tag] += 1
         self._path[element] += 1
 
     def _leave(self) -> str:
         element = self._open.pop()
+        self._containers.pop()
         self._open_tags[element.tag] -= 1
         self._path[element] -= 1
         if not self._path[element]:

@@ -10,13 +10,13 @@ from html import escape
 from math import nan
 from random import Random
 
-from smeltery.llm.html.blocks import HEADINGS, Block, Element, blocks_of
+from smeltery.llm.html.blocks import PROSE, Block, Element, blocks_of
 
 # The parts of a page: the element that HTML has for each, and the names that sites commonly give it.
 PARTS = {
     "article": ("article main", "article content main post entry story text body"),
     "menu": ("nav", "nav navigation navbar menu breadcrumb breadcrumbs pagination pager tags"),
-    "header": ("header", "masthead topbar banner logo brand"),
+    "header": ("header", "header head top masthead topbar banner logo brand"),
     "footer": ("footer", "footer foot bottom copyright legal contentinfo colophon"),
     "sidebar": ("aside", "sidebar side rail widget related popular recommended trending teaser complementary"),
     "notice": ("dialog", "cookie cookies consent gdpr notice alert popup modal disclaimer share social"),
@@ -29,8 +29,7 @@ LAYOUT_NAMES = "container wrapper wrap page row col inner box block grid item se
 _ARTICLE_TAGS, _ARTICLE_NAMES = (frozenset(words.split()) for words in PARTS["article"])
 _OTHER_TAGS = frozenset("nav footer aside dialog form button".split())
 _OTHER_NAMES = frozenset(name for _, names in PARTS.values() for name in names.split()) - _ARTICLE_NAMES
-_PROSE_TAGS = HEADINGS | {"p", "ul", "ol", "li", "blockquote", "pre"}
-_MARK = "⁣"
+_MARK = "\N{INVISIBLE SEPARATOR}"
 
 Example = tuple[list[Block], list[float]]
 
@@ -63,7 +62,7 @@ def _label_by_markup(path: tuple[Element, ...]) -> float:
         if element.tag in _ARTICLE_TAGS:
             around = _label_by_markup(path[: path.index(element)])
             return 1.0 if in_prose and around != 0 else nan
-        in_prose &= element.tag in _PROSE_TAGS and not element.names
+        in_prose &= element.tag in PROSE and not element.names
     return nan
 
 
@@ -72,10 +71,11 @@ class _Composer:
 
     def __init__(self, words: list[str], random: Random):
         self._words, self._random = [word.replace(_MARK, "-") for word in words], random
-        self._tag_rate = self._name_rate = 1.0
+        self._tag_rate, self._name_rate, self._in_table = 1.0, 1.0, False
 
     def page(self) -> str:
         self._tag_rate, self._name_rate = self._random.choices([0, 0.5, 1, 1], k=2)
+        self._in_table = not self._tag_rate and self._chance(0.25)
         rate = self._random.choice([0, 0.4, 0.6, 0.6, 0.8, 0.8, 0.9])
         before = self._some(rate, "header", "menu", "notice") + self._some(rate / 2, "advert", "sidebar", "form")
         after = self._some(rate * 0.7, "comments", "sidebar", "advert", "form")
@@ -139,6 +139,8 @@ class _Composer:
     def _wrapped(self, part: str, inner: str) -> str:
         tag = self._random.choice(PARTS[part][0].split()) if self._chance(self._tag_rate) else self._plain_tag()
         name = self._name(part) if tag in ("div", "section") or self._chance(0.4) else '""'
+        if tag == "div" and self._in_table:
+            return f"<table><tr><td class={name}>{inner}</table>"
         return f"<{tag} class={name}>{self._laid_out(inner)}</{tag}>"
 
     def _laid_out(self, inner: str) -> str:

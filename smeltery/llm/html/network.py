@@ -2,12 +2,13 @@
 
 After Leonhardt, Anand and Khosla, "Boilerplate Removal using a Neural Sequence Labeling Model" (2020).
 A block is given as the sum of vectors for its tag path, the mean of vectors for its hashed words, and a
-few measures of its text. The vectors start at zero, so a name never seen in training says nothing.
+few measures of its text and container. The vectors start at zero, so an unknown name says nothing.
 """
 
 import zlib
+from collections import Counter
 from collections.abc import Sequence
-from itertools import chain
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +20,7 @@ from smeltery.llm.html.blocks import Block, Element
 
 PATH_SLOTS, PATH_WIDTH = 1 << 15, 12
 WORD_SLOTS, WORD_WIDTH = 1 << 10, 4
-MEASURES, HIDDEN = 4, 24
+MEASURES, HIDDEN = 7, 24
 
 # Words are made to count for little at first, so that a model of one site's words isn't the easiest to learn.
 _WORD_SCALE = 0.1
@@ -58,7 +59,8 @@ class Batch:
         self.words = Bags(owners, (words.hashes % WORD_SLOTS).astype(np.int64), _WORD_SCALE / word_counts[owners])
 
         marks = [(block.link_share, block.text[-1] in ".!?。", "©" in block.text) for block in blocks]
-        self.measures = np.column_stack([np.tanh(np.log1p(word_counts) - 2.5), marks])
+        containers = list(chain.from_iterable(map(_container_measures, pages)))
+        self.measures = np.column_stack([np.tanh(np.log1p(word_counts) - 2.5), marks, containers])
 
         # Longer pages come first, so the pages still running at a step are a prefix of those before it.
         lengths = np.array([len(page) for page in pages])
@@ -116,6 +118,15 @@ class BlockLabeller:
         return logistic(seen @ self.output), seen, traces
 
 
+def _container_measures(page: Sequence[Block]) -> list[tuple[float, bool, bool]]:
+    """Per block: its container's share of the text, and whether that also holds a title, or the block before."""
+    sizes, titled = Counter(), {block.container for block in page if block.leaf == "h1"}
+    for block in page:
+        sizes[block.container] += len(block.text)
+    total, containers = sizes.total(), [block.container for block in page]
+    return [(sizes[own] / total, own in titled, own == before) for before, own in pairwise([None, *containers])]
+
+
 def _path_slots(path: tuple[Element, ...], leaf: str) -> np.ndarray:
     features = {f"leaf {leaf}", *(f"in {each.tag}" for each in path), *(name for each in path for name in each.names)}
     return np.array(sorted(zlib.crc32(feature.encode()) % PATH_SLOTS for feature in features))

@@ -29,6 +29,11 @@ LAYOUTS = {
         <div class=entry-content><h2>{TITLE}</h2><div>{FIRST}</div><div>{SECOND}</div><div>{THIRD}</div></div>
         <div class=comment-list><div class=comment-body><p>{prose(6, 40)}.</div></div>
         <div class=sidebar><p>{prose(7, 30)}.</div><div id=site-footer>{prose(8, 12)}.</div>""",
+    "a table": f"""
+        <table><tr><td>{MENU}<td><h1>{TITLE}</h1><p>{FIRST}<p>{SECOND}<p>{THIRD}<tr><td>© 2020 Port Post</table>""",
+    "prose all around": f"""
+        <div>{MENU}</div><div><p>{prose(4, 20)}.</div><div><h1>{TITLE}</h1><p>{FIRST}<p>{SECOND}<p>{THIRD}</div>
+        <div><p>{prose(7, 30)}.</div>""",
     "context alone": f"""
         <div class=q7>{MENU}</div><div class=zk><h1>{TITLE}</h1><p>{FIRST}<p>{SECOND}<p>{THIRD}</div>
         <div class=w2>{MENU}</div><div class=u9>© 2020 Port Post</div>""",
@@ -49,7 +54,7 @@ def main_texts(spark, labeller, htmls: list[str | None]) -> list[str]:
     "html, texts",
     [
         ("<p>a &amp;amp; <b>b</b>c<br>&#x64;&nbsp;\n e<p>f</div>g", ["a &amp; bc d e", "f", "g"]),
-        ("<title>t</title><script>'</p>'</script><style>p{}</style><!-- <p>c --><p>a<svg><text>s</text></svg>b", ["ab"]),
+        ("<title>t</title><script>'</p>'</script><style>p{}</style><!-- <p>c --><p>a<svg><g>s</g></svg>b", ["ab"]),
         ("<div hidden><p>a</div><p style='display: none'>b<p>1 < 2", ["1 < 2"]),
         ("<div>" * 20_000 + "<![odd]>deep", ["deep"]),
     ],
