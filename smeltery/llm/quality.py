@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.llm.arrays import flat_bytes, hashed_words, slices
-from smeltery.llm.corpus import spread, whole_text, with_fields
+from smeltery.llm.corpus import spread, stored, whole_text, with_fields
 from smeltery.llm.descent import Adam, logistic
 
 WORD_FEATURES = 1 << 20
@@ -62,17 +62,19 @@ def fit_grader(docs: DataFrame, ratings: DataFrame, *, max_ratings: int = 8000,
     """Fit a model to ``ratings``, which has ``doc_id`` and a whole-number ``grade``; a document may have several.
 
     At most ``max_ratings`` are used, chosen by hash, and only their features reach the driver. Ratings with a
-    null or without a document are ignored. ``penalty`` is the lasso's price of a unit of weight.
+    null or without a document are ignored, and of several texts under one id the greatest is read.
+    ``penalty`` is the lasso's price of a unit of weight.
     """
     rated = ratings.select("doc_id", F.col("grade").cast("int")).dropna()
     present = rated.join(docs.select("doc_id"), "doc_id", "left_semi")
-    sample = present.orderBy(F.xxhash64("doc_id"), "grade").limit(max_ratings)
+    sample = stored(present.orderBy(F.xxhash64("doc_id"), "grade").limit(max_ratings))
 
     @F.arrow_udf("columns array<int>, values array<float>")
     def described(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([_as_lists(features(part), len(part)) for part in slices(texts)])
 
-    texts = spread(docs.select("doc_id", "text")).join(F.broadcast(sample), "doc_id")
+    wanted = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id", "left_semi")
+    texts = wanted.groupBy("doc_id").agg(F.max("text").alias("text")).join(F.broadcast(sample), "doc_id")
     examples = with_fields(texts, described(whole_text())).drop("text").toArrow().sort_by("doc_id")
     cells = (pc.list_flatten(examples[name]).to_numpy() for name in ("columns", "values"))
     matrix = Features(pc.list_parent_indices(examples["columns"].combine_chunks()).to_numpy(), *cells)

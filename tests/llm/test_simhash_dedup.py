@@ -1,6 +1,6 @@
 import re
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import pyarrow as pa
 import pytest
@@ -69,7 +69,8 @@ def test_one_row_of_each_group_stays_unchanged(spark):
 
 def test_tiles_meet_once_and_only_within_reach(spark):
     def pairs(left: pa.Table, right: pa.Table) -> pa.Table:
-        both = [(a, b) for a in left["node"].to_pylist() for b in right["node"].to_pylist() if left is not right or a < b]
+        ones, others = left["node"].to_pylist(), right["node"].to_pylist()
+        both = list(combinations(ones, 2) if left is right else product(ones, others))
         return pa.table({"one": pa.array(map(min, both), pa.int64()), "other": pa.array(map(max, both), pa.int64())})
 
     rows = spark.range(200).select(F.col("id").alias("node"), F.lit("all").alias("group"))
