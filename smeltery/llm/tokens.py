@@ -3,16 +3,18 @@
 import base64
 import re
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import tiktoken
 
-# How GPT-2's vocabulary, and those like it, cut a text before merging bytes.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How GPT-2's vocabulary, and those like it, cut a text before merging bytes. The group lets everything
+# but the look-ahead be matched without backtracking.
+SPLIT_PATTERN = r"""(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"""
 
-# A word with the white space before it; no token crosses its end. Python alone counts U+001C to U+001F as blanks.
-_SPACED_WORD = re.compile(r"\s*+[\S\x1c-\x1f]++|\s+")
-_REMEMBERED_WORDS = 400_000
+# Stretches that end before a space, which no token crosses. A longer run without one is cut, since merging
+# its bytes would take time by the square of its length.
+_STRETCH = re.compile(r".{1,10000}(?:\Z|(?<=\S)(?=[ \n]))|.{10000}", re.DOTALL)
 
 
 @dataclass(frozen=True)
@@ -38,20 +40,12 @@ class Vocabulary:
         return tiktoken.Encoding("vocabulary", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens={})
 
 
-class Tokenizer(dict):
-    """Turns texts into the bytes of their token ids, remembering those of recent words."""
-
+class Tokenizer:
     def __init__(self, vocabulary: Vocabulary):
         self._encode = vocabulary.encoding().encode_ordinary
-        width = vocabulary.id_type.itemsize
-        self._id_bytes = [token.to_bytes(width, "little") for token in range(vocabulary.end_of_text + 1)]
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= _REMEMBERED_WORDS:
-            self.clear()
-        ids = self[word] = b"".join(map(self._id_bytes.__getitem__, self._encode(word)))
-        return ids
+        self._end, self._id_type = vocabulary.end_of_text, vocabulary.id_type
 
     def document(self, text: str) -> bytes:
-        """The ids of the text and of its end."""
-        return b"".join(map(self.__getitem__, _SPACED_WORD.findall(text))) + self._id_bytes[-1]
+        """The bytes of the ids of the text's tokens and of its end."""
+        stretches = chain(map(self._encode, _STRETCH.findall(text)), [[self._end]])
+        return b"".join(np.array(ids, self._id_type).tobytes() for ids in stretches)

@@ -60,15 +60,19 @@ def test_batches_are_full_but_for_the_last_of_each_bucket(packed):
         assert len(slots) == 512 // length or (batch_id + 1, length) not in batches
 
 
-def test_remembering_words_changes_no_token(vocabulary):
+def test_cutting_a_long_text_into_stretches_changes_no_token(vocabulary):
     tokenizer, encode = Tokenizer(vocabulary), vocabulary.encoding().encode_ordinary
 
-    @settings(deadline=None, database=None, max_examples=500)
+    @settings(deadline=None, database=None, max_examples=200)
     @given(some.text(" \n\t\x1c\x85  'stle1.é日"))
-    def agrees(text):
+    def agrees(ending):
+        text = "word " * 1999 + ending
         assert np.frombuffer(tokenizer.document(text), vocabulary.id_type)[:-1].tolist() == encode(text)
 
     agrees()
+    for unbroken in ("a" * 1_000_000, " " * 1_000_000):
+        tokens = np.frombuffer(tokenizer.document(unbroken), vocabulary.id_type)[:-1]
+        assert vocabulary.encoding().decode(tokens.tolist()) == unbroken
 
 
 def test_an_empty_corpus_has_no_batches(spark, vocabulary):
