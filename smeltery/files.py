@@ -104,6 +104,10 @@ class Files:
         system, path = self._resolve(location)
         system.mkdirs(path)
 
+    def remove_folder(self, location: str) -> None:
+        system, path = self._resolve(location)
+        system.delete(path, True)
+
 
 def _write(stream, text: str) -> None:
     try:

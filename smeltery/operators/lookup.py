@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from smeltery.operators.skew import is_small
 
 ID_RANGES = 32
-FILTER_WORDS = 1 << 21
+FILTER_WORDS = 1 << 20
 
 
 def narrowed(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -17,8 +17,7 @@ def narrowed(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
     This saves work for the join or grouping that follows, which must cope with rows left over. Up to
     ``ID_RANGES`` ranges around the wanted ids go down to the scan, which skips the files between them.
-    The rest passes a Bloom filter with one hash, which is broadcast as at most ``FILTER_WORDS`` rows of
-    64 bits however many ids there are. A small table is not worth the effort, and is returned whole.
+    The rest is ``bloom_filtered``. A small table is not worth the effort, and is returned whole.
     """
     if is_small(rows):
         return rows
@@ -28,12 +27,20 @@ def narrowed(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
         return rows.limit(0)
     stretches = ids.groupBy(F.call_function("div", F.col(key), F.lit((highest - lowest) // (ID_RANGES - 1) + 1)))
     ranges = [F.col(key).between(low, high) for _, low, high in stretches.agg(F.min(key), F.max(key)).collect()]
+    return bloom_filtered(rows.where(reduce(or_, ranges)), ids, key)
 
+
+def bloom_filtered(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose integer ``key`` is in ``wanted``, and some others, without shuffling them.
+
+    The filter has one hash, and is broadcast as at most ``FILTER_WORDS`` rows of 64 bits. The more keys
+    there are, the more others pass.
+    """
     word = F.pmod(F.shiftright(key, 6), F.lit(FILTER_WORDS))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(key, F.lit(64)).cast("int"))
-    words = ids.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
-    return rows.where(reduce(or_, ranges)).join(F.broadcast(words), is_set, "left_semi")
+    return rows.join(F.broadcast(words), is_set, "left_semi")
 
 
 def with_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:

@@ -15,7 +15,7 @@ from smeltery.lake.releases import Table
 from smeltery.lake.warehouse import Warehouse
 from smeltery.model import INGESTED_AT
 from smeltery.plans.marts import Mart, stage_build, stage_update
-from smeltery.session import concurrently
+from smeltery.session import concurrently, freeing_materialized
 from smeltery.sources.bronze import Bronze
 
 BUILT = "built"
@@ -52,16 +52,16 @@ def refresh_mart(warehouse: Warehouse, mart: Mart, bronze: Bronze) -> str:
     """Bring ``mart.table`` up to date with ``bronze``, and say what that took. Without new loads nothing is written."""
     stored = warehouse.tables()
     progress = progress_since(stored.get(mart.ledger), bronze, [mart.facts, *mart.lookups])
-    if not progress.continues:
-        warehouse.publish(*stage_build(warehouse, mart, progress.now), notes=progress.notes)
-        return BUILT
-    if not progress.arrived:
+    if progress.continues and not progress.arrived:
         return UP_TO_DATE
-
-    new_facts = progress.arrived.get(mart.facts, bronze.table(mart.facts).limit(0))
-    staged = stage_update(warehouse, mart, stored, new_facts, progress.now, progress.arrived)
+    with freeing_materialized(warehouse.spark):
+        if progress.continues:
+            new_facts = progress.arrived.get(mart.facts, bronze.table(mart.facts).limit(0))
+            staged = stage_update(warehouse, mart, stored, new_facts, progress.now, progress.arrived)
+        else:
+            staged = stage_build(warehouse, mart, progress.now)
     warehouse.publish(*staged, notes=progress.notes)
-    return REFRESHED
+    return REFRESHED if progress.continues else BUILT
 
 
 def progress_since(ledger: Table | None, bronze: Bronze, tables: Sequence[str]) -> Progress:

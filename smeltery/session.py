@@ -4,12 +4,15 @@ import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from smeltery.files import Files
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -22,6 +25,8 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
 }
 
+_MATERIALIZED: ContextVar[list[str]] = ContextVar("materialized")
+
 
 def build_session(conf: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's defaults; ``conf`` adds jars, catalog and object-store settings."""
@@ -79,10 +84,24 @@ def materialized(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark)
+    _MATERIALIZED.get([]).append(folder)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def freeing_materialized(spark: SparkSession) -> Iterator[None]:
+    """After the block, remove the folders that ``materialized`` wrote within it. No result may still read them."""
+    folders, files = [], Files(spark)
+    outer = _MATERIALIZED.set(folders)
+    try:
+        yield
+    finally:
+        _MATERIALIZED.reset(outer)
+        for folder in folders:
+            files.remove_folder(folder)
+
+
 def concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int = 4
 ) -> list[Result]:
@@ -94,7 +113,7 @@ def concurrently(
         return [job(item) for item in items]
     with ThreadPoolExecutor(at_once) as pool:
         # Wrapped per item, so that each thread has its own copy of the caller's job properties.
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items]
         try:
             return [future.result() for future in running]
         finally:

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from smeltery.lake.releases import PublishConflict, Table
 from smeltery.lake.upkeep import compact
 from smeltery.lake.warehouse import Warehouse
+from smeltery.session import freeing_materialized
 
 MAX_BATCH_BYTES = 1 << 40
 COMPACT_EVERY = 64
@@ -56,7 +57,8 @@ class Sink:
             note = f"stream.{self.name}.{context.getLocalProperty('sql.streaming.queryId')}"
             if any(int(table.notes.get(note, -1)) >= number for table in self.warehouse.tables().values()):
                 return
-            staged = stage(batch)
+            with freeing_materialized(self.warehouse.spark):
+                staged = stage(batch)
             self.warehouse.publish(*staged, notes={note: str(number)})
             if (number + 1) % COMPACT_EVERY == 0:
                 for table in staged:

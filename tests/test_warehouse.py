@@ -13,7 +13,7 @@ from smeltery.lake.releases import PublishConflict
 from smeltery.lake.upkeep import compact, unused_folders
 from smeltery.lake.warehouse import MAIN, Warehouse
 from smeltery.plans.drills import stop_while_writing
-from smeltery.session import concurrently
+from smeltery.session import concurrently, freeing_materialized, materialized
 from tests.support import files_under, frame, rows_of
 
 NAME = "silver.numbers"
@@ -221,3 +221,10 @@ def test_only_old_folders_that_no_branch_reads_are_unused(spark, warehouse):
     assert unused_folders(warehouse, 1) == []
     assert unused_folders(warehouse, 100, timedelta(0)) == [abandoned]
     assert unused_folders(warehouse, 1, timedelta(0)) == sorted([outdated, abandoned])
+
+
+def test_only_what_was_materialized_within_a_block_is_freed_after_it(spark):
+    before = materialized(spark.range(1))
+    with freeing_materialized(spark):
+        within = concurrently(spark, lambda count: materialized(spark.range(count)).inputFiles()[0], [1, 2])
+    assert before.count() == 1 and not any(files_under(file.rpartition("/")[0]) for file in within)
