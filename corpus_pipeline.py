@@ -7,13 +7,13 @@ the last return the columns that they were given.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.llm.corpus import stored
 from smeltery.llm.decontamination import drop_contaminated
 from smeltery.llm.line_dedup import drop_repeated_lines
 from smeltery.llm.packing import pack_documents
 from smeltery.llm.quality import drop_low_grades, fit_grader
 from smeltery.llm.queries import GOOD, read_ratings, read_table, read_vocabulary
 from smeltery.llm.simhash_dedup import drop_near_copies
+from smeltery.session import freeing_materialized, scratch_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,5 +54,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written to the shared folder and read again."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+        folder = scratch_folder(spark)
+        with freeing_materialized(spark):
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
