@@ -63,7 +63,8 @@ def remove_repeated_passages(
 
     def spans_of(turn: int) -> DataFrame:
         send = partial(_blocks, suffixes, shared, turn, passes)
-        blocks = texts.mapInArrow(send, "bucket int, heads binary, contexts binary")
+        # Which copies are merged depends on the order of the rows, so a repeated task must see the same.
+        blocks = texts.sortWithinPartitions(DOCUMENT).mapInArrow(send, "bucket int, heads binary, contexts binary")
         buckets = blocks.repartition(shuffle_partitions(spark), "bucket").groupBy("bucket")
         return stored(buckets.applyInArrow(repeated_in, "doc_id long, text_hash long, span long"))
 
