@@ -72,14 +72,18 @@ def with_findings(
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows whose document is not named in ``unwanted``."""
+    return _matched(docs, unwanted, "left_anti")
+
+
+def once_each(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """One row of each document that is named in ``wanted``."""
     name = _unused_name(docs)
-    return docs.join(unwanted.select(F.struct(*DOCUMENT).alias(name)), _same_document(F.col(name)), "left_anti")
+    return _matched(docs, wanted, "left_semi").withColumn(name, text_hash()).dropDuplicates(["doc_id", name]).drop(name)
 
 
-def once_each(docs: DataFrame) -> DataFrame:
-    """One row of each document."""
+def _matched(docs: DataFrame, named: DataFrame, how: str) -> DataFrame:
     name = _unused_name(docs)
-    return docs.withColumn(name, text_hash()).dropDuplicates(["doc_id", name]).drop(name)
+    return docs.join(named.select(F.struct(*DOCUMENT).alias(name)), _same_document(F.col(name)), how)
 
 
 def _same_document(other: Column) -> Column:

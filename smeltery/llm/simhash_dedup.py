@@ -65,8 +65,10 @@ def simhash_groups(docs: DataFrame, *, shingle_words: int = 3, radius: int = 3,
 
 def drop_near_copies(docs: DataFrame, *, shingle_words: int = 3, radius: int = 3) -> DataFrame:
     """One row of each group of ``simhash_groups``: that with the smallest id."""
-    groups = simhash_groups(docs, shingle_words=shingle_words, radius=radius)
-    return once_each(without(docs, stored(groups.where(~F.col("kept")).select(*DOCUMENT).distinct())))
+    rows = simhash_groups(docs, shingle_words=shingle_words, radius=radius).groupBy(*DOCUMENT, "kept").count()
+    affected = stored(rows.where(~F.col("kept") | (F.col("count") > 1)))
+    repeated = stored(affected.where("kept"))
+    return without(docs, affected).union(once_each(docs, repeated))
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
