@@ -7,6 +7,7 @@ so hot keys are salted explicitly. Which keys count as hot changes the speed, ne
 
 from collections.abc import Sequence
 from datetime import datetime
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ MIN_SAMPLE_ROWS = 10_000
 MIN_PIECES = 64
 MAX_PIECES = 16_384
 
+_HOT_KEYS: WeakKeyDictionary[DataFrame, dict] = WeakKeyDictionary()
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate, taken from file sizes without running a job."""
@@ -49,19 +52,15 @@ def hot_keys(rows: DataFrame, key: str) -> list:
 
     That is a quarter of an even share of the rows, or the bytes that the session advises for a whole
     partition, whichever is less. The values are counted in a sample of that one column, which is large
-    enough to show such a key, and come commonest first.
+    enough to show such a key, and come commonest first. A frame is sampled once for all joins on one key.
     """
     if is_small(rows):
         return []
-    keys, rows_per_partition = rows.select(key), _advised_rows(rows)
-    fraction = min(1.0, max(SAMPLE_BYTES / max(1, estimated_bytes(keys)), 4 * MIN_SIGHTINGS / rows_per_partition))
-    sampled, commonest = _commonest(keys, fraction)
-    if fraction < 1 and sampled < MIN_SAMPLE_ROWS:
-        # The estimate was far too high, as it is for very wide rows and for tables without statistics.
-        fraction = min(1.0, 2 * MIN_SAMPLE_ROWS / max(1, keys.count()))
-        sampled, commonest = _commonest(keys, fraction)
-    enough = min(0.25 * sampled / shuffle_partitions(rows.sparkSession), fraction * rows_per_partition)
-    return [value for value, count in commonest if count >= enough]
+    question = key, shuffle_partitions(rows.sparkSession), _advised_rows(rows)
+    answers = _HOT_KEYS.setdefault(rows, {})
+    if question not in answers:
+        answers[question] = _sampled_hot_keys(rows, *question)
+    return answers[question]
 
 
 def is_among(key: str, values: Sequence) -> Column:
@@ -128,6 +127,18 @@ def clustered(rows: DataFrame, key: str) -> DataFrame:
     return rows if hot_keys(rows, key) else rows.repartition(key)
 
 
+def _sampled_hot_keys(rows: DataFrame, key: str, partitions: int, rows_per_partition: float) -> list:
+    keys = rows.select(key)
+    fraction = min(1.0, max(SAMPLE_BYTES / max(1, estimated_bytes(keys)), 4 * MIN_SIGHTINGS / rows_per_partition))
+    sampled, commonest = _commonest(keys, fraction)
+    if fraction < 1 and sampled < MIN_SAMPLE_ROWS:
+        # The estimate was far too high, as it is for very wide rows and for tables without statistics.
+        fraction = min(1.0, 2 * MIN_SAMPLE_ROWS / max(1, keys.count()))
+        sampled, commonest = _commonest(keys, fraction)
+    enough = min(0.25 * sampled / partitions, fraction * rows_per_partition)
+    return [value for value, count in commonest if count >= enough]
+
+
 def _advised_rows(rows: DataFrame) -> float:
     """How many such rows make a shuffle partition of the advised size."""
     spark = rows.sparkSession
