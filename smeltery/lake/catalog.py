@@ -51,6 +51,7 @@ def insert_rows(name: str, rows: DataFrame) -> None:
 def point_table(spark: SparkSession, name: str, schema: StructType, folders: Sequence[str]) -> None:
     """Make the external table ``name`` read ``folders``; with unchanged columns that is one step."""
     location, checksum = literal(_pattern(folders)), str(zlib.crc32(schema.simpleString().encode()))
+    _hush_glob_warnings(spark)
     registered = pointer_checksum(spark, name)
     if registered == checksum:
         spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
@@ -72,6 +73,12 @@ def pointer_checksum(spark: SparkSession, name: str) -> str | None:
     return properties[POINTER_PROPERTY]
 
 
+def _hush_glob_warnings(spark: SparkSession) -> None:
+    """Spark looks for a stream's log under every location, and prints a stack trace when that is a glob."""
+    configurator = getattr(spark._jvm, "org.apache.logging.log4j.core.config.Configurator")
+    configurator.setLevel("org.apache.spark.sql.execution.streaming.sinks.FileStreamSink", "ERROR")
+
+
 def _pattern(folders: Sequence[str]) -> str:
     """One glob that matches exactly ``folders``."""
     parent = os.path.commonprefix(folders).rpartition("/")[0] + "/"
