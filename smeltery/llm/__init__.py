@@ -1,4 +1,8 @@
-"""Operators that turn a raw text corpus into training data for language models."""
+"""Operators that turn a raw text corpus into training data for language models.
+
+All of them read texts whole, however long, and give an empty result for an empty table. Columns that an
+operator doesn't name never affect it; one that it adds replaces any of the same name.
+"""
 
 import sys
 

@@ -2,7 +2,7 @@
 
 A corpus is a frame with ``doc_id`` and ``text`` and any other columns. Ids may be null or repeated,
 so a document is named by its id together with a hash of its text. Rows that agree in both are one
-document and get the same findings. A column that an operator adds replaces one of the same name.
+document and get the same findings.
 """
 
 from collections.abc import Callable

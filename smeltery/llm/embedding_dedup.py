@@ -7,12 +7,14 @@ vector rounded at random to four bits a component, it takes four bit counts per
 pairs whose confidence bound reaches the threshold are recomputed in double precision.
 
 Equal vectors are merged first and each label is compared in tiles, so memory is bounded and links
-are counted, never listed. The estimates still grow with the square of a label's distinct vectors:
-labels should be clusters of up to some hundred thousand.
+are counted, never listed. Where it saves work, a label is first cut into cells by random hyperplanes
+(Charikar, 2002), so many times over that a close pair is as sure to share a cell as to pass the bound.
+At a threshold of 0.93 the work then grows with a label's size to the power 1.2 rather than 2.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import cache, partial
+from math import acos, pi
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,7 @@ from smeltery.operators.skew import skew_join
 
 LEVEL_BITS = 4
 CODE_COLUMNS = "code array<long>, factor double, planes array<long>, lowest double, step double, total double"
+_GROUP = ["label", "dimensions"]
 _ROWS_AT_ONCE = 64
 
 
@@ -36,7 +39,7 @@ def embedding_groups(
     """For each row of ``vec_id``, ``embedding`` and ``label``: its id, ``n_links``, ``component_id`` and ``kept``.
 
     Rows link if label and length are equal and their cosine is ``threshold`` or more. No pair below it
-    links; one above it is missed with probability under exp(-confidence² / 2). A row with a null label,
+    links; one above it is missed with probability under 2 exp(-confidence² / 2). A row with a null label,
     or whose vector is null, empty, zero or has a null or non-finite component, links with nothing.
     Repeated rows link with each other. ``component_id`` is the smallest id that links reach, null if none
     has an id, and ``kept`` says that it is the row's own.
@@ -49,17 +52,23 @@ def embedding_groups(
         & F.exists("embedding", lambda value: value != 0)
     )
     node = F.when(usable, F.xxhash64("label", "embedding"))
-    rows = vectors.select("vec_id", "label", "embedding", node.alias("node"))
-    distinct = (
-        rows.where(F.isnotnull("node"))
-        .groupBy("node", "label", "embedding", F.size("embedding").alias("dimensions"))
-        .agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
-    )
-    nodes = stored(distinct.mapInArrow(partial(_with_codes, seed), f"{distinct.schema.toDDL()}, {CODE_COLUMNS}"))
-    compare = partial(_count_links, threshold, confidence)
-    found = stored(
-        compare_tiles(nodes, ["label", "dimensions"], compare, "node long, root long, links long", tile_rows=tile_rows)
+    rows = vectors.select("vec_id", "label", "embedding", F.size("embedding").alias("dimensions"), node.alias("node"))
+    comparable = rows.where(F.isnotnull("node"))
+    first, copies = F.min("vec_id").alias("first"), F.count("*").alias("copies")
+    distinct = comparable.groupBy("node", "embedding", *_GROUP).agg(first, copies)
+    planned = skew_join(distinct, _cuts(comparable, threshold, confidence, tile_rows), _GROUP, profile=rows)
+    coded = f"{planned.schema.toDDL()}, {CODE_COLUMNS}, cells array<long>"
+    nodes = stored(planned.mapInArrow(partial(_with_codes, seed), coded))
+
+    in_cells = nodes.select("*", F.posexplode("cells").alias("cut", "cell"))
+    found = compare_tiles(
+        in_cells.withColumn("earlier_cells", F.slice("cells", 1, F.col("cut"))).drop("cells"),
+        [*_GROUP, "cut", "cell"],
+        partial(_count_links, threshold, confidence),
+        "node long, root long, links long",
+        tile_rows=tile_rows,
     )
+    found = stored(found)
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     groups = with_earliest(nodes.select("node", "first", "copies"), found.select("node", "root"))
     component = F.coalesce("earliest", "vec_id").cast("long")
@@ -121,15 +130,29 @@ class CosineEstimator:
         return np.sqrt(from_signs + self._step**2 / 4) / factor
 
 
+def _cuts(rows: DataFrame, threshold: float, confidence: float, tile_rows: int) -> DataFrame:
+    """For each group, how many ``cuts`` into cells it gets, and by how many ``hyperplanes`` each."""
+    same_side = 1 - acos(threshold) / pi
+    tiles = F.greatest(F.lit(1), F.approx_count_distinct("node") / tile_rows)
+    hyperplanes = F.ceil(F.log2(tiles))
+    cuts = F.ceil(confidence**2 / 2 / F.pow(same_side, hyperplanes))
+    chosen = {"hyperplanes": (hyperplanes, 0), "cuts": (cuts, 1)}
+    plan = (F.when(cuts < tiles, cut).otherwise(uncut).alias(name) for name, (cut, uncut) in chosen.items())
+    return stored(rows.groupBy(_GROUP).agg(*plan))
+
+
 def _with_codes(seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rotations = {}
+    rotation_of = cache(partial(rotation, seed=seed))
     for batch in batches:
-        for dimensions in pc.unique(batch["dimensions"]).to_pylist():
-            if dimensions not in rotations:
-                rotations[dimensions] = rotation(dimensions, seed)
-            rows = batch.filter(pc.equal(batch["dimensions"], dimensions))
-            rotated = _unit_vectors(rows["embedding"]) @ rotations[dimensions]
-            codes = encode(rotated, np.random.default_rng([seed, dimensions]).random(rotated.shape[1]))
+        shapes = np.column_stack([batch[name].to_numpy() for name in ("dimensions", "hyperplanes", "cuts")])
+        for shape in np.unique(shapes, axis=0):
+            (dimensions, hyperplanes, cuts), rows = shape, batch.filter((shapes == shape).all(axis=1))
+            random = np.random.default_rng([seed, dimensions])
+            rotated = _unit_vectors(rows["embedding"]) @ rotation_of(dimensions)
+            codes = encode(rotated, random.random(rotated.shape[1]))
+            sides = (rotated @ random.normal(size=(rotated.shape[1], hyperplanes)) > 0 for _ in range(cuts))
+            cells = np.column_stack([side @ (1 << np.arange(hyperplanes)) for side in sides])
+            codes = codes.append_column("cells", _lists(cells))
             yield pa.record_batch(rows.columns + codes.columns, rows.schema.names + codes.schema.names)
 
 
@@ -146,10 +169,12 @@ def _count_links(threshold: float, confidence: float, left: pa.Table, right: pa.
 
 
 def _close_pairs(threshold: float, confidence: float, left: pa.Table, right: pa.Table) -> Iterator[tuple]:
+    """The positions of the pairs that link and that no earlier cut has put into one cell."""
     if not len(left) or not len(right):
         return
     estimator = CosineEstimator(left, right)
     left_units, right_units = _unit_vectors(left["embedding"]), _unit_vectors(right["embedding"])
+    left_cells, right_cells = _matrix(left["earlier_cells"]), _matrix(right["earlier_cells"])
     for start in range(0, len(left), _ROWS_AT_ONCE):
         rows = slice(start, start + _ROWS_AT_ONCE)
         undecided = estimator.estimate(rows) + confidence * estimator.deviation(rows, threshold) >= threshold
@@ -157,6 +182,7 @@ def _close_pairs(threshold: float, confidence: float, left: pa.Table, right: pa.
             undecided = np.triu(undecided, start + 1)
         for row in np.flatnonzero(undecided.any(axis=1)):
             partners = np.flatnonzero(undecided[row])
+            partners = partners[(right_cells[partners] != left_cells[start + row]).all(axis=1)]
             close = partners[right_units[partners] @ left_units[start + row] >= threshold]
             yield np.full(len(close), start + row), close
 
@@ -173,5 +199,8 @@ def _unit_vectors(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def _packed(bits: np.ndarray) -> pa.ListArray:
-    words = np.packbits(bits, axis=1).view(np.int64)
-    return pa.ListArray.from_arrays(np.arange(len(words) + 1, dtype=np.int32) * words.shape[1], words.ravel())
+    return _lists(np.packbits(bits, axis=1).view(np.int64))
+
+
+def _lists(matrix: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())

@@ -28,7 +28,9 @@ def compare_tiles(
     along the integer ``level``, which should have few values. Two rows meet exactly once if their
     levels differ by ``reach`` or less, and tiles further apart than that are never brought together.
     """
-    rows = rows.withColumn("level", F.lit(0) if level is None else level)
+    # One column stands for the whole group where hot keys are sought.
+    rows = rows.withColumns({"level": F.lit(0) if level is None else level, "group_hash": F.xxhash64(*group)})
+    group = ["group_hash", *group]
     along = Window.partitionBy(*group).orderBy("level")
 
     def rows_through(levels_ahead: int) -> Column:

@@ -38,6 +38,15 @@ def test_links_and_groups_are_those_of_comparing_all_pairs(spark, at_scale, dime
     assert rows_of(embedding_groups(rows, 0.93, tile_rows=tile_rows)) == expected
 
 
+def test_a_label_that_is_cut_into_cells_loses_no_link_and_counts_each_once(spark):
+    random = np.random.default_rng(3)
+    vectors = np.repeat(random.normal(size=(1000, 64)), 3, axis=0) + 0.27 * random.normal(size=(3000, 64))
+    degrees = (units(vectors) @ units(vectors).T >= 0.93).sum(axis=1) - 1
+    rows = frame(spark, COLUMNS, [(at, vector, 0) for at, vector in enumerate(vectors.tolist())])
+    found = embedding_groups(rows, 0.93, tile_rows=60).select("vec_id", "n_links")
+    assert dict(found.collect()) == dict(enumerate(degrees)) and set(degrees) == {0, 1, 2}
+
+
 def test_odd_vectors_link_with_nothing_and_repeated_rows_with_each_other(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, nan], [1.0, inf]]
     alone = [(at, vector, 1) for at, vector in enumerate(odd * 2)] + [(20, [1.0, 0.0], None), (21, [1.0, 0.0], None)]
