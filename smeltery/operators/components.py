@@ -4,12 +4,20 @@ Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The numbe
 grows, and the passes grow with the logarithm of the longest chain rather than with its length.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.operators.skew import skew_join
+from smeltery.operators.skew import estimated_bytes, skew_join
 from smeltery.session import materialized
 
+# A pass over so few links takes less time in one partition, without shuffles, than it takes to start many tasks.
+ONE_TASK_BYTES = 2 << 20
+
+Join = Callable[[DataFrame, DataFrame, str, str], DataFrame]
+
 
 def component_roots(edges: DataFrame) -> DataFrame:
     """For a frame of two node columns, each ``node`` with the smallest node of its component, ``root``.
@@ -18,24 +26,33 @@ def component_roots(edges: DataFrame) -> DataFrame:
     """
     directed = edges.select(F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("root"))
     links = materialized(directed.where(F.col("node") != F.col("root")).distinct())
-    while not _only_stars(links):
-        links = materialized(_small_star(_large_star(links), profile=links))
-    return links
+    while True:
+        if estimated_bytes(links) <= ONE_TASK_BYTES:
+            current, join = links.coalesce(1), _join_in_place
+        else:
+            current, join = links, partial(skew_join, profile=links)
+        if _only_stars(current):
+            return links
+        links = materialized(_small_star(_large_star(current, join), join))
+
+
+def _join_in_place(left: DataFrame, right: DataFrame, on: str, how: str) -> DataFrame:
+    return left.join(right.hint("merge"), on, how)
 
 
 def _lowest_neighbours(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.min("root").alias("lowest"))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, join: Join) -> DataFrame:
     """Move the lower end of every link on to that end's own lowest neighbour."""
     onward = _lowest_neighbours(links).withColumnRenamed("node", "root")
-    return skew_join(links, onward, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
+    return join(links, onward, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
 
 
-def _small_star(links: DataFrame, profile: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, join: Join) -> DataFrame:
     """Leave each node with its lowest neighbour only, and hand its other lower neighbours to that one."""
-    joined = skew_join(links, _lowest_neighbours(links), "node", profile=profile)
+    joined = join(links, _lowest_neighbours(links), "node", "left")
     node = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
     return joined.select(node.alias("node"), F.col("lowest").alias("root")).distinct()
 

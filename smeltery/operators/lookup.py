@@ -17,7 +17,7 @@ def narrowed(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
     This saves work for the join or grouping that follows, which must cope with rows left over. Up to
     ``ID_RANGES`` ranges around the wanted ids go down to the scan, which skips the files between them.
-    The rest is ``bloom_filtered``. A small table is not worth the effort, and is returned whole.
+    The rest passes a Bloom filter. A small table is not worth the effort, and is returned whole.
     """
     if is_small(rows):
         return rows
@@ -27,10 +27,20 @@ def narrowed(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
         return rows.limit(0)
     stretches = ids.groupBy(F.call_function("div", F.col(key), F.lit((highest - lowest) // (ID_RANGES - 1) + 1)))
     ranges = [F.col(key).between(low, high) for _, low, high in stretches.agg(F.min(key), F.max(key)).collect()]
-    return bloom_filtered(rows.where(reduce(or_, ranges)), ids, key)
+    return _bloom_filtered(rows.where(reduce(or_, ranges)), ids, key)
 
 
-def bloom_filtered(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+def with_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose ``key`` occurs in ``keys``; null is a key like any other."""
+    return _compared(rows, keys, key, "left_semi")
+
+
+def without_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows that ``with_keys`` leaves out."""
+    return _compared(rows, keys, key, "left_anti")
+
+
+def _bloom_filtered(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The ``rows`` whose integer ``key`` is in ``wanted``, and some others, without shuffling them.
 
     The filter has one hash, and is broadcast as at most ``FILTER_WORDS`` rows of 64 bits. The more keys
@@ -43,16 +53,6 @@ def bloom_filtered(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return rows.join(F.broadcast(words), is_set, "left_semi")
 
 
-def with_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """The ``rows`` whose ``key`` occurs in ``keys``; null is a key like any other."""
-    return _compared(rows, keys, key, "left_semi")
-
-
-def without_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """The rows that ``with_keys`` leaves out."""
-    return _compared(rows, keys, key, "left_anti")
-
-
 def _compared(rows: DataFrame, keys: DataFrame, key: str, how: str) -> DataFrame:
     wanted = keys.select(F.col(key).alias("_wanted")).distinct()
     return rows.join(wanted, F.col(key).eqNullSafe(F.col("_wanted")), how)

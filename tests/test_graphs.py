@@ -7,6 +7,7 @@ from itertools import combinations, pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from smeltery.operators import components
 from smeltery.operators.components import component_roots
 from smeltery.operators.itemsets import frequent_itemsets
 from tests.support import frame
@@ -18,13 +19,18 @@ def roots_of(spark, edges) -> dict[int, int]:
     return dict(found)
 
 
+@pytest.fixture(params=[0, 1 << 20], ids=["many tasks", "one task"])
+def either_layout(request, monkeypatch):
+    monkeypatch.setattr(components, "ONE_TASK_BYTES", request.param)
+
+
 @pytest.mark.parametrize("shuffled", [False, True])
-def test_a_long_chain_is_one_component(spark, shuffled):
+def test_a_long_chain_is_one_component(spark, either_layout, shuffled):
     nodes = random.Random(3).sample(range(300), 300) if shuffled else range(300)
     assert roots_of(spark, pairwise(nodes)) == dict.fromkeys(range(1, 300), 0)
 
 
-def test_components_of_a_graph_with_a_hub_loops_and_repeats(spark, at_scale):
+def test_components_of_a_graph_with_a_hub_loops_and_repeats(spark, at_scale, either_layout):
     draw = random.Random(4)
     edges = [(draw.randrange(200), draw.randrange(200)) for _ in range(90)] + [(150, n) for n in range(160, 200)]
     groups = {node: {node} for edge in edges for node in edge}
