@@ -65,20 +65,9 @@ def fit_grader(docs: DataFrame, ratings: DataFrame, *, max_ratings: int = 8000,
     null or without a document are ignored, and of several texts under one id the greatest is read.
     ``penalty`` is the lasso's price of a unit of weight.
     """
-    rated = ratings.select("doc_id", F.col("grade").cast("int")).dropna()
-    present = rated.join(docs.select("doc_id"), "doc_id", "left_semi")
-    sample = stored(present.orderBy(F.xxhash64("doc_id"), "grade").limit(max_ratings))
-
-    @F.arrow_udf("columns array<int>, values array<float>")
-    def described(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_as_lists(features(part), len(part)) for part in slices(texts)])
-
-    wanted = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id", "left_semi")
-    texts = wanted.groupBy("doc_id").agg(F.max("text").alias("text")).join(F.broadcast(sample), "doc_id")
-    examples = with_fields(texts, described(whole_text())).drop("text").toArrow().sort_by("doc_id")
-    cells = (pc.list_flatten(examples[name]).to_numpy() for name in ("columns", "values"))
-    matrix = Features(pc.list_parent_indices(examples["columns"].combine_chunks()).to_numpy(), *cells)
-    return fit_ordinal(matrix, examples["grade"].to_numpy(), penalty)
+    model = fit_ordinal(*_examples(docs, ratings, max_ratings), penalty)
+    pa.default_memory_pool().release_unused()
+    return model
 
 
 def grade_documents(docs: DataFrame, model: OrdinalModel, min_grade: int, min_probability: float = 0.5) -> DataFrame:
@@ -95,24 +84,6 @@ def drop_low_grades(docs: DataFrame, model: OrdinalModel, min_grade: int, min_pr
     return spread(docs).where(_grading(model, min_grade, min_probability)["kept"])
 
 
-def _grading(model: OrdinalModel, min_grade: int, min_probability: float) -> Column:
-    @F.arrow_udf("expected_grade double, tail_probability double, kept boolean")
-    def graded(texts: pa.Array) -> pa.Array:
-        grades = model.grades
-        has_text = pc.match_substring_regex(texts, r"\S").to_numpy(zero_copy_only=False)
-        if len(grades):
-            tails = np.pad(model.tail_probabilities(texts), [(0, 0), (0, 1)])
-            tails[~has_text, 1:] = 0
-            tail = tails[:, np.searchsorted(grades, min_grade)].copy()
-            fields = [tails[:, :-1] @ np.diff(grades, prepend=0), tail, has_text & (tail >= min_probability)]
-        else:
-            fields = [pa.nulls(len(texts), pa.float64())] * 2 + [has_text]
-        return pa.StructArray.from_arrays(fields, ["expected_grade", "tail_probability", "kept"])
-
-    # Marked so that a filter on the result is not pushed down, where it would score each text a second time.
-    return graded.asNondeterministic()(whole_text())
-
-
 def features(texts: pa.Array) -> Features:
     """Which hashed words and stems a text has, the shares of its byte classes, and that of its commonest word."""
     words = hashed_words(texts)
@@ -169,6 +140,42 @@ def fit_ordinal(matrix: Features, ratings: np.ndarray, penalty: float, steps: in
     return OrdinalModel(grades, thresholds(), weights)
 
 
+def _examples(docs: DataFrame, ratings: DataFrame, max_ratings: int) -> tuple[Features, np.ndarray]:
+    """The features and the grade of each sampled rating."""
+    rated = ratings.select("doc_id", F.col("grade").cast("int")).dropna()
+    present = rated.join(docs.select("doc_id"), "doc_id", "left_semi")
+    sample = stored(present.orderBy(F.xxhash64("doc_id"), "grade").limit(max_ratings))
+
+    @F.arrow_udf("columns array<int>, values array<float>")
+    def described(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_as_lists(features(part), len(part)) for part in slices(texts)])
+
+    wanted = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id", "left_semi")
+    texts = wanted.groupBy("doc_id").agg(F.max("text").alias("text")).join(F.broadcast(sample), "doc_id")
+    examples = with_fields(texts, described(whole_text())).drop("text").toArrow().sort_by("doc_id")
+    cells = (pc.list_flatten(examples[name]).to_numpy() for name in ("columns", "values"))
+    matrix = Features(pc.list_parent_indices(examples["columns"].combine_chunks()).to_numpy(), *cells)
+    return matrix, examples["grade"].to_numpy()
+
+
+def _grading(model: OrdinalModel, min_grade: int, min_probability: float) -> Column:
+    @F.arrow_udf("expected_grade double, tail_probability double, kept boolean")
+    def graded(texts: pa.Array) -> pa.Array:
+        grades = model.grades
+        has_text = pc.match_substring_regex(texts, r"\S").to_numpy(zero_copy_only=False)
+        if len(grades):
+            tails = np.pad(model.tail_probabilities(texts), [(0, 0), (0, 1)])
+            tails[~has_text, 1:] = 0
+            tail = tails[:, np.searchsorted(grades, min_grade)].copy()
+            fields = [tails[:, :-1] @ np.diff(grades, prepend=0), tail, has_text & (tail >= min_probability)]
+        else:
+            fields = [pa.nulls(len(texts), pa.float64())] * 2 + [has_text]
+        return pa.StructArray.from_arrays(fields, ["expected_grade", "tail_probability", "kept"])
+
+    # Marked so that a filter on the result is not pushed down, where it would score each text a second time.
+    return graded.asNondeterministic()(whole_text())
+
+
 def _related_to(ranks: np.ndarray, matrix: Features, min_deviations: float = 4.0) -> tuple[np.ndarray, Features]:
     """The columns worth fitting, and their cells: the shares, and the words whose rate depends on the grade."""
     totals = np.bincount(matrix.columns, minlength=FEATURES)
