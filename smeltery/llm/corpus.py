@@ -16,6 +16,12 @@ from smeltery.session import materialized, session_conf
 DOCUMENT = ["doc_id", "text_hash"]
 
 _SMALL_BYTES_PER_CORE = 4 << 20
+_FRUGAL = {
+    # Nothing after a stored table can need the shuffle files that led to it.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A Python worker keeps the memory of the largest batch that it was ever sent.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def whole_text(column: str = "text") -> Column:
@@ -44,8 +50,8 @@ def spread(rows: DataFrame) -> DataFrame:
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """``materialized``, freeing the shuffle files at once: nothing after the stored table can need them again."""
-    with session_conf(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    """``materialized``, sparing the executors' disks and memory."""
+    with session_conf(rows.sparkSession, _FRUGAL):
         return materialized(rows)
 
 
