@@ -5,7 +5,7 @@
 2. Each line of a bucket is compared with the bucket's commonest line, its pivot, by exact Jaccard
    similarity. A group of near copies so costs one comparison a member, not one a pair.
 3. Union-find joins these links. Only a line that is still apart from its pivot is then compared with
-   the bucket's other lines, so the components are those that comparing all of a bucket's pairs gives.
+   that pivot's other lines, so every similar pair that shares a bucket ends in one component.
 4. The first line of each component stays.
 
 Lines and shingles are known by 64-bit hashes.
@@ -61,12 +61,16 @@ def _staying_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     lines = numbered.withColumn("line", _trimmed(F.col("line"))).where(F.col("line") != "")
     lines = lines.withColumn("node", F.xxhash64("line"))
     first, copies = F.min(corpus_order("line_no")).alias("first"), F.count("*").alias("copies")
-    nodes = stored(lines.groupBy("node").agg(first, copies))
 
     members = _members_of_shared_buckets(_buckets(lines, similarity))
-    links = _verified_links(members, _lines_of(members, nodes, texts), similarity)
-
-    staying = with_earliest(nodes, links).where(F.col("first") == F.col("earliest")).select("first.*")
+    distinct = lines.groupBy("node").agg(first, copies, F.first("line").alias("line"))
+    marked = distinct.join(members.select("node", F.lit(True).alias("is_member")).distinct(), "node", "left")
+    nodes = stored(marked.select("node", "first", "copies", F.when(F.col("is_member"), F.col("line")).alias("line")))
+    candidates = stored(nodes.dropna(subset="line"))
+    groups = with_earliest(candidates.select("node", "first"), _verified_links(members, candidates, similarity))
+
+    later = groups.where(F.col("first") != F.col("earliest"))
+    staying = nodes.join(later, "node", "left_anti").select("first.*")
     return staying.groupBy(*DOCUMENT).agg(F.collect_list("line_no").alias("line_numbers"))
 
 
@@ -109,8 +113,8 @@ def _buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     The signature uses one permutation (Li, Owen and Zhang, 2012): a shingle's hash is a bin and a value,
     and each bin keeps its least value. Only the lowest few values a bin can be that, so the rest stop
     before the aggregation, unless the line repeats itself and has fewer shingles than its length suggests.
-    Flipping a bin's number to zero sorts its values first, and lets an empty bin borrow from the same
-    neighbour in every line. Shingles live within one task and are never shuffled.
+    An empty bin borrows from the next that isn't (Shrivastava and Li, 2014). Shingles live within one task
+    and are never shuffled.
     """
     bins = similarity.bands * similarity.rows_per_band
     chars, shingle = F.col("chars"), F.col("shingle")
@@ -124,11 +128,16 @@ def _buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
         .withColumn("start", F.explode(_shingle_starts(chars, similarity)))
         .withColumn("shingle", _shingle(chars, F.col("start"), similarity))
         .where(value < F.col("ceiling"))
-        .select("node", F.shiftleft(bin_number, _VALUE_BITS).bitwiseOR(value).alias("binned"))
+        .select("node", bin_number.alias("bin"), value.alias("value"))
     )
-    minima = [F.min(F.col("binned").bitwiseXOR(number << _VALUE_BITS)) for number in range(bins)]
-    buckets = [F.xxhash64(F.lit(band), *minima[band :: similarity.bands]) for band in range(similarity.bands)]
-    return stored(lowest.groupBy("node").agg(F.array(*buckets).alias("buckets")))
+    names = [f"bin_{number}" for number in range(bins)]
+    minima = (F.expr(f"min(value) FILTER (WHERE bin = {number}) AS {name}") for number, name in enumerate(names))
+    signatures = lowest.groupBy("node").agg(*minima)
+    for step in (1 << power for power in range((bins - 1).bit_length())):
+        further = names[step:] + names[:step]
+        signatures = signatures.withColumns({name: F.coalesce(name, other) for name, other in zip(names, further)})
+    buckets = [F.xxhash64(F.lit(band), *names[band :: similarity.bands]) for band in range(similarity.bands)]
+    return stored(signatures.select("node", F.array(*buckets).alias("buckets")))
 
 
 def _members_of_shared_buckets(signed: DataFrame) -> DataFrame:
@@ -138,34 +147,25 @@ def _members_of_shared_buckets(signed: DataFrame) -> DataFrame:
     return stored(skew_join(banded, shared.hint("shuffle_hash"), "bucket"))
 
 
-def _lines_of(members: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
-    """``node``, ``copies`` and ``line`` of the members, each fetched from its first document."""
-    wanted = nodes.join(members.select("node").distinct(), "node").select("node", "copies", "first.*")
-    by_document = wanted.groupBy(*DOCUMENT).agg(F.collect_list(F.struct("node", "copies", "line_no")).alias("wanted"))
-    split = texts.join(by_document, [texts[name].eqNullSafe(by_document[name]) for name in DOCUMENT])
-    fetched = split.select(_lines().alias("lines"), "wanted").select("lines", F.inline("wanted"))
-    return stored(fetched.select("node", "copies", _trimmed(F.get("lines", "line_no")).alias("line")).distinct())
-
-
 def _verified_links(members: DataFrame, lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Links that connect the same lines as all similar pairs within the buckets do."""
+    """Links between similar lines, which connect every similar pair that shares a bucket."""
     counted = members.join(lines.select("node", "copies"), "node")
     pivots = counted.groupBy("bucket").agg(F.max(F.struct("copies", "node"))["node"].alias("pivot"))
-    others = stored(skew_join(members, pivots, "bucket").where(F.col("node") != F.col("pivot")))
-    compared = stored(_compared_with_pivots(others, lines, similarity))
+    others = skew_join(members, pivots, "bucket").where(F.col("node") != F.col("pivot"))
+    pairs = stored(others.groupBy("node", "pivot").agg((F.max("count") > 2).alias("crowded")))
+    compared = stored(_compared_with_pivots(pairs, lines, similarity))
     like_pivot = _jaccard(F.col("size"), F.col("pivot_size"), F.col("differing")) >= similarity.threshold
     roots = component_roots(compared.where(like_pivot).select("node", "pivot"))
-    return roots.union(_links_beside_pivots(others.where(F.col("count") > 2), compared, roots, similarity))
+    return roots.union(_links_beside_pivots(pairs.where("crowded"), compared, roots, similarity))
 
 
-def _compared_with_pivots(others: DataFrame, lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+def _compared_with_pivots(pairs: DataFrame, lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """For each line and pivot, the sizes of their shingle sets and how many shingles only one of them has.
 
     Where a third line shares their bucket, those shingles are kept as ``difference``.
     """
-    pairs = others.groupBy("node", "pivot").agg((F.max("count") > 2).alias("crowded"))
     pivot_lines = lines.select(F.col("node").alias("pivot"), F.col("line").alias("pivot_line"))
-    both = skew_join(pairs.join(lines.select("node", "line"), "node"), pivot_lines, "pivot", profile=others)
+    both = skew_join(pairs.join(lines.select("node", "line"), "node"), pivot_lines, "pivot", profile=pairs)
 
     def shingles(chars: Column) -> Column:
         return F.transform(_shingle_starts(chars, similarity), lambda start: _shingle(chars, start, similarity))
@@ -186,31 +186,31 @@ def _compared_with_pivots(others: DataFrame, lines: DataFrame, similarity: LineS
 
 
 def _links_beside_pivots(
-    others: DataFrame, compared: DataFrame, roots: DataFrame, similarity: LineSimilarity
+    pairs: DataFrame, compared: DataFrame, roots: DataFrame, similarity: LineSimilarity
 ) -> DataFrame:
-    """Links from lines outside their pivot's component to lines of other components in the same bucket.
+    """Links from lines outside their pivot's component to lines of other components under the same pivot.
 
     Two sets differ exactly where their differences from a third do, so no text is needed again.
     """
     pivot_roots = roots.toDF("pivot", "pivot_root")
-    rooted = skew_join(others.join(roots, "node", "left"), pivot_roots, "pivot", "left", profile=others)
+    rooted = skew_join(pairs.join(roots, "node", "left"), pivot_roots, "pivot", "left", profile=pairs)
     root = F.coalesce("root", "node")
     apart = (root != F.coalesce("pivot_root", "pivot")).alias("apart")
-    placed = stored(rooted.select("node", "pivot", "bucket", root.alias("root"), apart))
+    placed = stored(rooted.select("node", "pivot", root.alias("root"), apart))
 
-    # A bucket is a grid of tiles, with the lines that are apart along its rows and all lines along its columns.
-    grids = placed.groupBy("bucket").agg(
+    # A pivot has a grid of tiles, with the lines that are apart along its rows and all lines along its columns.
+    grids = placed.groupBy("pivot").agg(
         F.ceil(F.count_if("apart") / _TILE_LINES).alias("rows"), F.ceil(F.count("*") / _TILE_LINES).alias("columns")
     )
-    lines = skew_join(placed, grids.where(F.col("rows") > 0), "bucket").join(compared, ["node", "pivot"])
+    lines = skew_join(placed, grids.where(F.col("rows") > 0), "pivot").join(compared, ["node", "pivot"])
 
     def in_tiles(side: DataFrame, along: str, across: str, prefix: str = "") -> DataFrame:
         described = (F.col(name).alias(prefix + name) for name in ("root", "apart", "size", "difference"))
         every = F.explode(F.sequence(F.lit(0), F.col(across) - 1))
-        return side.select("bucket", F.pmod("node", along).alias(along), every.alias(across), *described)
+        return side.select("pivot", F.pmod("node", along).alias(along), every.alias(across), *described)
 
     partners = in_tiles(lines, "columns", "rows", "other_")
-    pairs = in_tiles(lines.where("apart"), "rows", "columns").join(partners, ["bucket", "rows", "columns"])
+    pairs = in_tiles(lines.where("apart"), "rows", "columns").join(partners, ["pivot", "rows", "columns"])
     open_question = ~F.col("other_apart") | (F.col("root") < F.col("other_root"))
     own, other = F.size("difference"), F.size("other_difference")
     fewest_differing = F.greatest(F.abs(own - other), F.abs(F.col("size") - F.col("other_size")))
