@@ -93,11 +93,15 @@ class _Composer:
         title = f"<header>{title}</header>" if self._chance(0.2 * self._tag_rate) else title
         paragraph = self._random.choice(["p"] * 7 + ["div"])
         count = self._random.choice([1, 1, 2, 3, 4, 6, 9, 14, 25])
-        body = "".join(self._prose(paragraph) + self._some(0.02, "advert", "sidebar", "form") for _ in range(count))
+        body = "".join(self._prose(paragraph) + self._interruption() for _ in range(count))
         body = f"<div class={self._name('article')}>{body}</div>" if self._chance(0.3) else self._laid_out(body)
         inner = title + body + self._some(0.12, "notice", "menu", "comments", "footer")
         return inner if self._chance(0.1) else self._wrapped("article", inner)
 
+    def _interruption(self) -> str:
+        """Most adverts within an article are only told from it by their names."""
+        return self._some(0.1 if self._name_rate == 1 else 0.01, "advert") + self._some(0.02, "sidebar", "form")
+
     def _prose(self, paragraph: str) -> str:
         if self._chance(0.75):
             link = f"{self._link(1, 4)} " * self._chance(0.2)
