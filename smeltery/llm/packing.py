@@ -46,7 +46,7 @@ def pack_documents(
     batches = -(-sizes // batch_sizes)
 
     def of_bucket(values: np.ndarray | list[int]) -> Column:
-        return F.lit(np.asarray(values, np.int64))[F.col("bucket")]
+        return F.get(F.lit(np.asarray(values, np.int64)), "bucket")
 
     bucket = sum(((F.col("n_tokens") > boundary).cast("int") for boundary in boundaries), F.lit(0))
     return _numbered_in_bucket(sequences.withColumn("bucket", bucket)).select(

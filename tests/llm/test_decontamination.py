@@ -95,5 +95,5 @@ def test_the_query_finds_the_items_that_a_text_search_finds(spark, small_dir):
 
 
 def test_empty_tables_give_no_matches(spark, benchmark):
-    assert flag_contaminated(corpus(spark, []), benchmark).isEmpty()
-    assert benchmark_matches(corpus(spark, [(1, ITEMS[2])]), frame(spark, ITEM_COLUMNS, [])).isEmpty()
+    assert flag_contaminated(corpus(spark, []), benchmark).collect() == []
+    assert benchmark_matches(corpus(spark, [(1, ITEMS[2])]), frame(spark, ITEM_COLUMNS, [])).collect() == []

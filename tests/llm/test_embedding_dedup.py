@@ -77,4 +77,4 @@ def test_the_query_matches_its_sql(spark, small_dir):
 
 
 def test_an_empty_table_has_no_groups(spark):
-    assert embedding_groups(frame(spark, COLUMNS, []), 0.93).isEmpty()
+    assert embedding_groups(frame(spark, COLUMNS, []), 0.93).collect() == []

@@ -80,4 +80,4 @@ def test_pairs_just_above_the_threshold_are_found_and_none_below(spark, at_scale
 
 
 def test_an_empty_corpus_stays_empty(spark):
-    assert dedup_lines(corpus(spark, [])).isEmpty()
+    assert dedup_lines(corpus(spark, [])).collect() == []

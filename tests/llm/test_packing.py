@@ -76,4 +76,4 @@ def test_cutting_a_long_text_into_stretches_changes_no_token(vocabulary):
 
 
 def test_an_empty_corpus_has_no_batches(spark, vocabulary):
-    assert pack_documents(corpus(spark, []), vocabulary).isEmpty()
+    assert pack_documents(corpus(spark, []), vocabulary).collect() == []

@@ -56,4 +56,4 @@ def test_each_stage_removes_its_own_cases_and_nothing_clean(spark, tmp_path):
 
 
 def test_a_run_without_documents_packs_nothing(spark, tmp_path):
-    assert corpus_pipeline.run(spark, write_inputs(tmp_path, [])).isEmpty()
+    assert corpus_pipeline.run(spark, write_inputs(tmp_path, [])).collect() == []

@@ -54,7 +54,7 @@ def test_a_model_of_no_grade_or_one_still_decides(spark, ratings, expected):
     docs = corpus(spark, [(1, "a text")])
     fitted = fit_grader(docs, frame(spark, RATINGS, ratings))
     assert grade_documents(docs, fitted, 2).select("expected_grade", "tail_probability", "kept").first() == expected
-    assert grade_documents(corpus(spark, []), fitted, 2).isEmpty()
+    assert grade_documents(corpus(spark, []), fitted, 2).collect() == []
 
 
 def test_held_out_documents_are_selected_by_their_grade(spark, large_dir):

@@ -81,4 +81,4 @@ def test_tiles_meet_once_and_only_within_reach(spark):
 
 
 def test_an_empty_corpus_has_no_groups(spark):
-    assert simhash_groups(corpus(spark, [])).isEmpty()
+    assert simhash_groups(corpus(spark, [])).collect() == []

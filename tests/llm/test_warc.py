@@ -101,4 +101,4 @@ def test_the_query_matches_its_sql(spark, small_dir):
 
 def test_no_pages_make_no_records(spark, tmp_path):
     archive(spark, [], tmp_path / "out")
-    assert resolved(spark, tmp_path / "out").isEmpty()
+    assert resolved(spark, tmp_path / "out").collect() == []
