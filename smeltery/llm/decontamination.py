@@ -5,7 +5,9 @@ its words, and a multi-index table (Norouzi, Punjani and Fleet, 2012) returns ev
 within the radius. Those candidates are verified exactly on weighted shingles.
 
 So that a few sizes of window serve items of all lengths, sizes rise in steps of a quarter. An item is
-indexed by the windows of the largest size that fits into it, from its first word to its last.
+indexed by the windows of the largest size that fits into it, from its first word to its last. It is
+also indexed by smaller windows, which fit into the shortest text that can reach the threshold. They are
+placed so that every unbroken part of the item that reaches it holds one of them whole.
 
 A word weighs as much as it has bytes, up to ``MAX_WEIGHT``: short words are the common ones. Case and
 punctuation are ignored. The corpus is only scanned, never shuffled, to find the matches.
@@ -53,8 +55,9 @@ class Search:
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
     """A row for each document and item in it, with the best window's ``first_word`` and ``similarity``.
 
-    ``benchmark`` has ``item_id`` and ``text``. An unchanged item is always found. A null text matches
-    nothing, nor does an item with fewer words than a shingle, which clean documents would hold by chance.
+    ``benchmark`` has ``item_id`` and ``text``. An unchanged item is always found, and so is any unbroken part
+    of it that reaches the threshold. A null text matches nothing, nor does an item with fewer words than a
+    shingle, which clean documents would hold by chance.
     """
     items = benchmark.select(F.col("item_id").cast("long"), "text").where(F.isnotnull("text")).distinct()
     count, size = items.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length("text")))).first()
@@ -143,11 +146,10 @@ class ItemIndex:
         for item, (start, end) in enumerate(zip(self._words.bounds, self._words.bounds[1:])):
             if end - start < search.shingle_words:
                 continue
-            size = window_size(end - start, search.shingle_words)
-            offsets = sorted({*range(0, end - start - size, size), end - start - size})
             sliding = SlidingSimHash(self._words.hashes[start:end], self._words.lengths[start:end])
-            fingerprints[size].append(sliding.fingerprints(size)[offsets])
-            self._places[size] += [(item, offset) for offset in offsets]
+            for size, offsets in _item_windows(self._words.lengths[start:end], search).items():
+                fingerprints[size].append(sliding.fingerprints(size)[offsets])
+                self._places[size] += [(item, offset) for offset in offsets]
         self._by_size = {size: HammingIndex(np.concatenate(own), search.radius) for size, own in fingerprints.items()}
 
     def matches(self, texts: pa.Array) -> Iterator[tuple[int, int | None, int, float]]:
@@ -157,7 +159,9 @@ class ItemIndex:
             if (so_far := best.get((text, item), (0, 0.0))[1]) == 1:
                 continue
             item_start, item_end = self._words.bounds[item : item + 2]
-            first, last = np.clip([start, start + item_end - item_start], *words.bounds[text : text + 2])
+            first, last = words.bounds[text : text + 2]
+            if last - first > item_end - item_start:
+                first, last = np.clip([start, start + item_end - item_start], first, last)
             wanted = self._shingle_weights(self._words, item_start, item_end)
             similarity = (wanted & self._shingle_weights(words, first, last)).total() / wanted.total()
             if similarity >= self._search.threshold and similarity > so_far:
@@ -193,6 +197,26 @@ def window_size(item_words: int, smallest: int) -> int:
     return size
 
 
+def _fewest_words(lengths: np.ndarray, search: Search) -> int:
+    """No shorter text reaches the threshold, even if it holds just the heaviest of an item's shingles."""
+    weights = np.convolve(np.minimum(lengths, MAX_WEIGHT), np.ones(search.shingle_words, int), "valid")
+    shares = np.cumsum(np.sort(weights)[::-1]) / weights.sum()
+    return int(shares[:-1].searchsorted(search.threshold)) + search.shingle_words
+
+
+def _item_windows(lengths: np.ndarray, search: Search) -> dict[int, list[int]]:
+    """For an item with words of these ``lengths``, the offsets to index by size of window."""
+    count, fewest, offsets = len(lengths), _fewest_words(lengths, search), defaultdict(set)
+    large = window_size(count, search.shingle_words)
+    offsets[large] |= {*range(0, count - large, large), count - large}
+
+    # A part may lack up to ``spare`` words at either end. One window between those serves all parts, if it fits.
+    spare = count - fewest
+    small = window_size(max(fewest - spare, fewest // 2), search.shingle_words)
+    offsets[small] |= {*range(spare, -1, small - fewest - 1)}
+    return {size: sorted(own) for size, own in offsets.items()}
+
+
 def _scan(index: ItemIndex, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         documents, done, found = batch.select(DOCUMENT).to_pylist(), 0, []

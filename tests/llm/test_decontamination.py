@@ -64,6 +64,27 @@ def test_edited_items_are_found_with_their_exact_similarity(spark):
         assert match.similarity == pytest.approx(intact / sum(weights))
 
 
+def share_held(item: list[str], part: list[str]) -> float:
+    wanted, held = ({tuple(words[at : at + 5]) for at in range(len(words) - 4)} for words in (item, part))
+    return sum(len("".join(shingle)) for shingle in wanted & held) / sum(len("".join(shingle)) for shingle in wanted)
+
+
+@pytest.mark.parametrize("threshold", [0.4, 0.8, 1.0])
+def test_a_document_that_is_enough_of_an_item_is_found_however_short(spark, threshold):
+    items = [prose(count, count).split() for count in (5, 10, 12, 22, 33, 51, 52, 63, 1100)]
+    parts = [
+        (item, words[start : len(words) - cut + start])
+        for item, words in enumerate(items)
+        for cut in {0, 1, 2, *(len(words) * percent // 100 for percent in (10, 15, 18, 20, 25, 50))}
+        for start in {0, cut // 2, cut}
+    ]
+    shares = {(at, item): share_held(items[item], part) for at, (item, part) in enumerate(parts)}
+    docs = corpus(spark, enumerate(" ".join(part) for _, part in parts))
+    matches = benchmark_matches(docs, frame(spark, ITEM_COLUMNS, enumerate(map(" ".join, items))), Search(threshold))
+    found = {(match.doc_id, match.item_id): match.similarity for match in matches.collect()}
+    assert found == {pair: share for pair, share in shares.items() if share >= threshold}
+
+
 def test_sliding_fingerprints_are_weighted_majorities():
     random = np.random.default_rng(0)
     hashes, lengths = random.integers(1 << 64, size=9000, dtype=np.uint64), random.integers(1, 30, size=9000)
