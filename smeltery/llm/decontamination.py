@@ -211,9 +211,10 @@ def _item_windows(lengths: np.ndarray, search: Search) -> dict[int, list[int]]:
     offsets[large] |= {*range(0, count - large, large), count - large}
 
     # A part may lack up to ``spare`` words at either end. One window between those serves all parts, if it fits.
+    # The first and the last window are for copies that lack words in the middle.
     spare = count - fewest
     small = window_size(max(fewest - spare, fewest // 2), search.shingle_words)
-    offsets[small] |= {*range(spare, -1, small - fewest - 1)}
+    offsets[small] |= {0, *range(spare, -1, small - fewest - 1), count - small}
     return {size: sorted(own) for size, own in offsets.items()}
 
 

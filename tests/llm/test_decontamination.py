@@ -85,6 +85,19 @@ def test_a_document_that_is_enough_of_an_item_is_found_however_short(spark, thre
     assert found == {pair: share for pair, share in shares.items() if share >= threshold}
 
 
+def test_shortened_items_are_found_inside_longer_documents(spark):
+    items = [prose(seed, 78).split() for seed in range(200)]
+    parts = [
+        (item, part)
+        for item, words in enumerate(items)
+        for part in (words[:-2], words[6:], words[7:-7], words[:35] + words[43:])
+    ]
+    docs = corpus(spark, enumerate(" ".join([prose(900), *part, prose(901)]) for _, part in parts))
+    matches = benchmark_matches(docs, frame(spark, ITEM_COLUMNS, enumerate(map(" ".join, items)))).collect()
+    expected = {(at, item) for at, (item, part) in enumerate(parts) if share_held(items[item], part) >= 0.8}
+    assert {(match.doc_id, match.item_id) for match in matches} == expected and len(expected) > 600
+
+
 def test_sliding_fingerprints_are_weighted_majorities():
     random = np.random.default_rng(0)
     hashes, lengths = random.integers(1 << 64, size=9000, dtype=np.uint64), random.integers(1, 30, size=9000)
