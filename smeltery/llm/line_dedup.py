@@ -12,6 +12,7 @@ Lines and shingles are known by 64-bit hashes.
 """
 
 from dataclasses import dataclass
+from random import Random
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +24,6 @@ from smeltery.operators.skew import skew_join
 
 _CHAR_BYTES = 4
 _VALUE_BITS = 32
-_VALUES_PER_BIN = 2.5
 _TILE_LINES = 512
 
 
@@ -99,44 +99,29 @@ def _shingle(chars: Column, start: Column, similarity: LineSimilarity) -> Column
     return F.xxhash64(chars.substr(start, F.lit(similarity.shingle_chars * _CHAR_BYTES)))
 
 
-def _repeats_itself(line: str, similarity: LineSimilarity) -> Column:
-    """Whether one of a few probes, spread over the line, also occurs earlier in it."""
-    data, size = F.col(line).cast("binary"), F.lit(similarity.shingle_chars)
-    starts = ((F.octet_length(line) * share).cast("int") + 1 for share in (0.2, 0.5, 0.8))
-    probes = ((data.substr(F.lit(1), start + size - 2), data.substr(start, size)) for start in starts)
-    return F.greatest(*(before.cast("string").contains(probe.cast("string")) for before, probe in probes))
-
-
 def _buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Each distinct line with its ``buckets``, one a band.
 
     The signature uses one permutation (Li, Owen and Zhang, 2012): a shingle's hash is a bin and a value,
-    and each bin keeps its least value. Only the lowest few values a bin can be that, so the rest stop
-    before the aggregation, unless the line repeats itself and has fewer shingles than its length suggests.
-    An empty bin borrows from the next that isn't (Shrivastava and Li, 2014). Shingles live within one task
-    and are never shuffled.
+    and each bin keeps its least value. An empty bin borrows from the first that isn't, in an order of its own
+    (Shrivastava, 2017), so that the bands of a short line don't all hang on the same few shingles. Shingles
+    live within one task and are never shuffled.
     """
     bins = similarity.bands * similarity.rows_per_band
     chars, shingle = F.col("chars"), F.col("shingle")
-    shingle_count = F.greatest(F.lit(1), F.length(chars) / _CHAR_BYTES - similarity.shingle_chars + 1)
-    ceiling = (_VALUES_PER_BIN * bins * 2.0**_VALUE_BITS / shingle_count).cast("long")
     value = shingle.bitwiseAND(2**_VALUE_BITS - 1)
     bin_number = F.shiftright(F.shiftrightunsigned(shingle, _VALUE_BITS) * bins, _VALUE_BITS)
-    lowest = (
+    hashed = (
         lines.withColumn("chars", _fixed_width("line"))
-        .withColumn("ceiling", F.when(_repeats_itself("line", similarity), 2**_VALUE_BITS).otherwise(ceiling))
         .withColumn("start", F.explode(_shingle_starts(chars, similarity)))
         .withColumn("shingle", _shingle(chars, F.col("start"), similarity))
-        .where(value < F.col("ceiling"))
         .select("node", bin_number.alias("bin"), value.alias("value"))
     )
     names = [f"bin_{number}" for number in range(bins)]
     minima = (F.expr(f"min(value) FILTER (WHERE bin = {number}) AS {name}") for number, name in enumerate(names))
-    signatures = lowest.groupBy("node").agg(*minima)
-    for step in (1 << power for power in range((bins - 1).bit_length())):
-        further = names[step:] + names[:step]
-        signatures = signatures.withColumns({name: F.coalesce(name, other) for name, other in zip(names, further)})
-    buckets = [F.xxhash64(F.lit(band), *names[band :: similarity.bands]) for band in range(similarity.bands)]
+    signatures = hashed.groupBy("node").agg(*minima)
+    filled = [F.coalesce(name, *Random(number).sample(names, bins)) for number, name in enumerate(names)]
+    buckets = [F.xxhash64(F.lit(band), *filled[band :: similarity.bands]) for band in range(similarity.bands)]
     return stored(signatures.select("node", F.array(*buckets).alias("buckets")))
 
 

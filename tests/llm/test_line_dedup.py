@@ -2,10 +2,11 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
+from xxhash import xxh64_intdigest
 
-from smeltery.llm.line_dedup import dedup_lines, drop_repeated_lines
+from smeltery.llm.line_dedup import LineSimilarity, _buckets, dedup_lines, drop_repeated_lines
 from tests.llm.support import CLASHING_NAMES, components, corpus, edited, prose
-from tests.support import plan_of, rows_of
+from tests.support import frame, plan_of, rows_of
 
 BASE, CHAIN = prose(1, 60), prose(2, 100)
 ROWS = [
@@ -79,5 +80,27 @@ def test_pairs_just_above_the_threshold_are_found_and_none_below(spark, at_scale
     assert 250 < len(similar) < 400 and removed <= similar and len(removed) >= 0.98 * len(similar)
 
 
+def agreeing_bands(spark, pairs: list[tuple[str, str]]) -> list[list[bool]]:
+    lines = frame(spark, "node long, line string", enumerate(line for pair in pairs for line in pair))
+    buckets = [row.buckets for row in sorted(_buckets(lines, LineSimilarity()).collect())]
+    return [[mine == theirs for mine, theirs in zip(*both)] for both in zip(buckets[::2], buckets[1::2])]
+
+
+def test_every_shingle_of_a_long_line_counts_for_its_signature(spark):
+    def bands(line: str) -> list[list[int]]:
+        hashes = [divmod(xxh64_intdigest(shingle.encode("utf-32-be"), 42), 1 << 32) for shingle in shingles(line)]
+        least = [min(value for high, value in hashes if high * 24 >> 32 == number) for number in range(24)]
+        return [least[band::8] for band in range(8)]
+
+    pairs = [(prose(seed, 100), prose(seed, 82)) for seed in range(200)]
+    expected = [[mine == theirs for mine, theirs in zip(*map(bands, pair))] for pair in pairs]
+    assert agreeing_bands(spark, pairs) == expected
+
+
+def test_short_lines_at_the_threshold_share_a_band(spark):
+    lines = [prose(seed, 10)[:24] for seed in range(5000)]
+    assert sum(map(any, agreeing_bands(spark, [(line, line[:21]) for line in lines]))) >= 0.98 * len(lines)
+
+
 def test_an_empty_corpus_stays_empty(spark):
     assert dedup_lines(corpus(spark, [])).collect() == []
