@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from smeltery.llm.corpus import let, spread, with_fields
 
 ROUNDS = 10
+BLOCK_NUMBERS = 128
 
 # The days of 1900 to 2099, as a product of two ranges.
 FIRST_DAY, DAY_RANGES = date(1900, 1, 1), (17, 4297)
@@ -79,7 +80,7 @@ def _replacement(value: Column, secret: str) -> Column:
         kind, token = chosen(lambda each: F.lit(each.kind)), chosen(lambda each: F.lit(each.token))
 
         def replaced(tokens: Column) -> Column:
-            numbers = _permuted(chosen(lambda each: each.read(tokens)), F.concat(F.lit(secret), kind))
+            numbers = _permuted_in_blocks(chosen(lambda each: each.read(tokens)), F.concat(F.lit(secret), kind))
             return let(numbers, lambda new: chosen(lambda each: each.write(new, tokens)))
 
         new_value = _interleaved(F.split(value, token), let(F.regexp_extract_all(value, token, 0), replaced))
@@ -88,6 +89,26 @@ def _replacement(value: Column, secret: str) -> Column:
     return let(F.array_position(F.array(*accepted), True), in_format)
 
 
+def _permuted_in_blocks(numbers: Column, key: Column) -> Column:
+    """The network's work is quadratic in a row's length, so a long row goes through it in blocks.
+
+    The key of each block after the first also holds its number and the block before it.
+    """
+
+    def of(row: Column) -> Column:
+        def block(at: Column) -> Column:
+            return F.slice(row, at * BLOCK_NUMBERS + 1, BLOCK_NUMBERS)
+
+        def permuted(at: Column) -> Column:
+            chained = F.sha2(F.concat_ws("|", key, at, block(at - 1).cast("string")), 256)
+            return let(F.when(at == 0, key).otherwise(chained), lambda own_key: _permuted(block(at), own_key))
+
+        last = ((F.size(row) - 1) / BLOCK_NUMBERS).cast("int")
+        return F.flatten(F.transform(F.sequence(F.lit(0), last), permuted))
+
+    return let(numbers, of)
+
+
 def _permuted(numbers: Column, key: Column) -> Column:
     """The Feistel network: in turn, the even and the odd positions are shifted by a keyed hash of the others."""
 
@@ -214,12 +235,38 @@ def _date(pattern: str, layout: str) -> Format:
     return Format("date", pattern, ".+", read, write, lambda tokens: day(tokens).between(0, eras * days_per_era - 1))
 
 
+def _named_secret(others: tuple[Format, ...]) -> Format:
+    """The value given to one of ``_SECRET_NAMES``, if it has at least eight letters and digits, one of them a digit.
+
+    It ends at its closing quote on the same line, or else at white space or the next such name. A value of the
+    ``others`` that begins in it is taken whole, since its rest would no longer be recognized.
+    """
+    name = rf"(?i:{'|'.join(_SECRET_NAMES)}) ?[=:] ?"
+    other = rf"(?<!{_SYMBOL})(?:{'|'.join(each.pattern for each in others)})"
+
+    def is_secret(unit: str) -> str:
+        return rf"(?=(?:(?!\d){unit})*+\d)(?=(?:(?:(?!{_SYMBOL}){unit})*+(?={unit}){_SYMBOL}){{8}})"
+
+    def in_quotes(quote: str) -> str:
+        unit = rf"(?:\\[\\{quote}]|[^{quote}\r\n])"
+        return f"{quote}{is_secret(unit)}{unit}++{quote}"
+
+    def name_letters(tokens: Column) -> Column:
+        start = F.lower(F.array_join(F.slice(tokens, 1, max(map(len, _SECRET_NAMES))), ""))
+        return F.length(F.regexp_extract(start, "|".join(_SECRET_NAMES).replace("_", ""), 0))
+
+    bare = rf"(?:(?!(?<!{_SYMBOL}){name})(?:[^\s\"']|[\"'](?={_SYMBOL})))"
+    values = [*map(in_quotes, "\"'"), f"[\"']?{is_secret(bare)}(?:{other}|{bare})++"]
+    return _plain("secret", f"{name}(?:{'|'.join(values)})", _SYMBOL, kept=name_letters)
+
+
+_SECRET_NAMES = ("password", "token", "secret", "api_key")
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
 _SYMBOL = "[0-9A-Za-z]"
 
 # The first format that accepts a match decides, so 03/04/2020 is in March and 13/04/2020 in April.
-FORMATS = (
+_KNOWN_BY_SHAPE = (
     _plain("email", r"[\w.%+-]{1,64}+@(?:[0-9A-Za-z-]{1,63}+\.){1,8}[A-Za-z]{2,24}", rf"{_SYMBOL}(?=.*\.)"),
     _card(),
     _bank_account(),
@@ -246,9 +293,5 @@ FORMATS = (
     _date(rf"{_MONTH} \d\d?, \d{{4}}(?!\d)", "MMMM d, yyyy"),
     _date(rf"\d\d? {_MONTH} \d{{4}}(?!\d)", "d MMMM yyyy"),
     _plain("secret", rf"AKIA[0-9A-Z]{{16}}(?!{_SYMBOL})", _SYMBOL, kept=lambda _: F.lit(4)),
-    _plain(
-        "secret",
-        rf"(?i:password|token|secret|api_key) ?[=:] ?[\"']?(?=[A-Za-z]{{0,127}}\d){_SYMBOL}{{8,128}}+",
-        rf"{_SYMBOL}(?={_SYMBOL}*$)",
-    ),
 )
+FORMATS = (*_KNOWN_BY_SHAPE, _named_secret(_KNOWN_BY_SHAPE))
