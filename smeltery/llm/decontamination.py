@@ -16,7 +16,7 @@ punctuation are ignored. The corpus is only scanned, never shuffled, to find the
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -150,7 +150,12 @@ class ItemIndex:
             for size, offsets in _item_windows(self._words.lengths[start:end], search).items():
                 fingerprints[size].append(sliding.fingerprints(size)[offsets])
                 self._places[size] += [(item, offset) for offset in offsets]
-        self._by_size = {size: HammingIndex(np.concatenate(own), search.radius) for size, own in fingerprints.items()}
+        self._fingerprints = {size: np.concatenate(own) for size, own in fingerprints.items()}
+
+    @cached_property
+    def _by_size(self) -> dict[int, HammingIndex]:
+        """Built in the task that searches, since the tables are far larger than the fingerprints sent to it."""
+        return {size: HammingIndex(own, self._search.radius) for size, own in self._fingerprints.items()}
 
     def matches(self, texts: pa.Array) -> Iterator[tuple[int, int | None, int, float]]:
         """The position of a text, an item's id, and the first word and similarity of their best window."""
