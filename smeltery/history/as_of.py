@@ -25,7 +25,7 @@ def sales_by_snapshot(bronze: Bronze, first: date, last: date) -> DataFrame:
     seen_from = F.greatest(F.add_months(month_of(F.col(INGESTED_AT).cast("date")), 1), F.lit(first))
     visible = bronze.orders.withColumn("seen_from", seen_from).where(F.col("seen_from") <= last)
     # One row per order and snapshot is left, which bounds the window below.
-    arrivals = latest_version(clustered(visible, "order_id"), ["order_id", "seen_from"])
+    arrivals = clustered(visible, "order_id", lambda part: latest_version(part, ["order_id", "seen_from"]))
 
     in_turn = Window.partitionBy("order_id").orderBy("seen_from")
     runs = arrivals.select(

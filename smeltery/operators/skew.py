@@ -5,8 +5,9 @@ joins here have a side that was first reduced to one row per key, which that rul
 so hot keys are salted explicitly. Which keys count as hot changes the speed, never the result.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
+from math import ceil
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +24,8 @@ SAMPLE_BYTES = 1 << 20
 MIN_SAMPLE_ROWS = 10_000
 MIN_PIECES = 64
 MAX_PIECES = 16_384
+# Each grouping of a task holds its rows once more, so it gets only a share of the bytes that the session advises.
+GROUPED_SHARE = 0.25
 
 _HOT_KEYS: WeakKeyDictionary[DataFrame, dict] = WeakKeyDictionary()
 
@@ -119,12 +122,26 @@ def many_to_many_join(left: DataFrame, right: DataFrame, key: str, *, profile: D
     return _join(left, right, [key], "inner")
 
 
-def clustered(rows: DataFrame, key: str) -> DataFrame:
-    """Partition by ``key`` so that several groupings that start with it share one shuffle.
+def clustered(rows: DataFrame, key: str, groupings: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``groupings``, which must all include ``key``, so that they share one shuffle.
 
-    If a key is hot the rows are left alone, and each grouping reduces them before its own shuffle.
+    The number of partitions follows the size of the rows, so a task needs no more memory as the table grows.
+    The rows of hot keys go apart: each grouping reduces them before a shuffle of its own.
     """
-    return rows if hot_keys(rows, key) else rows.repartition(key)
+    if is_small(rows):
+        return groupings(rows.repartition(key))
+    hot = hot_keys(rows, key)
+    ordinary = rows.where(~is_among(key, hot)) if hot else rows
+    grouped = groupings(ordinary.repartition(_grouping_partitions(ordinary), key))
+    return grouped.unionByName(groupings(rows.where(is_among(key, hot)))) if hot else grouped
+
+
+def _grouping_partitions(rows: DataFrame) -> int:
+    """The rows are measured, since the size of their files says little about their size in memory."""
+    spark = rows.sparkSession
+    lengths = (F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind in ("string", "binary"))
+    size = rows.agg(F.sum(sum(lengths, F.lit(rows._jdf.schema().defaultSize())))).first()[0] or 0
+    return max(spark.sparkContext.defaultParallelism, ceil(size / (GROUPED_SHARE * _advised_bytes(spark))))
 
 
 def _sampled_hot_keys(rows: DataFrame, key: str, partitions: int, rows_per_partition: float) -> list:
@@ -141,10 +158,12 @@ def _sampled_hot_keys(rows: DataFrame, key: str, partitions: int, rows_per_parti
 
 def _advised_rows(rows: DataFrame) -> float:
     """How many such rows make a shuffle partition of the advised size."""
-    spark = rows.sparkSession
+    return _advised_bytes(rows.sparkSession) / rows._jdf.schema().defaultSize()
+
+
+def _advised_bytes(spark: SparkSession) -> int:
     advised = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
-    size = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(advised)
-    return size / rows._jdf.schema().defaultSize()
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(advised)
 
 
 def _commonest(keys: DataFrame, fraction: float) -> tuple[int, list[tuple]]:

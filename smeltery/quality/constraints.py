@@ -56,12 +56,15 @@ def key_duplicates(rows: DataFrame, key: str) -> DataFrame:
     A load sees one state of each id, so the distinct rows of a key are its loads.
     """
     state = rows.drop(INGESTED_AT).columns
-    loads = clustered(rows, key).groupBy(*state, INGESTED_AT).agg(F.count("*").alias("_rows"))
-    versions = loads.groupBy(*state).agg(F.sum("_rows").alias("_rows"), F.count("*").alias("_loads"))
-    keys = versions.groupBy(F.col(key).alias("row_id")).agg(
-        F.sum("_rows").alias("row_count"), F.sum("_loads").alias("load_count"), F.count("*").alias("version_count")
-    )
-    return keys.where(F.col("row_count") > 1)
+
+    def counted(part: DataFrame) -> DataFrame:
+        loads = part.groupBy(*state, INGESTED_AT).agg(F.count("*").alias("_rows"))
+        versions = loads.groupBy(*state).agg(F.sum("_rows").alias("_rows"), F.count("*").alias("_loads"))
+        return versions.groupBy(F.col(key).alias("row_id")).agg(
+            F.sum("_rows").alias("row_count"), F.sum("_loads").alias("load_count"), F.count("*").alias("version_count")
+        )
+
+    return clustered(rows, key, counted).where(F.col("row_count") > 1)
 
 
 def email_duplicates(bronze: Bronze) -> DataFrame:

@@ -7,6 +7,7 @@ from smeltery.operators import lookup, skew
 from smeltery.operators.lookup import narrowed, with_keys, without_keys
 from smeltery.operators.skew import hot_keys, many_to_many_join, skew_join
 from smeltery.operators.versions import latest_version, version_changes
+from smeltery.quality.constraints import key_duplicates
 from smeltery.session import materialized, session_conf
 from smeltery.sources.bronze import Bronze
 from tests.support import FIXED_PARTITIONS, NOTHING_IS_SMALL, day, frame, largest_share, plan_of, rows_of
@@ -93,6 +94,20 @@ def test_a_rare_key_is_hot_if_its_bytes_exceed_a_partition(spark, at_scale):
         assert hot_keys(rows, "key") == [HOT]
 
 
+@pytest.mark.parametrize("hot_rows", [0, 6000], ids=["even keys", "hot keys"])
+def test_a_task_counts_no_more_keys_in_a_larger_table(spark, at_scale, hot_rows):
+    def most_keys_in_a_task(keys: int) -> float:
+        twice = spark.range(2 * keys).selectExpr("id div 2 AS key", "'same' AS name", "id % 2 AS ingestion_timestamp")
+        hot = spark.range(hot_rows).selectExpr("if(id % 2 = 0, -1, null)", "string(id % 3)", "id % 30")
+        found = key_duplicates(twice.union(hot), "key")
+        expected = {(key, 2, 2, 1): 1 for key in range(keys)}
+        assert rows_of(found) == expected | {(key, hot_rows // 2, 15, 3): 1 for key in (-1, None) if hot_rows}
+        return largest_share(found) * keys
+
+    with session_conf(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "256k"}):
+        assert most_keys_in_a_task(20_000) < 1.5 * most_keys_in_a_task(4000)
+
+
 def test_null_is_a_key_but_not_an_id(spark, at_scale):
     rows = frame(spark, "key int", [(1,), (2,), (None,)])
     wanted = frame(spark, "key int", [(1,), (1,), (None,)])
