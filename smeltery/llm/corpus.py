@@ -5,7 +5,7 @@ so a document is named by its id together with a hash of its text. Rows that agr
 document and get the same findings.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,10 +49,10 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if estimated_bytes(rows) < cores * _SMALL_BYTES_PER_CORE else rows
 
 
-def stored(rows: DataFrame) -> DataFrame:
+def stored(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
     """``materialized``, sparing the executors' disks and memory."""
     with session_conf(rows.sparkSession, _FRUGAL):
-        return materialized(rows)
+        return materialized(rows, options)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

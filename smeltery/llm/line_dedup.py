@@ -1,7 +1,7 @@
 """Removing lines that repeat across a corpus, exactly or nearly, with DataFrame functions alone.
 
-1. Each line gets a MinHash signature of its character shingles, which is cut into bands. Lines that
-   agree on a band share a bucket.
+1. Each distinct line gets a MinHash signature of its character shingles, which is cut into bands. Lines
+   that agree on a band share a bucket.
 2. Each line of a bucket is compared with the bucket's commonest line, its pivot, by exact Jaccard
    similarity. A group of near copies so costs one comparison a member, not one a pair.
 3. Union-find joins these links. Only a line that is still apart from its pivot is then compared with
@@ -14,17 +14,23 @@ Lines and shingles are known by 64-bit hashes.
 from dataclasses import dataclass
 from random import Random
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.llm.corpus import DOCUMENT, corpus_order, let, named_texts, stored, with_findings
 from smeltery.llm.groups import with_earliest
 from smeltery.operators.components import component_roots
-from smeltery.operators.skew import skew_join
+from smeltery.operators.frames import union_all
+from smeltery.operators.skew import hot_keys, is_among, shuffle_partitions, skew_join
 
+_BLANKS = " \t\r"
 _CHAR_BYTES = 4
 _VALUE_BITS = 32
 _TILE_LINES = 512
+_SIGNED_AT_ONCE = 4
+_COLLECTED_AT_ONCE = 16
+_DIVIDER = 2**63 - 1
+_PARITY = [f"parity_{word}" for word in range(16)]
 
 
 @dataclass(frozen=True)
@@ -62,16 +68,25 @@ def _staying_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     lines = lines.withColumn("node", F.xxhash64("line"))
     first, copies = F.min(corpus_order("line_no")).alias("first"), F.count("*").alias("copies")
 
-    members = _members_of_shared_buckets(_buckets(lines, similarity))
     distinct = lines.groupBy("node").agg(first, copies, F.first("line").alias("line"))
-    marked = distinct.join(members.select("node", F.lit(True).alias("is_member")).distinct(), "node", "left")
-    nodes = stored(marked.select("node", "first", "copies", F.when(F.col("is_member"), F.col("line")).alias("line")))
-    candidates = stored(nodes.dropna(subset="line"))
+    signed = _buckets(distinct.select("node", "line", "copies", "first.*").drop("no_id"), similarity)
+    members = _members_of_shared_buckets(signed)
+    in_shared = members.select("node").distinct().hint("shuffle_hash")
+    candidates = _stored(_with_lines(signed.join(in_shared, "node", "left_semi"), texts))
     groups = with_earliest(candidates.select("node", "first"), _verified_links(members, candidates, similarity))
 
-    later = groups.where(F.col("first") != F.col("earliest"))
-    staying = nodes.join(later, "node", "left_anti").select("first.*")
-    return staying.groupBy(*DOCUMENT).agg(F.collect_list("line_no").alias("line_numbers"))
+    firsts = signed.select(*DOCUMENT, "line_no")
+    later = groups.where(F.col("first") != F.col("earliest")).select("first.*")
+    places = union_all([firsts, later.select(*DOCUMENT, F.col("line_no").alias("later"))])
+    staying = F.array_except(F.collect_list("line_no"), F.collect_list("later"))
+    # The lines of a document lie scattered, so collecting them before the shuffle would save nothing.
+    by_document = places.repartition(*DOCUMENT).groupBy(*DOCUMENT).agg(staying.alias("line_numbers"))
+    return by_document.where(F.size("line_numbers") > 0)
+
+
+def _stored(rows: DataFrame) -> DataFrame:
+    """Hashes hardly repeat, so Parquet would build a dictionary for each column only to give it up."""
+    return stored(rows, {"parquet.enable.dictionary": "false"})
 
 
 def _lines() -> Column:
@@ -82,7 +97,11 @@ def _trimmed(line: Column) -> Column:
     """Without spaces, tabs and carriage returns around it. Only trimming more than spaces reads the whole line."""
     bare = F.trim(line)
     is_padded = F.greatest(*(at_edge(blank) for at_edge in (bare.startswith, bare.endswith) for blank in "\t\r"))
-    return F.when(is_padded, F.btrim(line, F.lit(" \t\r"))).otherwise(bare)
+    return F.when(is_padded, F.btrim(line, F.lit(_BLANKS))).otherwise(bare)
+
+
+def _is_blank(line: Column) -> Column:
+    return F.ltrim(line, F.lit(_BLANKS)) == ""
 
 
 def _fixed_width(line: str) -> Column:
@@ -90,46 +109,88 @@ def _fixed_width(line: str) -> Column:
     return F.coalesce(F.encode(line, "UTF-32"), F.lit(b""))
 
 
-def _shingle_starts(chars: Column, similarity: LineSimilarity) -> Column:
-    last = F.length(chars) - similarity.shingle_chars * _CHAR_BYTES + 1
-    return F.sequence(F.lit(1), F.greatest(F.lit(1), last), F.lit(_CHAR_BYTES))
+def _last_start(chars: Column, similarity: LineSimilarity) -> Column:
+    return F.greatest(F.lit(1), F.length(chars) - similarity.shingle_chars * _CHAR_BYTES + 1)
+
 
+def _block_starts(last: Column, size: int) -> Column:
+    return F.explode(F.sequence(F.lit(1), last, F.lit(size * _CHAR_BYTES)))
 
-def _shingle(chars: Column, start: Column, similarity: LineSimilarity) -> Column:
-    return F.xxhash64(chars.substr(start, F.lit(similarity.shingle_chars * _CHAR_BYTES)))
+
+def _block(chars: str, last: str, size: int, similarity: LineSimilarity) -> list[Column]:
+    """The ``size`` shingles from the column ``start`` on. Beyond the end of the line, the last one repeats."""
+    starts = (F.least(F.col("start") + number * _CHAR_BYTES, last) for number in range(size))
+    return [F.xxhash64(F.col(chars).substr(at, F.lit(similarity.shingle_chars * _CHAR_BYTES))) for at in starts]
 
 
 def _buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Each distinct line with its ``buckets``, one a band.
+    """The rows of distinct lines with ``buckets``, one a band, in place of the ``line``.
 
     The signature uses one permutation (Li, Owen and Zhang, 2012): a shingle's hash is a bin and a value,
     and each bin keeps its least value. An empty bin borrows from the first that isn't, in an order of its own
     (Shrivastava, 2017), so that the bands of a short line don't all hang on the same few shingles. Shingles
-    live within one task and are never shuffled.
+    live within one task and are never shuffled. A few share a row, and so one lookup of their line's minima.
     """
     bins = similarity.bands * similarity.rows_per_band
-    chars, shingle = F.col("chars"), F.col("shingle")
-    value = shingle.bitwiseAND(2**_VALUE_BITS - 1)
-    bin_number = F.shiftright(F.shiftrightunsigned(shingle, _VALUE_BITS) * bins, _VALUE_BITS)
+    others = lines.drop("node", "line").columns
+    shingles = [f"shingle_{number}" for number in range(_SIGNED_AT_ONCE)]
     hashed = (
         lines.withColumn("chars", _fixed_width("line"))
-        .withColumn("start", F.explode(_shingle_starts(chars, similarity)))
-        .withColumn("shingle", _shingle(chars, F.col("start"), similarity))
-        .select("node", bin_number.alias("bin"), value.alias("value"))
+        .withColumn("last", _last_start(F.col("chars"), similarity))
+        .withColumn("start", _block_starts(F.col("last"), _SIGNED_AT_ONCE))
+        .withColumns(dict(zip(shingles, _block("chars", "last", _SIGNED_AT_ONCE, similarity))))
+        .withColumns({name: _bin_and_value(F.col(name), bins) for name in shingles})
+        .withColumn("bins_hit", F.expr(" | ".join(f"(1L << int({name} >> {_VALUE_BITS}))" for name in shingles)))
     )
     names = [f"bin_{number}" for number in range(bins)]
-    minima = (F.expr(f"min(value) FILTER (WHERE bin = {number}) AS {name}") for number, name in enumerate(names))
-    signatures = hashed.groupBy("node").agg(*minima)
+    minima = (_least_value(shingles, number).alias(name) for number, name in enumerate(names))
+    carried = (F.expr(f"min({name}) FILTER (WHERE start = 1) AS {name}") for name in others)
+    signatures = hashed.groupBy("node").agg(*minima, *carried)
     filled = [F.coalesce(name, *Random(number).sample(names, bins)) for number, name in enumerate(names)]
-    buckets = [F.xxhash64(F.lit(band), *filled[band :: similarity.bands]) for band in range(similarity.bands)]
-    return stored(signatures.select("node", F.array(*buckets).alias("buckets")))
+    bands = F.array(*(F.array(*filled[band :: similarity.bands]) for band in range(similarity.bands)))
+    # The lambda keeps this step out of the generated loop, where it would be too long for the JVM to compile.
+    buckets = F.transform(bands, lambda values, band: F.xxhash64(band, values))
+    return _stored(signatures.select("node", *others, buckets.alias("buckets")))
+
+
+def _bin_and_value(shingle: Column, bins: int) -> Column:
+    """The hash with its upper half scaled down to the number of a bin."""
+    scaled = F.shiftrightunsigned(shingle, _VALUE_BITS) * bins
+    return scaled.bitwiseAND(-1 << _VALUE_BITS).bitwiseOR(shingle.bitwiseAND(2**_VALUE_BITS - 1))
+
+
+def _least_value(shingles: list[str], bin_number: int) -> Column:
+    """The least value in a bin, or null. Cancelling the bin's number leaves its shingles below all others."""
+    cancelled = ", ".join(f"{name} ^ {bin_number << _VALUE_BITS}L" for name in shingles)
+    least = F.expr(f"min(least({cancelled})) FILTER (WHERE bins_hit & (1L << {bin_number}) != 0)")
+    return F.when(least < 2**_VALUE_BITS, least)
 
 
 def _members_of_shared_buckets(signed: DataFrame) -> DataFrame:
-    """``node``, ``bucket`` and the bucket's ``count`` of distinct lines, where that is more than one."""
+    """``node`` and ``bucket`` where that has another line, and whether it is ``crowded`` with more than two.
+
+    A hot bucket is known to be crowded, so its lines are not brought together to be counted.
+    """
     banded = signed.select("node", F.explode("buckets").alias("bucket"))
-    shared = stored(banded.groupBy("bucket").count().where(F.col("count") > 1))
-    return stored(skew_join(banded, shared.hint("shuffle_hash"), "bucket"))
+    is_hot = is_among("bucket", hot_keys(banded, "bucket"))
+    together = Window.partitionBy(F.when(is_hot, F.col("node")).otherwise(F.col("bucket")))
+    shared = banded.withColumn("count", F.count("*").over(together)).where(is_hot | (F.col("count") > 1))
+    return _stored(shared.select("node", "bucket", (is_hot | (F.col("count") > 2)).alias("crowded")))
+
+
+def _with_lines(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each ``node`` with its ``copies``, its ``first`` place in the corpus and the ``line`` that stands there."""
+    node = F.struct("node", "copies", corpus_order("line_no").alias("first"))
+    wanted = nodes.repartition(*DOCUMENT).groupBy(*DOCUMENT).agg(F.collect_list(node).alias("nodes"))
+
+    def cut_out(found: Column) -> Column:
+        def of(lines: Column) -> Column:
+            return F.transform(found["nodes"], lambda one: one.withField("line", lines[one["first"]["line_no"]]))
+
+        return F.struct(let(_lines(), of).alias("nodes"))
+
+    fetched = with_findings(texts.drop("text_hash"), wanted, cut_out, "inner").select(F.inline("nodes"))
+    return fetched.withColumn("line", _trimmed(F.col("line"))).dropDuplicates(["node"])
 
 
 def _verified_links(members: DataFrame, lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -137,9 +198,9 @@ def _verified_links(members: DataFrame, lines: DataFrame, similarity: LineSimila
     counted = members.join(lines.select("node", "copies"), "node")
     pivots = counted.groupBy("bucket").agg(F.max(F.struct("copies", "node"))["node"].alias("pivot"))
     others = skew_join(members, pivots, "bucket").where(F.col("node") != F.col("pivot"))
-    pairs = stored(others.groupBy("node", "pivot").agg((F.max("count") > 2).alias("crowded")))
-    compared = stored(_compared_with_pivots(pairs, lines, similarity))
-    like_pivot = _jaccard(F.col("size"), F.col("pivot_size"), F.col("differing")) >= similarity.threshold
+    pairs = _stored(others.groupBy("node", "pivot").agg(F.max("crowded").alias("crowded")))
+    compared = _stored(_compared_with_pivots(pairs, lines, similarity))
+    like_pivot = F.col("differing") <= _most_differing(F.col("size") + F.col("pivot_size"), similarity)
     roots = component_roots(compared.where(like_pivot).select("node", "pivot"))
     return roots.union(_links_beside_pivots(pairs.where("crowded"), compared, roots, similarity))
 
@@ -151,25 +212,46 @@ def _compared_with_pivots(pairs: DataFrame, lines: DataFrame, similarity: LineSi
     """
     pivot_lines = lines.select(F.col("node").alias("pivot"), F.col("line").alias("pivot_line"))
     both = skew_join(pairs.join(lines.select("node", "line"), "node"), pivot_lines, "pivot", profile=pairs)
-
-    def shingles(chars: Column) -> Column:
-        return F.transform(_shingle_starts(chars, similarity), lambda start: _shingle(chars, start, similarity))
-
-    # As columns, the bytes would be copied out of their row once for every shingle.
-    own, pivots = (let(_fixed_width(line), shingles) for line in ("line", "pivot_line"))
-    sets = both.withColumns({"own": own, "pivots": F.array_distinct(pivots)}).withColumns(
-        {"added": F.array_except("own", "pivots"), "lacking": F.array_except("pivots", "own")}
+    # One pass drops the repeats of both lines: the pivot's shingles stand before the divider, the added ones after it.
+    union = F.array_union(F.concat("pivots", F.array(F.lit(_DIVIDER))), "own")
+    sets = (
+        _shingles_of_pairs(both, similarity)
+        .withColumns({"union": union, "lacking": F.array_except("pivots", "own")})
+        .withColumn("pivot_size", F.array_position("union", _DIVIDER).cast("int") - 1)
+        .withColumn("added", F.slice("union", F.col("pivot_size") + 2, F.size("union")))
     )
     return sets.select(
         "node",
         "pivot",
-        (F.size("pivots") + F.size("added") - F.size("lacking")).alias("size"),
-        F.size("pivots").alias("pivot_size"),
+        (F.col("pivot_size") + F.size("added") - F.size("lacking")).alias("size"),
+        "pivot_size",
         (F.size("added") + F.size("lacking")).alias("differing"),
         F.when(F.col("crowded"), F.concat("added", "lacking")).alias("difference"),
     )
 
 
+def _shingles_of_pairs(pairs: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The shingles of ``line`` as ``own`` and those of ``pivot_line`` as ``pivots``, in any order and with repeats.
+
+    They are hashed in blocks of plain expressions, which Spark compiles, whereas it would interpret a lambda.
+    The pairs are dealt out first, so that their blocks are collected without a shuffle.
+    """
+    dealt = pairs.repartition(shuffle_partitions(pairs.sparkSession), "node", "pivot")
+    encoded = dealt.withColumns({"own": _fixed_width("line"), "pivots": _fixed_width("pivot_line")})
+    lasts = {f"last_{side}": _last_start(F.col(side), similarity) for side in ("own", "pivots")}
+    blocks = encoded.withColumns(lasts).withColumn("start", _block_starts(F.greatest(*lasts), _COLLECTED_AT_ONCE))
+
+    def shingles(side: str) -> Column:
+        block = _block(side, f"last_{side}", _COLLECTED_AT_ONCE, similarity)
+        return F.when(F.col("start") <= F.col(f"last_{side}"), F.array(*block)).alias(side)
+
+    return (
+        blocks.select("node", "pivot", "crowded", shingles("own"), shingles("pivots"))
+        .groupBy("node", "pivot", "crowded")
+        .agg(*(F.flatten(F.collect_list(side)).alias(side) for side in ("own", "pivots")))
+    )
+
+
 def _links_beside_pivots(
     pairs: DataFrame, compared: DataFrame, roots: DataFrame, similarity: LineSimilarity
 ) -> DataFrame:
@@ -181,41 +263,65 @@ def _links_beside_pivots(
     rooted = skew_join(pairs.join(roots, "node", "left"), pivot_roots, "pivot", "left", profile=pairs)
     root = F.coalesce("root", "node")
     apart = (root != F.coalesce("pivot_root", "pivot")).alias("apart")
-    placed = stored(rooted.select("node", "pivot", root.alias("root"), apart))
+    placed = _stored(rooted.select("node", "pivot", root.alias("root"), apart))
 
     # A pivot has a grid of tiles, with the lines that are apart along its rows and all lines along its columns.
     grids = placed.groupBy("pivot").agg(
         F.ceil(F.count_if("apart") / _TILE_LINES).alias("rows"), F.ceil(F.count("*") / _TILE_LINES).alias("columns")
     )
-    lines = skew_join(placed, grids.where(F.col("rows") > 0), "pivot").join(compared, ["node", "pivot"])
+    gridded = skew_join(placed, grids.where(F.col("rows") > 0), "pivot")
+    lines = gridded.join(_parities(compared), ["node", "pivot"]).join(compared, ["node", "pivot"])
 
     def in_tiles(side: DataFrame, along: str, across: str, prefix: str = "") -> DataFrame:
-        described = (F.col(name).alias(prefix + name) for name in ("root", "apart", "size", "difference"))
+        described = (F.col(name).alias(prefix + name) for name in ("root", "apart", "size", "difference", *_PARITY))
         every = F.explode(F.sequence(F.lit(0), F.col(across) - 1))
         return side.select("pivot", F.pmod("node", along).alias(along), every.alias(across), *described)
 
     partners = in_tiles(lines, "columns", "rows", "other_")
     pairs = in_tiles(lines.where("apart"), "rows", "columns").join(partners, ["pivot", "rows", "columns"])
     open_question = ~F.col("other_apart") | (F.col("root") < F.col("other_root"))
+    sizes = F.col("size") + F.col("other_size")
     own, other = F.size("difference"), F.size("other_difference")
-    fewest_differing = F.greatest(F.abs(own - other), F.abs(F.col("size") - F.col("other_size")))
+    by_sizes = F.greatest(F.abs(own - other), F.abs(F.col("size") - F.col("other_size")))
+    by_parities = sum(F.bit_count(F.col(word).bitwiseXOR(F.col(f"other_{word}"))) for word in _PARITY)
     differing = own + other - 2 * F.size(F.array_intersect("difference", "other_difference"))
-    could_be_similar, is_similar = (
-        _jaccard(F.col("size"), F.col("other_size"), count) >= similarity.threshold
-        for count in (fewest_differing, differing)
-    )
+    # Two cheap lower bounds spare most pairs the intersection.
+    could_be_similar = F.greatest(by_sizes, by_parities) <= _differing_at_threshold(sizes, similarity)
+    is_similar = differing <= _most_differing(sizes, similarity)
     return pairs.where(open_question & could_be_similar & is_similar).select("root", "other_root")
 
 
-def _jaccard(size: Column, other_size: Column, differing: Column) -> Column:
-    return (size + other_size - differing) / (size + other_size + differing)
+def _parities(compared: DataFrame) -> DataFrame:
+    """Each ``difference`` as a fixed number of bits, in the ``_PARITY`` columns. Each of its shingles flips one.
+
+    Shingles that two sets share cancel out, so the sets differ in at least as many shingles as bits.
+    """
+    flips = compared.select("node", "pivot", F.explode_outer("difference").alias("shingle")).withColumns(
+        {"word": F.pmod(F.shiftright("shingle", 6), len(_PARITY)), "bit": F.expr("shiftleft(1L, int(shingle & 63))")}
+    )
+    words = (F.expr(f"bit_xor(bit) FILTER (WHERE word = {word}) AS {name}") for word, name in enumerate(_PARITY))
+    return flips.groupBy("node", "pivot").agg(*words).fillna(0, _PARITY)
+
+
+def _differing_at_threshold(sizes: Column, similarity: LineSimilarity) -> Column:
+    """``_most_differing`` or one more, since it is rounded to the nearest whole number."""
+    return F.floor(sizes * ((1 - similarity.threshold) / (1 + similarity.threshold)) + 0.5)
+
+
+def _most_differing(sizes: Column, similarity: LineSimilarity) -> Column:
+    """In how many shingles two sets with that sum of ``sizes`` may differ and still reach the threshold."""
+    nearest = _differing_at_threshold(sizes, similarity)
+    jaccard = (sizes - nearest) / (sizes + nearest)
+    return F.when(jaccard >= similarity.threshold, nearest).otherwise(nearest - 1)
 
 
 def _rewritten(found: Column) -> Column:
     staying = F.coalesce(found["line_numbers"], F.array())
 
-    def of(lines: Column) -> Column:
-        blank = F.array_compact(F.transform(lines, lambda line, number: F.when(_trimmed(line) == "", number)))
+    def blank_numbers(lines: Column) -> Column:
+        return F.array_compact(F.transform(lines, lambda line, number: F.when(_is_blank(line), number)))
+
+    def of(lines: Column, blank: Column) -> Column:
         kept = F.transform(F.sort_array(F.concat(staying, blank)), lambda number: lines[number])
         n_lines = F.zeroifnull(F.array_size(lines) - F.array_size(blank)).cast("long")
         return F.struct(
@@ -224,4 +330,4 @@ def _rewritten(found: Column) -> Column:
             (n_lines - F.size(staying)).alias("n_removed"),
         )
 
-    return let(_lines(), of)
+    return let(_lines(), lambda lines: let(blank_numbers(lines), lambda blank: of(lines, blank)))

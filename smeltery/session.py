@@ -76,8 +76,8 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/smeltery/{uuid4().hex}"
 
 
-def materialized(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and read them from there.
+def materialized(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Compute ``rows`` once into the shared folder, with any Parquet ``options``, and read them from there.
 
     This cuts lineage in a way that survives lost executors. Unlike a checkpoint, a written table
     also gives the optimizer its true size, where estimates would grow with every pass of a loop.
@@ -85,7 +85,7 @@ def materialized(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark)
     _MATERIALIZED.get([]).append(folder)
-    rows.write.parquet(folder)
+    rows.write.options(**(options or {})).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

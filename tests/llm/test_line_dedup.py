@@ -4,7 +4,8 @@ from itertools import combinations
 import pytest
 from xxhash import xxh64_intdigest
 
-from smeltery.llm.line_dedup import LineSimilarity, _buckets, dedup_lines, drop_repeated_lines
+from smeltery.llm import line_dedup
+from smeltery.llm.line_dedup import LineSimilarity, _buckets, _most_differing, dedup_lines, drop_repeated_lines
 from tests.llm.support import CLASHING_NAMES, components, corpus, edited, prose
 from tests.support import frame, plan_of, rows_of
 
@@ -102,5 +103,21 @@ def test_short_lines_at_the_threshold_share_a_band(spark):
     assert sum(map(any, agreeing_bands(spark, [(line, line[:21]) for line in lines]))) >= 0.98 * len(lines)
 
 
+def test_exact_copies_are_signed_once_and_hot_buckets_lose_no_link(spark, at_scale, monkeypatch):
+    signed = []
+    monkeypatch.setattr(line_dedup, "_buckets", lambda lines, how: signed.append(lines) or _buckets(lines, how))
+    rows = [*ROWS, *((1000 + number, BASE) for number in range(50))]
+    found = dedup_lines(corpus(spark, rows))
+    assert set(rows_of(signed[0].select("line")).values()) == {1}
+    assert rows_of(found.select("doc_id", "text", "n_lines", "n_removed")) == brute_force(rows)
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.7, 0.8, 1.0])
+def test_the_most_differing_shingles_just_reach_the_threshold(spark, threshold):
+    sums = spark.range(2, 5000)
+    for sizes, most in sums.select("id", _most_differing(sums["id"], LineSimilarity(threshold))).collect():
+        assert (sizes - most) / (sizes + most) >= threshold > (sizes - most - 1) / (sizes + most + 1)
+
+
 def test_an_empty_corpus_stays_empty(spark):
     assert dedup_lines(corpus(spark, [])).collect() == []
