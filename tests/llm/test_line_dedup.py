@@ -9,6 +9,7 @@ from smeltery.llm.line_dedup import LineSimilarity, _buckets, _most_differing, d
 from tests.llm.support import CLASHING_NAMES, components, corpus, edited, prose
 from tests.support import frame, plan_of, rows_of
 
+PAIR = "node long, pivot long, crowded boolean"
 BASE, CHAIN = prose(1, 60), prose(2, 100)
 ROWS = [
     (5, f"{BASE}\nshort\n\n  \nshort\n{prose(3)}"),
@@ -35,6 +36,10 @@ def shingles(line: str) -> set[str]:
     return {line[start : start + 10] for start in range(max(1, len(line) - 9))}
 
 
+def hash_of(shingle: str) -> int:
+    return xxh64_intdigest(shingle.encode("utf-32-be"), 42)
+
+
 def jaccard(one: set, other: set) -> float:
     return len(one & other) / (len(one) + len(other) - len(one & other))
 
@@ -112,6 +117,41 @@ def test_exact_copies_are_signed_once_and_hot_buckets_lose_no_link(spark, at_sca
     assert rows_of(found.select("doc_id", "text", "n_lines", "n_removed")) == brute_force(rows)
 
 
+def test_what_two_lines_share_at_their_ends_is_hashed_once(spark):
+    pivot = prose(9, 1000)
+    line = edited(pivot, 400)
+    pair = frame(spark, f"{PAIR}, line string, pivot_line string", [(1, 2, True, line, pivot)])
+    [found] = line_dedup._shingles_of_pairs(pair, LineSimilarity()).collect()
+    hashed = [shingle for part in found if isinstance(part, list) for shingle in part]
+    assert {shingle % 2**64 for shingle in hashed} == set(map(hash_of, shingles(line) | shingles(pivot)))
+    assert len(hashed) < 0.6 * (len(line) + len(pivot))
+
+
+def test_lines_are_compared_exactly_wherever_they_differ(spark):
+    pivots = ["short", "ten chars.", "again " * 40, "日本語の行です😀 " * 3 + prose(10, 8), prose(11, 12) * 2]
+    pairs = [
+        (line, pivot)
+        for pivot in pivots
+        for at in range(1, len(pivot))
+        for line in (pivot[:at], pivot[at:], pivot[:at] + pivot, f"{pivot[:at]}#{pivot[at + 1 :]}")
+    ]
+    lines = frame(spark, "node long, line string", enumerate(line for pair in pairs for line in pair))
+    nodes = frame(spark, PAIR, ((2 * at, 2 * at + 1, True) for at in range(len(pairs))))
+    compared = sorted(line_dedup._compared_with_pivots(nodes, lines, LineSimilarity()).collect())
+    for found, pair in zip(compared, pairs, strict=True):
+        own, others = map(shingles, pair)
+        assert (found.size, found.pivot_size, found.differing) == (len(own), len(others), len(own ^ others))
+        assert sorted(shingle % 2**64 for shingle in found.difference) == sorted(map(hash_of, own ^ others))
+
+
+def test_lines_far_down_a_long_document_stay_or_go_like_the_first(spark):
+    lines = [prose(500 + number) for number in range(128)]
+    near_copies = [f"{line}s" for line in lines]
+    rows = [(1, "\n".join([*lines, *near_copies[:70], "", prose(700), near_copies[70]])), (2, "\n".join(near_copies))]
+    found = dedup_lines(corpus(spark, rows))
+    assert rows_of(found.select("doc_id", "text", "n_lines", "n_removed")) == brute_force(rows)
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.7, 0.8, 1.0])
 def test_the_most_differing_shingles_just_reach_the_threshold(spark, threshold):
     sums = spark.range(2, 5000)
