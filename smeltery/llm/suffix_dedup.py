@@ -4,6 +4,8 @@
 2. Tasks send their suffixes to the buckets by leading bytes, in compressed blocks. Only the suffixes at
    anchors travel, about one in sixteen, which loses no match: see ``Suffixes``.
 3. Each bucket is sorted by multikey quicksort, and equal neighbours mark the later document's bytes.
+   A suffix whose leading bytes are sure to occur only once can have no such neighbour and is left out.
+4. The marks, scattered over all buckets, travel to their documents in bundles and are merged into spans.
 
 Leading bytes so common that they would fill a bucket are hot. Their copies are merged before the
 shuffle, and the rest is split further, by whole window and then by id. A run of equal windows can
@@ -12,17 +14,19 @@ then cross a boundary, so each bucket is also compared with the last suffix befo
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.llm.arrays import CELL
+from smeltery.llm.arrays import CELL, cells
 from smeltery.llm.corpus import DOCUMENT, named_texts, stored, whole_text, with_findings
-from smeltery.llm.suffixes import HEAD_BYTES, Suffixes
+from smeltery.llm.suffixes import HEAD_BYTES, Suffixes, joined, stable_order, strings_at
 from smeltery.operators.frames import union_all
 from smeltery.operators.skew import shuffle_partitions
 
@@ -33,6 +37,7 @@ SAMPLES_PER_BUCKET = 8
 _PIECE_BYTES = 1 << 17
 _BLOCK_BYTES = 24 << 20
 _BLOCKS = pa.schema({"bucket": pa.int32(), "heads": pa.binary(), "contexts": pa.binary()})
+_MARK = np.dtype([("doc_id", "<i8"), ("text_hash", "<i8"), ("start", "<i4"), ("end", "<i4")])
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
 _CUT = pa.struct({"kept_bytes": pa.binary(), "n_bytes": pa.int64(), "n_removed": pa.int64(), "spans": pa.list_(_SPAN)})
 
@@ -49,30 +54,33 @@ def remove_repeated_passages(
 
     A task sorts the suffixes of ``bucket_bytes`` of text, or more where that would make over ``MAX_BUCKETS``,
     and needs some thirty times that in memory. The buckets are worked off in ``passes``, each of which reads
-    the corpus and shuffles its share of about 2.5 times the text.
+    the corpus and shuffles its share of about 2.8 times the text.
     """
     if not CELL <= min_bytes < 1 << 15:
         raise ValueError(f"passages must have {CELL} to 32767 bytes, not {min_bytes}")
     spark, suffixes = docs.sparkSession, Suffixes(min_bytes)
+    parts = shuffle_partitions(spark)
     texts = named_texts(docs.where(F.isnotnull("doc_id"))).withColumn("text", F.col("text").cast("binary"))
-    splitters = _splitters(texts, suffixes, bucket_bytes, min_buckets=passes * shuffle_partitions(spark))
+    splitters = _splitters(texts, suffixes, bucket_bytes, min_buckets=passes * parts)
     shared = spark.sparkContext.broadcast(splitters)
 
     def repeated_in(key: tuple, blocks: pa.Table) -> pa.Table:
-        return _repeated_spans(suffixes, shared.value[: key[0].as_py()][-1:], blocks)
+        return _bundles(_marks(suffixes, shared.value[: key[0].as_py()][-1:], blocks), parts)
 
-    def spans_of(turn: int) -> DataFrame:
+    def marks_of(turn: int) -> DataFrame:
         send = partial(_blocks, suffixes, shared, turn, passes)
         # Which copies are merged depends on the order of the rows, so a repeated task must see the same.
         blocks = texts.sortWithinPartitions(DOCUMENT).mapInArrow(send, "bucket int, heads binary, contexts binary")
-        buckets = blocks.repartition(shuffle_partitions(spark), "bucket").groupBy("bucket")
-        return stored(buckets.applyInArrow(repeated_in, "doc_id long, text_hash long, span long"))
+        buckets = blocks.repartition(parts, "bucket").groupBy("bucket")
+        return stored(buckets.applyInArrow(repeated_in, "part long, marks binary"))
 
     @F.arrow_udf("kept_bytes binary, n_bytes long, n_removed long, spans array<struct<start long, end long>>")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        return pa.array([_cut(text.as_py(), found.values) for text, found in zip(texts, spans)], _CUT)
+        return pa.array([_cut(text, *found) for text, found in zip(texts.to_pylist(), _merged(spans))], _CUT)
 
-    spans = union_all(map(spans_of, range(passes))).groupBy(*DOCUMENT).agg(F.collect_set("span").alias("spans"))
+    bundles = union_all(map(marks_of, range(passes))).repartition(parts, "part")
+    spans = bundles.mapInArrow(_spans, "doc_id long, text_hash long, start long, end long")
+    spans = spans.groupBy(*DOCUMENT).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     shortened = with_findings(docs, spans, lambda found: cut(whole_text().cast("binary"), found["spans"]))
     return shortened.withColumn("text", F.make_valid_utf8(F.col("kept_bytes").cast("string")))
 
@@ -87,7 +95,7 @@ def _splitters(texts: DataFrame, suffixes: Suffixes, bucket_bytes: int, min_buck
     sampled = placed.where(F.col("from") <= F.col("to")).withColumn("start", starts)
     window = F.substring("text", F.col("start").cast("int") + 1, suffixes.length)
     sample = sampled.select(*DOCUMENT, "start", window).collect()
-    entries = np.concatenate([np.empty(0, suffixes.entry), *map(suffixes.entries, _gathered(sample))])
+    entries = joined([np.empty(0, suffixes.entry), *map(suffixes.entries, _gathered(sample))])
     return entries[np.argsort(suffixes.sort_keys(entries))[SAMPLES_PER_BUCKET::SAMPLES_PER_BUCKET]]
 
 
@@ -100,11 +108,11 @@ def _pieces(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[in
                 yield doc_id, text_hash, start, data[start : start + _PIECE_BYTES + length - 1]
 
 
-def _gathered(pieces: Iterable[tuple]) -> Iterator[list[tuple]]:
+def _gathered(pieces: Iterable[tuple], limit: int = _PIECE_BYTES) -> Iterator[list[tuple]]:
     waiting, size = [], 0
     for piece in pieces:
         waiting.append(piece)
-        if (size := size + len(piece[-1])) >= _PIECE_BYTES:
+        if (size := size + len(piece[-1])) >= limit:
             yield waiting
             waiting, size = [], 0
     if waiting:
@@ -117,15 +125,24 @@ def _blocks(
     """The entries of a task's texts that belong to the buckets of this pass."""
     leads, keys = suffixes.leads(splitters.value), suffixes.sort_keys(splitters.value)
     starts_hot_lead = np.append(leads[:-1] == leads[1:], [False, False])
-    unsorted, settled = _Outbox(turn, passes, with_contexts=True), _Outbox(turn, passes, with_contexts=False)
-    for entries in map(suffixes.entries, _gathered(_pieces(batches, suffixes.length))):
-        own_leads = suffixes.leads(entries)
-        buckets = np.searchsorted(leads, own_leads)
-        is_hot = starts_hot_lead[buckets]
-        is_hot[is_hot] = own_leads[is_hot] == leads[buckets[is_hot]]
-        yield from unsorted.add(entries.compress(~is_hot), buckets[~is_hot])
+    first_cells = np.append(cells(leads.view(np.uint8), ">")[:: suffixes.lead], ~np.uint64(0))
+    is_due = np.arange(len(keys) + 1) % passes == turn
+    unsorted, settled = _Outbox(is_due, with_contexts=True), _Outbox(is_due, with_contexts=False)
+    for runs in map(suffixes.runs, _gathered(_pieces(batches, suffixes.length))):
+        # The first eight bytes decide the bucket, unless a splitter has the same. They are found faster in order.
+        starts = runs.suffix_starts
+        own_cells = cells(runs.data, ">")[starts].astype(np.uint64)
+        order, buckets = np.argsort(own_cells), np.empty(len(starts), np.int64)
+        buckets[order] = np.searchsorted(first_cells, own_cells[order])
+        is_close = first_cells[buckets] == own_cells
+        buckets[is_close] = np.searchsorted(leads, strings_at(runs.data, starts[is_close], suffixes.lead))
+        is_hot = is_close & starts_hot_lead[buckets]
+        is_hot[is_hot] = strings_at(runs.data, starts[is_hot], suffixes.lead) == leads[buckets[is_hot]]
+
+        wanted = is_due[buckets] & ~is_hot
+        yield from unsorted.add(suffixes.with_contexts(runs.where(wanted)), buckets.compress(wanted))
         if is_hot.any():
-            hot = entries[is_hot]
+            hot = suffixes.with_contexts(runs.where(is_hot))
             copies = suffixes.is_later_copy(hot)
             yield from settled.add(hot[copies], (hot["doc_id"][copies] ^ hot["start"][copies]) % (len(keys) + 1))
             singles = suffixes.one_per_window(hot[~copies])
@@ -137,59 +154,97 @@ def _blocks(
 class _Outbox:
     """Gathers entries and sends them as one block a bucket. Those known to repeat travel without context."""
 
-    def __init__(self, turn: int, passes: int, with_contexts: bool):
-        self._turn, self._passes, self._with_contexts = turn, passes, with_contexts
+    def __init__(self, is_due: np.ndarray, with_contexts: bool):
+        self._is_due, self._with_contexts = is_due, with_contexts
         self._waiting, self._size = [], 0
 
     def add(self, entries: np.ndarray, buckets: np.ndarray) -> Iterator[pa.RecordBatch]:
-        due = buckets % self._passes == self._turn
-        self._waiting.append((entries.compress(due), buckets[due]))
-        self._size += entries.itemsize * np.count_nonzero(due)
+        if not (due := self._is_due[buckets]).all():
+            entries, buckets = entries.compress(due), buckets.compress(due)
+        self._waiting.append((entries, buckets))
+        self._size += entries.nbytes
         if self._size >= _BLOCK_BYTES:
             yield from self.flush()
 
     def flush(self) -> Iterator[pa.RecordBatch]:
         if not self._size:
             return
-        entries, buckets = map(np.concatenate, zip(*self._waiting))
+        entries, buckets = zip(*self._waiting)
+        entries, buckets = joined(entries), np.concatenate(buckets)
         self._waiting, self._size = [], 0
-        order, compress = np.argsort(buckets, kind="stable"), zstandard.ZstdCompressor(level=1).compress
-        blocks = []
+        # Blocks hold their entries' bytes column by column and shortest first, which puts the padding in long runs.
+        order = stable_order(buckets << 8 | np.minimum(entries["windows"], 255))
+        compress, blocks = zstandard.ZstdCompressor(level=1).compress, []
         for members in np.split(order, np.flatnonzero(np.diff(buckets[order])) + 1):
-            raw = entries.take(members).view(np.uint8).reshape(len(members), -1)
-            heads = compress(raw[:, :HEAD_BYTES].T.tobytes())
-            contexts = compress(raw[:, HEAD_BYTES:].tobytes()) if self._with_contexts else None
+            columns = entries.take(members).view(np.uint8).reshape(len(members), -1).T.copy()
+            heads = compress(columns[:HEAD_BYTES])
+            contexts = compress(columns[HEAD_BYTES:]) if self._with_contexts else None
             blocks.append({"bucket": buckets[members[0]], "heads": heads, "contexts": contexts})
         yield pa.RecordBatch.from_pylist(blocks, _BLOCKS)
 
 
-def _unpacked(suffixes: Suffixes, blocks: pa.Table) -> np.ndarray:
+def _unpacked(suffixes: Suffixes, before: np.ndarray, blocks: list[dict]) -> np.ndarray:
+    """Some entries, followed by those of the blocks."""
     decompress = zstandard.ZstdDecompressor().decompress
-    heads = [np.frombuffer(decompress(block.as_py()), np.uint8).reshape(HEAD_BYTES, -1).T for block in blocks["heads"]]
-    raw, start = np.zeros((sum(map(len, heads)), suffixes.entry.itemsize), np.uint8), 0
-    for head, contexts in zip(heads, blocks["contexts"]):
+    heads = [np.frombuffer(decompress(block["heads"]), np.uint8).reshape(HEAD_BYTES, -1).T for block in blocks]
+    raw, start = np.zeros((len(before) + sum(map(len, heads)), before.itemsize), np.uint8), len(before)
+    raw[:start] = before.view(np.uint8).reshape(start, before.itemsize)
+    for head, block in zip(heads, blocks):
         rows, start = raw[start : start + len(head)], start + len(head)
         rows[:, :HEAD_BYTES] = head
-        if contexts.is_valid:
-            rows[:, HEAD_BYTES:] = np.frombuffer(decompress(contexts.as_py()), np.uint8).reshape(len(head), -1)
+        if block["contexts"]:
+            rows[:, HEAD_BYTES:] = np.frombuffer(decompress(block["contexts"]), np.uint8).reshape(-1, len(head)).T
     return raw.ravel().view(suffixes.entry)
 
 
-def _repeated_spans(suffixes: Suffixes, boundary: np.ndarray, blocks: pa.Table) -> pa.Table:
-    """What one bucket finds. A ``span`` has its start in the high and its length in the low 16 bits."""
-    entries = np.concatenate([boundary, _unpacked(suffixes, blocks.filter(blocks["contexts"].is_valid()))])
-    settled = _unpacked(suffixes, blocks.filter(blocks["contexts"].is_null()))
-    found = np.concatenate([suffixes.repeated(entries), settled])
-    spans = found["start"].astype(np.int64) << 16 | found["windows"].astype(np.int64) + suffixes.length - 1
-    return pa.table({"doc_id": found["doc_id"].copy(), "text_hash": found["text_hash"].copy(), "span": spans})
-
-
-def _cut(text: bytes, spans: pa.Array | None) -> tuple:
-    if spans is None:
-        return text, len(text), 0, []
-    starts, lengths = np.divmod(np.sort(spans.to_numpy()), 1 << 16)
-    reached = np.maximum.accumulate(starts + lengths)
-    gaps = starts[1:] > reached[:-1]
-    starts, ends = starts[np.append(True, gaps)].tolist(), reached[np.append(gaps, True)].tolist()
-    kept = b"".join(text[start:end] for start, end in zip([0, *ends], [*starts, len(text)]))
+def _marks(suffixes: Suffixes, boundary: np.ndarray, bucket: pa.Table) -> np.ndarray:
+    """The repeated bytes that one bucket finds."""
+    blocks = bucket.to_pylist()
+    repeated = suffixes.repeated(_unpacked(suffixes, boundary, [block for block in blocks if block["contexts"]]))
+    found = _unpacked(suffixes, repeated, [block for block in blocks if not block["contexts"]])
+    marks = np.empty(len(found), _MARK)
+    marks["doc_id"], marks["text_hash"], marks["start"] = found["doc_id"], found["text_hash"], found["start"]
+    marks["end"] = found["start"] + found["windows"] + (suffixes.length - 1)
+    return marks
+
+
+def _bundles(marks: np.ndarray, parts: int) -> pa.Table:
+    """The marks in one row for each part of the documents."""
+    own_parts = (marks["doc_id"] ^ marks["text_hash"]) % parts
+    present, counts = np.unique(own_parts, return_counts=True)
+    raw, bounds = marks.take(stable_order(own_parts)).tobytes(), np.append(0, np.cumsum(counts)) * _MARK.itemsize
+    bundled = [raw[start:end] for start, end in pairwise(bounds.tolist())]
+    return pa.table({"part": present, "marks": pa.array(bundled, pa.binary())})
+
+
+def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bundled marks, merged a bounded number at a time. A document's spans may therefore still overlap."""
+    bundles = ((bundle,) for batch in batches for bundle in batch["marks"].to_pylist())
+    for waiting in _gathered(bundles, _BLOCK_BYTES):
+        marks = np.frombuffer(b"".join(bundle for (bundle,) in waiting), _MARK)
+        marks = marks.take(np.argsort(marks["doc_id"] ^ marks["text_hash"]))
+        is_first = np.append(True, (np.diff(marks["doc_id"]) | np.diff(marks["text_hash"])) != 0)
+        owners, starts, ends = _maximal(np.cumsum(is_first) - 1, marks["start"], marks["end"])
+        documents = {name: marks[name][is_first][owners] for name in DOCUMENT}
+        yield pa.record_batch({**documents, "start": starts, "end": ends})
+
+
+def _merged(spans: pa.Array) -> Iterator[tuple[list[int], list[int]]]:
+    """For each list of spans, the starts and the ends of the maximal runs that it covers."""
+    owners = np.repeat(np.arange(len(spans)), pc.list_value_length(spans).fill_null(0).to_numpy())
+    owners, starts, ends = _maximal(owners, *(field.to_numpy() for field in spans.flatten().flatten()))
+    bounds, starts, ends = np.searchsorted(owners, np.arange(len(spans) + 1)).tolist(), starts.tolist(), ends.tolist()
+    return ((starts[low:high], ends[low:high]) for low, high in pairwise(bounds))
+
+
+def _maximal(owners: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The spans in order, with those of one owner joined where they overlap or touch."""
+    starts, ends = np.sort(owners << 32 | starts), np.sort(owners << 32 | ends)
+    after_gap = starts > np.append(-1, ends)[:-1]
+    starts, ends = starts[after_gap], ends[np.roll(after_gap, -1)]
+    return starts >> 32, starts & 0xFFFFFFFF, ends & 0xFFFFFFFF
+
+
+def _cut(text: bytes, starts: list[int], ends: list[int]) -> tuple:
+    kept = b"".join([text[start:end] for start, end in zip([0, *ends], [*starts, len(text)])])
     return kept, len(text), len(text) - len(kept), list(zip(starts, ends))

@@ -1,15 +1,36 @@
 """The numpy side of suffix deduplication: choosing suffixes, sorting them and reading off what repeats."""
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
 from smeltery.llm.arrays import CELL, GOLDEN, cells, ranges
 
 HEAD = [("doc_id", "<i8"), ("text_hash", "<i8"), ("start", "<i4"), ("anchor", "<i2"), ("windows", "<i2")]
 HEAD_BYTES = np.dtype(HEAD).itemsize
 
+# Anchors are chosen for so many windows at once, whose hashes fit the CPU's cache and whose positions fit 16 bits.
+_SLAB = 1 << 15
+_POSITIONS = np.arange(2 * _SLAB, dtype=np.uint32)
+_MIX = np.uint32(GOLDEN >> 32)
+
+
+class Runs(NamedTuple):
+    """Entries whose bytes have not been copied yet: the first window of each is at ``first`` in ``data``."""
+
+    data: np.ndarray
+    first: np.ndarray
+    heads: np.ndarray
+
+    @property
+    def suffix_starts(self) -> np.ndarray:
+        return self.first + self.heads["anchor"]
+
+    def where(self, wanted: np.ndarray) -> "Runs":
+        return Runs(self.data, self.first.compress(wanted), self.heads.compress(wanted))
+
 
 @dataclass(frozen=True)
 class Suffixes:
@@ -38,6 +59,10 @@ class Suffixes:
 
     def entries(self, pieces: list[tuple[int, int, int, bytes]]) -> np.ndarray:
         """The entries of pieces of text, each given after its ``doc_id``, ``text_hash`` and ``start``."""
+        return self.with_contexts(self.runs(pieces))
+
+    def runs(self, pieces: list[tuple[int, int, int, bytes]]) -> Runs:
+        """The ``entries`` without their contexts, so that only the wanted ones need be copied."""
         doc_ids, text_hashes, starts, texts = zip(*pieces)
         sizes = np.array([len(text) for text in texts])
         begins = np.cumsum(sizes) - sizes
@@ -48,16 +73,20 @@ class Suffixes:
         new_run = np.concatenate([[True], anchors[1:] != anchors[:-1]])
         new_run[begins] = new_run[window_ends] = True
         borders = np.flatnonzero(new_run)
-        piece = np.searchsorted(begins, borders[:-1], side="right") - 1
-        inside = borders[:-1] < window_ends[piece]
-        first, windows, piece = borders[:-1][inside], np.diff(borders)[inside], piece[inside]
+        first_runs = np.searchsorted(borders, begins)
+        counts = np.searchsorted(borders, window_ends) - first_runs
+        inside = np.arange(counts.sum()) + np.repeat(first_runs - np.cumsum(counts) + counts, counts)
+        first = borders[inside]
+
+        heads = np.empty(len(first), HEAD)
+        heads["doc_id"], heads["text_hash"] = np.repeat(doc_ids, counts), np.repeat(text_hashes, counts)
+        heads["start"] = first + np.repeat(np.array(starts) - begins, counts)
+        heads["anchor"], heads["windows"] = anchors[first] - first.astype(np.uint16), borders[1:][inside] - first
+        return Runs(data, first, heads)
 
-        entries = np.empty(len(first), self.entry)
-        entries["doc_id"], entries["text_hash"] = np.array(doc_ids)[piece], np.array(text_hashes)[piece]
-        entries["start"] = first + (np.array(starts) - begins)[piece]
-        entries["anchor"], entries["windows"] = anchors[first] - first, windows
-        entries["context"] = self._contexts(data, first, windows)
-        return entries
+    def with_contexts(self, runs: Runs) -> np.ndarray:
+        contexts = self._contexts(runs.data, runs.first, runs.heads["windows"])
+        return np.hstack([runs.heads.view(np.uint8).reshape(-1, HEAD_BYTES), contexts]).ravel().view(self.entry)
 
     def one_per_window(self, entries: np.ndarray) -> np.ndarray:
         source, step = ranges(entries["windows"])
@@ -65,13 +94,15 @@ class Suffixes:
         singles["start"] += step
         singles["anchor"] -= step
         singles["windows"] = 1
-        singles["context"] = self._contexts(_flat(entries), self._context_starts(entries)[source] + step, 1)
+        # With room to read a whole context from within the last entry.
+        data = joined([entries, np.zeros(1, self.entry)]).view(np.uint8)
+        singles["context"] = self._contexts(data, self._context_starts(entries)[source] + step, 1)
         return singles
 
     def leads(self, entries: np.ndarray) -> np.ndarray:
         """The leading bytes of each suffix."""
         starts = self._context_starts(entries) + entries["anchor"]
-        return sliding_window_view(_flat(entries), self.lead)[starts].view(f"S{self.lead}").ravel()
+        return strings_at(entries.view(np.uint8), starts, self.lead)
 
     def sort_keys(self, singles: np.ndarray) -> np.ndarray:
         """For entries of one window: the leading bytes, the window and the id, as bytes that sort in that order."""
@@ -83,43 +114,70 @@ class Suffixes:
         """Whether a document with a smaller id has an entry for the very same windows."""
         compared_from = self.entry.fields["windows"][1]
         starts = np.arange(len(entries)) * entries.itemsize + compared_from
-        ranks = multikey_ranks(_flat(entries), starts, entries.itemsize - compared_from, groups)
+        ranks = multikey_ranks(entries.view(np.uint8), starts, entries.itemsize - compared_from, groups)
         return _after_first(ranks, entries["doc_id"])
 
     def repeated(self, entries: np.ndarray) -> np.ndarray:
         """The entries with windows that a document with a smaller id has too, narrowed to those windows."""
-        groups = multikey_ranks(_flat(entries), self._context_starts(entries) + entries["anchor"], self.lead)
-        entries, groups = _in_several_documents(entries, groups)
+        leads = self.leads(entries)
+        recurring = _possibly_recurring(leads)
+        groups = multikey_ranks(leads.view(np.uint8), recurring * self.lead, self.lead)
+        shared, groups = _in_several_documents(groups, entries["doc_id"][recurring])
+        entries = entries.take(recurring[shared])
         copies = self.is_later_copy(entries, groups)
-        rest, groups = _in_several_documents(entries.compress(~copies), groups[~copies])
+        others = np.flatnonzero(~copies)
+        shared, groups = _in_several_documents(groups[others], entries["doc_id"][others])
+        rest = entries.take(others[shared])
 
-        data, doc_ids, anchors = _flat(rest), rest["doc_id"].copy(), rest["anchor"].astype(np.int64)
-        suffix_starts, nearest = self._context_starts(rest) + anchors, anchors - rest["windows"] + 1
         first, last = np.full(len(rest), self.choices), np.full(len(rest), -1)
-        for before_anchor in range(self.choices):
-            having = np.flatnonzero((nearest <= before_anchor) & (before_anchor <= anchors))
-            ranks = multikey_ranks(data, suffix_starts[having] - before_anchor, self.length, groups[having])
-            later = having[_after_first(ranks, doc_ids[having])]
-            first[later] = anchors[later] - before_anchor
-            last[later] = np.maximum(last[later], first[later])
+        for before_anchor, later in self._repeated_windows(rest, groups):
+            window = rest["anchor"][later] - before_anchor
+            first[later], last[later] = np.minimum(first[later], window), np.maximum(last[later], window)
         # All windows of an entry overlap, so those from the first to the last repeated one cover the same bytes.
         rest["start"] += first
         rest["windows"] = last - first + 1
-        return np.concatenate([entries.compress(copies), rest.compress(last >= 0)])
+        return joined([entries.compress(copies), rest.compress(last >= 0)])
+
+    def _repeated_windows(self, entries: np.ndarray, groups: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """By distance before the anchor, the entries whose window from there a document with a smaller id has too.
+
+        The windows from ``near`` to ``far`` bytes before an anchor all hold one core, at first the leading bytes,
+        by which ``groups`` are given. Halving the range lengthens the core, so only the added bytes are sorted,
+        and an entry drops out as soon as no other document has its core. In the end the core is the window.
+        """
+        data, doc_ids, anchors = entries.view(np.uint8), entries["doc_id"].copy(), entries["anchor"].astype(np.int64)
+        suffix_starts, nearest = self._context_starts(entries) + anchors, anchors - entries["windows"] + 1
+        pending = [(0, self.choices - 1, np.arange(len(entries)), groups)]
+        while pending:
+            near, far, members, groups = pending.pop()
+            if near == far:
+                yield near, members[_after_first(groups, doc_ids[members])]
+                continue
+            middle = (near + far) // 2
+            added = max(CELL, middle + 1 - near)
+            for low, high, offset in (near, middle, self.length - middle - added), (middle + 1, far, -middle - 1):
+                in_half = np.flatnonzero((nearest[members] <= high) & (low <= anchors[members]))
+                having = members[in_half]
+                ranks = multikey_ranks(data, suffix_starts[having] + offset, added, groups[in_half])
+                shared, cores = _in_several_documents(ranks, doc_ids[having])
+                if len(shared):
+                    pending.append((low, high, having[shared], cores))
 
     def _anchors(self, data: np.ndarray) -> np.ndarray:
-        """The anchor of the window at each position; the leftmost where hashes tie."""
-        values, count = cells(data).copy(), len(data) - self.lead + 1
-        best = np.zeros(count, np.uint64)
-        for offset in range(0, self.lead, CELL):
-            best ^= values[min(offset, self.lead - CELL) :][:count]
-            best *= GOLDEN
-        best &= np.uint64(0xFFFFFFFF00000000)
-        best |= np.arange(count, dtype=np.uint64)
-        covered = 1
-        while step := min(covered, self.choices - covered):
-            best, covered = np.minimum(best[:-step], best[step:]), covered + step
-        return best.astype(np.uint32)
+        """The low 16 bits of the anchor of the window at each position; the leftmost where hashes tie."""
+        anchors = np.empty(len(data) - self.length + 1, np.uint16)
+        for start in range(0, len(anchors), _SLAB):
+            slab = data[start : start + _SLAB + self.length - 1]
+            best, covered = np.ndarray(len(slab) - 3, "<u4", slab, strides=(1,)) * _MIX, 4
+            while step := min(covered, self.lead - covered):
+                best, covered = best[:-step] * _MIX ^ best[step:], covered + step
+            best &= np.uint32(0xFFFF0000)
+            best |= _POSITIONS[: len(best)]
+            covered = 1
+            while step := min(covered, self.choices - covered):
+                best, covered = np.minimum(best[:-step], best[step:]), covered + step
+            anchors[start : start + _SLAB] = best + (start & 0xFFFF)
+        return anchors
 
     def _context_starts(self, entries: np.ndarray) -> np.ndarray:
         return np.arange(len(entries)) * entries.itemsize + HEAD_BYTES
@@ -128,55 +186,95 @@ class Suffixes:
         """The bytes of so many windows from each start, then zeros."""
         width = self.entry.itemsize - HEAD_BYTES
         masks = np.tri(self.choices + 1, width, self.length - 2, np.uint8)
-        return sliding_window_view(data, width)[starts] * masks[windows]
+        contexts = strings_at(data, starts, width).view(np.uint8).reshape(-1, width)
+        contexts *= masks.take(windows, axis=0)
+        return contexts
 
 
 def multikey_ranks(data: np.ndarray, starts: np.ndarray, length: int, groups: np.ndarray | None = None) -> np.ndarray:
     """For the ``length`` bytes at each start, how many of the others sort before them; by ``groups`` first.
 
     This is multikey quicksort (Bentley and Sedgewick, 1997) on eight bytes at a time. A partition is split
-    three ways around one member's next bytes, and only the equal part moves on to the bytes after them.
+    three ways around one member's next bytes. Numpy's quicksort splits the smaller and the greater part further
+    by the same bytes, so these are read only once, and only equal members move on to the bytes after them.
     All partitions take each step together, and a partition is known by the rank of its first member.
     """
-    values, depths = cells(data, ">"), -(-length // CELL)
-    groups = np.zeros(len(starts), np.int64) if groups is None else groups
-    sizes = np.bincount(groups)
-    ranks = (np.cumsum(sizes) - sizes)[groups]
-    # The last member in this shuffled order is a partition's pivot.
-    active = np.random.default_rng(0).permutation(np.flatnonzero(sizes[groups] > 1))
-    part, depth, first_rank = groups[active], np.zeros(len(sizes), np.int64), np.cumsum(sizes) - sizes
-    while len(active):
-        keys = values[starts[active] + np.minimum(depth * CELL, length - CELL)[part]].astype(np.uint64)
-        pivots = np.empty(len(depth), np.uint64)
+    values, count = cells(data, ">"), len(starts)
+    if groups is None:
+        ranks, active = np.zeros(count, np.int64), np.arange(count)
+    else:
+        sizes = np.bincount(groups)
+        ranks, active = (np.cumsum(sizes) - sizes)[groups], np.flatnonzero(sizes[groups] > 1)
+    part, starts, pivots = ranks[active], starts[active], np.empty(count, np.uint64)
+    for depth in range(0, length, CELL):
+        if not len(active):
+            break
+        keys = values[min(depth, length - CELL) :][starts].astype(np.uint64)
         pivots[part] = keys
-        pivot = pivots[part]
-        part = 3 * part + (keys >= pivot) + (keys > pivot)
-
-        sizes = np.bincount(part, minlength=3 * len(depth)).reshape(-1, 3)
-        first_rank = (first_rank[:, None] + np.cumsum(sizes, axis=1) - sizes).ravel()
-        depth = (depth[:, None] + [0, 1, 0]).ravel()
-        ranks[active] = first_rank[part]
-
-        unsorted = (sizes.ravel() > 1) & (depth < depths)
-        remaining = np.flatnonzero(unsorted[part])
-        active, part = active[remaining], (np.cumsum(unsorted) - 1)[part[remaining]]
-        first_rank, depth = first_rank[unsorted], depth[unsorted]
+        unequal = np.flatnonzero(keys != pivots[part])
+        if not len(unequal):
+            continue
+        ranks[active] = part = _split(part, keys, pivots, unequal)
+        tied = np.flatnonzero((np.bincount(part) > 1)[part])
+        active, part, starts = active[tied], part[tied], starts[tied]
     return ranks
 
 
-def _flat(entries: np.ndarray) -> np.ndarray:
-    """The entries' bytes, with room to read a whole context from within the last."""
-    return np.concatenate([entries.view(np.uint8), np.zeros(entries.itemsize, np.uint8)])
+def strings_at(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """The ``length`` bytes at each start."""
+    return np.ndarray(max(0, len(data) - length + 1), f"S{length}", data, strides=(1,))[starts]
+
+
+def joined(parts: Sequence[np.ndarray]) -> np.ndarray:
+    """Arrays of entries in a row. They are copied as bytes, since numpy would go field by field."""
+    return np.concatenate([part.view(np.uint8) for part in parts]).view(parts[0].dtype)
+
+
+def stable_order(numbers: np.ndarray) -> np.ndarray:
+    """A faster stable ``argsort`` for numbers from 0 to 2 ** 31 - 1."""
+    tagged = numbers << 32 | np.arange(len(numbers))
+    tagged.sort()
+    return tagged & 0xFFFFFFFF
+
+
+def _possibly_recurring(strings: np.ndarray) -> np.ndarray:
+    """The positions of the strings that are worth sorting. One whose hash no other has can't have an equal."""
+    values, width = cells(strings.view(np.uint8)), strings.itemsize
+    hashes = np.zeros(len(strings), np.uint64)
+    for offset in range(0, width, CELL):
+        hashes = (hashes ^ hashes >> 32 ^ values[min(offset, width - CELL) :: width]) * GOLDEN
+    hashes = (hashes >> 33).view(np.int64)
+    order = stable_order(hashes)
+    as_next = np.diff(hashes[order], append=-1) == 0
+    return order.compress(as_next | np.roll(as_next, 1))
+
+
+def _split(part: np.ndarray, keys: np.ndarray, pivots: np.ndarray, unequal: np.ndarray) -> np.ndarray:
+    """Each member's partition after splitting by ``keys``. Those that are ``unequal`` to their pivot get sorted."""
+    order = unequal[np.argsort(keys[unequal], kind="quicksort")]
+    if part.any():
+        order = order[stable_order(part[order])]
+    sorted_part, sorted_keys, places = part[order], keys[order], np.arange(len(order))
+    new_part = np.append(True, sorted_part[1:] != sorted_part[:-1])
+    new_key = new_part | np.append(True, sorted_keys[1:] != sorted_keys[:-1])
+    unequal_before = np.maximum.accumulate(places * new_key) - np.maximum.accumulate(places * new_part)
+
+    is_greater = sorted_keys > pivots[sorted_part]
+    n_equal = np.bincount(part, minlength=len(pivots)) - np.bincount(sorted_part, minlength=len(pivots))
+    split = part + np.bincount(sorted_part.compress(~is_greater), minlength=len(pivots))[part]
+    split[order] = sorted_part + unequal_before + is_greater * n_equal[sorted_part]
+    return split
 
 
 def _after_first(ranks: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
-    smallest = np.full(ranks.max(initial=0) + 1, np.iinfo(np.int64).max)
-    np.minimum.at(smallest, ranks, np.ascontiguousarray(doc_ids))
+    doc_ids, smallest = np.ascontiguousarray(doc_ids), np.full(ranks.max(initial=0) + 1, np.iinfo(np.int64).max)
+    np.minimum.at(smallest, ranks, doc_ids)
     return doc_ids > smallest[ranks]
 
 
-def _in_several_documents(entries: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The entries of groups that span documents, with those groups numbered anew."""
+def _in_several_documents(groups: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of the members of groups that span documents, and their groups numbered anew."""
     mixed = np.zeros(groups.max(initial=0) + 1, bool)
-    mixed[groups[_after_first(groups, entries["doc_id"])]] = True
-    return entries.compress(mixed[groups]), (np.cumsum(mixed) - 1)[groups[mixed[groups]]]
+    mixed[groups.compress(_after_first(groups, doc_ids))] = True
+    members = np.flatnonzero(mixed[groups])
+    return members, np.cumsum(mixed)[groups[members]] - 1

@@ -9,9 +9,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as some
 from pyspark.sql import functions as F
 
-from smeltery.llm import queries
+from smeltery.llm import queries, suffixes
 from smeltery.llm.suffix_dedup import remove_repeated_passages
-from smeltery.llm.suffixes import multikey_ranks
+from smeltery.llm.suffixes import Suffixes, multikey_ranks
 from tests.llm.support import corpus, prose
 from tests.support import rows_of
 
@@ -87,3 +87,36 @@ def test_multikey_quicksort_ranks_as_sorting_does(data, length):
     windows = [data[start : start + length] for start in range(len(data) - length + 1)]
     ranks = multikey_ranks(np.array(data, np.uint8), np.arange(len(windows)), length)
     assert ranks.tolist() == [sorted(windows).index(window) for window in windows]
+
+
+@settings(deadline=None, database=None)
+@given(some.lists(some.tuples(some.integers(0, 5), some.lists(some.sampled_from([0, 255]), min_size=11, max_size=11))))
+def test_multikey_quicksort_ranks_by_group_first(members):
+    groups, data = np.array([group for group, _ in members], np.int64), np.array([key for _, key in members], np.uint8)
+    ranks = multikey_ranks(data.ravel(), np.arange(len(members)) * 11, 11, groups)
+    assert ranks.tolist() == [sorted(members).index(member) for member in members]
+
+
+@pytest.mark.parametrize("shared_bytes, limit", [(0, 0.1), (30, 8)], ids=["nothing shared", "short phrases shared"])
+def test_texts_without_a_common_passage_need_little_sorting(monkeypatch, shared_bytes, limit):
+    coin, sorted_bytes = Random(1), []
+    phrases = [coin.randbytes(shared_bytes) for _ in range(100)]
+    texts = [b"".join(phrase + coin.randbytes(30) for phrase in phrases) for _ in range(20)]
+
+    def counting(data, starts, length, groups=None):
+        sorted_bytes.append(len(starts) * length)
+        return multikey_ranks(data, starts, length, groups)
+
+    monkeypatch.setattr(suffixes, "multikey_ranks", counting)
+    entries = Suffixes(50).entries([(doc_id, 0, 0, text) for doc_id, text in enumerate(texts)])
+    assert len(Suffixes(50).repeated(entries)) == 0
+    assert sum(sorted_bytes) < limit * sum(map(len, texts))
+
+
+@pytest.mark.parametrize("length", [8, 50, 700])
+def test_whole_copies_side_by_side_each_lose_their_own_bytes(spark, length):
+    text = prose(6, 12_000)
+    rows = list(enumerate([text, text, text, "", text[:-1], text[1:], text[:40_000] + "!" + text[40_001:]]))
+    cut = remove_repeated_passages(corpus(spark, rows), min_bytes=length, passes=3)
+    found = cut.select("doc_id", "n_bytes", "n_removed", F.size("spans"), F.sha2("kept_bytes", 256))
+    assert rows_of(found) == brute_force(rows, length)
