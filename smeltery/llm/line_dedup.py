@@ -18,9 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.llm.corpus import DOCUMENT, corpus_order, let, named_texts, stored, with_findings
-from smeltery.llm.groups import with_earliest
-from smeltery.operators.components import component_roots
-from smeltery.operators.skew import hot_keys, is_among, shuffle_partitions, skew_join
+from smeltery.operators.components import ONE_TASK_BYTES, component_roots
+from smeltery.operators.skew import estimated_bytes, hot_keys, is_among, is_small, shuffle_partitions, skew_join
 from smeltery.session import session_conf
 
 _BLANKS = " \t\r"
@@ -30,6 +29,7 @@ _TILE_LINES = 512
 _SIGNED_AT_ONCE = 4
 _COLLECTED_AT_ONCE = 32
 _HALVINGS = 5
+_SAMPLE_BYTES_PER_PARTITION, _SAMPLE_ROWS_PER_PARTITION = 32 << 10, 32
 _END_OF_SHARED, _END_OF_PIVOT = 2**63 - 2, 2**63 - 1
 _PARTS = ["shared", "pivots", "own"]
 _PARITY = [f"parity_{word}" for word in range(16)]
@@ -64,26 +64,28 @@ def drop_repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimila
 
 def _staying_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The ``line_numbers`` that stay, for each document that has any."""
-    texts = named_texts(docs)
-    numbered = texts.select(*DOCUMENT, F.posexplode(_lines()).alias("line_no", "line"))
-    lines = numbered.withColumn("line", _trimmed(F.col("line"))).where(F.col("line") != "")
-    lines = lines.withColumn("node", F.xxhash64("line"))
-    first, copies = F.min(corpus_order("line_no")).alias("first"), F.count("*").alias("copies")
+    nodes = _stored(_with_shared_buckets(_distinct_lines(docs), _hot_buckets(docs, similarity), similarity))
+    candidates = _stored(_with_pivots(nodes.where(F.isnotnull("line"))))
+    roots = _roots(_verified_links(candidates, similarity))
+    rooted = candidates.join(roots, "node", "left").groupBy(F.coalesce("root", "node"))
+    earliest = rooted.agg(F.min(corpus_order("line_no")).alias("first")).select("first.*")
+
+    # Every line is listed, a candidate is struck off again, and the earliest of a component is listed anew.
+    listed, struck, anew = (rows.select(*DOCUMENT, "line_no") for rows in (nodes, candidates, earliest))
+    return _numbers_listed_oddly(listed.union(struck).union(anew)).hint("shuffle_hash")
 
-    distinct = lines.groupBy("node").agg(first, copies, F.first("line").alias("line"))
-    signed = _buckets(distinct.select("node", "line", "copies", "first.*").drop("no_id"), similarity)
-    members = _members_of_shared_buckets(signed)
-    in_shared = members.select("node").distinct().hint("shuffle_hash")
-    candidates = _stored(_with_lines(signed.join(in_shared, "node", "left_semi"), texts))
-    groups = with_earliest(candidates.select("node", "first"), _verified_links(members, candidates, similarity))
 
-    firsts = signed.select(*DOCUMENT, "line_no")
-    later = groups.where(F.col("first") != F.col("earliest")).select("first.*")
-    return _numbers_listed_once(firsts.union(later.select(firsts.columns)))
+def _distinct_lines(docs: DataFrame) -> DataFrame:
+    """Each ``line`` once, with its hash as ``node``, its number of ``copies`` and its ``first`` place in the corpus."""
+    numbered = named_texts(docs).select(*DOCUMENT, F.posexplode(_lines()).alias("line_no", "line"))
+    lines = numbered.withColumn("line", _trimmed(F.col("line"))).where(F.col("line") != "")
+    first, copies = F.min(corpus_order("line_no")).alias("first"), F.count("*").alias("copies")
+    by_line = lines.withColumn("node", F.xxhash64("line")).groupBy("node")
+    return by_line.agg(first, copies, F.first("line").alias("line"))
 
 
-def _numbers_listed_once(places: DataFrame) -> DataFrame:
-    """Each document's ``line_numbers``, given once each, without those that are given a second time.
+def _numbers_listed_oddly(places: DataFrame) -> DataFrame:
+    """Each document's ``line_numbers`` that are given an odd number of times.
 
     A number flips one bit of a word, which is far cheaper than to collect it, so only the words are collected.
     """
@@ -178,7 +180,7 @@ def _buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     bands = {
         f"band_{band}": F.xxhash64(F.lit(band), *filled[band :: similarity.bands]) for band in range(similarity.bands)
     }
-    signed = _stored(_compiled_apart(signatures, bands, beside="node").drop(*names))
+    signed = _compiled_apart(signatures, bands, beside="node")
     return signed.select("node", *others, F.array(*bands).alias("buckets"))
 
 
@@ -195,53 +197,81 @@ def _least_value(shingles: list[str], bin_number: int) -> Column:
     return F.when(least < 2**_VALUE_BITS, least)
 
 
-def _members_of_shared_buckets(signed: DataFrame) -> DataFrame:
-    """``node`` and ``bucket`` where that has another line, and whether it is ``crowded`` with more than two.
+def _hot_buckets(docs: DataFrame, similarity: LineSimilarity) -> list[int]:
+    """The buckets that would fill much of a partition, judged by a sample. They change the speed, never the result."""
+    if is_small(docs):
+        return []
+    wanted = _SAMPLE_BYTES_PER_PARTITION * shuffle_partitions(docs.sparkSession)
+    # The size of a frame without statistics is overestimated, so the sample also has a least number of rows.
+    by_rows = _SAMPLE_ROWS_PER_PARTITION * shuffle_partitions(docs.sparkSession) / max(1, docs.count())
+    sample = docs.sample(min(1.0, max(wanted / max(1, estimated_bytes(docs)), by_rows)), seed=0)
+    signed = _buckets(_distinct_lines(sample).select("node", "line"), similarity)
+    return hot_keys(_stored(signed.select(F.explode_outer("buckets").alias("bucket"))), "bucket")
+
 
-    A hot bucket is known to be crowded, so its lines are not brought together to be counted.
+def _with_shared_buckets(lines: DataFrame, hot: list[int], similarity: LineSimilarity) -> DataFrame:
+    """All distinct lines with their first place. Those with ``shared`` buckets list them, and keep their ``line``.
+
+    Each such ``bucket`` has its ``pivot``, and is ``crowded`` if it has more than two lines. A hot bucket is
+    known to be crowded, so its lines are not brought together, and its pivot is left open.
     """
-    banded = signed.select("node", F.explode("buckets").alias("bucket"))
-    is_hot = is_among("bucket", hot_keys(banded, "bucket"))
-    together = Window.partitionBy(F.when(is_hot, F.col("node")).otherwise(F.col("bucket")))
-    shared = banded.withColumn("count", F.count("*").over(together)).where(is_hot | (F.col("count") > 1))
-    return _stored(shared.select("node", "bucket", (is_hot | (F.col("count") > 2)).alias("crowded")))
+    # No ``first`` is null. Asking makes both sides of the join need the same columns, so they share one shuffle.
+    signed = _buckets(lines.where(F.isnotnull("first")).select("node", "line", "copies"), similarity)
+    banded = signed.select("node", "copies", F.explode_outer("buckets").alias("bucket"))
+    is_hot, together = is_among("bucket", hot), Window.partitionBy("key" if hot else "bucket")
+    keyed = banded.withColumn("key", F.when(is_hot, F.col("node")).otherwise(F.col("bucket")))
+    counted = keyed.withColumn("count", F.count("*").over(together)).where(is_hot | (F.col("count") > 1))
+    members = counted.withColumns(
+        {"pivot": F.when(~is_hot, _commonest().over(together)["node"]), "crowded": is_hot | (F.col("count") > 2)}
+    )
+    shared = F.collect_list(F.struct("bucket", "pivot", "crowded")).alias("shared")
+    by_line = members.repartition("node").groupBy("node").agg(shared).hint("shuffle_hash")
+    line = F.when(F.isnotnull("shared"), F.col("line")).alias("line")
+    return lines.join(by_line, "node", "left").select("node", "copies", "first.*", line, "shared").drop("no_id")
+
 
+def _commonest() -> Column:
+    return F.max(F.struct("copies", "node"))
 
-def _with_lines(nodes: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each ``node`` with its ``copies``, its ``first`` place in the corpus and the ``line`` that stands there."""
-    node = F.struct("node", "copies", corpus_order("line_no").alias("first"))
-    wanted = nodes.repartition(*DOCUMENT).groupBy(*DOCUMENT).agg(F.collect_list(node).alias("nodes"))
 
-    def cut_out(found: Column) -> Column:
-        def of(lines: Column) -> Column:
-            return F.transform(found["nodes"], lambda one: one.withField("line", lines[one["first"]["line_no"]]))
+def _with_pivots(lines: DataFrame) -> DataFrame:
+    """The ``pivots`` of each line other than itself, and its ``crowded_pivots``, in place of the ``shared`` buckets."""
+    in_hot = lines.select("node", "copies", F.inline_outer("shared")).where(F.isnull("pivot"))
+    hot = in_hot.groupBy("bucket").agg(_commonest()["node"]).collect()
+    of_hot = F.expr(f"map({', '.join(f'{bucket}L, {pivot}L' for bucket, pivot in hot)})").cast("map<long, long>")
 
-        return F.struct(let(_lines(), of).alias("nodes"))
+    def pivots(shared: Column) -> Column:
+        each = F.transform(shared, lambda one: F.coalesce(one["pivot"], F.try_element_at(of_hot, one["bucket"])))
+        return F.array_except(each, F.array("node"))
 
-    # No list is empty. Before a plain ``inline``, Spark would split each text twice more to make sure of that.
-    fetched = with_findings(texts.drop("text_hash"), wanted, cut_out, "inner").select(F.inline_outer("nodes"))
-    return fetched.withColumn("line", _trimmed(F.col("line"))).dropDuplicates(["node"])
+    crowded = F.filter("shared", lambda one: one["crowded"])
+    return lines.withColumns({"pivots": pivots(F.col("shared")), "crowded_pivots": pivots(crowded)}).drop("shared")
 
 
-def _verified_links(members: DataFrame, lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+def _verified_links(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Links between similar lines, which connect every similar pair that shares a bucket."""
-    counted = members.join(lines.select("node", "copies"), "node")
-    pivots = counted.groupBy("bucket").agg(F.max(F.struct("copies", "node"))["node"].alias("pivot"))
-    others = skew_join(members, pivots, "bucket").where(F.col("node") != F.col("pivot"))
-    pairs = _stored(others.groupBy("node", "pivot").agg(F.max("crowded").alias("crowded")))
+    paired = lines.withColumn("pivot", F.explode("pivots"))
+    pairs = paired.select("node", "pivot", F.array_contains("crowded_pivots", F.col("pivot")).alias("crowded"), "line")
     compared = _stored(_compared_with_pivots(pairs, lines, similarity))
     like_pivot = F.col("differing") <= _most_differing(F.col("size") + F.col("pivot_size"), similarity)
-    roots = component_roots(compared.where(like_pivot).select("node", "pivot"))
-    return roots.union(_links_beside_pivots(pairs.where("crowded"), compared, roots, similarity))
+    roots = _roots(_stored(compared.where(like_pivot).select("node", "pivot")))
+    return roots.union(_links_beside_pivots(pairs, compared, roots, similarity))
+
+
+def _roots(links: DataFrame) -> DataFrame:
+    """``component_roots`` of stored links. If they are few, not even their repeats are dropped by a shuffle."""
+    return component_roots(links.coalesce(1) if estimated_bytes(links) <= ONE_TASK_BYTES else links)
 
 
 def _compared_with_pivots(pairs: DataFrame, lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """For each line and pivot, the sizes of their shingle sets and how many shingles only one of them has.
 
-    Where a third line shares their bucket, those shingles are kept as ``difference``.
+    Where a third line shares their bucket, those shingles are kept as ``difference``. Pairs that bring their
+    own ``line`` along spare a join.
     """
     pivot_lines = lines.select(F.col("node").alias("pivot"), F.col("line").alias("pivot_line"))
-    both = skew_join(pairs.join(lines.select("node", "line"), "node"), pivot_lines, "pivot", profile=pairs)
+    with_line = pairs if "line" in pairs.columns else pairs.join(lines.select("node", "line"), "node")
+    both = skew_join(with_line, pivot_lines, "pivot", profile=pairs)
     # One pass drops all repeats, and the dividers show in which part each shingle was first seen.
     divided = F.concat("shared", F.array(F.lit(_END_OF_SHARED)), "pivots", F.array(F.lit(_END_OF_PIVOT)))
     shingles = _shingles_of_pairs(both, similarity)
@@ -334,7 +364,8 @@ def _links_beside_pivots(
     Two sets differ exactly where their differences from a third do, so no text is needed again.
     """
     pivot_roots = roots.toDF("pivot", "pivot_root")
-    rooted = skew_join(pairs.join(roots, "node", "left"), pivot_roots, "pivot", "left", profile=pairs)
+    crowded = pairs.where("crowded").select("node", "pivot")
+    rooted = skew_join(crowded.join(roots, "node", "left"), pivot_roots, "pivot", "left", profile=pairs)
     root = F.coalesce("root", "node")
     apart = (root != F.coalesce("pivot_root", "pivot")).alias("apart")
     placed = _stored(rooted.select("node", "pivot", root.alias("root"), apart))
@@ -343,8 +374,8 @@ def _links_beside_pivots(
     grids = placed.groupBy("pivot").agg(
         F.ceil(F.count_if("apart") / _TILE_LINES).alias("rows"), F.ceil(F.count("*") / _TILE_LINES).alias("columns")
     )
-    gridded = skew_join(placed, grids.where(F.col("rows") > 0), "pivot")
-    lines = gridded.join(_parities(compared), ["node", "pivot"]).join(compared, ["node", "pivot"])
+    gridded = skew_join(placed, _stored(grids.where(F.col("rows") > 0)), "pivot", profile=pairs)
+    lines = _stored(_with_parities(gridded.join(compared.where(F.isnotnull("difference")), ["node", "pivot"])))
 
     def in_tiles(side: DataFrame, along: str, across: str, prefix: str = "") -> DataFrame:
         described = (F.col(name).alias(prefix + name) for name in ("root", "apart", "size", "difference", *_PARITY))
@@ -352,7 +383,8 @@ def _links_beside_pivots(
         return side.select("pivot", F.pmod("node", along).alias(along), every.alias(across), *described)
 
     partners = in_tiles(lines, "columns", "rows", "other_")
-    pairs = in_tiles(lines.where("apart"), "rows", "columns").join(partners, ["pivot", "rows", "columns"])
+    tile = ["pivot", "rows", "columns"]
+    met = in_tiles(lines.where("apart"), "rows", "columns").join(partners, tile)
     open_question = ~F.col("other_apart") | (F.col("root") < F.col("other_root"))
     sizes = F.col("size") + F.col("other_size")
     own, other = F.size("difference"), F.size("other_difference")
@@ -362,12 +394,13 @@ def _links_beside_pivots(
     # Two cheap lower bounds spare most pairs the intersection.
     could_be_similar = F.greatest(by_sizes, by_parities) <= _differing_at_threshold(sizes, similarity)
     is_similar = differing <= _most_differing(sizes, similarity)
-    # Storing the few links frees the shuffle files of the differences.
-    return _stored(pairs.where(open_question & could_be_similar & is_similar).select("root", "other_root").distinct())
+    links = met.where(open_question & could_be_similar & is_similar).select(*tile, "root", "other_root")
+    # Storing the few links frees the shuffle files of the differences. Within a tile, repeats go without a shuffle.
+    return _stored(links.distinct().drop(*tile))
 
 
-def _parities(compared: DataFrame) -> DataFrame:
-    """Each ``difference`` as a fixed number of bits, in the ``_PARITY`` columns. Each of its shingles flips one.
+def _with_parities(compared: DataFrame) -> DataFrame:
+    """Add each ``difference`` as a fixed number of bits, in the ``_PARITY`` columns. Each of its shingles flips one.
 
     Shingles that two sets share cancel out, so the sets differ in at least as many shingles as bits.
     """
@@ -375,7 +408,8 @@ def _parities(compared: DataFrame) -> DataFrame:
         {"word": F.pmod(F.shiftright("shingle", 6), len(_PARITY)), "bit": F.expr("shiftleft(1L, int(shingle & 63))")}
     )
     words = (F.expr(f"bit_xor(bit) FILTER (WHERE word = {word}) AS {name}") for word, name in enumerate(_PARITY))
-    return flips.groupBy("node", "pivot").agg(*words).fillna(0, _PARITY)
+    parities = flips.groupBy("node", "pivot").agg(*words).fillna(0, _PARITY)
+    return compared.join(parities.hint("shuffle_hash"), ["node", "pivot"])
 
 
 def _differing_at_threshold(sizes: Column, similarity: LineSimilarity) -> Column:

@@ -117,6 +117,28 @@ def test_exact_copies_are_signed_once_and_hot_buckets_lose_no_link(spark, at_sca
     assert rows_of(found.select("doc_id", "text", "n_lines", "n_removed")) == brute_force(rows)
 
 
+def test_the_texts_are_read_once_to_find_the_lines_that_stay(spark, tmp_path, monkeypatch):
+    corpus(spark, ROWS[:10]).write.parquet(str(tmp_path / "docs"))
+    plans, stored = [], line_dedup.stored
+    monkeypatch.setattr(line_dedup, "stored", lambda rows, how: plans.append(plan_of(rows)) or stored(rows, how))
+    found = dedup_lines(spark.read.parquet(str(tmp_path / "docs")))
+    assert sum("text:string" in plan for plan in plans) == 1
+    assert rows_of(found.select("doc_id", "text", "n_lines", "n_removed")) == brute_force(ROWS[:10])
+
+
+def test_lines_are_shuffled_once_and_get_the_same_pivots_in_hot_buckets(spark):
+    lines = line_dedup._distinct_lines(corpus(spark, ROWS))
+
+    def pivots(nodes) -> dict:
+        found = line_dedup._with_pivots(nodes.where("line IS NOT NULL")).collect()
+        return {row.node: (set(row.pivots), set(row.crowded_pivots)) for row in found}
+
+    ordinary = line_dedup._with_shared_buckets(lines, [], LineSimilarity())
+    crowded = {one.bucket for row in ordinary.collect() for one in row.shared or () if one.crowded}
+    assert crowded and "ReusedExchange" in plan_of(ordinary)
+    assert pivots(line_dedup._with_shared_buckets(lines, sorted(crowded), LineSimilarity())) == pivots(ordinary)
+
+
 def test_what_two_lines_share_at_their_ends_is_hashed_once(spark):
     pivot = prose(9, 1000)
     line = edited(pivot, 400)
