@@ -13,10 +13,10 @@ A word weighs as much as it has bytes, up to ``MAX_WEIGHT``: short words are the
 punctuation are ignored. The corpus is only scanned, never shuffled, to find the matches.
 """
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property, lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +31,11 @@ MAX_WEIGHT = 15
 MAX_WINDOW_WORDS = 1024
 BLOCKS, BLOCK_VALUES = 4, 1 << 16
 
-_WINDOWS_AT_ONCE = 1 << 12
+# Few windows keep their running sums in the processor's cache; many make it worth loading a table into it.
+_SUMMED_AT_ONCE, _SOUGHT_AT_ONCE = 1 << 11, 1 << 17
+_LISTED_AT_ONCE = 1 << 14
 _LANES = np.uint64(0x0001000100010001)
+_MIDDLE = 1 << 15
 _MATCH_COLUMNS = "doc_id long, text_hash long, item_id long, first_word long, similarity double"
 _MATCH = pa.schema(dict.fromkeys([*DOCUMENT, "item_id", "first_word"], pa.int64()) | {"similarity": pa.float64()})
 
@@ -94,46 +97,84 @@ class HammingIndex:
     """Finds all stored fingerprints within a radius: one of four blocks must be within a quarter of it."""
 
     def __init__(self, fingerprints: np.ndarray, radius: int):
-        self._fingerprints, self._radius = fingerprints, radius
-        flips = np.flatnonzero(np.bitwise_count(np.arange(BLOCK_VALUES)) <= radius // BLOCKS)
-        slots = (self._slots(fingerprints)[:, None] ^ flips).ravel()
-        self._entries = (np.argsort(slots, kind="stable") // (BLOCKS * len(flips))).astype(np.int32)
-        self._starts = np.append(0, np.cumsum(np.bincount(slots, minlength=BLOCKS * BLOCK_VALUES))).astype(np.int32)
-        self._filled = np.diff(self._starts) > 0
+        self._tables = [_BlockTable(fingerprints, block, radius) for block in range(BLOCKS)]
 
     def near(self, queries: np.ndarray) -> set[tuple[int, int]]:
         """The positions of each query and stored fingerprint that are within the radius of each other."""
-        slots = self._slots(queries)
-        probes = np.flatnonzero(self._filled.take(slots))
+        return {pair for table in self._tables for pair in table.near(queries)}
+
+
+class _BlockTable:
+    """A slot for each value of one block, which lists the fingerprints whose block is close to that value.
+
+    The first of them is also held in place, so most probes are one lookup. An empty slot holds some other
+    stored fingerprint, which is needless to compare but never wrong.
+    """
+
+    def __init__(self, fingerprints: np.ndarray, block: int, radius: int):
+        self._fingerprints, self._block, self._radius = fingerprints, block, radius
+        values = np.arange(BLOCK_VALUES, dtype=np.uint16)
+        flips = values[np.bitwise_count(values) <= radius // BLOCKS]
+        slots = (self._slots(fingerprints)[:, None] ^ flips).ravel()
+        counts = np.bincount(slots, minlength=BLOCK_VALUES)
+        self._entries = (np.argsort(slots, kind="stable") // len(flips)).astype(np.int32)
+        self._starts, self._has_more = np.append(0, np.cumsum(counts)).astype(np.int32), counts > 1
+        self._firsts = fingerprints.take(self._entries.take(self._starts[:-1], mode="clip"))
+
+    def near(self, queries: np.ndarray) -> Iterator[tuple[int, int]]:
+        slots = self._slots(queries).astype(np.intp)
+        close = self._within(self._firsts.take(slots), queries)
+        yield from self._compared(queries, close, self._starts.take(slots.take(close)))
+
+        probes = np.flatnonzero(self._has_more.take(slots))
         hit = slots.take(probes)
-        starts = self._starts.take(hit)
-        which, step = ranges(self._starts.take(hit + 1) - starts)
-        query, entry = probes.take(which) // BLOCKS, self._entries.take(starts.take(which) + step)
-        within = np.bitwise_count(queries.take(query) ^ self._fingerprints.take(entry)) <= self._radius
-        return set(zip(query[within].tolist(), entry[within].tolist()))
+        starts, ends = self._starts.take(hit), self._starts[1:].take(hit)
+        yield from self._compared(queries, probes, starts + 1)
+
+        crowded = np.flatnonzero(ends - starts > 2)
+        for done in range(0, len(crowded), _LISTED_AT_ONCE):
+            part = crowded[done : done + _LISTED_AT_ONCE]
+            thirds = starts.take(part) + 2
+            which, step = ranges(ends.take(part) - thirds)
+            yield from self._compared(queries, probes.take(part).take(which), thirds.take(which) + step)
+
+    def _compared(self, queries: np.ndarray, probes: np.ndarray, places: np.ndarray) -> Iterator[tuple[int, int]]:
+        entries = self._entries.take(places, mode="clip")
+        close = self._within(self._fingerprints.take(entries), queries.take(probes))
+        return zip(probes.take(close).tolist(), entries.take(close).tolist())
 
-    @staticmethod
-    def _slots(fingerprints: np.ndarray) -> np.ndarray:
-        return (fingerprints.view(np.uint16).reshape(-1, BLOCKS) + np.arange(BLOCKS) * BLOCK_VALUES).ravel()
+    def _within(self, taken: np.ndarray, queries: np.ndarray) -> np.ndarray:
+        """Where the two are within the radius of each other. ``taken`` is overwritten."""
+        return np.flatnonzero(np.bitwise_count(np.bitwise_xor(taken, queries, out=taken)) <= self._radius)
+
+    def _slots(self, fingerprints: np.ndarray) -> np.ndarray:
+        return fingerprints.view(np.uint16)[self._block :: BLOCKS]
 
 
 class SlidingSimHash:
-    """Running sums of the words' votes on each bit, from which any window's fingerprint is one subtraction.
+    """Running sums of the words' votes on each bit. A window's fingerprint has the bits whose sums rise across it.
 
-    Four 16-bit sums share a machine word. They may overflow into each other, since the difference
-    across a window fits again; votes are raised by ``MAX_WEIGHT`` so that none is negative.
+    Four 16-bit sums share a machine word, and start in the middle of their range. Over many words they may
+    overflow into each other; they are then subtracted first, since the difference across a window fits again.
     """
 
     def __init__(self, hashes: np.ndarray, lengths: np.ndarray):
         weights = np.minimum(lengths, MAX_WEIGHT).astype(np.uint64)
-        bits = hashes >> np.arange(16, dtype=np.uint64)[:, None] & _LANES
-        self._sums = np.zeros((len(hashes) + 1, 16), np.uint64)
-        self._sums[1:] = np.cumsum(bits * (2 * weights) + (MAX_WEIGHT - weights) * _LANES, axis=1).T
+        votes = hashes >> np.arange(16, dtype=np.uint64)[:, None]
+        votes &= _LANES
+        votes *= 2 * weights
+        votes -= weights * _LANES
+        votes[:, :1] += _MIDDLE * _LANES
+        self._sums = np.full((len(hashes) + 1, 16), _MIDDLE * _LANES)
+        np.cumsum(votes, axis=1, out=self._sums[1:].T)
+        self._may_overflow = len(hashes) * MAX_WEIGHT >= _MIDDLE
 
     def fingerprints(self, size: int) -> np.ndarray:
         """Those of all windows of ``size`` words."""
-        votes = (self._sums[size:] - self._sums[:-size]).view(np.uint16)
-        return np.packbits(votes > MAX_WEIGHT * size).view(np.uint64)
+        after, before = self._sums[size:], self._sums[:-size]
+        if self._may_overflow:
+            return np.packbits((after - before + _MIDDLE * _LANES).view(np.uint16) > _MIDDLE).view(np.uint64)
+        return np.packbits(after.view(np.uint16) > before.view(np.uint16)).view(np.uint64)
 
 
 class ItemIndex:
@@ -160,6 +201,7 @@ class ItemIndex:
     def matches(self, texts: pa.Array) -> Iterator[tuple[int, int | None, int, float]]:
         """The position of a text, an item's id, and the first word and similarity of their best window."""
         words, best = hashed_words(texts), {}
+        item_weights = lru_cache(partial(self._shingle_weights, self._words))
         for text, item, start in sorted(self._candidates(words)):
             if (so_far := best.get((text, item), (0, 0.0))[1]) == 1:
                 continue
@@ -167,31 +209,39 @@ class ItemIndex:
             first, last = words.bounds[text : text + 2]
             if last - first > item_end - item_start:
                 first, last = np.clip([start, start + item_end - item_start], first, last)
-            wanted = self._shingle_weights(self._words, item_start, item_end)
-            similarity = (wanted & self._shingle_weights(words, first, last)).total() / wanted.total()
+            wanted, held = item_weights(item_start, item_end), self._shingle_weights(words, first, last)
+            similarity = sum(min(wanted[both], held[both]) for both in wanted.keys() & held) / sum(wanted.values())
             if similarity >= self._search.threshold and similarity > so_far:
                 best[text, item] = first - words.bounds[text], similarity
         return ((text, self._item_ids[item], *window) for (text, item), window in best.items())
 
     def _candidates(self, words: Words) -> set[tuple[int, int, int]]:
         """A text, an item, and the word at which the item would start."""
-        found, longest = set(), max(self._by_size, default=0)
-        for first in range(0, len(words.hashes), _WINDOWS_AT_ONCE):
-            part = slice(first, first + _WINDOWS_AT_ONCE + longest)
-            sliding = SlidingSimHash(words.hashes[part], words.lengths[part])
-            for size, index in self._by_size.items():
-                for window, entry in index.near(sliding.fingerprints(size)[:_WINDOWS_AT_ONCE]):
+        found = set()
+        for first in range(0, len(words.hashes), _SOUGHT_AT_ONCE):
+            for size, fingerprints in self._window_fingerprints(words, first):
+                for window, entry in self._by_size[size].near(fingerprints):
                     text = int(words.bounds.searchsorted(first + window, side="right")) - 1
                     item, offset = self._places[size][entry]
                     if first + window + size <= words.bounds[text + 1]:
                         found.add((text, item, first + window - offset))
         return found
 
-    def _shingle_weights(self, words: Words, start: int, end: int) -> Counter:
-        hashes, weights = words.hashes[start:end].tolist(), np.minimum(words.lengths[start:end], MAX_WEIGHT).tolist()
-        size, shingles = self._search.shingle_words, Counter()
-        for at in range(len(hashes) - size + 1):
-            shingles[tuple(hashes[at : at + size])] += sum(weights[at : at + size])
+    def _window_fingerprints(self, words: Words, first: int) -> Iterator[tuple[int, np.ndarray]]:
+        """Each size, with the fingerprints of the windows that are sought together from the word ``first`` on."""
+        pieces, longest = defaultdict(list), max(self._fingerprints, default=0)
+        for start in range(first, min(first + _SOUGHT_AT_ONCE, len(words.hashes)), _SUMMED_AT_ONCE):
+            part = slice(start, start + _SUMMED_AT_ONCE + longest)
+            sliding = SlidingSimHash(words.hashes[part], words.lengths[part])
+            for size in self._fingerprints:
+                pieces[size].append(sliding.fingerprints(size)[:_SUMMED_AT_ONCE])
+        return ((size, np.concatenate(own)) for size, own in pieces.items())
+
+    def _shingle_weights(self, words: Words, start: int, end: int) -> dict[tuple, int]:
+        hashes, size, shingles = words.hashes[start:end].tolist(), self._search.shingle_words, {}
+        sums = [0, *np.minimum(words.lengths[start:end], MAX_WEIGHT).cumsum().tolist()]
+        for shingle, before, through in zip(zip(*(hashes[at:] for at in range(size))), sums, sums[size:]):
+            shingles[shingle] = shingles.get(shingle, 0) + through - before
         return shingles
 
 

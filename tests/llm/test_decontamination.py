@@ -4,7 +4,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from smeltery.llm import queries
+from smeltery.llm import decontamination, queries
+from smeltery.llm.arrays import ranges
 from smeltery.llm.decontamination import (
     HammingIndex,
     Search,
@@ -118,6 +119,27 @@ def test_the_index_returns_exactly_the_fingerprints_within_the_radius(radius):
     assert HammingIndex(kept, radius).near(sought) == set(map(tuple, within.tolist())) != set()
 
 
+def test_few_probes_need_a_list_of_entries(monkeypatch):
+    listed = []
+    monkeypatch.setattr(decontamination, "ranges", lambda counts: listed.append(counts.sum()) or ranges(counts))
+    sought = np.random.default_rng(0).integers(1 << 64, size=50_000, dtype=np.uint64)
+    assert HammingIndex(sought[::500].copy(), 11).near(sought) == {(500 * entry, entry) for entry in range(100)}
+    assert sum(listed) < 0.2 * len(sought)
+
+
+@pytest.mark.parametrize("count", [2184, 2185, 5000])
+def test_fingerprints_stay_right_where_the_running_sums_overflow(count):
+    hashes, lengths = np.full(count, 0x0123456789ABCDEF, np.uint64), np.full(count, 15)
+    [alone] = SlidingSimHash(hashes[:1], lengths[:1]).fingerprints(1)
+    assert SlidingSimHash(hashes, lengths).fingerprints(1024).tolist() == [alone] * (count - 1023)
+
+
+def test_items_are_found_across_the_pieces_of_a_long_document(spark, benchmark):
+    for before in (decontamination._SUMMED_AT_ONCE - 2, decontamination._SOUGHT_AT_ONCE - 2, 140_000):
+        [match] = benchmark_matches(corpus(spark, [(1, "word " * before + ITEMS[1])]), benchmark).collect()
+        assert (match.item_id, match.first_word, match.similarity) == (1, before, 1.0)
+
+
 def test_the_query_finds_the_items_that_a_text_search_finds(spark, small_dir):
     docs, items = (
         {row[0]: " ".join(["", *re.findall(r"\w+", row.text.lower()), ""]) for row in rows.collect()}
