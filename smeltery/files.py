stream_product_sales: reread less in each micro-batch

Symptom: Each micro-batch read its own rows, the lookup tables and the item versions it had just written several times over.
Evidence: 1.79 million items took 30.1 million rows read in 127 stages. Unchanged orders and products were checksummed in every batch, id ranges took two passes per lookup and skipped nothing, and grown ranges were written, read twice and written again.
Fix: Leave out the passes that file sizes and listings make needless: unchanged Parquet lookups are not checksummed again, a table about as long as the batch gets the Bloom filter without id ranges, and a range that would overfill is halved as it is written.
Effect: at 1 GB of input CPU 769 -> 756 s, shuffle 2.65 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 4.24 -> 2.86 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 2711 -> 2514 s, shuffle 16.31 -> 15.15 GB, spill 0.00 -> 0.00 GB, read 25.68 -> 17.51 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 800 -> 737 s, shuffle 2.61 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 4.21 -> 2.84 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -43,6 +43,12 @@ class Files:
         names = (status.getPath().getName() for status in system.listStatus(path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def listing(self, folder: str) -> list[str]:
+        """Sorted entries of ``folder``, each as its name, its size and the time of its last write."""
+        system, path = self._resolve(folder)
+        entries = system.listStatus(path)
+        return sorted(f"{each.getPath().getName()} {each.getLen()} {each.getModificationTime()}" for each in entries)
+
     def subfolders(self, folder: str) -> list[str]:
         """Sorted names of all folders in ``folder``; none if it doesn't exist."""
         system, path = self._resolve(folder)

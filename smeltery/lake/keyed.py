@@ -1,7 +1,8 @@
 """Tables that are stored by ranges of a key, so that a change reads and rewrites only the ranges it touches."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,14 @@ TARGET_RANGES = 4096
 LOWEST = -(1 << 63)
 
 
+class _Hits(NamedTuple):
+    """How many keys fall into one range, and between which positions those lie that are not null."""
+
+    keys: int
+    lowest: int
+    highest: int
+
+
 class KeyedTable:
     """The warehouse table ``name``, in one folder for each range of ``key``, labelled with where that starts.
 
@@ -38,7 +47,8 @@ class KeyedTable:
 
     def ranges_of(self, keys: DataFrame) -> DataFrame:
         """The stored rows of the ranges that ``keys`` fall into."""
-        return self.warehouse.read(self._touched(self.state(), keys))
+        touched, _ = self._touched(self.state(), keys)
+        return self.warehouse.read(touched)
 
     def stage_whole(self, rows: DataFrame) -> Table:
         """Replace everything by ``rows``."""
@@ -55,22 +65,48 @@ class KeyedTable:
 
         return self.stage_ranges(changes, merge)
 
-    def stage_replacement(self, keys: DataFrame, rows: DataFrame) -> Table:
-        """Remove the stored rows of ``keys`` and add ``rows``, whose keys must be among them."""
-        return self.stage_ranges(keys, lambda stored: without_keys(stored, keys, self.key).unionByName(rows))
+    def stage_replacement(self, keys: DataFrame, rows: DataFrame, growth: int = 0) -> Table:
+        """Remove the stored rows of ``keys`` and add ``rows``, whose keys must be among them; see ``stage_ranges``."""
+        return self.stage_ranges(keys, lambda stored: without_keys(stored, keys, self.key).unionByName(rows), growth)
+
+    def stage_ranges(self, keys: DataFrame, rewrite: Callable[[DataFrame], DataFrame], growth: int = 0) -> Table:
+        """Replace the ranges that ``keys`` fall into by ``rewrite`` of their rows.
 
-    def stage_ranges(self, keys: DataFrame, rewrite: Callable[[DataFrame], DataFrame]) -> Table:
-        """Replace the ranges that ``keys`` fall into by ``rewrite`` of their rows."""
+        ``growth`` is about how many bytes that may add. A range that its share would overfill is halved
+        as it is written, which spares reading it back and writing it again.
+        """
         table = self._pinned or self.warehouse.require(self.name)
-        touched = self._touched(table, keys)
-        staged = self._exchanged(table, touched, rewrite(self.warehouse.read(touched)), _starts(table))
+        touched, hits = self._touched(table, keys)
+        starts = sorted({*_starts(table), *self._middles_of_overfilled(table, hits, growth)})
+        staged = self._exchanged(table, touched, rewrite(self.warehouse.read(touched)), starts)
         return self._with_large_ranges_split(staged)
 
-    def _touched(self, table: Table, keys: DataFrame) -> Table:
+    def _touched(self, table: Table, keys: DataFrame) -> tuple[Table, dict[str, _Hits]]:
+        """The ranges that ``keys`` fall into and, if the table has several, the hits by their labels."""
         if len(starts := _starts(table)) == 1:
-            return table
-        labels = {UNLABELLED, *map(str, keys.agg(F.collect_set(self._range_start(keys, starts))).first()[0])}
-        return table.part(labels.__contains__)
+            return table, {}
+        position = self._position(keys)
+        lowest = F.coalesce(F.min(F.when(F.isnotnull(self.key), position)), F.lit(LOWEST))
+        by_range = keys.groupBy(self._range_start(keys, starts)).agg(F.count("*"), lowest, F.max(position))
+        hits = {str(start): _Hits(*figures) for start, *figures in by_range.collect()}
+        return table.part({UNLABELLED, *hits}.__contains__), hits
+
+    def _middles_of_overfilled(self, table: Table, hits: Mapping[str, _Hits], growth: int) -> list[int]:
+        if not (growth and hits):
+            return []
+        bytes_per_key = growth / sum(hit.keys for hit in hits.values())
+        sizes = {
+            hits[label]: self.warehouse.files.size(folder) + hits[label].keys * bytes_per_key
+            for folder, label in table.folders.items()
+            if label in hits
+        }
+        if max(sizes.values(), default=0) <= 2 * RANGE_BYTES:
+            return []
+        target = self._target_bytes(table)
+        return [(hit.lowest + hit.highest) // 2 for hit, size in sizes.items() if size > 2 * target]
+
+    def _target_bytes(self, table: Table) -> int:
+        return max(RANGE_BYTES, estimated_bytes(self.warehouse.read(table)) // TARGET_RANGES)
 
     def _exchanged(self, table: Table, outdated: Table, rows: DataFrame, starts: list[int]) -> Table:
         others = {folder: label for folder, label in table.folders.items() if folder not in outdated.folders}
@@ -83,7 +119,7 @@ class KeyedTable:
         sizes = {folder: self.warehouse.files.size(folder) for folder in staged.added().folders}
         if max(sizes.values()) <= 2 * RANGE_BYTES:
             return staged
-        target = max(RANGE_BYTES, estimated_bytes(self.warehouse.read(staged)) // TARGET_RANGES)
+        target = self._target_bytes(staged)
         large = replace(staged, folders={folder: UNLABELLED for folder, size in sizes.items() if size > 2 * target})
         if not large.folders:
             return staged

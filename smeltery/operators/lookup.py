@@ -6,10 +6,12 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.operators.skew import is_small
+from smeltery.operators.skew import estimated_bytes, is_small
 
 ID_RANGES = 32
 FILTER_WORDS = 1 << 20
+# Skipping by ranges reads as much as three passes over the wanted ids: two to find the ranges, and one within them.
+RANGE_PASSES = 3
 
 
 def narrowed(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -17,11 +19,15 @@ def narrowed(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
     This saves work for the join or grouping that follows, which must cope with rows left over. Up to
     ``ID_RANGES`` ranges around the wanted ids go down to the scan, which skips the files between them.
-    The rest passes a Bloom filter. A small table is not worth the effort, and is returned whole.
+    The rest passes a Bloom filter. A table about as long as ``wanted`` gets the filter alone, since finding
+    the ranges would read more than they can skip. A small table is not worth the effort, and is returned whole.
     """
     if is_small(rows):
         return rows
     ids = wanted.select(key).dropna()
+    # The lower bound rules out ids of unknown size, whose estimate is huge however few they are.
+    if estimated_bytes(ids) / RANGE_PASSES < estimated_bytes(rows.select(key)) < estimated_bytes(ids) * RANGE_PASSES:
+        return _bloom_filtered(rows, ids, key)
     lowest, highest = ids.agg(F.min(key), F.max(key)).first()
     if lowest is None:
         return rows.limit(0)

@@ -24,6 +24,7 @@ from smeltery.lake.releases import Table
 from smeltery.lake.warehouse import STATE, Warehouse
 from smeltery.model import ITEM_ORDER, ORDER_CUSTOMER, PRIMARY_KEYS, ForeignKey
 from smeltery.operators.lookup import narrowed, with_keys
+from smeltery.operators.skew import estimated_bytes
 from smeltery.operators.versions import SIGN, VERSION_ORDER, version_changes
 from smeltery.plans import silver
 from smeltery.plans.gold import with_average_order
@@ -165,7 +166,8 @@ def stage_build(warehouse: Warehouse, mart: Mart, bronze: Bronze) -> list[Table]
     versions, ledger, waiting, gold = _keyed_tables(warehouse, mart, warehouse.tables())
     current = bronze.current()
     newest = versions.stage_whole(current.table(mart.facts).select(mart.fact_columns))
-    entries = materialized(_netted(mart, _entries(mart, warehouse.read(newest).withColumn(SIGN, F.lit(1)), bronze)))
+    facts = warehouse.read(newest).withColumn(SIGN, F.lit(1))
+    entries = materialized(_netted(mart, _entries(mart, facts, bronze.with_tables(**{mart.facts: facts}))))
     counting = _counting(entries)
     writes = [partial(ledger.stage_whole, counting), partial(gold.stage_whole, mart.summarise(counting, current))]
     if mart.parent:
@@ -209,9 +211,10 @@ def stage_update(
     def book(table: KeyedTable, booked: DataFrame) -> Table:
         return table.stage_ranges(booked, lambda earlier: _netted(mart, earlier.unionByName(booked)))
 
+    newest = changes.where(F.col(SIGN) > 0).drop(SIGN)
     writes = [
         partial(gold.stage_replacement, affected, mart.summarise(balances, described.current())),
-        partial(versions.stage_replacement, changes, changes.where(F.col(SIGN) > 0).drop(SIGN)),
+        partial(versions.stage_replacement, changes, newest, growth=estimated_bytes(changes)),
         partial(book, ledger, counting),
     ]
     if link:

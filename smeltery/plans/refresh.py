@@ -6,10 +6,12 @@ from dataclasses import dataclass
 from datetime import datetime
 from hashlib import sha256
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.files import Files
 from smeltery.functions.times import stamp, stamp_text
 from smeltery.lake.releases import Table
 from smeltery.lake.warehouse import Warehouse
@@ -40,12 +42,13 @@ class Progress:
 
 
 class Seen(NamedTuple):
-    """What was seen of one table: its last load, the sum of its rows' hashes, and which folders it had."""
+    """What was seen of one table: its last load, the sum of its rows' hashes, and which folders or files it had."""
 
     last_load: str = ""
     checksum: int | None = None
     folders: int = 0
     folder_digest: str = ""
+    file_digest: str = ""
 
 
 def refresh_mart(warehouse: Warehouse, mart: Mart, bronze: Bronze) -> str:
@@ -67,8 +70,9 @@ def refresh_mart(warehouse: Warehouse, mart: Mart, bronze: Bronze) -> str:
 def progress_since(ledger: Table | None, bronze: Bronze, tables: Sequence[str]) -> Progress:
     """Compare ``tables`` with the ledger's notes.
 
-    While a warehouse table still has the folders that were seen, only its newer ones are read. Any other
-    table is scanned, and a checksum tells a mere compaction from a load that was rolled back or replaced.
+    While a warehouse table still has the folders that were seen, only its newer ones are read. Plain Parquet
+    files are not read while their names, sizes and times stay the same. Any other table is scanned, and a
+    checksum tells a mere compaction from a load that was rolled back or replaced.
     """
     noted = ledger.notes if ledger else {}
     now, arrived, notes = {}, {}, {}
@@ -76,6 +80,11 @@ def progress_since(ledger: Table | None, bronze: Bronze, tables: Sequence[str])
     def continues(name: str) -> bool:
         before = Seen(*json.loads(noted.get(f"seen.{name}", "[]")))
         folders = list(bronze.states[name].folders) if name in bronze.states else []
+        file_digest = "" if folders else _file_digest(bronze.table(name))
+        if file_digest and file_digest == before.file_digest:
+            notes[f"seen.{name}"] = json.dumps(before)
+            now[name] = bronze.table(name).where(_loaded_by(before.last_load))
+            return True
         if folders and before.folders and _digest(folders[: before.folders]) == before.folder_digest:
             if len(folders) == before.folders:
                 notes[f"seen.{name}"] = json.dumps(before)
@@ -87,7 +96,7 @@ def progress_since(ledger: Table | None, bronze: Bronze, tables: Sequence[str])
         figures = F.count_if(~was_seen), F.max(INGESTED_AT), _checksum(rows, was_seen), _checksum(rows, ~was_seen)
         new_rows, latest, of_seen, of_new = rows.agg(*figures).first()
         last_load = max(stamp_text(latest) if latest else "", before.last_load if unread else "")
-        after = Seen(last_load, unread + int(of_seen) + int(of_new), len(folders), _digest(folders))
+        after = Seen(last_load, unread + int(of_seen) + int(of_new), len(folders), _digest(folders), file_digest)
         notes[f"seen.{name}"] = json.dumps(after)
         if not folders:
             # Unlike a state of the warehouse, another catalog's table may grow while it is being read.
@@ -106,8 +115,28 @@ def _checksum(rows: DataFrame, among: Column) -> Column:
     return F.zeroifnull(F.sum(F.when(among, row_hash)))
 
 
-def _digest(folders: Sequence[str]) -> str:
-    return sha256("\n".join(folders).encode()).hexdigest()
+def _digest(entries: Sequence[str]) -> str:
+    return sha256("\n".join(entries).encode()).hexdigest()
+
+
+def _file_digest(rows: DataFrame) -> str:
+    """A digest that changes with the files behind ``rows``; none unless those alone decide what the rows are."""
+    if not _is_plain_parquet(rows):
+        return ""
+    files, paths = Files(rows.sparkSession), sorted(map(unquote, rows.inputFiles()))
+    folders = sorted({path.rpartition("/")[0] for path in paths})
+    entries = [entry for folder in folders for entry in files.listing(f"{folder}/")]
+    return _digest([rows.schema.json(), *paths, *entries])
+
+
+def _is_plain_parquet(rows: DataFrame) -> bool:
+    """Whether ``rows`` are read straight from listed files, with no filter, catalog or table format between."""
+    plan = rows._jdf.queryExecution().analyzed()
+    return (
+        plan.nodeName() == "LogicalRelation"
+        and plan.relation().toString() == "parquet"
+        and plan.relation().location().getClass().getSimpleName() == "InMemoryFileIndex"
+    )
 
 
 def _loaded_by(last_load: str) -> Column:

@@ -23,7 +23,7 @@ from smeltery.quality.gate import AuditFailed
 from smeltery.sources.bronze import Bronze, scratch_copy
 from smeltery.sources.folder import FolderSource
 from tests.odd_shop import LOADS
-from tests.support import assert_matches_sql, day, files_under, frame, rows_of
+from tests.support import assert_matches_sql, day, files_under, frame, jobs_run, rows_of, write_tables
 
 ALL_VERSIONS = {
     "gold.gold_customer_ltv": sql.CUSTOMER_LTV,
@@ -219,3 +219,27 @@ def test_a_refresh_notices_that_bronze_was_rolled_back(spark, warehouse):
     refresh_mart(warehouse, DAILY_SALES, bronze)
     assert refresh_mart(warehouse, DAILY_SALES, bronze.loaded_before(day(2))) == BUILT
     assert rows_of(warehouse.read(DAILY_SALES.table)) == {(MONDAY, 1, 10, 10): 1}
+
+
+def test_exported_files_are_scanned_again_only_once_they_change(spark, warehouse, tmp_path):
+    def export(amount: int) -> None:
+        # Made-up customers, of whom the second has no load stamp and so doesn't count as loaded.
+        customers = [(key, "Ann", "ann@shop.test", None, None, load) for key, load in ((1, day(1)), (2, None))]
+        orders = [(1, 1, MONDAY, amount, None, None, day(1))] * 2
+        write_tables(tmp_path, {"bronze_customers": customers, "bronze_orders": orders})
+
+    def exported() -> Bronze:
+        return Bronze.in_folder(spark, str(tmp_path))
+
+    def progress() -> refresh.Progress:
+        return refresh.progress_since(warehouse.require(DAILY_SALES.ledger), exported(), ["orders", "customers"])
+
+    export(10)
+    refresh_mart(warehouse, DAILY_SALES, exported())
+    assert jobs_run(spark, progress) == 0
+    assert rows_of(progress().now.ids("customers")) == {(1,): 1}
+    assert refresh_mart(warehouse, DAILY_SALES, exported()) == UP_TO_DATE
+
+    export(20)
+    assert refresh_mart(warehouse, DAILY_SALES, exported()) == BUILT
+    assert rows_of(warehouse.read(DAILY_SALES.table)) == {(MONDAY, 1, 20, 20): 1}

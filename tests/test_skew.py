@@ -10,7 +10,7 @@ from smeltery.operators.versions import latest_version, version_changes
 from smeltery.quality.constraints import key_duplicates
 from smeltery.session import materialized, session_conf
 from smeltery.sources.bronze import Bronze
-from tests.support import FIXED_PARTITIONS, NOTHING_IS_SMALL, day, frame, largest_share, plan_of, rows_of
+from tests.support import FIXED_PARTITIONS, NOTHING_IS_SMALL, day, frame, jobs_run, largest_share, plan_of, rows_of
 
 HOT = 7
 
@@ -87,6 +87,17 @@ def test_narrowing_skips_the_ids_between_the_wanted_and_loses_none(spark, at_sca
     assert rows_of(wanted) <= rows_of(found) and found.count() == (4 if words > 2 else 8)
 
 
+def test_narrowing_seeks_ranges_only_if_the_wanted_ids_may_be_few(spark, at_scale):
+    ids = F.nullif(F.col("id"), F.lit(0)).alias("id")
+    rows, evens = materialized(spark.range(4000).select(ids)), spark.range(0, 4000, 2).select(ids)
+    many = materialized(evens.union(evens))
+    of_unknown_size = spark.createDataFrame(spark.sparkContext.parallelize([(2,)], 1), "id bigint")
+
+    assert jobs_run(spark, lambda: narrowed(rows, many, "id")) == 0
+    assert rows_of(narrowed(rows, many, "id")) == {(key,): 1 for key in range(2, 4000, 2)}
+    assert "LessThanOrEqual(id,2)" in plan_of(narrowed(rows, of_unknown_size, "id"))
+
+
 def test_a_rare_key_is_hot_if_its_bytes_exceed_a_partition(spark, at_scale):
     rows = spark.range(400_000).withColumn("key", F.when(F.col("id") % 2000 == 0, HOT).otherwise(F.col("id") + 10))
     assert hot_keys(rows, "key") == []

@@ -181,6 +181,19 @@ def test_a_grown_table_is_split_and_a_change_rewrites_only_its_ranges(spark, sma
     assert warehouse.read(NAME).where("version = 2").count() == 4
 
 
+def test_ranges_that_are_known_to_grow_are_split_without_being_written_twice(spark, small_ranges, warehouse):
+    table, odds = KeyedTable(warehouse, NAME, "id"), spark.range(1, 24_000, 2, 1)
+    warehouse.publish(table.stage_whole(spark.range(0, 24_000, 3, 1)))
+    before, files = table.state().folders, files_under(warehouse.root)
+    added = odds.union(frame(spark, "id bigint", [(None,)]))
+    warehouse.publish(table.stage_replacement(added, added, growth=sum(map(warehouse.files.size, before)) * 3 // 2))
+
+    after = table.state().folders
+    assert len(after) > len(before) > 1
+    assert files_under(warehouse.root) - files == set().union(*map(files_under, after))
+    assert rows_of(warehouse.read(NAME)) == {(key,): 1 for key in (None, *range(1, 24_000, 2), *range(0, 24_000, 3))}
+
+
 def test_a_keyed_table_can_lose_its_last_row_and_fill_again(spark, at_scale, warehouse):
     table, one = KeyedTable(warehouse, NAME, "id"), spark.range(1)
     warehouse.publish(table.stage_whole(one))
