stream_items_with_orders: read each delivery once

Symptom: Each micro-batch read both landing folders nine times, and the stored rows of earlier batches five times.
Evidence: 2.56 million items and orders took 40.8 million rows read. No filter reaches the files behind a micro-batch, so every join side and hot-key sample read both streams whole, and earlier folders were scanned each time for a few thousand rows.
Fix: Store the batch first, taking its load times during that write, and join from the stored copy, where each side skips the other's files. Earlier folders that reach beyond the tolerance are filtered once for both joins.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 507 -> 523 s, shuffle 0.74 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 3.51 -> 1.86 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 1621 -> 1415 s, shuffle 4.40 -> 4.42 GB, spill 0.00 -> 0.00 GB, read 21.00 -> 11.13 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 503 -> 604 MB; with hot keys, at 1 GB of input CPU 450 -> 519 s, shuffle 0.79 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 3.53 -> 1.90 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -4,12 +4,15 @@ Each micro-batch is joined as ordinary tables with the stored rows that were loa
 Those are kept in folders labelled with their span of load times, so a batch opens only the few near it.
 Spark's stream-to-stream join would drop whatever lands behind its watermark, put every row through a
 state store one at a time, and could not split a hot order.
+
+No filter or choice of columns reaches the files behind a micro-batch, so each use of it reads both streams whole.
+It is therefore read once, to store it, and the joins take their sides from the stored copy.
 """
 
 from dataclasses import replace
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -45,37 +48,33 @@ def join_items_to_orders(
     columns once the orders have moved past its tolerance, or by ``release_waiting_items``. If a matching
     row lands even so, the pair takes that row's place. The result is thus the same in any order of arrival.
     """
-    warehouse, loaded = sink.warehouse, F.coalesce(ITEM_TIME, ORDER_TIME)
+    warehouse = sink.warehouse
 
     def stage(batch: DataFrame) -> list[Table]:
         seen, waiting, joined = map(warehouse.tables().get, (SEEN, WAITING, ITEMS_WITH_ORDERS))
-        first, last, latest_order = batch.agg(F.min(loaded), F.max(loaded), F.max(ORDER_TIME)).first()
+        with_batch, first, last, latest_order = _stage_seen(warehouse, seen, batch)
+        arrived = warehouse.read(with_batch.added())
         span = (stamp_text(first - tolerance), stamp_text(last + tolerance)) if first else ("", "")
         reached = max(waiting.notes[ORDER_TIME] if waiting else "", stamp_text(latest_order) if latest_order else "")
 
-        def is_near(label: str) -> bool:
-            start, _, end = label.partition("/")
-            return label == UNLABELLED or (start <= span[1] and span[0] <= end)
-
         def is_reopened(month: str) -> bool:
             return month != UNLABELLED and span[0][:7] <= month <= span[1][:7]
 
-        nearby, open_items = batch.limit(0), [batch.dropna(subset=ITEM_TIME)]
+        nearby, open_items = arrived.limit(0), [_items(arrived)]
         if seen:
             open_items += [warehouse.read(waiting), warehouse.read(joined.part(is_reopened))]
         if seen and first:
-            nearby = warehouse.read(seen.part(is_near)).where(_loaded_between(first - tolerance, last + tolerance))
-        rows = stacked("is_new", {True: batch, False: nearby})
+            nearby = _seen_between(warehouse, seen, first - tolerance, last + tolerance)
+        rows = stacked("is_new", {True: arrived, False: nearby})
         unmatched = materialized(_unmatched(union_all(open_items).select(ITEM_COLUMNS), rows, tolerance))
         is_overdue = F.col(ITEM_TIME) < stamp(datetime.fromisoformat(reached) - tolerance) if reached else F.lit(False)
 
         settled = joined and joined.part(lambda month: not is_reopened(month))
         with_pairs = warehouse.stage(joined or ITEMS_WITH_ORDERS, _new_pairs(rows, tolerance), keep=settled)
-        own_span = f"{stamp_text(first)}/{stamp_text(last)}" if first else UNLABELLED
         return [
             _with_unmatched(warehouse, with_pairs, unmatched.where(is_overdue), base=joined),
             warehouse.stage(waiting or WAITING, unmatched.where(~is_overdue)).with_notes({ORDER_TIME: reached}),
-            warehouse.stage_append(seen or SEEN, batch, own_span),
+            with_batch,
         ]
 
     sides = [
@@ -95,6 +94,47 @@ def release_waiting_items(warehouse: Warehouse) -> None:
     )
 
 
+def _stage_seen(
+    warehouse: Warehouse, seen: Table | None, batch: DataFrame
+) -> tuple[Table, datetime | None, datetime | None, datetime | None]:
+    """``seen`` with the batch added, and the load times of the batch's first row, last row and last order."""
+    loaded, times = F.coalesce(ITEM_TIME, ORDER_TIME), Observation()
+    extremes = F.min(loaded).alias("first"), F.max(loaded).alias("last"), F.max(ORDER_TIME).alias("latest_order")
+    staged = warehouse.stage_append(seen or SEEN, batch.observe(times, *extremes))
+    first, last, latest_order = times.get.values()
+    span = f"{stamp_text(first)}/{stamp_text(last)}" if first else UNLABELLED
+    folders = {**staged.folders, **dict.fromkeys(staged.added().folders, span)}
+    return replace(staged, folders=folders), first, last, latest_order
+
+
+def _seen_between(warehouse: Warehouse, seen: Table, first: datetime, last: datetime) -> DataFrame:
+    """The stored rows of a span of load times. Folders that reach beyond it are filtered once for all joins."""
+    lowest, highest = stamp_text(first), stamp_text(last)
+
+    def is_near(label: str) -> bool:
+        start, _, end = label.partition("/")
+        return label == UNLABELLED or (start <= highest and lowest <= end)
+
+    def is_within(label: str) -> bool:
+        start, _, end = label.partition("/")
+        return label != UNLABELLED and lowest <= start and end <= highest
+
+    rows = warehouse.read(seen.part(is_within))
+    partly_within = seen.part(lambda label: is_near(label) and not is_within(label))
+    if not partly_within.folders:
+        return rows
+    return rows.unionByName(materialized(warehouse.read(partly_within).where(_loaded_between(first, last))))
+
+
+def _items(rows: DataFrame) -> DataFrame:
+    """Only items have a quantity. A scan skips the other side's files by that, but not by a ``timestamp_ntz``."""
+    return rows.where(F.col("quantity").isNotNull() & F.col(ITEM_TIME).isNotNull())
+
+
+def _orders(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("quantity").isNull() & F.col(ORDER_TIME).isNotNull())
+
+
 def _with_unmatched(warehouse: Warehouse, joined: Table, items: DataFrame, base: Table | None) -> Table:
     by_month = items.withColumn(UNMATCHED_IN, F.substring(F.col(ITEM_TIME).cast("string"), 1, 7))
     return replace(warehouse.stage(joined, by_month, keep=joined, label_column=UNMATCHED_IN), base=base)
@@ -110,12 +150,12 @@ def _in_time(tolerance: timedelta) -> Column:
 
 def _new_pairs(rows: DataFrame, tolerance: timedelta) -> DataFrame:
     """The matching pairs, but for those of two stored rows, which were appended before."""
-    items = rows.dropna(subset=ITEM_TIME).select(*ITEM_COLUMNS, F.col("is_new").alias("is_new_item"))
-    orders = rows.dropna(subset=ORDER_TIME).select(*ORDER_COLUMNS, F.col("is_new").alias("is_new_order"))
+    items = _items(rows).select(*ITEM_COLUMNS, F.col("is_new").alias("is_new_item"))
+    orders = _orders(rows).select(*ORDER_COLUMNS, F.col("is_new").alias("is_new_order"))
     pairs = many_to_many_join(items, orders, "order_id").where(_in_time(tolerance))
     return pairs.where(F.col("is_new_item") | F.col("is_new_order")).drop("is_new_item", "is_new_order")
 
 
 def _unmatched(items: DataFrame, rows: DataFrame, tolerance: timedelta) -> DataFrame:
-    order_loads = rows.dropna(subset=ORDER_TIME).select("order_id", ORDER_TIME).distinct()
+    order_loads = _orders(rows).select("order_id", ORDER_TIME).distinct()
     return skew_join(items, order_loads, "order_id", "left_anti", condition=_in_time(tolerance))

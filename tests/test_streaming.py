@@ -28,7 +28,7 @@ from smeltery.streaming.replay import Feed, replay
 from smeltery.streaming.sink import Sink, read_landing
 from smeltery.streaming.sql import DAILY_INTAKE, ITEMS_WITH_TIMELY_ORDERS
 from tests.odd_shop import LOADS
-from tests.support import assert_matches_sql, day, frame, rows_of, write_tables
+from tests.support import EXPORT_COLUMNS, assert_matches_sql, day, frame, rows_of, write_tables
 
 
 @pytest.fixture
@@ -162,6 +162,31 @@ def test_the_join_is_exact_and_few_items_wait_when_one_stream_runs_ahead(spark,
     assert_matches_sql(warehouse.read(ITEMS_WITH_ORDERS), ITEMS_WITH_TIMELY_ORDERS, odd_dir)
 
 
+def test_the_join_reads_each_delivery_once_and_keeps_odd_rows(spark, at_scale, sink, tmp_path):
+    edge = day(2) + timedelta(microseconds=120)
+    item_rows = [(1, 10, 1, day(0))] * 2 + [(2, None, 1, day(0)), (3, 10, None, day(0)), (4, 11, 1, edge)]
+    order_rows = [(10, day(0))] * 2 + [(None, day(0)), (10, edge), (11, edge + timedelta(days=2))]
+    tables = {
+        "bronze_order_items": [(key, order, 1, quantity, None, None, load) for key, order, quantity, load in item_rows],
+        "bronze_orders": [(key, 7, None, None, None, None, load) for key, load in order_rows],
+    }
+    folder = write_tables(tmp_path, dict.fromkeys(EXPORT_COLUMNS, ()) | tables)
+    bronze, second_is_empty = Bronze.in_folder(spark, folder), delivered_after(day(3), day(3))
+    items, orders = Feed(bronze.order_items, second_is_empty), Feed(bronze.orders, second_is_empty)
+
+    rows_read = []
+    for number in range(3):
+        items.deliver(number)
+        orders.deliver(number)
+        stream = join_items_to_orders(items.stream, orders.stream, sink)
+        stream.awaitTermination()
+        rows_read.append(stream.lastProgress.numInputRows)
+    release_waiting_items(sink.warehouse)
+
+    assert_matches_sql(sink.warehouse.read(ITEMS_WITH_ORDERS), ITEMS_WITH_TIMELY_ORDERS, folder)
+    assert rows_read == [9, 0, 1]
+
+
 def test_the_intake_of_a_day_that_spans_a_crash_is_counted_once(spark, sink, odd_dir):
     within_a_day = LOADS[3] - timedelta(minutes=20)
     feed = Feed(Bronze.in_folder(spark, odd_dir).order_items, delivered_after(within_a_day))
