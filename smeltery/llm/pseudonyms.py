op6_pii_pseudonyms: pass over plain prose cheaply

Symptom: Replacing personal data took 263 CPU seconds a GB, although most text holds none.
Evidence: Nearly all of it was JVM time in the one scan stage. The patterns of all 16 formats were tried at every word, and the cipher turned the same row into text again for each of its positions.
Fix: Search only lines that have a digit, an @ or an access key's prefix, and turn away plain words with one test before the formats are tried. The cipher spells its row once per pass. Formats and pseudonyms are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 358 -> 162 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 27 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2555 -> 649 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 66 -> 21 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 226 -> 140 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -54,7 +54,7 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     if not key:
         raise ValueError("pseudonyms need a key")
     secret = hashlib.sha256(key.encode()).hexdigest()
-    anything = "(?<![0-9A-Za-z])(?:" + "|".join(each.pattern for each in FORMATS) + ")"
+    anything = f"(?<!{_SYMBOL})(?={_OPENING})(?:{'|'.join(each.pattern for each in FORMATS)})"
 
     def rewritten(replacements: Column) -> Column:
         kinds = F.coalesce(F.array_compact(replacements["kind"]), F.array())
@@ -65,10 +65,19 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
             kinds.alias("kinds"),
         )
 
-    matches = F.regexp_extract_all("text", F.lit(anything), 0)
+    matches = F.regexp_extract_all(_lines_to_search(F.col("text")), F.lit(anything), 0)
     return with_fields(spread(docs), let(F.transform(matches, lambda value: _replacement(value, secret)), rewritten))
 
 
+def _lines_to_search(text: Column) -> Column:
+    """The lines that may hold a value, or null. Each value lies in one line and has a digit, an @ or a key's prefix."""
+
+    def has_clue(part: Column) -> Column:
+        return part.rlike("[0123456789@]") | part.contains(_KEY_PREFIX)
+
+    return F.when(has_clue(text), F.array_join(F.filter(F.split(text, "\n"), has_clue), "\n"))
+
+
 def _replacement(value: Column, secret: str) -> Column:
     """The ``kind`` of a match and its new ``value``; no kind and the old value if no format accepts it."""
     accepted = [value.rlike(f"^(?:{each.pattern})$") & each.is_valid(each.tokens(value)) for each in FORMATS]
@@ -115,13 +124,14 @@ def _permuted(numbers: Column, key: Column) -> Column:
     def one_round(row: Column, round_number: Column) -> Column:
         resting = F.filter(row, lambda _, position: (position + round_number) % 2 == 1)["offset"]
 
-        def shifted(number: Column, position: Column) -> Column:
-            message = F.concat_ws("|", key, round_number, position, resting.cast("string"), row["size"].cast("string"))
+        def shifted(number: Column, position: Column, others: Column) -> Column:
+            message = F.concat_ws("|", key, round_number, position, others)
             shift = F.conv(F.substring(F.sha2(message, 256), 1, 15), 16, 10).cast("long")
             moved = number.withField("offset", (number["offset"] + shift) % number["size"])
             return F.when((position + round_number) % 2 == 0, moved).otherwise(number)
 
-        return F.transform(row, shifted)
+        spelled = F.concat_ws("|", resting.cast("string"), row["size"].cast("string"))
+        return let(spelled, lambda others: F.transform(row, lambda number, position: shifted(number, position, others)))
 
     mixed = F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), numbers, one_round)
     return F.transform(mixed, lambda number: number["low"] + number["offset"])
@@ -264,8 +274,12 @@ _SECRET_NAMES = ("password", "token", "secret", "api_key")
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
 _SYMBOL = "[0-9A-Za-z]"
+_KEY_PREFIX = "AKIA"
+# How a value in any of the formats below begins. A word of prose fails this one test instead of each format in turn.
+_OPENING = rf"[A-Za-z]*+(?: ?[0-9=:]|[_.%+@(-]\S)|{_KEY_PREFIX}"
 
 # The first format that accepts a match decides, so 03/04/2020 is in March and 13/04/2020 in April.
+# A new format's values must pass ``_OPENING`` and ``_lines_to_search``.
 _KNOWN_BY_SHAPE = (
     _plain("email", r"[\w.%+-]{1,64}+@(?:[0-9A-Za-z-]{1,63}+\.){1,8}[A-Za-z]{2,24}", rf"{_SYMBOL}(?=.*\.)"),
     _card(),
@@ -292,6 +306,6 @@ _KNOWN_BY_SHAPE = (
     _date(r"\d\d?/\d\d?/\d{4}(?!\d)", "M/d/yyyy"),
     _date(rf"{_MONTH} \d\d?, \d{{4}}(?!\d)", "MMMM d, yyyy"),
     _date(rf"\d\d? {_MONTH} \d{{4}}(?!\d)", "d MMMM yyyy"),
-    _plain("secret", rf"AKIA[0-9A-Z]{{16}}(?!{_SYMBOL})", _SYMBOL, kept=lambda _: F.lit(4)),
+    _plain("secret", rf"{_KEY_PREFIX}[0-9A-Z]{{16}}(?!{_SYMBOL})", _SYMBOL, kept=lambda _: F.lit(4)),
 )
 FORMATS = (*_KNOWN_BY_SHAPE, _named_secret(_KNOWN_BY_SHAPE))
